@@ -1,19 +1,20 @@
 """Propose repairs for prices, dates and statuses that cleaning rejects or misreads.
 
 A text has several possible readings. The readable rows teach what a real value looks like: how
-prices sit against the list price, how long before ``updated_at`` an order is dated, how common each
-status is. The doubtful texts of one shape then vote on how their sender writes, which settles
-those that are ambiguous on their own.
+prices sit against the list price, and how long before ``updated_at`` an order is dated. The doubtful
+texts of one shape then vote on how their sender writes, which settles those that are ambiguous on
+their own.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.common import as_rows, constant_map
+from feedworks.functions.common import as_rows, constant_map, differs
 from feedworks.functions.dates import parse_date
 from feedworks.functions.money import parse_money
 from feedworks.functions.text import text_shape
@@ -27,8 +28,6 @@ from feedworks.sources.warehouse import Warehouse
 
 AS_CLEANED = "as_cleaned"
 
-# A readable value is doubted when fewer than this share of the rows look like it.
-_RARE = 0.001
 # The confidence needed to fill in a rejected value, and to overrule one that cleaning could read.
 _TO_FILL, _TO_OVERRULE = 0.5, 0.9
 _MAX_STATUS_EDITS = 2
@@ -86,13 +85,12 @@ def _date_readings() -> dict[str, _Reading]:
 
 def _status_readings() -> dict[str, _Reading]:
     status = orders.clean_status()
-    allowed = F.lit(list(orders.ALLOWED_STATUSES))
-    labels = {AS_CLEANED: F.when(F.array_contains(allowed, status), status)} | {
+    labels = {AS_CLEANED: F.when(status.isin(*orders.ALLOWED_STATUSES), status)} | {
         f"misspelt_{label}": F.when(F.levenshtein(status, F.lit(label), _MAX_STATUS_EDITS) > 0, label)
         for label in orders.ALLOWED_STATUSES
     }
     labels["blank"] = F.when(status.rlike(r"\A\s*\z"), orders.UNKNOWN_STATUS)
-    return {rule: _Reading(label, F.array_position(allowed, label)) for rule, label in labels.items()}
+    return {rule: _Reading(label, F.when(label.isNotNull(), 0)) for rule, label in labels.items()}
 
 
 def _clamped(number: Column, bound: int) -> Column:
@@ -121,9 +119,9 @@ def repair_unparsed_values(
         .select("order_id", "updated_at", "list_price", *readings)
         .withColumns(classes)
     )
-    shares = _class_shares(copies, list(readings))
+    seen = _class_counts(copies, list(readings))
     doubtful = materialize(
-        union_all(_doubtful(copies, name, rules, shares[name]) for name, rules in readings.items())
+        union_all(_doubtful(copies, name, rules, seen[name]) for name, rules in readings.items())
     )
     with Warehouse(spark, warehouse).transaction() as tx:
         habits = tx.replace("repair_rules", _vote(doubtful))
@@ -137,24 +135,23 @@ def repair_unparsed_values(
     return stored
 
 
-def _class_shares(copies: DataFrame, names: list[str]) -> dict[str, Column]:
-    """Per column, a map from class to its share of the readable rows. Classes are clamped, so few."""
-    classes = copies.select(as_rows({"name": name, "class": F.col(f"{name}_class")} for name in names))
-    counts = {name: {} for name in names}
+def _class_counts(copies: DataFrame, names: list[str]) -> dict[str, Counter]:
+    """Per column, the readable rows in each class. Classes are clamped, so there are few."""
+    classes = copies.select(as_rows({"name": at, "class": F.col(f"{at}_class")} for at in names))
+    counts = {name: Counter() for name in names}
     for name, number, count in classes.dropna().groupBy("name", "class").count().collect():
         counts[name][number] = count
-    return {
-        name: constant_map({number: count / sum(found.values()) for number, count in found.items()})
-        .cast("map<int,double>")
-        for name, found in counts.items()
-    }
+    return counts
 
 
-def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], shares: Column) -> DataFrame:
-    """The texts that are rejected or look odd, with their possible readings and how each fits."""
+def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], seen: Counter) -> DataFrame:
+    """The texts outside the commonest class, with their possible readings and how each fits."""
+    shares = constant_map({number: count / seen.total() for number, count in seen.items()})
+    commonest = max(sorted(seen), key=seen.get, default=0)
 
     def fit(number: Column) -> Column:
-        return F.when(number.isNull(), 1.0).otherwise(F.coalesce(shares[number], F.lit(0.0)) + 1e-6)
+        share = F.coalesce(shares.cast("map<int,double>")[number], F.lit(0.0))
+        return F.when(number.isNull(), 1.0).otherwise(share + 1e-6)
 
     options = F.array(
         *(
@@ -167,14 +164,15 @@ def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], shares:
         )
     )
     possible = F.filter(options, lambda option: option["value"].isNotNull())
-    own_class = F.col(f"{name}_class")
-    return copies.where(own_class.isNull() | (fit(own_class) < _RARE)).dropna(subset=name).select(
+    fitted = F.transform(possible, lambda option: option.withField("fit", fit(option["class"])))
+    unusual = F.col(name).isNotNull() & differs(F.col(f"{name}_class"), F.lit(commonest))
+    return copies.where(unusual).select(
         "order_id",
         F.lit(name).alias("column_name"),
         F.col(name).alias("raw_value"),
         text_shape(F.trim(name)).alias("shape"),
         rules[AS_CLEANED].value.cast("string").alias("cleaned_value"),
-        F.transform(possible, lambda option: option.withField("fit", fit(option["class"]))).alias("options"),
+        fitted.alias("options"),
     )
 
 

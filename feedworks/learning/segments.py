@@ -75,11 +75,12 @@ def _fit_centres(people: DataFrame, segments: int, seed: int) -> list[list[float
         .agg(F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("weight"))
         .select(array_to_vector("point").alias("features"), "weight")
     )
-    if cells.isEmpty():
-        return [[0.0] * len(MEASURES)]
-    fits = [
-        KMeans(k=segments, weightCol="weight", seed=seed + start, tol=0.01).fit(cells)
-        for start in range(_STARTS)
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda at: at[::-1])
+    centres = [cell.features.toArray() for cell in cells.take(segments + 1)]
+    if len(centres) > segments:
+        fits = [
+            KMeans(k=segments, weightCol="weight", seed=seed + start, tol=0.01).fit(cells)
+            for start in range(_STARTS)
+        ]
+        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    by_revenue = sorted((centre.tolist() for centre in centres), key=lambda at: at[::-1])
+    return by_revenue or [[0.0] * len(MEASURES)]

@@ -14,7 +14,8 @@ class FileSystem:
     """The file system that holds a location: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, pattern: str) -> bool:
@@ -43,7 +44,7 @@ class FileSystem:
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

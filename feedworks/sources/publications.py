@@ -12,6 +12,7 @@ from feedworks.sources.files import FileSystem, child
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": False,

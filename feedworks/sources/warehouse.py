@@ -171,7 +171,7 @@ class Warehouse:
         with self.transaction() as tx:
             return tx.replace(name, rows)
 
-    def sql(self, text: str, **parameters: object) -> DataFrame:
+    def sql(self, text: str, /, **parameters: object) -> DataFrame:
         """Query the tables by name. Values are bound to ``:name`` markers, never pasted in."""
         snapshot = self.snapshot()
         for name in snapshot.names():
