@@ -47,7 +47,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
     """Offer a job as a command, with an option for each of its parameters."""
     text = inspect.getdoc(job)
-    command = commands.add_parser(name, help=text.split("\n")[0].replace("%", "%%"), description=text)
+    summary = text.split("\n")[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=text)
     command.set_defaults(run=job)
     hints = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -58,7 +59,8 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
         elif parameter.default is parameter.empty or parameter.name in _DESTINATIONS:
             command.add_argument(flag, type=kind, required=True, metavar="URI")
         else:
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            default = parameter.default
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
 def _sql(spark: SparkSession, warehouse: str, query: str, bind: list[str]) -> DataFrame:
@@ -77,7 +79,7 @@ def _unused(spark: SparkSession, warehouse: str) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedworks", description=__doc__)
     parser.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
-    parser.add_argument("--output", metavar="URI", help="also write the result to a new Parquet folder")
+    parser.add_argument("--output", metavar="URI", help="also save the result as a Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     sql = commands.add_parser("sql", help="Query the tables of a warehouse.")
@@ -91,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("query", choices=QUERIES)
     live.add_argument("--inbox", required=True, metavar="URI")
     live.add_argument("--warehouse", required=True, metavar="URI")
-    live.add_argument("--source", metavar="URI", help="holds raw_customers (default: the warehouse)")
+    live.add_argument("--source", metavar="URI", help="of raw_customers, if not the warehouse")
     live.add_argument("--interval", help='such as "1 minute"; without it, catch up and end')
 
     unused = commands.add_parser("unused", help="List the folders that no table uses any more.")

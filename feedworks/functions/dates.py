@@ -31,6 +31,11 @@ def parse_date(text: Column) -> Column:
     )
 
 
+def date_spellings(day: Column) -> dict[str, Column]:
+    """The ways in which senders write a date, by style."""
+    return {style: F.date_format(day, form) for style, form in DATE_FORMATS.items()}
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d\z"), text).try_cast("date")
@@ -59,6 +64,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(20,6)")
 
 
+def whole_seconds(time: Column) -> Column:
+    """A zoneless timestamp without its fraction of a second."""
+    return time - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
+
+
 def hour_start(time: Column) -> Column:
     """The start of a zoneless timestamp's clock hour."""
     midnight = time.cast("date").cast("timestamp_ntz")

@@ -3,11 +3,14 @@
 A plain double total cannot do that: add 1e18 to 12.5, take it out again, and the 12.5 is gone.
 Here a total is a map from a band of magnitude to an exact decimal sum. Every ordinary amount is in
 band 0; each further band covers twelve more digits, so a map never has more than 28 entries.
+
+The functions take column names, so that jobs which call them once per batch build them only once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,28 +22,38 @@ _FIRST_INFINITE_BAND = 26
 TOTAL_TYPE = f"map<int,{_BAND_SUM}>"
 
 
-def band(amount: Column) -> Column:
+@cache
+def band(amount: str) -> Column:
     """The band that an amount is summed in. Each infinity has its own."""
     return (
         F.when(F.abs(amount) < _BAND_RATIO, 0)
-        .when(amount == math.inf, _FIRST_INFINITE_BAND)
-        .when(amount == -math.inf, _FIRST_INFINITE_BAND + 1)
+        .when(F.col(amount) == math.inf, _FIRST_INFINITE_BAND)
+        .when(F.col(amount) == -math.inf, _FIRST_INFINITE_BAND + 1)
         .otherwise(F.floor(F.log(_BAND_RATIO, F.abs(amount))))
         .cast("int")
     )
 
 
-def band_sum(amount: Column, sign: Column) -> Column:
+@cache
+def band_sum(amount: str, sign: str) -> Column:
     """Aggregate: the amounts of one band, each added (sign 1) or withdrawn (sign -1)."""
     scaled = (
-        F.when(F.abs(amount) < _BAND_RATIO, amount)
+        F.when(F.abs(amount) < _BAND_RATIO, F.col(amount))
         .when(F.abs(amount) == math.inf, F.signum(amount))
-        .otherwise(amount / F.pow(_BAND_RATIO, band(amount)))
+        .otherwise(F.col(amount) / F.pow(_BAND_RATIO, band(amount)))
     )
-    return F.sum((scaled * sign).try_cast("decimal(27,14)"))
+    return F.sum((scaled * F.col(sign)).try_cast("decimal(27,14)"))
+
+
+@cache
+def gathered(band: str, band_sum: str) -> Column:
+    """Aggregate: the total made of one row per band. Bands that cancel out are left out."""
+    entry = F.when(F.col(band_sum) != 0, F.struct(band, band_sum))
+    return F.map_from_entries(F.collect_list(entry))
 
 
-def added(total: Column, change: Column) -> Column:
+@cache
+def added(total: str, change: str) -> Column:
     """The sum of two totals; a null total is zero."""
     empty = F.create_map().cast(TOTAL_TYPE)
     sums = F.map_zip_with(
@@ -51,7 +64,8 @@ def added(total: Column, change: Column) -> Column:
     return F.map_filter(sums, lambda _, amount: amount != 0)
 
 
-def value(total: Column | str) -> Column:
+@cache
+def value(total: str) -> Column:
     """A total as a double."""
     return F.aggregate(
         F.sort_array(F.map_entries(total)),

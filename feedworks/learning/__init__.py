@@ -1 +1 @@
-"""Jobs that learn from the feeds. Each stores what it learned and how well it did on unseen rows."""
+"""Jobs that learn from the feeds. Each stores what it learned and how well that did."""

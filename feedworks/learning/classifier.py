@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -13,46 +14,64 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.common import total
 from feedworks.sources.files import child
+from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Snapshot, Transaction
 
 _WORD_SLOTS = 1 << 13
 _RISK_STEPS = 10_000
 
 
-def with_features(rows: DataFrame, numbers: Sequence[str], words: str | None = None) -> DataFrame:
-    """Add ``features`` from number columns and an array of words. Hashing suits unseen words."""
-    if words is not None:
-        hashing = HashingTF(inputCol=words, outputCol="hashed", numFeatures=_WORD_SLOTS, binary=True)
-        rows, numbers = hashing.transform(rows), [*numbers, "hashed"]
-    return VectorAssembler(inputCols=list(numbers), outputCol="features").transform(rows)
+@dataclass(frozen=True)
+class RiskModel:
+    """A model that is stored under ``name``, and the columns that it reads.
 
+    ``numbers`` are on a logarithmic scale. ``words`` is an array column; it is hashed, so words
+    that training never saw need no special care.
+    """
 
-def train(tx: Transaction, name: str, examples: DataFrame, **features) -> None:
-    """Fit ``label`` from `with_features`, and store the model's folder in the table ``name``.
+    name: str
+    numbers: Sequence[str]
+    words: str | None = None
 
-    One blank example of each class acts as a prior, so a history that is empty or has only one
-    class still gives a model.
-    """
-    blank = {number: F.lit(0.0) for number in features["numbers"]}
-    if features.get("words"):
-        blank[features["words"]] = F.array().cast("array<string>")
-    prior = tx.spark.range(2, numPartitions=1).toDF("label").withColumns(blank)
-    rows = examples.select(F.col("label").cast("bigint"), *blank).unionByName(prior)
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(with_features(rows, **features))
-    folder = child("_models", f"{name}-{uuid.uuid4().hex[:16]}")
-    model.save(child(tx.location, folder))
-    tx.replace(name, prior.limit(1).select(F.lit(folder).alias("folder")))
+    def train(self, tx: Transaction, examples: DataFrame) -> None:
+        """Fit the boolean ``label``, and record the saved model's folder in the table ``name``.
+
+        Numbers are taken to one decimal and equal examples merged into weights, so the iterations
+        run over the different kinds of example and not over every row. One blank example of each
+        class acts as a prior: a history that is empty or has one class still gives a model.
+        """
+        coarse = {name: F.round(name, 1) for name in self.numbers}
+        blank = dict.fromkeys(self.numbers, F.lit(0.0))
+        if self.words:
+            coarse[self.words] = F.sort_array(self.words)
+            blank[self.words] = F.array().cast("array<string>")
+        prior = tx.spark.range(2, numPartitions=1).toDF("label").withColumns(blank)
+        kinds = examples.withColumns(coarse).select(F.col("label").cast("bigint"), *coarse)
+        weighted = materialize(kinds.unionByName(prior).groupBy(*prior.columns).count())
+        regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, weightCol="count")
+        folder = child("_models", f"{self.name}-{uuid.uuid4().hex[:16]}")
+        regression.fit(self._with_features(weighted)).save(child(tx.location, folder))
+        tx.replace(self.name, prior.limit(1).select(F.lit(folder).alias("folder")))
 
+    def score(self, stored: Snapshot, rows: DataFrame) -> DataFrame:
+        """Add ``risk``, from 0 to 1, using the model that `train` stored."""
+        folder = child(stored.location, stored.read(self.name).first().folder)
+        scored = LogisticRegressionModel.load(folder).transform(self._with_features(rows))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
-def score(stored: Snapshot, name: str, rows: DataFrame, **features) -> DataFrame:
-    """Add ``risk``, from 0 to 1, using the model that `train` stored under ``name``."""
-    model = LogisticRegressionModel.load(child(stored.location, stored.read(name).first().folder))
-    scored = model.transform(with_features(rows, **features))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        inputs = list(self.numbers)
+        if self.words:
+            hashing = HashingTF(numFeatures=_WORD_SLOTS, binary=True, outputCol="hashed")
+            rows, inputs = hashing.setInputCol(self.words).transform(rows), [*inputs, "hashed"]
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
 
 def ranking_quality(scored: DataFrame, outcome: str) -> DataFrame:
-    """One row: the rows with a known outcome, the positive ones and the area under the ROC curve."""
+    """One row: the rows with a known outcome, the positive ones and the area under the ROC curve.
+
+    Risks are counted in a fixed number of steps, which is all that the window sees.
+    """
     steps = (
         scored.dropna(subset=outcome)
         .groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step"))

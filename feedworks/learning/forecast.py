@@ -64,9 +64,10 @@ def forecast_daily_orders(
     )
     with Warehouse(spark, warehouse).transaction() as tx:
         stored = tx.replace("order_forecast", forecasts)
+        error = F.abs(F.col("forecast_orders") - F.col("actual_orders"))
         quality = stored.agg(
             total("actual_orders").alias("holdout_orders"),
-            F.avg(F.abs(F.col("forecast_orders") - F.col("actual_orders"))).alias("mean_absolute_error"),
+            F.avg(error).alias("mean_absolute_error"),
         )
         report_quality(tx, "order_forecast", quality)
     return stored

@@ -8,6 +8,7 @@ values repeat in the feed, and m and the share of matches from expectation maxim
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +27,15 @@ from feedworks.sources.warehouse import Warehouse
 # The levels at which each field can agree. A field that either side lacks is "missing" and neutral.
 LEVELS = {
     "name": ("same", "one_slip", "different"),
-    "email": ("same", "different"),
+    "email": ("same", "same_desk", "different"),
     "address": ("same_zip", "same_city", "different"),
 }
 
-# A mailbox behind more ids than this is a shared desk and says nothing about a person.
-_MAX_PERSONAL_IDS = 10
+# Customers who agree on all columns of one of these rules are compared.
+_BLOCKING_RULES = [["email"], ["name", "email"], ["name", "zip"], ["name", "city"]]
+
+# A mailbox behind at least this many ids is a shared desk, and agreeing on it is weighed apart.
+_DESK_IDS = 10
 _ITERATIONS = 50
 
 Rates = dict[tuple[str, str], float]
@@ -43,24 +47,26 @@ def probabilistic_customer_matching(
     """Learn what agreement in name, email and address is worth, and score likely pairs of ids.
 
     Customers who share an email, or a name and a place, are each paired with the first of them, and
-    so are names one slip apart at a zip. Stores the pairs and the learned ``match_weights``.
+    so are names one slip apart at a zip. Every pair comes with the agreement of each field, its
+    weight in bits and the probability that both ids are one person. The learned weights are stored
+    as ``match_weights``.
     """
-    people = materialize(customers.contact_details(Shop(spark, source).current_customers))
-    people = with_group_totals(people, heavy_keys(people, ["email"]), mailbox_ids=F.count("*"))
-    personal = F.when(F.col("mailbox_ids") <= _MAX_PERSONAL_IDS, F.col("email"))
+    people = customers.contact_details(Shop(spark, source).raw_customers)
+    people = materialize(people.withColumn("city", F.concat("city", F.lit(", "), "state")))
     people = materialize(
-        people.withColumns({"email": personal, "city": F.concat("city", F.lit(", "), "state")})
+        with_group_totals(people, heavy_keys(people, ["email"]), mailbox_ids=F.count("email"))
     )
     pairs = materialize(_compare(_candidates(people), people))
     patterns = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*LEVELS).count().collect()}
-    by_chance, all_pairs = _chance_rates(people)
-    in_matches, match_share = fit_match_rates(patterns, by_chance, all_pairs)
-
+    by_chance = _chance_rates(people)
+    in_matches, match_share = fit_match_rates(patterns, by_chance, math.comb(people.count(), 2))
     weights = {level: math.log2(in_matches[level] / by_chance[level]) for level in in_matches}
-    weight = sum(
-        F.coalesce(constant_map({at: weights[field, at] for at in levels})[F.col(field)], F.lit(0.0))
-        for field, levels in LEVELS.items()
-    )
+
+    def weight_of(field: str) -> Column:
+        by_level = constant_map({level: weights[field, level] for level in LEVELS[field]})
+        return F.coalesce(by_level[F.col(field)], F.lit(0.0))
+
+    weight = sum(map(weight_of, LEVELS))
     odds = F.pow(2.0, weight) * (match_share / (1 - match_share))
     scored = pairs.select(
         "customer_id_a",
@@ -70,8 +76,8 @@ def probabilistic_customer_matching(
         (odds / (1 + odds)).alias("match_probability"),
     )
     model = as_rows(
-        {"field": key[0], "level": key[1], "m": in_matches[key], "u": by_chance[key], "weight": bits}
-        for key, bits in weights.items()
+        {"field": at[0], "level": at[1], "m": in_matches[at], "u": by_chance[at], "weight": bits}
+        for at, bits in weights.items()
     )
     with Warehouse(spark, warehouse).transaction() as tx:
         tx.replace("match_weights", spark.range(1, numPartitions=1).select(model))
@@ -79,7 +85,7 @@ def probabilistic_customer_matching(
 
 
 def _candidates(people: DataFrame) -> DataFrame:
-    exact = star_edges(people, "customer_id", [["email"], ["name", "zip"], ["name", "city"]])
+    exact = star_edges(people, "customer_id", _BLOCKING_RULES)
     spellings = people.dropna(subset=["name", "zip"]).groupBy("name", "zip")
     spellings = materialize(spellings.agg(F.min("customer_id").alias("id")))
     slips = one_edit_pairs(spellings, "id", "name", ["zip"]).select("a.id", "b.id")
@@ -87,68 +93,81 @@ def _candidates(people: DataFrame) -> DataFrame:
 
 
 def _compare(candidates: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the level at which each field of a pair agrees."""
+    details = people.select("customer_id", F.struct("name", "email", "mailbox_ids", "city", "zip"))
     pairs = candidates
     for side, other in ("ab", "ba"):
         key = f"customer_id_{side}"
-        details = people.select("customer_id", F.struct("name", "email", "city", "zip"))
         heavy = heavy_keys(candidates, [key])
         pairs = salted_join(pairs, details.toDF(key, side), heavy, f"customer_id_{other}", "inner")
 
-    def same(name: str) -> Column:
-        return F.col(f"a.{name}") == F.col(f"b.{name}")
-
-    slip = F.levenshtein("a.name", "b.name", 1) == 1
+    same_name, same_email, same_zip, same_city = (
+        F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("name", "email", "zip", "city")
+    )
     levels = {
-        "name": F.when(same("name"), "same").when(slip, "one_slip").when(~same("name"), "different"),
-        "email": F.when(same("email"), "same").when(~same("email"), "different"),
-        "address": F.when(same("zip"), "same_zip")
-        .when(same("city"), "same_city")
-        .when(~same("zip") | ~same("city"), "different"),
+        "name": F.when(same_name, "same")
+        .when(F.levenshtein("a.name", "b.name", 1) == 1, "one_slip")
+        .when(~same_name, "different"),
+        "email": F.when(same_email & (F.col("a.mailbox_ids") >= _DESK_IDS), "same_desk")
+        .when(same_email, "same")
+        .when(~same_email, "different"),
+        "address": F.when(same_zip, "same_zip")
+        .when(same_city, "same_city")
+        .when(~same_zip | ~same_city, "different"),
     }
     agreements = [level.otherwise("missing").alias(field) for field, level in levels.items()]
     return pairs.select(*candidates.columns, *agreements)
 
 
-def _chance_rates(people: DataFrame) -> tuple[Rates, float]:
-    """How often two unrelated customers agree at each level, and the number of all pairs.
+def _chance_rates(people: DataFrame) -> Rates:
+    """How often two unrelated customers agree at each level.
 
-    Equal emails are mostly real matches, so their repeats would overstate chance. It is measured
-    instead by how often different mailboxes have the same part before the "@".
+    Equal personal emails are mostly real matches, so their repeats would overstate chance. That is
+    measured instead by how often different mailboxes have the same part before the "@".
     """
-    values = people.unpivot([], ["name", "email", "zip", "city"], "field", "value").dropna()
-    counts = values.groupBy("field", "value").count()
+    fields = ["name", "email", "zip", "city"]
+    counts = people.unpivot([], fields, "field", "value").dropna().groupBy("field", "value").count()
     is_email = F.col("field") == "email"
-    mailboxes = counts.where(is_email).groupBy("field", F.substring_index("value", "@", 1)).count()
+    local_parts = counts.where(is_email).groupBy(
+        F.lit("local_part"), F.substring_index("value", "@", 1)
+    )
     size = F.col("count").cast("double")
-    rate = (total(size * (size - 1)) + 1) / (total(size) * (total(size) - 1) + 10)
-    agreeing = dict(counts.where(~is_email).union(mailboxes).groupBy("field").agg(rate).collect())
-    name, email, zip_code, city = (agreeing.get(key, 0.1) for key in ("name", "email", "zip", "city"))
+    agreeing = F.when(~is_email | (size >= _DESK_IDS), size * (size - 1))
+    rate = (total(agreeing) + 1) / (total(size) * (total(size) - 1) + 10)
+    found = dict(counts.union(local_parts.count()).groupBy("field").agg(rate).collect())
+    name, desk, zip_code, city, email = (found.get(key, 0.1) for key in [*fields, "local_part"])
     # A name is taken to be hit by a slip as often as exactly.
     rates = {
         "name": (name, name, max(1 - 2 * name, 0.01)),
-        "email": (email, max(1 - email, 0.01)),
+        "email": (email, desk, max(1 - email - desk, 0.01)),
         "address": (zip_code, max(city - zip_code, zip_code), max(1 - city, 0.01)),
     }
-    by_level = {
+    return {
         (field, level): rate for field in LEVELS for level, rate in zip(LEVELS[field], rates[field])
     }
-    return by_level, float(math.comb(people.count(), 2))
 
 
 def fit_match_rates(
-    patterns: Mapping[tuple[str, ...], int], by_chance: Rates, all_pairs: float
+    patterns: Mapping[tuple[str, ...], int], by_chance: Rates, all_pairs: int
 ) -> tuple[Rates, float]:
-    """Estimate m per level, and the share of all pairs that match, from counts of agreement patterns.
+    """Estimate m per level, and the share of all pairs that match, from counts of patterns.
 
-    There are at most 48 patterns. Pairs that are no candidates are taken not to match.
+    A pattern has a level per field, so there are at most 64. Pairs that are no candidates are taken
+    not to match. The first guess is that half of those which agree on two fields do.
     """
-    matching = {pattern: count / 2 for pattern, count in patterns.items()}
+    matching = {
+        pattern: count / 2 if sum(at not in ("different", "missing") for at in pattern) > 1 else 0.0
+        for pattern, count in patterns.items()
+    }
     for _ in range(_ITERATIONS):
         share = (sum(matching.values()) + 1) / (all_pairs + 2)
-        rates = {}
-        for place, (field, levels) in enumerate(LEVELS.items()):
-            seen = [1 + sum(n for at, n in matching.items() if at[place] == level) for level in levels]
-            rates |= {(field, level): n / sum(seen) for level, n in zip(levels, seen)}
+        seen = Counter(dict.fromkeys(by_chance, 1.0))
+        for pattern, count in matching.items():
+            seen.update(dict.fromkeys(zip(LEVELS, pattern), count))
+        rates = {
+            (field, level): seen[field, level] / sum(seen[field, at] for at in LEVELS[field])
+            for field, level in by_chance
+        }
         for pattern, count in patterns.items():
             known = [level for level in zip(LEVELS, pattern) if level in rates]
             odds = share / (1 - share) * math.prod(rates[at] / by_chance[at] for at in known)

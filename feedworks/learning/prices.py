@@ -32,7 +32,8 @@ def estimate_missing_prices(
     )
     cases = materialize(
         Shop(spark, source)
-        .orders_deduped.dropna(subset="order_id")
+        .newest("order_id", "sku", "price")
+        .dropna(subset="order_id")
         .select(
             "order_id",
             F.upper(F.trim("sku")).alias("product"),

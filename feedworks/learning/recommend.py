@@ -42,7 +42,9 @@ def recommend_skus(
             .groupBy("customer_id")
             .agg(F.max(F.array_contains("tried", F.col("sku")).cast("int")).alias("hit"))
         )
-        quality = outcomes.agg(F.count("*").alias("testable_customers"), F.avg("hit").alias("hit_rate"))
+        quality = outcomes.agg(
+            F.count("*").alias("testable_customers"), F.avg("hit").alias("hit_rate")
+        )
         report_quality(tx, "sku_recommendations", quality)
     return stored
 
@@ -76,10 +78,10 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
         depth = F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + top))
         return owners.withColumn(place, depth).join(catalogue, [*scope, place])
 
-    taste = F.col("owned") * F.col("line_share") + F.col("share")
+    taste = (F.col("owned") * F.col("line_share") + F.col("share")).alias("score")
     offers = union_all(
         [
-            leaders("line_place", "product_line").select("customer_id", "sku", taste.alias("score")),
+            leaders("line_place", "product_line").select("customer_id", "sku", taste),
             leaders("place").select("customer_id", "sku", F.col("share").alias("score")),
             purchases.select("customer_id", "sku"),
         ]

@@ -1,9 +1,9 @@
 """Propose repairs for prices, dates and statuses that cleaning rejects or misreads.
 
 A text has several possible readings. The readable rows teach what a real value looks like: how
-prices sit against the list price, and how long before ``updated_at`` an order is dated. The doubtful
-texts of one shape then vote on how their sender writes, which settles those that are ambiguous on
-their own.
+prices sit against the list price, and how long before ``updated_at`` an order is dated. The
+doubtful texts of one shape then vote on how their sender writes, which settles those that are
+ambiguous on their own.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from feedworks.functions.text import text_shape
 from feedworks.learning.evaluation import report_quality
 from feedworks.model import orders
 from feedworks.model.shop import Shop
-from feedworks.operators.joins import salted_join, union_all
+from feedworks.operators.joins import broadcast_if_few, salted_join, union_all
 from feedworks.operators.skew import heavy_keys
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
@@ -85,10 +85,10 @@ def _date_readings() -> dict[str, _Reading]:
 
 def _status_readings() -> dict[str, _Reading]:
     status = orders.clean_status()
-    labels = {AS_CLEANED: F.when(status.isin(*orders.ALLOWED_STATUSES), status)} | {
-        f"misspelt_{label}": F.when(F.levenshtein(status, F.lit(label), _MAX_STATUS_EDITS) > 0, label)
-        for label in orders.ALLOWED_STATUSES
-    }
+    labels = {AS_CLEANED: F.when(status.isin(*orders.ALLOWED_STATUSES), status)}
+    for label in orders.ALLOWED_STATUSES:
+        edits = F.levenshtein(status, F.lit(label), _MAX_STATUS_EDITS)
+        labels[f"misspelt_{label}"] = F.when(edits > 0, label)
     labels["blank"] = F.when(status.rlike(r"\A\s*\z"), orders.UNKNOWN_STATUS)
     return {rule: _Reading(label, F.when(label.isNotNull(), 0)) for rule, label in labels.items()}
 
@@ -109,13 +109,17 @@ def repair_unparsed_values(
     shop = Shop(spark, source)
     product = F.upper(F.trim("sku")).alias("product")
     prices = shop.table("sku_prices").groupBy(product).agg(F.avg("list_price").alias("list_price"))
-    readings = {"price": _price_readings(), "order_date": _date_readings(), "status": _status_readings()}
+    readings = {
+        "price": _price_readings(),
+        "order_date": _date_readings(),
+        "status": _status_readings(),
+    }
     classes = {
         f"{name}_class": rules[AS_CLEANED].evidence.cast("int") for name, rules in readings.items()
     }
     copies = orders.newest_copies(shop.raw_orders).withColumn("product", product)
     copies = materialize(
-        copies.join(prices, "product", "left")
+        copies.join(broadcast_if_few(prices), "product", "left")
         .select("order_id", "updated_at", "list_price", *readings)
         .withColumns(classes)
     )

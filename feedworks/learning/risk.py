@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.common import total
 from feedworks.functions.tags import distinct_tags
-from feedworks.learning import classifier
+from feedworks.learning.classifier import RiskModel, ranking_quality
 from feedworks.learning.evaluation import last_day, report_quality
 from feedworks.model.shop import Shop
 from feedworks.sources.scratch import materialize
@@ -23,30 +23,29 @@ def predict_cancellation(
     amounts and customer tags. Cancelled orders count as revenue, so this sizes what may fall away.
     """
     shop = Shop(spark, source)
-    priced = shop.dated_orders.dropna(subset="order_id").join(shop.table("sku_prices"), "sku", "left")
-    status = F.col("status")
+    priced = shop.join_prices(shop.dated_orders.dropna(subset="order_id"))
+    status, numbers = F.col("status"), ["quantity", "price"]
     products = [F.concat_ws("=", F.lit(name), name) for name in ("sku", "product_line")]
     cases = materialize(
-        shop.join_customers(priced, shop.current_customers.select("customer_id", "tags")).select(
+        shop.join_customers(priced, shop.current("tags")).select(
             "order_id",
             "order_date",
             status.isin("pending", "shipped").alias("is_open"),
             F.when(status.isin("completed", "cancelled"), status == "cancelled").alias("label"),
             F.concat(F.array(*products), distinct_tags("tags")).alias("words"),
-            *(F.log1p(F.abs(F.col(name).cast("double"))).alias(name) for name in ("quantity", "price")),
+            *(F.log1p(F.abs(F.col(name).cast("double"))).alias(name) for name in numbers),
         )
     )
-    features = {"numbers": ["quantity", "price"], "words": "words"}
+    model = RiskModel("cancellation_model", numbers, "words")
     recent = F.datediff(last_day(cases), "order_date") < holdout_days
     settled = F.col("label").isNotNull()
     kind = F.when(F.col("is_open"), "open").when(settled & recent, "holdout")
     with Warehouse(spark, warehouse).transaction() as tx:
-        classifier.train(tx, "cancellation_model", cases.where(settled & ~recent), **features)
-        wanted = cases.withColumn("kind", kind).dropna(subset="kind")
-        scored = classifier.score(tx, "cancellation_model", wanted, **features)
+        model.train(tx, cases.where(settled & ~recent))
+        scored = model.score(tx, cases.withColumn("kind", kind).dropna(subset="kind"))
         scored = scored.select("order_id", "kind", F.col("label").alias("cancelled"), "risk")
         stored = tx.replace("cancellation_risk", scored)
-        report_quality(tx, "cancellation_risk", classifier.ranking_quality(stored, "cancelled"))
+        report_quality(tx, "cancellation_risk", ranking_quality(stored, "cancelled"))
     return stored
 
 
@@ -66,14 +65,13 @@ def predict_customer_lapse(
     )
     cutoff = F.date_sub(last_day(days), quiet_days)
     examples = _habits(days.where(F.col("order_date") <= cutoff), F.date_sub(cutoff, quiet_days))
-    features = {"numbers": list(_habit_features())}
+    model = RiskModel("lapse_model", list(_habit_features()))
     with Warehouse(spark, warehouse).transaction() as tx:
-        examples = materialize(examples.withColumnRenamed("lapsed", "label"))
-        classifier.train(tx, "lapse_model", examples, **features)
-        scored = classifier.score(tx, "lapse_model", _habits(days, cutoff), **features)
+        model.train(tx, examples.withColumnRenamed("lapsed", "label"))
+        scored = model.score(tx, _habits(days, cutoff))
         scored = scored.select("customer_id", "prior_orders", "days_idle", "lapsed", "risk")
         stored = tx.replace("lapse_risk", scored)
-        report_quality(tx, "lapse_risk", classifier.ranking_quality(stored, "lapsed"))
+        report_quality(tx, "lapse_risk", ranking_quality(stored, "lapsed"))
     return stored
 
 

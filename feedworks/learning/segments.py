@@ -24,8 +24,8 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster customers by the standardised logarithms of recency, frequency and revenue.
 
-    Segment 0 has the least revenue. The table ``segment_centres`` keeps the centres and the scaling,
-    which is all that is needed to place a new customer.
+    Segment 0 has the least revenue. The table ``segment_centres`` keeps the centres and the
+    scaling, which is all that is needed to place a new customer.
     """
     totals = materialize(
         Shop(spark, source)
@@ -45,14 +45,10 @@ def customer_segments(
     people = people.withColumn("point", point)
     centres = _fit_centres(people, segments, seed)
 
-    distances = [
-        F.struct(
-            sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)).alias("distance"),
-            F.lit(segment).alias("segment"),
-        )
-        for segment, centre in enumerate(centres)
-    ]
-    nearest = F.array_min(F.array(*distances))["segment"].alias("segment")
+    distances = F.array(
+        *(sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(of)) for of in centres)
+    )
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("segment")
     model = as_rows(
         {"segment": segment, "measure": name, "centre": at, "mean": mean, "deviation": deviation}
         for segment, centre in enumerate(centres)
@@ -67,7 +63,7 @@ def _fit_centres(people: DataFrame, segments: int, seed: int) -> list[list[float
     """The best of a few k-means runs.
 
     Customers are first merged into the weighted cells of a fine grid. There are some thousands of
-    those however many customers there are, so iterations and restarts do not reread the customers.
+    those however many customers there are, so iterations and restarts do not reread them.
     """
     axes = [F.col("point")[axis] for axis in range(len(MEASURES))]
     cells = materialize(

@@ -6,101 +6,110 @@ same steps serve the first load, later batches and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks import schemas
 from feedworks.functions import exact_sums
-from feedworks.functions.common import as_rows, total
+from feedworks.functions.common import total
 from feedworks.model import customers, orders, revenue
 from feedworks.operators.joins import union_all
 from feedworks.sources.upserts import KeyedTable
 from feedworks.sources.warehouse import Transaction
 
+# The copy that each order currently counts as, so that its amount can be withdrawn again.
 COUNTED_COPIES = KeyedTable("counted_order_copies", "order_id")
-ACCOUNTS = KeyedTable("customer_accounts", "customer_id")
-SUMMARY = KeyedTable("customer_order_summary", "customer_id")
+# Remembers the records of customers without orders too, since their orders may come later.
+SUMMARY = KeyedTable("customer_order_summary", "customer_id", remembers_deleted=True)
 TAG_ACCOUNTS = "tag_accounts"
 
+_COUNTED_COLUMNS = ("order_id", "customer_id", "sku", "quantity", "price", "updated_at")
+
+# Each winning copy as two ledger lines: the copy itself, and the one that it replaced.
+_LEDGER_LINES = """
+    stack(2,
+         1, customer_id,           quantity,           price,
+        -1, _replaced.customer_id, _replaced.quantity, _replaced.price
+    ) AS (sign, customer_id, quantity, price)
+"""
 
-def book(tx: Transaction, copies: DataFrame, records: DataFrame) -> DataFrame:
-    """Apply raw order copies and customer records to the stored accounts.
 
-    An account holds a customer's winning ``record``, ``order_count`` and ``total_revenue``; either
-    side may arrive first. Returns the accounts that changed, each with its state ``_before``.
+def update_summary(tx: Transaction, copies: DataFrame, records: DataFrame) -> DataFrame:
+    """Apply raw order copies and customer records to the stored ``customer_order_summary``.
+
+    Either may arrive first. Hidden in each row is the customer's ``_account``: the winning
+    ``record``, ``order_count`` and exact ``amounts``. Returns the rows that changed, which also
+    hold the account as it was ``_before``.
     """
-    winners = COUNTED_COPIES.keep_newest(tx, copies.select(*schemas.ORDER.names), orders.copy_rank)
+    counted = copies.select(*_COUNTED_COLUMNS)
+    winners = COUNTED_COPIES.keep_newest(tx, counted, orders.copy_rank(_COUNTED_COLUMNS))
+    lines = winners.selectExpr("order_id", _LEDGER_LINES)
+    lines = lines.withColumn("customer_id", revenue.account_id())
     ranked = customers.identified(records).select(
         "customer_id", customers.record_rank().alias("record")
     )
-    incoming = union_all([_movements(winners), ranked])
-    record_type = ranked.schema["record"].dataType.simpleString()
-    state_type = f"struct<record:{record_type},order_count:bigint,amounts:{exact_sums.TOTAL_TYPE}>"
-    entry = F.when(F.col("amount") != 0, F.struct("band", "amount"))
-    offers = ACCOUNTS.beside_stored(
-        tx,
-        incoming,
-        F.struct("record", "order_count", "amounts"),
-        F.lit(None).cast(state_type),
-        record=F.max("record"),
-        order_count=total("order_count"),
-        amounts=F.map_from_entries(F.collect_list(entry)),
-    )
-    newer = F.coalesce(F.col("record") > F.col("stored.record"), F.col("record").isNotNull())
-    accounts = offers.where(newer | (F.col("order_count") != 0) | (F.size("amounts") > 0)).select(
-        "customer_id",
+    changes = _changes_beside_accounts(tx, lines, ranked)
+    account = F.struct(
         F.greatest("record", "stored.record").alias("record"),
-        (F.col("order_count") + F.coalesce("stored.order_count", F.lit(0))).alias("order_count"),
-        exact_sums.added(F.col("stored.amounts"), F.col("amounts")).alias("amounts"),
-        F.col("stored").alias("_before"),
+        F.expr("order_count + coalesce(stored.order_count, 0)").alias("order_count"),
+        exact_sums.added("stored.amounts", "amounts").alias("amounts"),
     )
-    return ACCOUNTS.upsert(tx, accounts.withColumn("total_revenue", exact_sums.value("amounts")))
+    has_newer_record = "coalesce(record > stored.record, record IS NOT NULL)"
+    rows = (
+        changes.where(f"{has_newer_record} OR order_count <> 0 OR size(amounts) > 0")
+        .select("customer_id", account.alias("_account"), F.col("stored").alias("_before"))
+        .select(
+            "customer_id",
+            "_account.record.name",
+            "_account.order_count",
+            exact_sums.value("_account.amounts").alias("total_revenue"),
+            "_account",
+            "_before",
+        )
+    )
+    return SUMMARY.upsert(tx, rows, deleted=F.col("order_count") < 1)
 
 
-def _movements(winners: DataFrame) -> DataFrame:
-    """Per customer and band: what the winning copies add, less what the replaced ones had added."""
-    fields = ("customer_id", "quantity", "price", "status", "order_date")
-    sides = winners.select(
-        "order_id",
-        as_rows(
-            {"sign": sign} | {name: F.col(prefix + name) for name in fields}
-            for sign, prefix in ((1, ""), (-1, "_replaced."))
-        ),
-    )
-    amount, sign = F.col("line_total"), F.col("sign")
-    return (
-        orders.clean(sides)
-        .groupBy(revenue.account_id(), exact_sums.band(amount).alias("band"))
+def _changes_beside_accounts(tx: Transaction, lines: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per customer: the best new record, the net change in orders and amounts, and ``stored``."""
+    movements = (
+        orders.clean(lines)
+        .groupBy("customer_id", exact_sums.band("line_total").alias("band"))
         .agg(
-            F.sum(F.when(F.col("order_id").isNotNull(), sign)).alias("order_count"),
-            exact_sums.band_sum(amount, sign).alias("amount"),
+            F.expr("sum(sign) FILTER (WHERE order_id IS NOT NULL)").alias("order_count"),
+            exact_sums.band_sum("line_total", "sign").alias("amount"),
         )
     )
-
-
-def update_summary(tx: Transaction, changed: DataFrame) -> None:
-    """Carry changed accounts into ``customer_order_summary``; one without orders leaves it."""
-    listed = F.col("order_count") > 0
-    rows = changed.where(listed | (F.col("_before.order_count") > 0))
-    rows = rows.select("customer_id", "record.name", "order_count", "total_revenue")
-    SUMMARY.upsert(tx, rows, deleted=~listed)
+    incoming = union_all([movements, ranked])
+    totals = {
+        "record": F.max("record"),
+        "order_count": total("order_count"),
+        "amounts": exact_sums.gathered("band", "amount"),
+    }
+    if SUMMARY.exists(tx):
+        keys = lines.select("customer_id").union(ranked.select("customer_id"))
+        return SUMMARY.beside_stored(tx, incoming, F.col("_account"), keys, **totals)
+    record = ranked.schema["record"].dataType.simpleString()
+    account = f"struct<record:{record},order_count:bigint,amounts:{exact_sums.TOTAL_TYPE}>"
+    return incoming.groupBy("customer_id").agg(
+        *(value.alias(name) for name, value in totals.items()),
+        F.lit(None).cast(account).alias("stored"),
+    )
 
 
 def update_tags(tx: Transaction, changed: DataFrame) -> DataFrame:
-    """Move the revenue of changed accounts from their old tags to their new; return all tags'."""
+    """Move the revenue of changed customers from their old tags to their new ones.
 
-    def side(sign: int, prefix: str, amount: Column) -> dict:
-        tags = F.when(F.col(f"{prefix}order_count") > 0, F.col(f"{prefix}record.tags"))
-        return {"sign": sign, "tags": tags, "revenue": amount}
-
-    before = side(-1, "_before.", exact_sums.value("_before.amounts"))
-    sides = changed.select(as_rows([side(1, "", F.col("total_revenue")), before]))
-    amount, sign = F.col("revenue"), F.col("sign")
-    balances = (
-        sides.withColumn("tag", F.explode("tags"))
-        .where(F.col("tag") != "")
-        .groupBy("tag", exact_sums.band(amount).alias("band"))
-        .agg(F.sum(sign).alias("carriers"), exact_sums.band_sum(amount, sign).alias("amount"))
+    ``changed`` comes from `update_summary`. Returns the tag and revenue of all tags in use.
+    """
+    lines = (
+        changed.selectExpr("stack(2, 1, _account, -1, _before) AS (sign, account)")
+        .where("account.order_count > 0")
+        .select("sign", "account.record.tags", exact_sums.value("account.amounts").alias("revenue"))
+        .withColumn("tag", F.explode("tags"))
+        .where("tag <> ''")
+    )
+    balances = lines.groupBy("tag", exact_sums.band("revenue").alias("band")).agg(
+        F.sum("sign").alias("carriers"), exact_sums.band_sum("revenue", "sign").alias("amount")
     )
     if TAG_ACCOUNTS in tx.names():
         exact = balances.schema["amount"].dataType
@@ -109,6 +118,6 @@ def update_tags(tx: Transaction, changed: DataFrame) -> DataFrame:
             .groupBy("tag", "band")
             .agg(F.sum("carriers").alias("carriers"), F.sum("amount").cast(exact).alias("amount"))
         )
-    stored = tx.replace(TAG_ACCOUNTS, balances.where(F.col("carriers") > 0))
-    amounts = F.map_from_entries(F.collect_list(F.struct("band", "amount")))
-    return stored.groupBy("tag").agg(exact_sums.value(amounts).alias("revenue"))
+    stored = tx.replace(TAG_ACCOUNTS, balances.where("carriers > 0"))
+    totals = stored.groupBy("tag").agg(exact_sums.gathered("band", "amount").alias("amounts"))
+    return totals.select("tag", exact_sums.value("amounts").alias("revenue"))

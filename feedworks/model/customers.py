@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.tags import tag_text
 from feedworks.functions.text import comparable
-from feedworks.operators.dedup import highest_ranked, latest_per_key
+from feedworks.operators.dedup import deciding_prefix, highest_ranked
 from feedworks.schemas import ADDRESS
 
+# The greatest version of a record wins; its other fields settle ties, in this order.
+RECORD_RANK = (
+    *("record_version", "name", "email", "signup_date", "city", "state", "zip"),
+    *("tag_count", "tag_list", "tags", "address"),
+)
+
 
-def _flat_fields() -> list[Column]:
-    return [
-        *(F.col(f"address.{name}").alias(name) for name in ADDRESS.names),
-        F.array_size("tags").alias("tag_count"),
-        tag_text("tags").alias("tag_list"),
-    ]
+@cache
+def _flat_fields() -> dict[str, Column]:
+    address = {name: F.col(f"address.{name}") for name in ADDRESS.names}
+    return address | {"tag_count": F.array_size("tags"), "tag_list": tag_text("tags")}
 
 
+@cache
 def record_rank() -> Column:
-    """The greatest version of a record wins; its other fields settle ties, in this order."""
-    leading = ("record_version", "name", "email", "signup_date")
-    return F.struct(*leading, *_flat_fields(), "address", "tags")
+    """A struct of a whole record that is greatest on the customer's winning one."""
+    flat = _flat_fields()
+    return F.struct(*(flat[name].alias(name) if name in flat else name for name in RECORD_RANK))
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -35,31 +42,32 @@ def current_records(records: DataFrame) -> DataFrame:
     return highest_ranked(identified(records), ["customer_id"], record_rank())
 
 
-def current_names(records: DataFrame) -> DataFrame:
-    """The ids and names of `current_records`, from a scan and shuffle of only three columns."""
-    versions = identified(records).select("customer_id", "record_version", "name")
-    return latest_per_key(versions, ["customer_id"], "record_version").drop("record_version")
+def current_fields(records: DataFrame, *names: str) -> DataFrame:
+    """customer_id and some `RECORD_RANK` fields of `current_records`, reading no more than needed.
 
-
-def known_ids(records: DataFrame) -> DataFrame:
-    return identified(records).select("customer_id").distinct()
+    Without names, these are just the known ids.
+    """
+    known = identified(records)
+    if not names:
+        return known.select("customer_id").distinct()
+    rank = F.struct(*deciding_prefix(RECORD_RANK, names))
+    winners = highest_ranked(known.withColumns(_flat_fields()), ["customer_id"], rank)
+    return winners.select("customer_id", *names)
 
 
 def contact_details(records: DataFrame) -> DataFrame:
-    """Name, email, city, state and zip in the form in which they are compared between customers.
+    """The current name, email, city, state and zip, in the form in which customers are compared.
 
     Blanks are null, and so are fillers in place of an email, such as "none".
     """
-    email = F.when(F.col("email").contains("@"), comparable("email"))
-    return records.select(
-        "customer_id",
-        comparable("name").alias("name"),
-        email.alias("email"),
-        *(comparable(f"address.{name}").alias(name) for name in ADDRESS.names),
+    names = ("name", "email", *ADDRESS.names)
+    return (
+        current_fields(records, *names)
+        .withColumn("email", F.when(F.col("email").contains("@"), F.col("email")))
+        .withColumns({name: comparable(name) for name in names})
     )
 
 
-def flatten(records: DataFrame, *extra: Column) -> DataFrame:
+def flatten(records: DataFrame) -> DataFrame:
     """Replace address and tags by city, state, zip, tag_count and tag_list."""
-    plain = ("customer_id", "name", "email", "signup_date", "record_version")
-    return records.select(*plain, *_flat_fields(), *extra)
+    return records.withColumns(_flat_fields()).drop("address", "tags")

@@ -1,7 +1,14 @@
-"""Which copy of an order counts, and how its text becomes typed values."""
+"""Which copy of an order counts, and how its text becomes typed values.
+
+The expressions are cached because incremental jobs ask for them once per batch, and building them
+takes hundreds of calls into the JVM.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +16,7 @@ from feedworks.functions.common import once
 from feedworks.functions.dates import parse_date
 from feedworks.functions.money import parse_money
 from feedworks.functions.text import comparable, normalized
-from feedworks.operators.dedup import highest_ranked
+from feedworks.operators.dedup import deciding_prefix, highest_ranked
 
 # The status of an order that has none, and all statuses that may remain after cleaning.
 UNKNOWN_STATUS = "unknown"
@@ -18,14 +25,20 @@ ALLOWED_STATUSES = ("pending", "shipped", "completed", "cancelled", UNKNOWN_STAT
 # The newest copy of an order wins; the other columns settle ties, in this order.
 COPY_RANK = ("updated_at", "customer_id", "sku", "quantity", "price", "status", "order_date")
 
+# Senders normally re-send an order within this many hours, or not at all.
+RESEND_HOURS = 72
 
-def copy_rank() -> Column:
-    return F.struct(*COPY_RANK)
 
+def copy_rank(needed: Iterable[str] = COPY_RANK) -> Column:
+    """A struct of at least the ``needed`` columns that is greatest on an order's winning copy."""
+    return F.struct(*deciding_prefix(COPY_RANK, needed))
 
-def newest_copies(copies: DataFrame, /, **totals: Column) -> DataFrame:
+
+def newest_copies(
+    copies: DataFrame, needed: Iterable[str] = COPY_RANK, /, **totals: Column
+) -> DataFrame:
     """One raw row per order, null ids counting as one order, plus aggregates over its copies."""
-    return highest_ranked(copies, ["order_id"], copy_rank(), **totals)
+    return highest_ranked(copies, ["order_id"], copy_rank(needed), **totals)
 
 
 def deduplicate(copies: DataFrame) -> DataFrame:
@@ -33,6 +46,7 @@ def deduplicate(copies: DataFrame) -> DataFrame:
     return newest_copies(copies).drop("updated_at")
 
 
+@cache
 def parsed(name: str) -> Column:
     """A raw copy's quantity, price or order_date as a typed value; null if it cannot be read."""
     parsers = {
@@ -43,6 +57,7 @@ def parsed(name: str) -> Column:
     return parsers[name](F.col(name))
 
 
+@cache
 def is_usable() -> Column:
     """Whether a raw copy has the quantity and price that a line total needs."""
     return parsed("quantity").isNotNull() & parsed("price").isNotNull()
@@ -58,26 +73,27 @@ def rejection_reason() -> Column:
     )
 
 
-def clean_status(status: Column | str = "status", blank_is_unknown: bool = False) -> Column:
+@cache
+def clean_status(name: str = "status", blank_is_unknown: bool = False) -> Column:
     """A status in lower case without outer spaces. Null, and on request a blank, is unknown."""
-    label = comparable(status) if blank_is_unknown else normalized(status)
+    label = comparable(name) if blank_is_unknown else normalized(name)
     return F.coalesce(label, F.lit(UNKNOWN_STATUS))
 
 
 def typed(copies: DataFrame, blank_is_unknown: bool = False) -> DataFrame:
     """Type and normalise raw copies and add ``line_total``, which is null for unusable ones.
 
-    No value stops the run: what cannot be read becomes null. Other columns pass through.
+    No value stops the run: what cannot be read becomes null. Only quantity and price have to be
+    among the columns, and columns without a rule pass through.
     """
+    rules = {
+        "quantity": parsed("quantity"),
+        "status": clean_status("status", blank_is_unknown),
+        "order_date": parsed("order_date"),
+    }
     return (
         copies.withColumn("price", once(parsed("price")))
-        .withColumns(
-            {
-                "quantity": parsed("quantity"),
-                "status": clean_status(blank_is_unknown=blank_is_unknown),
-                "order_date": parsed("order_date"),
-            }
-        )
+        .withColumns({name: rule for name, rule in rules.items() if name in copies.columns})
         .withColumn("line_total", F.col("quantity") * F.col("price"))
     )
 

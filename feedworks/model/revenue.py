@@ -18,15 +18,18 @@ def account_id(unassigned_id: int = UNASSIGNED_ID) -> Column:
     return F.coalesce("customer_id", F.lit(unassigned_id)).alias("customer_id")
 
 
-def customer_totals(clean: DataFrame, unassigned_id: int = UNASSIGNED_ID) -> DataFrame:
-    """order_count and total_revenue per customer. An order without an id is summed, not counted."""
-    return clean.groupBy(account_id(unassigned_id)).agg(
-        F.count("order_id").alias("order_count"), F.sum("line_total").alias("total_revenue")
-    )
-
+def customer_totals(
+    clean: DataFrame, min_orders: int = 1, unassigned_id: int = UNASSIGNED_ID
+) -> DataFrame:
+    """order_count and total_revenue of each customer with at least ``min_orders`` orders.
 
-def at_least(totals: DataFrame, min_orders: int = 1) -> DataFrame:
-    return totals.where(F.col("order_count") >= F.lit(min_orders))
+    An order without an id is summed but not counted.
+    """
+    return (
+        clean.groupBy(account_id(unassigned_id))
+        .agg(F.count("order_id").alias("order_count"), F.sum("line_total").alias("total_revenue"))
+        .where(F.col("order_count") >= F.lit(min_orders))
+    )
 
 
 def summarize(
@@ -37,13 +40,12 @@ def summarize(
     ``names`` has one row per customer. Orders are totalled before the join, so the busiest account
     reaches it as one row, and both sides arrive already partitioned by customer.
     """
-    totals = at_least(customer_totals(clean, unassigned_id), min_orders)
-    named = totals.join(names, "customer_id", "left")
+    named = customer_totals(clean, min_orders, unassigned_id).join(names, "customer_id", "left")
     return named.select("customer_id", "name", "order_count", "total_revenue")
 
 
-def exact_lines(deduped: DataFrame) -> DataFrame:
-    """Usable orders with a decimal ``line_total``, from prices read exactly and rounded to cents."""
+def exact_amounts(deduped: DataFrame) -> DataFrame:
+    """Usable orders with a decimal ``line_total``, from prices read exactly to the cent."""
     amount = orders.parsed("quantity") * parse_cents(F.col("price"))
     lines = deduped.select("order_id", "customer_id", once(amount).alias("line_total"))
     return lines.where(F.col("line_total").isNotNull())
@@ -63,5 +65,5 @@ def tag_rows(summary: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def tag_totals(summary: DataFrame, customers: DataFrame) -> DataFrame:
-    """The table ``tag_revenue``. Each tag gets a customer's whole revenue, so the totals overlap."""
+    """The table ``tag_revenue``. Each tag gets a customer's whole revenue, so totals overlap."""
     return tag_rows(summary, customers).groupBy("tag").agg(F.sum("total_revenue").alias("revenue"))

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.common import once
 from feedworks.model import customers, orders, revenue
-from feedworks.operators.joins import salted_join
+from feedworks.operators.joins import broadcast_if_few, salted_join
 from feedworks.operators.skew import heavy_keys
 from feedworks.sources.tables import read_table
 
 
 class Shop:
-    """Lazy DataFrames over the tables at ``source``. Nothing is cached or stored."""
+    """Lazy DataFrames over the tables at ``source``. Nothing is cached or stored.
+
+    Catalyst cannot prune the columns that settle ties in a deduplication. A job that needs only
+    some columns therefore names them to `newest`, `clean` or `current`.
+    """
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
@@ -40,6 +44,23 @@ class Shop:
     def clean_orders(self) -> DataFrame:
         return orders.clean(self.orders_deduped)
 
+    @cached_property
+    def current_customers(self) -> DataFrame:
+        return customers.current_records(self.raw_customers)
+
+    def newest(self, *columns: str) -> DataFrame:
+        """Some raw columns of each order's newest copy."""
+        return orders.newest_copies(self.raw_orders, columns).select(*columns)
+
+    def clean(self, *columns: str) -> DataFrame:
+        """Some columns of the clean orders."""
+        newest = orders.newest_copies(self.raw_orders, [*columns, "quantity", "price"])
+        return orders.clean(newest).select(*columns)
+
+    def current(self, *fields: str) -> DataFrame:
+        """customer_id and some fields of each customer's current record."""
+        return customers.current_fields(self.raw_customers, *fields)
+
     @cached_property
     def dated_orders(self) -> DataFrame:
         """The clean orders that have an order date."""
@@ -47,22 +68,28 @@ class Shop:
         return dated.where(F.col("order_date").isNotNull())
 
     @cached_property
-    def current_customers(self) -> DataFrame:
-        return customers.current_records(self.raw_customers)
+    def order_amounts(self) -> DataFrame:
+        """All that a customer summary needs of the clean orders."""
+        return self.clean("order_id", "customer_id", "line_total")
 
     @cached_property
-    def customer_names(self) -> DataFrame:
-        return customers.current_names(self.raw_customers)
+    def exact_amounts(self) -> DataFrame:
+        """`order_amounts` in exact cents."""
+        return revenue.exact_amounts(self.newest("order_id", "customer_id", "quantity", "price"))
 
     @cached_property
     def customer_totals(self) -> DataFrame:
         """The customer summary without its names."""
-        return revenue.at_least(revenue.customer_totals(self.clean_orders))
+        return revenue.customer_totals(self.order_amounts)
 
     @cached_property
     def exact_totals(self) -> DataFrame:
         """`customer_totals` in exact cents."""
-        return revenue.at_least(revenue.customer_totals(revenue.exact_lines(self.orders_deduped)))
+        return revenue.customer_totals(self.exact_amounts)
+
+    def join_prices(self, order_rows: DataFrame) -> DataFrame:
+        """Add product_line and list_price, which are null unless the sku is listed exactly."""
+        return order_rows.join(broadcast_if_few(self.table("sku_prices")), "sku", "left")
 
     def join_customers(
         self, order_rows: DataFrame, records: DataFrame, how: str = "left", booked: bool = False

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def highest_ranked(rows: DataFrame, keys: Sequence[str], rank: Column, **totals: Column) -> DataFrame:
+def highest_ranked(
+    rows: DataFrame, keys: Sequence[str], rank: Column, **totals: Column
+) -> DataFrame:
     """Keep the row with the greatest ``rank`` per key, plus any aggregates over the key's rows.
 
     ``rank`` is a struct of the columns to keep, in the order in which they decide; null is lowest
     and text compares by code point. Its fields that are no column of ``rows`` only help to decide.
-    Null keys form one group. As an aggregate, this leaves one row per key and task to shuffle.
+    Null keys form one group. This is an aggregate and not a window, so every task shuffles one row
+    per key however many copies it has, and it also works on a stream.
     """
     extras = [value.alias(name) for name, value in totals.items()]
     winners = rows.groupBy(*keys).agg(F.max(rank).alias("_winner"), *extras)
@@ -32,3 +35,13 @@ def latest_per_key(
     """
     deciding = dict.fromkeys([version, *tie_breakers, *rows.drop(*keys).columns])
     return highest_ranked(rows, keys, F.struct(*deciding))
+
+
+def deciding_prefix(rank: Sequence[str], needed: Iterable[str]) -> Sequence[str]:
+    """The leading columns of a rank, up to the last one that is needed.
+
+    The columns after it only settle ties between rows that agree on everything needed. Ranking
+    without them gives the same values, and they are neither read nor shuffled.
+    """
+    last = max((rank.index(name) for name in needed if name in rank), default=0)
+    return rank[: last + 1]

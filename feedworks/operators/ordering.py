@@ -30,7 +30,7 @@ def _across_slices(keys: Sequence[str]):
 def with_neighbours(
     rows: DataFrame, order: Sequence[str], groups: HeavyKeys | None = None
 ) -> DataFrame:
-    """Add the rows before and after each row of its group, as the structs ``previous`` and ``next``.
+    """Add each row's neighbours in its group, as the structs ``previous`` and ``next``.
 
     The order is ascending with null first, and must tell apart the different rows of a group.
     Rows that are equal in all columns count once. Without ``groups`` the table is one group.

@@ -49,6 +49,26 @@ def contested_keys(rows: DataFrame, key: str, version: str) -> DataFrame:
     return per_version.groupBy(F.col(key).alias("key_id")).agg(*newest).where("variants > 1")
 
 
+def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row that compares two tables as bags of rows, so that repeats count.
+
+    Has expected_rows, found_rows, missing_rows and extra_rows.
+    """
+    is_found = F.col("_is_found").isNotNull()
+    per_row = (
+        union_all([expected, found.withColumn("_is_found", F.lit(True))])
+        .groupBy(*expected.columns)
+        .agg(F.count_if(~is_found).alias("_expected"), F.count_if(is_found).alias("_found"))
+    )
+    surplus = F.col("_found") - F.col("_expected")
+    return per_row.agg(
+        total("_expected").alias("expected_rows"),
+        total("_found").alias("found_rows"),
+        total(F.when(surplus < 0, -surplus)).alias("missing_rows"),
+        total(F.when(surplus > 0, surplus)).alias("extra_rows"),
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and length per column, struct field and list of values."""
     scalars, lists = [], []

@@ -50,9 +50,10 @@ def _deletion_marks(texts: DataFrame, key: str, text: Column, blocks: Sequence[s
     least = F.when(length > _PIECE_LENGTH, length - 1).otherwise(length)
     width = F.greatest(F.lit(_PIECE_LENGTH), F.sqrt(shorter).cast("int"))
     after = F.greatest(shorter - start - width, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(shorter - 1, F.lit(0)), width)
     pieces = (
         texts.withColumn("shorter", F.explode(F.sequence(least, length)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(shorter - 1, F.lit(0)), width)))
+        .withColumn("start", F.explode(starts))
         .select(
             key,
             F.xxhash64(*blocks, F.left(text, start), F.right(text, after)).alias("around"),

@@ -15,9 +15,13 @@ from feedworks.sources.warehouse import Snapshot, Warehouse
 
 
 def status_domain_check(spark: SparkSession, source: str) -> DataFrame:
-    """The statuses left after cleaning, their raw spellings, and whether each is allowed."""
-    usable = Shop(spark, source).orders_deduped.withColumn("usable", once(orders.is_usable()))
-    spellings = usable.where("usable").groupBy("status").count()
+    """The statuses left after cleaning, their raw spellings, and whether each is allowed.
+
+    Cleaning only folds case and padding, so this is where typing slips and new statuses show up.
+    """
+    newest = Shop(spark, source).newest("quantity", "price", "status")
+    usable = newest.withColumn("usable", once(orders.is_usable())).where("usable")
+    spellings = usable.groupBy("status").count()
     return (
         spellings.groupBy(orders.clean_status().alias("status"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("spellings"))
@@ -26,7 +30,10 @@ def status_domain_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unparsed_value_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count the quantities, prices and dates that parsing leaves null, apart from missing ones."""
+    """Count the quantities, prices and dates that parsing leaves null, apart from missing ones.
+
+    Parsing never stops a run, so a rising ``unparsed_rows`` is the only sign of a new format.
+    """
     names = ("quantity", "price", "order_date")
     flags = F.struct(*(orders.parsed(name).isNotNull().alias(name) for name in names))
     copies = Shop(spark, source).orders_deduped.withColumn("read", once(flags))
@@ -52,8 +59,8 @@ def reconcile_revenue(spark: SparkSession, source: str, min_orders: int = 1) ->
     must add up to all clean revenue.
     """
     shop = Shop(spark, source)
-    summary = revenue.summarize(shop.clean_orders, shop.customer_names, min_orders)
-    return reconcile(shop.clean_orders, summary, min_orders)
+    summary = revenue.summarize(shop.order_amounts, shop.current("name"), min_orders)
+    return reconcile(shop.order_amounts, summary, min_orders)
 
 
 def reconcile(clean: DataFrame, summary: DataFrame, min_orders: int = 1) -> DataFrame:
@@ -111,7 +118,7 @@ def check_tables(stored: Snapshot, raw_customers: DataFrame) -> DataFrame:
             *(F.count_if(fails).alias(name) for name, fails in row_failures.items()),
         )
     )
-    known = customers.known_ids(raw_customers).withColumn("known", F.lit(True))
+    known = customers.current_fields(raw_customers).withColumn("known", F.lit(True))
     contents = report(
         per_customer.join(known, "customer_id", "left"),
         {name: F.col(name) for name in row_failures}
@@ -142,7 +149,7 @@ def join_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     The inflated join is never run: per-customer totals are multiplied by counts of records.
     """
     shop = Shop(spark, source)
-    sides = {False: orders.clean(shop.raw_orders), True: shop.clean_orders}
+    sides = {False: orders.clean(shop.raw_orders), True: shop.order_amounts}
     totals = (
         union_all(
             rows.select(revenue.account_id(), F.lit(deduped).alias("deduped"), "line_total")
@@ -169,18 +176,26 @@ def join_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unattributed_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The clean orders whose revenue cannot be tied to a known customer, and why."""
+    """The clean orders whose revenue cannot be tied to a known customer.
+
+    The reason is "no_customer" for a null id, or "unknown_customer" for an id without any record.
+    """
     shop = Shop(spark, source)
-    clean = shop.clean_orders.select("order_id", "customer_id", "order_date", "line_total")
-    strays = shop.join_customers(clean, customers.known_ids(shop.raw_customers), "left_anti")
+    clean = shop.clean("order_id", "customer_id", "order_date", "line_total")
+    strays = shop.join_customers(clean, shop.current(), "left_anti")
     reason = F.when(F.col("customer_id").isNull(), "no_customer").otherwise("unknown_customer")
     return strays.select(*clean.columns, reason.alias("reason"))
 
 
 def customers_without_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The known customers without a clean order: only_unusable, reassigned or never_ordered."""
+    """The known customers who have no clean order and so are absent from the summary.
+
+    The reason is "only_unusable" if cleaning dropped their orders, "reassigned" if only superseded
+    copies name them, and otherwise "never_ordered".
+    """
     shop = Shop(spark, source)
-    newest = shop.orders_deduped.select("customer_id", orders.is_usable().alias("usable"))
+    newest = shop.newest("customer_id", "quantity", "price")
+    newest = newest.select("customer_id", orders.is_usable().alias("usable"))
     named = (
         union_all([newest, shop.raw_orders.select("customer_id")])
         .groupBy("customer_id")
@@ -192,14 +207,18 @@ def customers_without_orders(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("never_ordered")
     )
     return (
-        shop.current_customers.join(named, "customer_id", "left")
+        shop.current("name", "signup_date")
+        .join(named, "customer_id", "left")
         .where(~F.col("usable").eqNullSafe(True))
         .select("customer_id", "name", "signup_date", reason.alias("reason"))
     )
 
 
 def price_band_violations(spark: SparkSession, source: str, tolerance: float = 0.1) -> DataFrame:
-    """The clean orders that are unlisted, or priced over a cent outside the list price's band."""
+    """The clean orders that are unlisted, or priced over a cent outside the list price's band.
+
+    A price such as "6,40" parses without complaint as 640, and only the price list can tell.
+    """
     shop = Shop(spark, source)
     listed = F.col("list_price")
 
@@ -213,14 +232,17 @@ def price_band_violations(spark: SparkSession, source: str, tolerance: float = 0
         .when(over_a_cent(F.col("price") - listed * (1 + tolerance)), "high")
     )
     return (
-        shop.clean_orders.join(shop.table("sku_prices"), "sku", "left")
+        shop.join_prices(shop.clean("order_id", "sku", "price"))
         .select("order_id", "sku", "price", "list_price", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
 def suspected_double_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Orders that repeat an earlier one's customer, product, amounts and date under a new id."""
+    """Orders that repeat an earlier one's customer, product, amounts and date under a new id.
+
+    Deduplication by id cannot catch these. Each is tied to the smallest id of its group.
+    """
     shop = Shop(spark, source)
     alike = ["customer_id", "sku", "quantity", "price", "order_date"]
     sample = orders.clean(shop.raw_orders.sample(fraction=SAMPLE_SHARE, seed=0))

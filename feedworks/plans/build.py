@@ -44,11 +44,11 @@ def build_derived_tables(
         "clean_orders": ([], orders.clean),
         "customer_order_summary": (
             [raw_customers, min_orders],
-            lambda clean: revenue.summarize(clean, shop.customer_names, min_orders),
+            lambda clean: revenue.summarize(clean, shop.current("name"), min_orders),
         ),
         "tag_revenue": (
             [raw_customers],
-            lambda summary: revenue.tag_totals(summary, shop.current_customers),
+            lambda summary: revenue.tag_totals(summary, shop.current("tags")),
         ),
     }
     reused, upstream, upstream_files = [], shop.raw_orders, raw_orders
@@ -102,7 +102,11 @@ def rebuild_warehouse(
     json_lines: bool = False,
     min_orders: int = 1,
 ) -> DataFrame:
-    """The whole run: land the delivered files, build the derived tables and count all six."""
+    """The whole run: land the delivered files, build the derived tables and count all six.
+
+    The two feeds are named relative to ``source``. Every table is replaced, so running again, also
+    after a stop, ends with the same tables. Unreadable lines and files go to quarantine tables.
+    """
     store = Warehouse(spark, warehouse)
     landing.land(store, child(source, orders_feed), child(source, customers_feed), json_lines)
     build_derived_tables(store.location, store, min_orders)
@@ -112,7 +116,10 @@ def rebuild_warehouse(
 def resume_rebuild(
     spark: SparkSession, source: str, warehouse: str | None = None, stop_after: str = "clean_orders"
 ) -> DataFrame:
-    """Rehearse a recovery: stop a build after one stage, resume it, and report what was reused."""
+    """Rehearse a recovery: stop a build after one stage, resume it, and report what was reused.
+
+    To resume a build that really stopped, run `run_transforms` with ``resume``.
+    """
     store = Warehouse(spark, warehouse)
     build_derived_tables(source, store, stop_after=stop_after)
     reused = build_derived_tables(source, Warehouse(spark, store.location), resume=True)

@@ -44,10 +44,13 @@ def changes_from(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return pairs.where(differs(F.col("old"), F.col("new")))
 
 
-def clean_order_changes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def clean_order_changes(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """The inserts, updates and deletes that the later batches cause in the clean orders.
 
-    The stored table holds the complete old and new rows. A mere respelling is no change.
+    Downstream users can apply these instead of reloading the table. The stored table holds the
+    complete old and new rows. A mere respelling is no change, and an unusable copy is a delete.
     """
     shop = Shop(spark, source)
     change = (
@@ -55,7 +58,8 @@ def clean_order_changes(spark: SparkSession, source: str, warehouse: str | None
         .when(F.col("new").isNull(), "delete")
         .otherwise("update")
     )
-    changes = changes_from(shop.raw_orders, shop.table("order_batches")).withColumn("change", change)
+    changes = changes_from(shop.raw_orders, shop.table("order_batches"))
+    changes = changes.withColumn("change", change)
     stored = Warehouse(spark, warehouse).replace("clean_order_changes", changes)
     compared = [
         F.col(f"{side}.{name}").alias(f"{side}_{name}")
@@ -88,7 +92,11 @@ def restate_months(warehouse: Warehouse, changes: DataFrame) -> list[str]:
 def restate_order_months(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store clean orders in a folder per month, then rewrite only the months that batches change."""
+    """Store clean orders in a folder per month, then rewrite only the months that batches change.
+
+    Reports each month's rows before and after, and whether its folder was rewritten. An order whose
+    date moves changes two months.
+    """
     shop, store = Shop(spark, source), Warehouse(spark, warehouse)
     with store.transaction() as tx:
         everything = tx.folders(MONTHLY_ORDERS)
@@ -112,16 +120,16 @@ def restate_order_months(
 def revenue_as_known_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue as a rebuild at each past month end would have shown it.
 
-    No month is rebuilt. An order's newest copy of a month stands until the next month in which the
-    order has one; copies are totalled by that span, and only the totals are spread over its months.
+    This shows how far late copies restate closed months. No month is really rebuilt: an order's
+    newest copy of a month stands until the next month in which the order has one. Copies are
+    totalled by that span, and only the totals are spread over its months.
     """
     copies = Shop(spark, source).raw_orders.where(F.col("updated_at").isNotNull())
     copies = copies.withColumn("since", month_number(F.col("updated_at")))
     until = F.lead("since").over(Window.partitionBy("order_id").orderBy("since"))
     standing = highest_ranked(copies, ["order_id", "since"], orders.copy_rank())
-    standing = orders.typed(standing).select(
-        "since", until.alias("until"), month_number(F.col("order_date")).alias("month"), "line_total"
-    )
+    month = month_number(F.col("order_date")).alias("month")
+    standing = orders.typed(standing).select("since", until.alias("until"), month, "line_total")
     spans = (
         standing.where(F.col("line_total").isNotNull())
         .groupBy("since", "until", "month")
@@ -144,7 +152,11 @@ def revenue_as_known_monthly(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """How statuses move between successive copies of an order, and how long the moves take."""
+    """How statuses move between successive copies of an order, and how long the moves take.
+
+    Backward moves, such as completed to pending, point to a sender that replays old states. Exact
+    repeats count once, and an order stuck in retries is split over several tasks.
+    """
     copies = Shop(spark, source).raw_orders.dropna(subset=["order_id", "updated_at"])
     steps = with_neighbours(copies, orders.COPY_RANK, heavy_keys(copies, ["order_id"]))
     seconds = seconds_between(F.col("previous.updated_at"), F.col("updated_at"))
@@ -165,7 +177,10 @@ def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
 def customer_version_history(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store every version of each customer, whole, with its successor and what it changed."""
+    """Store every version of each customer, whole, with its successor and what it changed.
+
+    For audits of when a contact, address or tag changed. Covers the later batches too.
+    """
     shop = Shop(spark, source)
     records = shop.raw_customers.unionByName(shop.table("customer_batches").select(*CUSTOMER.names))
     identity = ["customer_id", "record_version"]

@@ -22,7 +22,7 @@ def customer_identity_clusters(
     Stores each id's cluster, named after its smallest id, with the cluster's size and revenue.
     """
     shop = Shop(spark, source)
-    people = materialize(customers.contact_details(shop.current_customers).drop("city", "state"))
+    people = materialize(customers.contact_details(shop.raw_customers).drop("city", "state"))
     edges = star_edges(people, "customer_id", [["email"], ["name", "zip"]])
     labels = connected_components(edges).withColumnRenamed("node", "customer_id")
     members = (
@@ -42,8 +42,12 @@ def customer_identity_clusters(
 
 
 def near_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
-    """The pairs of customers at one zip whose names differ by at most one typing slip."""
-    people = customers.contact_details(Shop(spark, source).current_customers)
+    """The pairs of customers at one zip whose names differ by at most one typing slip.
+
+    These are candidates for merging. A slip inserts, deletes or replaces one character; case and
+    outer spaces are ignored. Every such pair is found, without comparing all names of a zip.
+    """
+    people = customers.contact_details(Shop(spark, source).raw_customers)
     people = materialize(people.select("customer_id", "zip", "name").dropna())
     pairs = near_duplicates(people, "customer_id", "name", ["zip"])
     return pairs.toDF("customer_id_a", "customer_id_b", "zip", "edits")

@@ -77,8 +77,8 @@ def append_order_batches(
 ) -> DataFrame:
     """Append each delivery to the raw order table once, re-sent records included.
 
-    Reports per batch its rows, the orders first seen in it and the rows stored after it. The batches
-    are offered a second time before that is counted, which must add nothing.
+    Reports per batch its rows, the orders first seen in it and the rows stored after it. The
+    batches are offered a second time before that is counted, which must add nothing.
     """
 
     def append(tx: Transaction, batch_no: int | None, rows: DataFrame) -> None:
@@ -109,7 +109,9 @@ def append_order_batches(
     return per_batch.withColumn("total_rows", total_rows).where(F.col("batch_no").isNotNull())
 
 
-def merge_order_batches(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def merge_order_batches(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Upsert deliveries into the table of newest order copies; stale and replayed ones do nothing.
 
     ``from_batch`` is the batch that brought the winning copy, null for the starting table.
@@ -117,7 +119,7 @@ def merge_order_batches(spark: SparkSession, source: str, warehouse: str | None
 
     def merge(tx: Transaction, batch_no: int | None, copies: DataFrame) -> None:
         origin = F.lit(batch_no).cast("int")
-        LATEST_ORDERS.keep_newest(tx, copies, orders.copy_rank, from_batch=origin)
+        LATEST_ORDERS.keep_newest(tx, copies, orders.copy_rank(), from_batch=origin)
 
     store = Warehouse(spark, warehouse)
     apply_batches(source, store, "merge_order_batches", [ORDERS], merge)
@@ -127,10 +129,13 @@ def merge_order_batches(spark: SparkSession, source: str, warehouse: str | None
 def merge_customer_batches(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Upsert later records into the current customers, in whatever order the versions arrive."""
+    """Upsert later records into the current customers, in whatever order the versions arrive.
+
+    A stored record is replaced, whole, only by one that outranks it. Arrival time never decides.
+    """
 
     def merge(tx: Transaction, _: int | None, records: DataFrame) -> None:
-        CURRENT_CUSTOMERS.keep_newest(tx, customers.identified(records), customers.record_rank)
+        CURRENT_CUSTOMERS.keep_newest(tx, customers.identified(records), customers.record_rank())
 
     store = Warehouse(spark, warehouse)
     apply_batches(source, store, "merge_customer_batches", [CUSTOMERS], merge)
@@ -146,18 +151,26 @@ def refresh_customer_summary(
     """
 
     def refresh(tx: Transaction, _: int | None, copies: DataFrame, records: DataFrame) -> None:
-        accounts.update_summary(tx, accounts.book(tx, copies, records))
+        accounts.update_summary(tx, copies, records)
 
     store = Warehouse(spark, warehouse)
     apply_batches(source, store, "refresh_customer_summary", [ORDERS, CUSTOMERS], refresh)
     return store.read(accounts.SUMMARY.name)
 
 
-def refresh_tag_revenue(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Store an edition of tag revenue after each batch, as orders change and tags come and go."""
+def refresh_tag_revenue(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store an edition of tag revenue after each batch, as orders change and tags come and go.
+
+    A customer's whole revenue follows their current tags. Earlier editions are never changed, so
+    they show what was reported at the time.
+    """
 
-    def refresh(tx: Transaction, batch_no: int | None, copies: DataFrame, records: DataFrame) -> None:
-        tags = accounts.update_tags(tx, accounts.book(tx, copies, records))
+    def refresh(
+        tx: Transaction, batch_no: int | None, copies: DataFrame, records: DataFrame
+    ) -> None:
+        tags = accounts.update_tags(tx, accounts.update_summary(tx, copies, records))
         edition = tags.select(F.lit(batch_no).cast("int").alias("batch_no"), "tag", "revenue")
         tx.append(TAG_EDITIONS, edition.where(F.col("batch_no").isNotNull()))
 

@@ -49,12 +49,16 @@ def _land_orders(tx: Transaction, feed: str) -> None:
     store_order_lines(tx, lines, ORDER.names, replace=True)
 
 
+def _spread_files(files: DataFrame, feed: str) -> DataFrame:
+    return deliveries.spread(files, deliveries.parsing_tasks(files.sparkSession, feed), "file_id")
+
+
 def _land_customers(tx: Transaction, feed: str, json_lines: bool) -> None:
     files = deliveries.read_deliveries(tx.spark, feed, by_line=json_lines)
     if json_lines:
         files = files.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
     else:
-        files = deliveries.spread(files, files, "file_id")
+        files = _spread_files(files, feed)
     unreadable = F.col("records").isNull()
     rows = (
         json_feed.parse_arrays(files, CUSTOMER)
@@ -82,7 +86,11 @@ def land(warehouse: Warehouse, orders_feed: str, customers_feed: str, json_lines
 def load_orders_csv(
     spark: SparkSession, source: str, warehouse: str | None = None, orders_feed: str = ORDER_FEED
 ) -> DataFrame:
-    """Load headed CSV order files as they are: repeats, padding and money text are kept."""
+    """Load headed CSV order files into ``raw_orders`` as they are, to be cleaned later.
+
+    Repeats, padding and money text are kept, and an empty cell is null. A file with another header
+    and any line that does not fit the declared schema go to the quarantine instead.
+    """
     with Warehouse(spark, warehouse).transaction() as tx:
         _land_orders(tx, child(source, orders_feed))
     return tx.read("raw_orders")
@@ -91,7 +99,11 @@ def load_orders_csv(
 def quarantine_csv_lines(
     spark: SparkSession, source: str, warehouse: str | None = None, orders_feed: str = ORDER_FEED
 ) -> DataFrame:
-    """Load the order files and list each refused line with its file, line number and reason."""
+    """Load the order files and list each refused line, so that its sender can be asked for it.
+
+    The reason is "header" for a wrong first line, which refuses the whole file, "shape" for bad
+    quoting or a wrong number of cells, and else "integer" or "timestamp" for a bad value.
+    """
     with Warehouse(spark, warehouse).transaction() as tx:
         _land_orders(tx, child(source, orders_feed))
     return tx.read(REFUSED_LINES).drop("object_key")
@@ -104,9 +116,11 @@ def load_customers_json(
     customers_feed: str = CUSTOMER_FEED,
     json_lines: bool = False,
 ) -> DataFrame:
-    """Load JSON arrays of customer versions as they are; stored nested, returned flat.
+    """Load JSON arrays of customer versions into ``raw_customers``; stored nested, returned flat.
 
-    With ``json_lines`` the feed is plain files of one object per line, which may be of any size.
+    A value of the wrong type becomes null and its record stays. A file that is not wholly an array
+    of objects goes to the quarantine. With ``json_lines`` the feed is plain files of one object per
+    line, which may be of any size.
     """
     with Warehouse(spark, warehouse).transaction() as tx:
         _land_customers(tx, child(source, customers_feed), json_lines)
@@ -121,7 +135,10 @@ def land_raw_feeds(
     customers_feed: str = CUSTOMER_FEED,
     json_lines: bool = False,
 ) -> DataFrame:
-    """The load stage alone: land both feeds unchanged and count the files, rows and keys."""
+    """The load stage alone: land both feeds unchanged and count the files, rows and keys.
+
+    Both raw tables are replaced in one commit, so landing again never adds rows.
+    """
     store = Warehouse(spark, warehouse)
     orders_feed, customers_feed = child(source, orders_feed), child(source, customers_feed)
     land(store, orders_feed, customers_feed, json_lines)
@@ -151,8 +168,9 @@ def feed_object_manifest(
 
     ``first_file_id`` is the earliest delivery of the same bytes in the same feed.
     """
-    order_files = deliveries.read_deliveries(spark, child(source, orders_feed))
-    customer_files = deliveries.read_deliveries(spark, child(source, customers_feed))
+    orders_feed, customers_feed = child(source, orders_feed), child(source, customers_feed)
+    order_files = deliveries.read_deliveries(spark, orders_feed)
+    customer_files = deliveries.read_deliveries(spark, customers_feed)
     facts = [
         "file_id",
         "object_key",
@@ -160,16 +178,16 @@ def feed_object_manifest(
         F.octet_length("body").cast("bigint").alias("size_bytes"),
         F.sha2("body", 256).alias("digest"),
     ]
+    tasks = deliveries.parsing_tasks(spark, orders_feed)
     loaded = (
-        csv_feed.parse_lines(deliveries.lines_of(order_files, is_order_header), ORDER)
+        csv_feed.parse_lines(deliveries.lines_of(order_files, is_order_header, tasks), ORDER)
         .groupBy("file_id")
         .agg(F.count_if(F.col("reason").isNull()).alias("loaded_rows"))
     )
-    headed = is_order_header(F.split("body", r"\r?\n", 2)[0])
-    order_facts = order_files.select(F.lit("orders").alias("feed"), *facts, headed.alias("readable"))
-    customer_facts = json_feed.parse_arrays(
-        deliveries.spread(customer_files, customer_files, "file_id"), CUSTOMER
-    ).select(
+    headed = is_order_header(F.split("body", r"\r?\n", 2)[0]).alias("readable")
+    order_facts = order_files.select(F.lit("orders").alias("feed"), *facts, headed)
+    arrays = json_feed.parse_arrays(_spread_files(customer_files, customers_feed), CUSTOMER)
+    customer_facts = arrays.select(
         F.lit("customers").alias("feed"),
         *facts,
         F.col("records").isNotNull().alias("readable"),
@@ -189,5 +207,11 @@ def feed_object_manifest(
 def infer_csv_column_types(
     spark: SparkSession, source: str, orders_feed: str = ORDER_FEED
 ) -> DataFrame:
-    """Infer each CSV file's column types, to show drifting headers and what inference would do."""
-    return csv_feed.infer_column_types(deliveries.read_deliveries(spark, child(source, orders_feed)))
+    """Infer each CSV file's column types, to show drifting headers and what inference would do.
+
+    A small or tidy file can look numeric where the feed as a whole is text, which is why loading
+    uses a declared schema.
+    """
+    feed = child(source, orders_feed)
+    files = deliveries.read_deliveries(spark, feed)
+    return csv_feed.infer_column_types(files, deliveries.parsing_tasks(spark, feed))

@@ -48,12 +48,18 @@ def feed_key_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """The order and customer ids that occur more than once, with their rows and versions."""
+    """The order and customer ids that occur more than once, with their rows and versions.
+
+    More rows than versions means exact repeats or ties. Null ids are listed as one key.
+    """
     return _per_table(Shop(spark, source), profile.repeated_keys)
 
 
 def conflicting_copies(spark: SparkSession, source: str) -> DataFrame:
-    """The orders and customers whose newest version is ambiguous, as different records share it."""
+    """The orders and customers whose newest version is ambiguous, as different records share it.
+
+    For these keys the winner comes from the tie rule and not from the sender.
+    """
     return _per_table(Shop(spark, source), profile.contested_keys)
 
 
@@ -63,7 +69,10 @@ def feed_column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def text_shape_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Which money and date formats the senders use, and how many of each the cleaning can read."""
+    """Which money and date formats the senders use, and how many of each the cleaning can read.
+
+    A shape writes digits as 9 and letters as A. ``first_seen`` dates the arrival of a new format.
+    """
     copies = Shop(spark, source).raw_orders
 
     def spellings(name: str) -> DataFrame:
@@ -132,7 +141,10 @@ def order_id_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 
 def heavy_feed_keys(spark: SparkSession, source: str, min_share: float = 0.001) -> DataFrame:
-    """The order and customer ids that flood the feed, such as retry loops and marketplaces."""
+    """The order and customer ids that flood the feed, such as retry loops and marketplaces.
+
+    Lists every id on at least ``min_share`` of the rows. The counts happen to be exact.
+    """
     heavy = frequent_values(Shop(spark, source).raw_orders, ["order_id", "customer_id"], min_share)
     return heavy.withColumnsRenamed({"value": "key_id", "row_count": "estimated_rows"})
 

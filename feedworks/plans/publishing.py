@@ -1,15 +1,21 @@
-"""Publish the raw feeds as files for other systems."""
+"""Publish the raw feeds as files for other systems, and prove that the files are complete."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.functions.dates import whole_seconds
 from feedworks.model import customers
+from feedworks.model.shop import Shop
+from feedworks.operators.joins import union_all
+from feedworks.operators.profile import row_differences
+from feedworks.plans import landing
 from feedworks.schemas import CUSTOMER, ORDER
+from feedworks.sources.files import FileSystem, child
 from feedworks.sources.publications import publish, read_publication
 from feedworks.sources.scratch import scratch_folder
-from feedworks.sources.tables import read_table
+from feedworks.sources.warehouse import Warehouse
 
 
 def publish_orders_csv(
@@ -18,17 +24,50 @@ def publish_orders_csv(
     """Publish the order feed as headed CSV files and return what reading them gives back.
 
     That is every row unchanged, but for empty text, which becomes null, and fractions of a second.
+    Publishing again replaces the contents of ``<location>/<feed>``.
     """
-    rows = read_table(spark, source, "raw_orders")
-    folder = publish(rows, location or scratch_folder(spark), feed, "csv")
+    folder = publish(Shop(spark, source).raw_orders, location or scratch_folder(spark), feed, "csv")
     return read_publication(spark, folder, "csv", ORDER)
 
 
 def publish_customers_json(
     spark: SparkSession, source: str, location: str | None = None, feed: str = "customers"
 ) -> DataFrame:
-    """Publish the customer feed as nested JSON Lines with explicit nulls; return it read back."""
-    rows = read_table(spark, source, "raw_customers")
-    folder = publish(rows, location or scratch_folder(spark), feed, "json")
-    has_address = F.col("address").isNotNull().alias("has_address")
-    return customers.flatten(read_publication(spark, folder, "json", CUSTOMER), has_address)
+    """Publish the customer feed as nested JSON Lines, and return it read back and flattened.
+
+    Nulls are written out, so a reader can tell a missing address from one with empty fields.
+    """
+    records = Shop(spark, source).raw_customers
+    folder = publish(records, location or scratch_folder(spark), feed, "json")
+    published = read_publication(spark, folder, "json", CUSTOMER)
+    flat = customers.flatten(published.withColumn("has_address", F.col("address").isNotNull()))
+    return flat.select(*flat.drop("has_address").columns, "has_address")
+
+
+def verify_published_feeds(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
+    """Load the published files like any delivery, and count the rows that differ from the feeds.
+
+    This catches a stale or damaged publication, and values that a strict reader would refuse, such
+    as a line break in a CSV cell. Feeds that ``location`` does not hold yet are published first.
+    """
+    shop, location = Shop(spark, source), location or scratch_folder(spark)
+    for feed, job in {"orders": publish_orders_csv, "customers": publish_customers_json}.items():
+        if not FileSystem(spark, location).exists(child(location, feed)):
+            job(spark, source, location, feed)
+    loaded = Warehouse(spark)
+    landing.land(loaded, child(location, "orders"), child(location, "customers"), json_lines=True)
+
+    texts = [name for name, kind in shop.raw_orders.dtypes if kind == "string"]
+    as_csv = {name: F.nullif(name, F.lit("")) for name in texts}
+    as_csv["updated_at"] = whole_seconds(F.col("updated_at"))
+    expected = {
+        "raw_orders": shop.raw_orders.withColumns(as_csv),
+        "raw_customers": shop.raw_customers,
+    }
+    report = union_all(
+        row_differences(rows, loaded.read(name)).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in expected.items()
+    )
+    return report.withColumn("passed", F.col("missing_rows") + F.col("extra_rows") == 0)

@@ -11,28 +11,28 @@ from feedworks.functions.tags import distinct_tags
 from feedworks.model import revenue
 from feedworks.model.shop import Shop
 from feedworks.operators.ordering import with_running
+from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.sources.scratch import materialize
 
 
 def orders_with_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Every clean order with its customer's current record; none is lost or multiplied."""
+    """Every clean order with its customer's current record; none is lost or multiplied.
+
+    An order without a customer has the id 0. ``matched`` tells a missing record from an empty one.
+    """
     shop = Shop(spark, source)
-    clean = shop.clean_orders.select("order_id", "customer_id", "status", "order_date", "line_total")
-    records = shop.current_customers.select(
-        "customer_id",
-        F.lit(True).alias("matched"),
-        "name",
-        "email",
-        "record_version",
-        "address.city",
-        "address.state",
-    )
+    clean = shop.clean("order_id", "customer_id", "status", "order_date", "line_total")
+    fields = ("name", "email", "record_version", "city", "state")
+    records = shop.current(*fields).withColumn("matched", F.lit(True))
     joined = shop.join_customers(clean, records, booked=True).fillna(False, "matched")
-    return joined.select(*clean.columns, *records.drop("customer_id").columns)
+    return joined.select(*clean.columns, "matched", *fields)
 
 
 def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Clean revenue per order date, with the trailing week's and a running total."""
+    """Orders, customers and revenue per order date, with the trailing week and a running total.
+
+    The week is seven calendar days, whether or not each had orders. Undated orders are left out.
+    """
     days = (
         Shop(spark, source)
         .dated_orders.groupBy("order_date")
@@ -54,12 +54,16 @@ def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """The median and upper percentiles of order value per status, to within 0.05% in rank."""
+    """The median and upper percentiles of order value per status, to within 0.05% in rank.
+
+    Exact percentiles would gather each status in one task; these come from mergeable summaries.
+    """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("line_total", list(shares.values()), accuracy=2000)
     return (
         Shop(spark, source)
-        .clean_orders.groupBy("status")
+        .clean("status", "line_total")
+        .groupBy("status")
         .agg(
             F.count("*").alias("row_count"),
             F.min("line_total").alias("min_total"),
@@ -70,7 +74,10 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def product_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Orders, units, revenue and cancelled revenue per product, per product line and overall."""
+    """Orders, units, revenue and cancelled revenue per product, per product line and overall.
+
+    Unlisted products form a line of their own with a null name; ``level`` tells it from a subtotal.
+    """
     shop = Shop(spark, source)
     measures = {
         "order_count": F.count("order_id"),
@@ -78,8 +85,10 @@ def product_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
         "revenue": F.sum("line_total"),
         "cancelled_revenue": total(F.when(F.col("status") == "cancelled", F.col("line_total"))),
     }
-    products = shop.clean_orders.groupBy("sku").agg(
-        *(measure.alias(name) for name, measure in measures.items())
+    products = (
+        shop.clean("order_id", "sku", "quantity", "status", "line_total")
+        .groupBy("sku")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     level = (
         F.when(F.grouping("product_line") == 1, "all")
@@ -97,25 +106,26 @@ def product_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
 def revenue_by_location(spark: SparkSession, source: str) -> DataFrame:
     """Revenue by the state and city of the current address. Unplaced revenue shows under null."""
     shop = Shop(spark, source)
-    places = shop.current_customers.select("customer_id", "address.state", "address.city")
-    return (
-        shop.customer_totals.join(places, "customer_id", "left")
+    cities = materialize(
+        shop.customer_totals.join(shop.current("state", "city"), "customer_id", "left")
         .groupBy("state", "city")
         .agg(
             F.count("*").alias("customer_count"),
             F.sum("order_count").alias("order_count"),
             F.sum("total_revenue").alias("revenue"),
         )
-        .withColumn("state_revenue", F.sum("revenue").over(Window.partitionBy("state")))
     )
+    return with_group_totals(cities, heavy_keys(cities, ["state"]), state_revenue=F.sum("revenue"))
 
 
 def signup_cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Active customers and revenue by signup month and calendar months since signup."""
+    """Active customers and revenue by signup month and calendar months since signup.
+
+    ``cohort_size`` includes the customers who never ordered, so the ratio is a retention rate.
+    """
     shop = Shop(spark, source)
-    members = shop.current_customers.dropna(subset="signup_date").select(
-        "customer_id", month_number(F.col("signup_date")).alias("cohort")
-    )
+    signups = shop.current("signup_date").dropna(subset="signup_date")
+    members = signups.select("customer_id", month_number(F.col("signup_date")).alias("cohort"))
     sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     monthly = shop.dated_orders.groupBy(
         "customer_id", month_number(F.col("order_date")).alias("month")
@@ -140,7 +150,10 @@ def signup_cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """All paying customers ranked by exact revenue, with the share carried up to each position."""
+    """All paying customers ranked by exact revenue, with the share carried up to each position.
+
+    Shows how few accounts carry the business. The ranking is global but never runs in one task.
+    """
     amount = F.col("total_revenue")
     paying = materialize(
         Shop(spark, source)
@@ -158,9 +171,12 @@ def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_tag_rows(spark: SparkSession, source: str) -> DataFrame:
-    """The customers, and their revenue, that stand behind each tag total."""
+    """The customers, and their revenue, that stand behind each tag total.
+
+    One row per element of a current tag list; summed by tag, the rows give ``tag_revenue``.
+    """
     shop = Shop(spark, source)
-    rows = revenue.tag_rows(shop.customer_totals, shop.current_customers)
+    rows = revenue.tag_rows(shop.customer_totals, shop.current("tags"))
     return rows.select("customer_id", "position", "tag", "order_count", "total_revenue")
 
 
@@ -172,7 +188,7 @@ def top_customers_per_tag(spark: SparkSession, source: str, top: int = 10) -> Da
     shop = Shop(spark, source)
     ranking = Window.partitionBy("tag").orderBy(F.desc("total_revenue"), "customer_id")
     return (
-        shop.exact_totals.join(shop.current_customers, "customer_id")
+        shop.exact_totals.join(shop.current("name", "tags"), "customer_id")
         .withColumn("tag", F.explode(distinct_tags("tags")))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)
@@ -189,7 +205,7 @@ def allocated_tag_revenue(spark: SparkSession, source: str) -> DataFrame:
     monthly = shop.clean_orders.groupBy(
         revenue.account_id(), month_number(F.col("order_date")).alias("order_month")
     ).agg(F.count("*").alias("rows"), F.sum("line_total").alias("amount"))
-    tags = shop.current_customers.select("customer_id", distinct_tags("tags").alias("tags"))
+    tags = shop.current("tags").withColumn("tags", distinct_tags("tags"))
     return (
         monthly.join(tags, "customer_id", "left")
         .withColumn("share", F.col("amount") / F.greatest(F.array_size("tags"), F.lit(1)))
@@ -208,7 +224,7 @@ def tag_pair_revenue(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Shop(spark, source)
     tag_sets = (
-        shop.customer_totals.join(shop.current_customers, "customer_id")
+        shop.customer_totals.join(shop.current("tags"), "customer_id")
         .withColumn("tags", once(F.sort_array(distinct_tags("tags"))))
         .groupBy("tags")
         .agg(F.count("*").alias("customers"), F.sum("total_revenue").alias("amount"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import as_rows, once
@@ -12,20 +12,32 @@ from feedworks.sources.warehouse import Warehouse
 
 
 def orders_deduped(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Store exactly one row per order: its newest copy, still uncleaned."""
+    """Store exactly one row per order: its newest copy, still uncleaned.
+
+    Senders repeat orders, so every later step would count some twice. The newest copy wins even if
+    it lacks a value, and copies made at the same instant are settled by their contents.
+    """
     return Warehouse(spark, warehouse).replace("orders_deduped", Shop(spark, source).orders_deduped)
 
 
 def clean_orders(
     spark: SparkSession, source: str, warehouse: str | None = None, blank_is_unknown: bool = False
 ) -> DataFrame:
-    """Store the usable orders with a numeric price, normal status, real date and line total."""
+    """Store the usable orders with a numeric price, normal status, real date and line total.
+
+    An order is usable if its newest copy has a 32-bit quantity and a readable price. An unreadable
+    date becomes null and a missing status "unknown"; neither removes the order.
+    """
     clean = orders.clean(Shop(spark, source).orders_deduped, blank_is_unknown)
     return Warehouse(spark, warehouse).replace("clean_orders", clean)
 
 
 def current_customers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Store each customer's highest version with address and tags nested; return it flat."""
+    """Store each customer's highest version, so that a join to orders finds one record at most.
+
+    The record is taken whole: its gaps are not filled from older versions. It is stored with
+    address and tags nested, and returned flat.
+    """
     records = Shop(spark, source).current_customers
     return customers.flatten(Warehouse(spark, warehouse).replace("current_customers", records))
 
@@ -37,41 +49,52 @@ def customer_order_summary(
     min_orders: int = 1,
     unassigned_id: int = revenue.UNASSIGNED_ID,
 ) -> DataFrame:
-    """Store order count and revenue per customer with at least ``min_orders`` orders.
+    """Store order count and revenue per customer with at least ``min_orders`` clean orders.
 
-    Orders without a customer stay visible under ``unassigned_id``. Choose another than 0 if a real
-    customer has that id.
+    Orders without a customer stay visible under ``unassigned_id``, so that revenue reconciles.
+    Choose another than 0 if a real customer has that id. Cancelled orders and refunds count.
     """
     shop = Shop(spark, source)
-    summary = revenue.summarize(shop.clean_orders, shop.customer_names, min_orders, unassigned_id)
+    summary = revenue.summarize(shop.order_amounts, shop.current("name"), min_orders, unassigned_id)
     return Warehouse(spark, warehouse).replace("customer_order_summary", summary)
 
 
 def tag_revenue(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Store the summary revenue of the customers who currently carry each tag."""
+    """Store the summary revenue of the customers who currently carry each tag.
+
+    Every occurrence of a tag receives the customer's whole revenue, so the totals overlap. Null and
+    empty tags are skipped, and case and padding matter.
+    """
     shop = Shop(spark, source)
-    totals = revenue.tag_totals(shop.customer_totals, shop.current_customers)
+    totals = revenue.tag_totals(shop.customer_totals, shop.current("tags"))
     return Warehouse(spark, warehouse).replace("tag_revenue", totals)
 
 
 def repeat_customer_summary(
     spark: SparkSession, source: str, warehouse: str | None = None, min_orders: int = 2
 ) -> DataFrame:
-    """Replace the summary and tag revenue together, counting only customers who came back."""
+    """Replace the summary and tag revenue together, counting only customers who came back.
+
+    Both tables change in one commit, so no reader sees them under different thresholds.
+    """
     shop = Shop(spark, source)
     with Warehouse(spark, warehouse).transaction() as tx:
         summary = tx.replace(
             "customer_order_summary",
-            revenue.summarize(shop.clean_orders, shop.customer_names, min_orders),
+            revenue.summarize(shop.order_amounts, shop.current("name"), min_orders),
         )
-        tx.replace("tag_revenue", revenue.tag_totals(summary, shop.current_customers))
+        tx.replace("tag_revenue", revenue.tag_totals(summary, shop.current("tags")))
     return summary
 
 
 def attributed_customer_summary(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store the summary with customerless orders set aside in ``unassigned_orders``, not as id 0."""
+    """Store the summary of real customers only, for readers who must not meet a made-up id 0.
+
+    One pass sends the orders without a customer, whole, to ``unassigned_orders`` and the amounts of
+    the others to ``attributed_orders``, from which the summary is totalled.
+    """
     shop = Shop(spark, source)
     clean = shop.clean_orders
     pile = F.when(F.col("customer_id").isNull(), "unassigned_orders").otherwise("attributed_orders")
@@ -81,27 +104,33 @@ def attributed_customer_summary(
     }
     with Warehouse(spark, warehouse).transaction() as tx:
         tx.route(clean, pile, columns, replace=True)
-        summary = revenue.summarize(tx.read("attributed_orders"), shop.customer_names)
+        summary = revenue.summarize(tx.read("attributed_orders"), shop.current("name"))
         return tx.replace("attributed_customer_summary", summary)
 
 
 def exact_money_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue per customer in exact cents, the same to the last digit however the work is split."""
+    """Revenue per customer in exact cents, the same to the last digit however the work is split.
+
+    Sums of doubles vary with the order of addition. Here each price is read from its text as a
+    decimal and taken to the nearest cent before it is multiplied and summed.
+    """
     shop = Shop(spark, source)
-    return revenue.summarize(revenue.exact_lines(shop.orders_deduped), shop.customer_names)
+    return revenue.summarize(shop.exact_amounts, shop.current("name"))
 
 
 def strict_cast_check(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store ``clean_orders`` only if every present quantity and price converts; report either way.
 
-    Newest copies that lack one of the two values are not checked.
+    For runs in which silently dropping an unreadable amount is not acceptable. The report has a row
+    per column, with the first offending order. Newest copies that lack one of the two values are
+    not checked, and a failure leaves an earlier ``clean_orders`` as it was.
     """
     shop, store = Shop(spark, source), Warehouse(spark, warehouse)
     names = ("quantity", "price")
     flags = F.struct(*(orders.parsed(name).isNull().alias(name) for name in names))
-    checked = shop.orders_deduped.dropna(subset=names).withColumn("bad", once(flags))
+    checked = shop.newest("order_id", *names).dropna(subset=names).withColumn("bad", once(flags))
 
-    def findings(name: str):
+    def findings(name: str) -> Column:
         bad = F.col(f"bad.{name}")
         bad_id = F.when(bad, F.col("order_id"))
         return F.struct(
@@ -124,7 +153,10 @@ def strict_cast_check(spark: SparkSession, source: str, warehouse: str | None =
 
 
 def rejected_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Quarantine the orders that cleaning drops, with the reason and whether any copy was usable."""
+    """Quarantine the orders that cleaning drops, with the reason and whether any copy was usable.
+
+    The stored table keeps each rejected copy whole, so that it can be sent back or repaired.
+    """
     copies = Shop(spark, source).raw_orders.withColumn("usable", orders.is_usable())
     rejected = (
         orders.newest_copies(copies, had_usable_copy=F.bool_or("usable"))
@@ -132,4 +164,6 @@ def rejected_orders(spark: SparkSession, source: str, warehouse: str | None = No
         .where(F.col("reason").isNotNull())
     )
     stored = Warehouse(spark, warehouse).replace("rejected_orders", rejected)
-    return stored.select("order_id", "customer_id", "quantity", "price", "reason", "had_usable_copy")
+    return stored.select(
+        "order_id", "customer_id", "quantity", "price", "reason", "had_usable_copy"
+    )

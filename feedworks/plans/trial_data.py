@@ -1,26 +1,29 @@
 """Make feeds for trial runs: cut real ones down, or spoil clean tables the way senders do.
 
-Every choice follows from the row's key and the seed, so a result is the same on any cluster.
+The clean tables ``orders``, ``customer`` and ``nation`` have the TPC-H column names. Every choice
+follows from the row's key and the seed, so a trial can be repeated on any cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.dates import DATE_FORMATS
-from feedworks.functions.draws import below, select_by, uniform, weighted_choice
+from feedworks.functions.common import constant_map
+from feedworks.functions.dates import date_spellings
+from feedworks.functions.draws import uniform
 from feedworks.functions.money import money_spellings
 from feedworks.functions.tags import tag_text
 from feedworks.functions.text import label_spellings
 from feedworks.model import customers, orders, revenue
 from feedworks.model.shop import Shop
-from feedworks.operators.dedup import latest_per_key
+from feedworks.operators import perturb
 from feedworks.operators.joins import salted_join, union_all
-from feedworks.operators.ordering import with_running
+from feedworks.operators.profile import key_profile
 from feedworks.operators.skew import heavy_keys
 from feedworks.schemas import ADDRESS, CUSTOMER, ORDER
-from feedworks.sources.scratch import materialize
+from feedworks.sources.publications import publish, read_publication
+from feedworks.sources.scratch import scratch_folder
 from feedworks.sources.tables import read_table
 from feedworks.sources.warehouse import Warehouse
 
@@ -33,94 +36,111 @@ STATUS_STYLES = {"plain": 4, "capital": 1, "upper": 1, "padded": 1}
 BLANK_ORDER_SHARES = {"customer_id": 0.02, "quantity": 0.015, "price": 0.015}
 BLANK_ADDRESS_SHARES = {"address.zip": 0.08, "address.city": 0.03}
 
-# The statuses that a re-sent order may carry, and the longest delay of a re-send.
+# The shares of orders that are re-sent and of customers who get a second version.
+RESENT_SHARE = 0.06
+REVISED_SHARE = 0.05
+
+# The statuses that a re-sent order may carry, and what the clean table's status codes stand for.
 RESENT_STATUSES = ["completed", "Completed", "shipped", "SHIPPED"]
-MAX_RESEND_HOURS = 72
+STATUS_CODES = {"F": "completed", "O": "pending", "P": "shipped"}
+
+_STYLES = {
+    "price": (money_spellings, MONEY_STYLES),
+    "order_date": (date_spellings, DATE_STYLES),
+    "status": (label_spellings, STATUS_STYLES),
+}
+
+
+def _tidy_orders(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "orders").selectExpr(
+        "o_orderkey AS order_id",
+        "o_custkey AS customer_id",
+        "o_totalprice AS price",
+        "o_orderstatus AS status",
+        "CAST(o_orderdate AS date) AS order_date",
+        "CAST(o_orderdate AS timestamp_ntz) AS updated_at",
+    )
+
+
+def _restyled(rows: DataFrame, column: str, seed: int) -> DataFrame:
+    return perturb.restyle(rows, "order_id", column, *_STYLES[column], seed)
+
+
+def _resent(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    redrawn = {"status": RESENT_STATUSES}
+    return perturb.resend(rows, "order_id", "updated_at", share, orders.RESEND_HOURS, redrawn, seed)
+
+
+def _versioned_customers(spark: SparkSession, source: str, share: float, seed: int) -> DataFrame:
+    flat = read_table(spark, source, "customer")
+    states = read_table(spark, source, "nation").groupBy(F.col("n_nationkey").alias("c_nationkey"))
+    address = F.struct(F.lit(None).alias("city"), "state", F.lit(None).alias("zip")).cast(ADDRESS)
+    first = flat.join(states.agg(F.max("n_name").alias("state")), "c_nationkey", "left").select(
+        F.col("c_custkey").alias("customer_id"),
+        F.col("c_name").alias("name"),
+        F.lit(1).alias("record_version"),
+        address.alias("address"),
+        F.array_compact(F.array("c_mktsegment")).alias("tags"),
+    )
+    revised = first.where(uniform(seed, "revise", "customer_id") < share).drop("tags")
+    segments = flat.select(F.col("c_mktsegment").alias("tag")).dropna().distinct()
+    second = perturb.draw_tags(revised, "customer_id", segments, seed)
+    return first.unionByName(second.withColumn("record_version", F.lit(2))).to(CUSTOMER)
 
 
 def vary_money_text(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
-    """Render the amounts of the clean table ``orders`` as messy money text."""
-    style = weighted_choice(uniform(seed, "money", "o_orderkey"), MONEY_STYLES)
-    price = select_by(F.col("style"), money_spellings(F.col("o_totalprice")))
-    styled = read_table(spark, source, "orders").withColumn("style", style)
-    return styled.select(F.col("o_orderkey").alias("order_id"), "style", price.alias("price"))
+    """Write the amounts of the clean table ``orders`` in the four styles that senders use.
+
+    Cleaning the text must give each amount back to the cent, which makes a test of any size.
+    """
+    styled = _restyled(_tidy_orders(spark, source), "price", seed)
+    return styled.select("order_id", "style", "price")
 
 
 def vary_date_text(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
-    """Render the dates of the clean table ``orders`` in three mixed text formats."""
-    styled = read_table(spark, source, "orders").select(
-        F.col("o_orderkey").alias("order_id"),
-        F.col("o_orderdate").cast("date").alias("source_date"),
-        weighted_choice(uniform(seed, "date", "o_orderkey"), DATE_STYLES).alias("style"),
-    )
-    texts = {style: F.date_format("source_date", form) for style, form in DATE_FORMATS.items()}
-    return styled.withColumn("order_date", select_by(F.col("style"), texts))
+    """Write the dates of the clean table ``orders`` in the three forms that senders use.
+
+    ``source_date`` is what parsing the text must give back.
+    """
+    dates = _tidy_orders(spark, source).withColumn("source_date", F.col("order_date"))
+    styled = _restyled(dates, "order_date", seed)
+    return styled.select("order_id", "source_date", "style", "order_date")
 
 
 def vary_status_labels(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
-    """Give the statuses of the clean orders mixed case and stray spaces."""
-    style = weighted_choice(uniform(seed, "status", "order_id"), STATUS_STYLES)
-    styled = Shop(spark, source).clean_orders.select("order_id", "status", style.alias("style"))
-    varied = select_by(F.col("style"), label_spellings(F.col("status")))
-    return styled.withColumn("varied_status", varied)
-
-
-def resend_orders(spark: SparkSession, source: str, seed: int = 0, share: float = 0.06) -> DataFrame:
-    """Add one or two later copies, with a new status, to a share of the clean table ``orders``."""
-    pick = uniform(seed, "resend", "o_orderkey")
-    resends = F.when(pick < share / 2, 2).when(pick < share, 1).otherwise(0)
-    copy = ("o_orderkey", "copy_no")
-    delay = below(uniform(seed, "delay", *copy), MAX_RESEND_HOURS).cast("int") + 1
-    status = weighted_choice(uniform(seed, "status", *copy), dict.fromkeys(RESENT_STATUSES, 1))
-    is_resend = F.col("copy_no") > 0
-    wait = F.make_dt_interval(hours=F.when(is_resend, delay).otherwise(0))
-    return (
-        read_table(spark, source, "orders")
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), resends)))
-        .select(
-            F.col("o_orderkey").alias("order_id"),
-            "copy_no",
-            F.col("o_custkey").alias("customer_id"),
-            F.when(is_resend, status).otherwise(F.col("o_orderstatus")).alias("status"),
-            (F.col("o_orderdate").cast("timestamp_ntz") + wait).alias("updated_at"),
-        )
+    """Give the statuses of the clean orders mixed case and stray spaces.
+
+    ``status`` is what normalising ``varied_status`` must give back.
+    """
+    labels = Shop(spark, source).clean("order_id", "status").withColumn("label", F.col("status"))
+    return _restyled(labels, "status", seed).selectExpr(
+        "order_id", "label AS status", "style", "status AS varied_status"
     )
 
 
-def blank_values(rows: DataFrame, key: str, shares: dict[str, float], seed: int) -> DataFrame:
-    """Set a share of each column or struct field to null, listing the lost values in ``blanked``."""
-    picked = {
-        path: F.col(path).isNotNull() & (uniform(seed, path, key) < share)
-        for path, share in shares.items()
-    }
-    losses = [
-        F.when(
-            is_picked,
-            F.struct(
-                F.lit(path.rpartition(".")[2]).alias("column_name"),
-                F.col(key).alias("key_id"),
-                F.col(path).cast("string").alias("old_value"),
-            ),
-        )
-        for path, is_picked in picked.items()
-    ]
-    rows = rows.withColumn("blanked", F.array_compact(F.array(*losses)))
-    for path, is_picked in picked.items():
-        column, _, field = path.partition(".")
-        value = F.when(~is_picked, F.col(path))
-        rows = rows.withColumn(column, F.col(column).withField(field, value) if field else value)
-    return rows
+def resend_orders(
+    spark: SparkSession, source: str, seed: int = 0, share: float = RESENT_SHARE
+) -> DataFrame:
+    """Add one or two later copies, with a new status, to a share of the clean table ``orders``.
+
+    Two copies can draw the same hour, so the result also tests how deduplication settles ties.
+    """
+    copies = _resent(_tidy_orders(spark, source), share, seed)
+    return copies.select("order_id", "copy_no", "customer_id", "status", "updated_at")
 
 
 def inject_nulls(
     spark: SparkSession, source: str, warehouse: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Store both feeds with a share of their values blanked, and list the values that were lost."""
+    """Store both feeds with a share of their values blanked, and list the values that were lost.
+
+    The list is the answer key for a job that is meant to notice or fill the gaps.
+    """
     shop = Shop(spark, source)
     identified = shop.orders_deduped.dropna(subset="order_id")
     feeds = {
-        "spoiled_orders": blank_values(identified, "order_id", BLANK_ORDER_SHARES, seed),
-        "spoiled_customers": blank_values(
+        "spoiled_orders": perturb.blank_values(identified, "order_id", BLANK_ORDER_SHARES, seed),
+        "spoiled_customers": perturb.blank_values(
             shop.current_customers, "customer_id", BLANK_ADDRESS_SHARES, seed
         ),
     }
@@ -144,51 +164,45 @@ def version_customers(
     source: str,
     warehouse: str | None = None,
     seed: int = 0,
-    share: float = 0.05,
+    share: float = REVISED_SHARE,
 ) -> DataFrame:
     """Turn the flat table ``customer`` into a nested feed in which a share has a second version.
 
     The first version is tagged with the customer's segment, the second with up to three segments.
+    A join that forgets to pick one version will count those customers' orders twice.
     """
-    flat = read_table(spark, source, "customer")
-    states = read_table(spark, source, "nation").groupBy(F.col("n_nationkey").alias("c_nationkey"))
-    address = F.struct(F.lit(None).alias("city"), "state", F.lit(None).alias("zip")).cast(ADDRESS)
-    first = flat.join(states.agg(F.max("n_name").alias("state")), "c_nationkey", "left").select(
-        F.col("c_custkey").alias("customer_id"),
-        F.col("c_name").alias("name"),
-        F.lit(1).alias("record_version"),
-        address.alias("address"),
-        F.array_compact(F.array("c_mktsegment")).alias("tags"),
-    )
-    revised = first.where(uniform(seed, "revise", "customer_id") < share).drop("tags")
-    segments = flat.select(F.col("c_mktsegment").alias("tag")).dropna().distinct()
-    second = _draw_tags(revised, segments, seed).withColumn("record_version", F.lit(2))
-    feed = first.unionByName(second).to(CUSTOMER)
+    feed = _versioned_customers(spark, source, share, seed)
     stored = Warehouse(spark, warehouse).replace("versioned_customers", feed)
     tags = tag_text("tags").alias("tag_list")
     return stored.select("customer_id", "record_version", "name", "address.state", tags)
 
 
-def _draw_tags(records: DataFrame, pool: DataFrame, seed: int) -> DataFrame:
-    """Give each record zero to three different tags of a pool, which may be of any size."""
-    numbered = with_running(pool, ["tag"], sums={"number": F.lit(1)})
-    size = numbered.count()
-
-    def draw(purpose: str, bound: int) -> Column:
-        return below(uniform(seed, purpose, "customer_id"), max(bound, 1))
-
-    # Further tags lie two different steps further along the numbered pool, wrapping at its end.
-    step, other = draw("second tag", size - 1) + 1, draw("third tag", size - 2) + 1
-    steps = F.array(F.lit(0), step, other + (other >= step).cast("int"))
-    taken = F.slice(steps, 1, F.least(draw("tag count", 4), F.lit(size)).cast("int"))
-    number = F.pmod(draw("first tag", size) + F.col("step"), F.lit(max(size, 1))) + 1
-    return (
-        records.withColumn("step", F.explode_outer(taken))
-        .withColumn("number", number)
-        .join(numbered, "number", "left")
-        .groupBy(*records.columns)
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+def publish_trial_feeds(
+    spark: SparkSession, source: str, location: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Publish the clean tables as a messy CSV order feed and a versioned JSON customer feed.
+
+    The orders get every kind of dirt at once, and each is one unit at the order's total price. The
+    folders ``orders`` and ``customers`` are ready for `rebuild_warehouse` with ``json_lines``, as a
+    load test whose right answer is known. Returns the rows and keys of both feeds as read back.
+    """
+    copies = _tidy_orders(spark, source).withColumns(
+        {"quantity": F.lit(1), "status": constant_map(STATUS_CODES)[F.col("status")]}
     )
+    for column in _STYLES:
+        copies = _restyled(copies, column, seed)
+    copies = perturb.blank_values(copies, "order_id", BLANK_ORDER_SHARES, seed)
+    records = _versioned_customers(spark, source, REVISED_SHARE, seed)
+    feeds = [
+        ("orders", "csv", "order_id", _resent(copies, RESENT_SHARE, seed).to(ORDER)),
+        ("customers", "json", "customer_id", records),
+    ]
+    location, profiles = location or scratch_folder(spark), []
+    for feed, file_format, key, rows in feeds:
+        folder = publish(rows, location, feed, file_format)
+        profile = key_profile(read_publication(spark, folder, file_format, rows.schema), key)
+        profiles.append(profile.select(F.lit(feed).alias("feed"), "*"))
+    return union_all(profiles)
 
 
 def sample_customer_feeds(
@@ -208,12 +222,15 @@ def sample_customer_feeds(
     shop = Shop(spark, source)
     chosen = uniform(seed, "sample", "customer_id") < share
     # Wrapped in a struct, the null order id joins like any other.
-    copies = shop.raw_orders.withColumn("order", F.struct("order_id"))
-    owners = latest_per_key(copies.select("order", *orders.COPY_RANK[:2]), ["order"], "updated_at")
-    wanted = owners.select("order", revenue.account_id()).where(chosen).select("order")
-    sampled = salted_join(copies, wanted, heavy_keys(copies, ["order"]), "updated_at", "left_semi")
+    order = F.struct("order_id").alias("order")
+    owners = shop.newest("order_id", "customer_id").select(order, revenue.account_id())
+    copies = shop.raw_orders.select("*", order)
+    # Exact repeats of one copy differ in nothing but the task that reads them.
+    spread_by = F.hash("updated_at", F.spark_partition_id())
+    wanted = owners.where(chosen).select("order")
+    sampled = salted_join(copies, wanted, heavy_keys(copies, ["order"]), spread_by, "left_semi")
     with Warehouse(spark, warehouse).transaction() as tx:
-        sampled = tx.replace("raw_orders", sampled.select(*ORDER.names))
-        records = tx.replace("raw_customers", customers.identified(shop.raw_customers).where(chosen))
-    clean = orders.clean(orders.deduplicate(sampled))
-    return revenue.summarize(clean, customers.current_names(records))
+        tx.replace("raw_orders", sampled.select(*ORDER.names))
+        tx.replace("raw_customers", customers.identified(shop.raw_customers).where(chosen))
+    sample = Shop(spark, tx.location)
+    return revenue.summarize(sample.order_amounts, sample.current("name"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing is inferred, so a tidy file cannot change a type."""
+"""Declared schemas of the inputs. Nothing is inferred, so a tidy file cannot change a type."""
 
 from pyspark.sql import types as T
 

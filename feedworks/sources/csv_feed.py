@@ -73,14 +73,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def infer_column_types(files: DataFrame) -> DataFrame:
+def infer_column_types(files: DataFrame, tasks: int | None = None) -> DataFrame:
     """For each column of each file, the narrowest type that all its filled cells fit as written.
 
     Returns file_id, position, column_name, filled_cells and inferred_type. Lines that do not have
-    one cell per column name are ignored.
+    one cell per column name are ignored. ``tasks`` is passed on to `lines_of`.
     """
     cell, is_name = F.col("cell"), F.col("line_no") == 1
-    lines = lines_of(files, lambda first: F.when(first != "", F.size(F.split(first, ","))))
+    lines = lines_of(files, lambda first: F.when(first != "", F.size(F.split(first, ","))), tasks)
     row = F.when(is_name, F.split("line", ",")).otherwise(cells(F.col("line")))
     table = (
         lines.where(F.col("header").isNotNull() & (F.col("line") != ""))
@@ -97,11 +97,13 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .when(parse_timestamp(cell).isNotNull(), 3)
         .otherwise(4)
     )
-    # The name is a grouping key at first: as an aggregate of text it would force a sort of all cells.
+    # The name is a grouping key at first: aggregating text would force a sort of all cells.
     counted = (
         table.withColumn("kind", once(kind))
         .groupBy("file_id", "place", F.when(is_name, cell).alias("name"))
-        .agg(F.count("kind").alias("filled"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+        .agg(
+            F.count("kind").alias("filled"), F.min("kind").alias("low"), F.max("kind").alias("high")
+        )
     )
     low, high = F.min("low"), F.max("high")
     agreed = F.when((low == high) | (high == kinds.index("double")), F.lit(kinds)[high])

@@ -17,6 +17,7 @@ from feedworks.sources.files import FileSystem
 from feedworks.sources.scratch import materialize
 
 _LINES_PER_BLOCK = 1024
+_BYTES_PER_SCAN_TASK = 128 * 2**20
 _FILE_COLUMNS = ("file_id", "object_key", "header")
 
 
@@ -52,21 +53,26 @@ def count_files(spark: SparkSession, feed: str) -> int:
     return files.count() if is_archive(feed) else len(files.inputFiles())
 
 
-def spread(rows: DataFrame, files: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows made from files out over the cluster, if the scan of the files has few tasks.
+def parsing_tasks(spark: SparkSession, feed: str) -> int | None:
+    """How many tasks to deal a feed out to before it is parsed; None to parse it as it is read.
 
-    A body is at most 2 GB. It can only be a large share of a small feed, which is cheap to shuffle;
-    a feed that gives every core several tasks is left where it is.
+    A body is at most 2 GB, so it can only be a large share of a small feed, which is cheap to
+    shuffle. A feed that gives every core several scan tasks is left where it is.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = files.rdd.getNumPartitions()
-    return rows if tasks >= 4 * cores else rows.repartition(max(tasks, cores), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = FileSystem(spark, feed).size(feed) < 4 * cores * _BYTES_PER_SCAN_TASK
+    return cores if is_small else None
 
 
-def lines_of(files: DataFrame, header: Callable[[Column], Column]) -> DataFrame:
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def lines_of(files: DataFrame, header: Callable[[Column], Column], tasks: int | None) -> DataFrame:
     """Split bodies at LF or CRLF into file_id, object_key, header, line_no (from 1) and line.
 
-    ``header`` says what every line should know about the first line of its file.
+    ``header`` says what every line should know about the first line of its file. With ``tasks`` the
+    lines are dealt out in blocks, so that one long file does not keep one task busy.
     """
     lines = F.col("lines")
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_BLOCK))
@@ -77,7 +83,7 @@ def lines_of(files: DataFrame, header: Callable[[Column], Column]) -> DataFrame:
     blocks = blocks.select(*_FILE_COLUMNS, F.posexplode(slices).alias("block", "slice"))
     line_no = F.col("block").cast("bigint") * _LINES_PER_BLOCK + F.col("offset") + 1
     return (
-        spread(blocks, files, "file_id", "block")
+        spread(blocks, tasks, "file_id", "block")
         .select(*_FILE_COLUMNS, "block", F.posexplode("slice").alias("offset", "line"))
         .select(*_FILE_COLUMNS, line_no.alias("line_no"), "line")
     )
@@ -90,7 +96,7 @@ def read_lines(spark: SparkSession, feed: str, header: Callable[[Column], Column
     the split; the line counts of the earlier splits then turn that place into a line number.
     """
     if is_archive(feed):
-        return lines_of(read_deliveries(spark, feed), header)
+        return lines_of(read_deliveries(spark, feed), header, parsing_tasks(spark, feed))
     require_feed(spark, feed)
     lines = materialize(
         spark.read.text(feed, lineSep="\n", recursiveFileLookup=True).select(

@@ -34,9 +34,10 @@ class FileSystem:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def size(self, pattern: str) -> int:
+        """The bytes in the files and folders that match a path or glob."""
+        paths = (entry.getPath() for entry in self._matches(pattern))
+        return sum(self._fs.getContentSummary(path).getLength() for path in paths)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -56,9 +56,7 @@ def _typed(value: Column, wanted: T.DataType) -> Column:
         elements = value.try_cast("array<variant>")
         return F.transform(elements, lambda element: _typed(element, wanted.elementType))
     if isinstance(wanted, T.StructType):
-        fields = [
-            _typed(F.try_variant_get(value, f"$.{name}", "variant"), wanted[name].dataType).alias(name)
-            for name in wanted.names
-        ]
+        inner = {name: F.try_variant_get(value, f"$.{name}", "variant") for name in wanted.names}
+        fields = [_typed(inner[field.name], field.dataType).alias(field.name) for field in wanted]
         return F.when(found.startswith("OBJECT"), F.struct(*fields))
     raise TypeError(f"JSON feeds cannot hold a field of type {wanted.simpleString()}")

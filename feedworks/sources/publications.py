@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedworks.sources.files import FileSystem, child
 
+SUPERSEDED = "_superseded"
+
 _CSV = {
     "header": True,
     "escape": '"',
@@ -28,25 +32,31 @@ _ROWS_PER_FILE = 2_000_000
 def publish(rows: DataFrame, location: str, feed: str, file_format: str) -> str:
     """Write rows as headed "csv" or as "json" lines to the folder ``feed``; return its URI.
 
-    An earlier publication is replaced. A folder that holds anything else is refused.
+    The files take the place of an earlier publication only once they are complete. That one is not
+    deleted but kept under `SUPERSEDED`. A folder that holds anything else is refused.
     """
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", feed):
-        raise ValueError(f"{feed!r} is no feed name: use letters, digits, dots, dashes, underscores")
-    folder = child(location, feed)
-    files = FileSystem(rows.sparkSession, location)
-    ours = rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{file_format}"
+        raise ValueError(f"{feed!r} is no feed name: use letters, digits, dots and dashes")
+    files, folder = FileSystem(rows.sparkSession, location), child(location, feed)
+    ours = rf"_SUCCESS|\..*\.crc|part-.*\.{file_format}"
     entries = files.names(child(folder, "*"))
     if files.is_file(folder) or not all(re.fullmatch(ours, name) for name in entries):
         raise FileExistsError(f"{folder} exists and is not an earlier {file_format} publication")
-    writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_WRITE_OPTIONS[file_format])
-    writer.save(folder, file_format, "overwrite")
+
+    edition = f"{feed}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    draft = child(location, f"_draft-{edition}")
+    options = {"maxRecordsPerFile": _ROWS_PER_FILE} | _WRITE_OPTIONS[file_format]
+    rows.write.save(draft, file_format, **options)
+    if files.exists(folder):
+        files.make_folder(child(location, SUPERSEDED))
+        files.rename(folder, child(location, SUPERSEDED, edition))
+    files.rename(draft, folder)
     return folder
 
 
 def read_publication(
     spark: SparkSession, folder: str, file_format: str, schema: StructType
 ) -> DataFrame:
-    """Read what `publish` wrote. An unfinished publication or a malformed row is an error."""
-    if not FileSystem(spark, folder).exists(child(folder, "_SUCCESS")):
-        raise FileNotFoundError(f"{folder} holds no finished publication")
-    return spark.read.load(folder, file_format, schema, mode="FAILFAST", **_READ_OPTIONS[file_format])
+    """Read what `publish` wrote. A malformed row is an error."""
+    options = {"mode": "FAILFAST"} | _READ_OPTIONS[file_format]
+    return spark.read.load(folder, file_format, schema, **options)

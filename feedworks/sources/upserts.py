@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,42 +17,50 @@ class KeyedTable:
     """A table with one row per key, null being a key like any other.
 
     Each upsert adds a layer. When there are ``max_layers``, the upserts are folded into one layer,
-    or into the base once they have grown to half its size.
+    or into the base once they have grown to half its size. With ``remembers_deleted`` a deleted
+    row is only hidden from readers, and `beside_stored` still finds it.
     """
 
     name: str
     key: str
     max_layers: int = 16
+    remembers_deleted: bool = False
+
+    def exists(self, tx: Transaction) -> bool:
+        return bool(tx.folders(self.name))
 
     def beside_stored(
-        self, tx: Transaction, incoming: DataFrame, stored: Column, absent: Column, **totals: Column
+        self,
+        tx: Transaction,
+        incoming: DataFrame,
+        stored: Column,
+        keys: DataFrame | None = None,
+        **totals: Column,
     ) -> DataFrame:
         """Aggregate incoming rows by key, adding the column ``stored`` from the key's stored row.
 
-        ``absent`` is a null of the same type, for a table not yet written. The table is narrowed to
-        the incoming keys and then shares one pre-aggregated shuffle with the incoming rows, so a
-        key that floods a batch costs one row per task.
+        The table is narrowed to the incoming keys, which ``keys`` may supply more cheaply. It then
+        shares one pre-aggregated shuffle with the incoming rows, so a key that floods a batch costs
+        one row per task.
         """
-        aggregates = [value.alias(name) for name, value in totals.items()]
-        labels = list(tx.folders(self.name))
-        if not labels:
-            return incoming.groupBy(self.key).agg(*aggregates).withColumn("stored", absent)
-        wanted = incoming.select(F.xxhash64(self.key).alias("_wanted")).distinct()
+        key_hash = F.xxhash64(self.key)
+        wanted = (incoming if keys is None else keys).select(key_hash.alias("_wanted")).distinct()
+        if not self.remembers_deleted:
+            stored = F.when(~F.col(DELETED), stored)
         versions = (
-            tx.read_parts(self.name, labels)
-            .join(wanted, F.xxhash64(self.key) == F.col("_wanted"), "left_semi")
-            .select(self.key, LAYER, F.when(~F.col(DELETED), stored).alias("stored"))
+            tx.read_parts(self.name, tx.folders(self.name))
+            .join(wanted, key_hash == F.col("_wanted"), "left_semi")
+            .select(self.key, LAYER, stored.alias("stored"))
         )
         return (
             versions.unionByName(incoming, allowMissingColumns=True)
             .groupBy(self.key)
             .agg(
-                *aggregates,
+                *(value.alias(name) for name, value in totals.items()),
                 F.max_by("stored", LAYER).alias("stored"),
-                F.bool_or(F.col(LAYER).isNull()).alias("_offered"),
+                F.bool_or(F.isnull(LAYER)).alias("_offered"),
             )
             .where("_offered")
-            .drop("_offered")
         )
 
     def upsert(self, tx: Transaction, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
@@ -68,20 +75,23 @@ class KeyedTable:
         return tx.append(self.name, marked, str(layer), self.key)
 
     def keep_newest(
-        self, tx: Transaction, rows: DataFrame, rank: Callable[[], Column], **constants: Column
+        self, tx: Transaction, rows: DataFrame, rank: Column, **constants: Column
     ) -> DataFrame:
         """Upsert each key's highest-ranking row unless the stored row ranks as high.
 
-        ``rank`` builds a struct that holds every column but the key. Returns the winners, with the
-        rank of the row that each one replaced as ``_replaced``.
+        ``rank`` is a struct that holds every column but the key. Returns the winners, with the rank
+        of the row that each one replaced as ``_replaced``.
         """
-        ranked = rows.select(self.key, rank().alias("newest"))
-        absent = F.lit(None).cast(ranked.schema["newest"].dataType)
-        offers = self.beside_stored(tx, ranked, rank(), absent, newest=F.max("newest"))
-        winners = offers.where(F.col("stored").isNull() | (F.col("newest") > F.col("stored")))
+        ranked = rows.select(self.key, rank.alias("newest"))
+        if self.exists(tx):
+            offers = self.beside_stored(tx, ranked, rank, newest=F.max("newest"))
+            winners = offers.where("stored IS NULL OR newest > stored")
+        else:
+            nothing = F.lit(None).cast(ranked.schema["newest"].dataType).alias("stored")
+            winners = ranked.groupBy(self.key).agg(F.max("newest").alias("newest"), nothing)
         columns = [name if name == self.key else f"newest.{name}" for name in rows.columns]
-        replaced = F.col("stored").alias("_replaced")
-        return self.upsert(tx, winners.select(*columns, replaced).withColumns(constants))
+        winners = winners.selectExpr(*columns, "stored AS _replaced")
+        return self.upsert(tx, winners.withColumns(constants))
 
     def _fold(self, tx: Transaction) -> None:
         files, folders = FileSystem(tx.spark, tx.location), tx.folders(self.name)
@@ -89,6 +99,6 @@ class KeyedTable:
         into_base = 2 * sum(upsert_sizes) >= base_size
         labels = list(folders)[0 if into_base else 1 :]
         folded = top_layer(tx.read_parts(self.name, labels), self.key)
-        if into_base:
+        if into_base and not self.remembers_deleted:
             folded = folded.where(~F.col(DELETED))
         tx.append(self.name, folded, labels[-1], self.key, dropping=labels)

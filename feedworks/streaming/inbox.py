@@ -42,7 +42,8 @@ def replay(
     spark = warehouse.spark
     with scratch_scope(spark):
         folder = scratch_folder(spark)
-        files, held, inbox = FileSystem(spark, folder), child(folder, "held"), child(folder, "inbox")
+        files = FileSystem(spark, folder)
+        held, inbox = child(folder, "held"), child(folder, "inbox")
         deliveries: dict[int, list[tuple[str, str]]] = {}
         for table, number in increments.items():
             rows = read_table(spark, source, table)

@@ -16,14 +16,12 @@ from feedworks.operators.ordering import with_running
 from feedworks.operators.skew import heavy_keys
 from feedworks.plans import landing
 from feedworks.schemas import ORDER
+from feedworks.session import shuffle_width
 from feedworks.sources.deliveries import lines_of
 from feedworks.sources.upserts import KeyedTable
 from feedworks.sources.warehouse import Transaction
 from feedworks.streaming.sink import WarehouseSink
 
-# Senders re-send an order within this many hours, or not at all.
-RESEND_HOURS = 72
-
 DISTINCT_COPIES = "distinct_order_copies"
 NEWEST_COPIES = KeyedTable("newest_order_copies", "order_id")
 HOURLY_HEALTH = KeyedTable("hourly_feed_health", "hour_start")
@@ -39,7 +37,7 @@ def land_files(files: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Append the lines of delivered CSV files to ``raw_orders``, or to the quarantine."""
 
     def land(tx: Transaction, arrived: DataFrame) -> None:
-        lines = lines_of(arrived, landing.is_order_header)
+        lines = lines_of(arrived, landing.is_order_header, shuffle_width(tx.spark))
         landing.store_order_lines(tx, lines, ["file_id", "line_no", *ORDER.names], replace=False)
 
     return sink.start(files, land)
@@ -83,7 +81,9 @@ def watch_health(copies: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     return sink.start(hours, HOURLY_HEALTH.upsert, "update")
 
 
-def list_stalled(copies: DataFrame, sink: WarehouseSink, hours: int = RESEND_HOURS) -> StreamingQuery:
+def list_stalled(
+    copies: DataFrame, sink: WarehouseSink, hours: int = orders.RESEND_HOURS
+) -> StreamingQuery:
     """List the orders whose newest copy has said "pending" for more than ``hours``.
 
     The clock is the greatest ``updated_at`` seen. Each increment rebuilds the list from the pending
@@ -96,13 +96,16 @@ def list_stalled(copies: DataFrame, sink: WarehouseSink, hours: int = RESEND_HOU
         clock = _advance_clock(tx, written.agg(F.max("updated_at")).first()[0])
         idle = seconds_between(F.col("updated_at"), _zoneless(clock))
         stalled = tx.read(PENDING_ORDERS.name).where(idle > hours * 3600).drop("status")
-        tx.replace(STALLED_ORDERS, stalled.withColumn("idle_hours", F.floor(idle / 3600).cast("bigint")))
+        idle_hours = F.floor(idle / 3600).cast("bigint")
+        tx.replace(STALLED_ORDERS, stalled.withColumn("idle_hours", idle_hours))
 
     timed = copies.dropna(subset=["order_id", "updated_at"])
-    return sink.start(orders.newest_copies(timed), update, "update")
+    return sink.start(orders.newest_copies(timed, ["status"]), update, "update")
 
 
-def route_late(copies: DataFrame, sink: WarehouseSink, hours: int = RESEND_HOURS) -> StreamingQuery:
+def route_late(
+    copies: DataFrame, sink: WarehouseSink, hours: int = orders.RESEND_HOURS
+) -> StreamingQuery:
     """Append copies to the on-time table, or to the late one if untimed or before their horizon.
 
     A batch's horizon is ``hours`` before the greatest ``updated_at`` of the batches before it. That
@@ -110,8 +113,8 @@ def route_late(copies: DataFrame, sink: WarehouseSink, hours: int = RESEND_HOURS
     """
 
     def route(tx: Transaction, arrived: DataFrame) -> None:
-        horizons = {}
-        for batch_no, newest in sorted(arrived.groupBy("batch_no").agg(F.max("updated_at")).collect()):
+        horizons, per_batch = {}, arrived.groupBy("batch_no").agg(F.max("updated_at"))
+        for batch_no, newest in sorted(per_batch.collect()):
             clock = _advance_clock(tx, None)
             horizons[batch_no] = clock and (clock - timedelta(hours=hours)).isoformat()
             _advance_clock(tx, newest)

@@ -21,8 +21,8 @@ def keep_summary(copies: DataFrame, known: DataFrame, sink: WarehouseSink) -> St
     """Update ``customer_order_summary`` from order copies, with names from a fixed table."""
 
     def update(tx: Transaction, arrived: DataFrame) -> None:
-        records = known.limit(0) if accounts.ACCOUNTS.name in tx.names() else known
-        accounts.update_summary(tx, accounts.book(tx, arrived, records))
+        records = known.limit(0) if accounts.SUMMARY.exists(tx) else known
+        accounts.update_summary(tx, arrived, records)
 
     return sink.start(copies, update)
 
@@ -32,7 +32,7 @@ def keep_tag_revenue(copies: DataFrame, records: DataFrame, sink: WarehouseSink)
 
     def update(tx: Transaction, events: DataFrame) -> None:
         is_copy = F.col("is_copy").isNotNull()
-        changed = accounts.book(tx, events.where(is_copy), events.where(~is_copy))
+        changed = accounts.update_summary(tx, events.where(is_copy), events.where(~is_copy))
         tx.replace("tag_revenue", accounts.update_tags(tx, changed))
 
     marked = copies.select(*ORDER.names, F.lit(True).alias("is_copy"))

@@ -42,13 +42,10 @@ class WarehouseSink:
     ) -> StreamingQuery:
         """Start a query that calls ``apply(tx, rows)`` for each increment."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(lambda rows, number: self.write(apply, rows, number))
         with default_settings(stream.sparkSession, _STATE_ON_DISK):
-            return (
-                stream.writeStream.foreachBatch(lambda rows, number: self.write(apply, rows, number))
-                .outputMode(output_mode)
-                .trigger(**trigger)
-                .start(checkpointLocation=self.checkpoint)
-            )
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def write(
         self, apply: Callable[[Transaction, DataFrame], object], rows: DataFrame, number: int

@@ -62,6 +62,7 @@ NAMES = [
 ]
 EMAILS = [None, "", "none", "n/a", "desk@shop.example", " DESK@shop.example"]
 TAGS = [None, "", " ", "vip", "vip", "VIP", "new", "a|b", "café", "😀", "￮"]
+NASTY_CHARACTERS = ['"', '""', ",", "\\", " ", "\t", "#", "'", "a", "é", "😀", "\0", " "]
 
 
 def write_source(folder, **tables):
@@ -109,16 +110,28 @@ def delivered(*bodies):
     ]
 
 
+def nasty_orders(characters):
+    pick = random.Random(0)
+
+    def text():
+        return "".join(pick.choices(characters, k=pick.randrange(5)))
+
+    return [order(number, sku=text(), price=text(), status=text()) for number in range(3000)]
+
+
 def awkward_tables(seed=1):
     """Feeds that are dense in ties, nulls, repeats, extreme ids and unreadable values."""
     pick = random.Random(seed)
     customer_ids = [None, None, -4, 2**40, *range(40)]
     order_ids = [None, -(2**40), -65, -64, -1, 2**40, *range(0, 130), *range(190, 260, 3)]
+    price_pools = [GOOD_PRICES[:4], GOOD_PRICES] * 3 + [BAD_PRICES]
+    date_pools = [GOOD_DATES[:5], GOOD_DATES] * 2 + [BAD_DATES]
     # Around the hours that New York's clocks skip and repeat, and the turn of a month.
     moments = [datetime(2025, 3, 9, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2025, 4, 1)]
 
     def moment():
-        shift = timedelta(hours=pick.choice([0, 0, 1, -72, 72]), microseconds=pick.choice([0, 0, -1]))
+        hours, microseconds = pick.choice([0, 0, 1, -72, 72]), pick.choice([0, 0, -1])
+        shift = timedelta(hours=hours, microseconds=microseconds)
         return pick.choice(moments) + shift
 
     def copies(count):
@@ -128,9 +141,9 @@ def awkward_tables(seed=1):
                 "customer_id": pick.choice([pick.choice(customer_ids[:34]), 7]),
                 "sku": pick.choice([pick.choice(SKUS), "A-1"]),
                 "quantity": pick.choice([*[1] * 12, 2, 0, -3, None, 2**31]),
-                "price": pick.choice(pick.choice([GOOD_PRICES[:4], GOOD_PRICES] * 3 + [BAD_PRICES])),
+                "price": pick.choice(pick.choice(price_pools)),
                 "status": pick.choice(STATUSES),
-                "order_date": pick.choice(pick.choice([GOOD_DATES[:5], GOOD_DATES] * 2 + [BAD_DATES])),
+                "order_date": pick.choice(pick.choice(date_pools)),
                 "updated_at": pick.choice([None, *(moment() for _ in range(9))]),
             }
             for _ in range(count)
@@ -139,7 +152,8 @@ def awkward_tables(seed=1):
 
     def records(count):
         def address():
-            places = [None, "Eastby", "eastby"], [None, "QB", "XK"], [None, "", "00501", " 00501", "9"]
+            zips = [None, "", "00501", " 00501", "9"]
+            places = [None, "Eastby", "eastby"], [None, "QB", "XK"], zips
             return dict(zip(schemas.ADDRESS.names, map(pick.choice, places)))
 
         rows = [
@@ -154,7 +168,8 @@ def awkward_tables(seed=1):
             }
             for _ in range(count)
         ]
-        retagged = [row | {"tags": pick.choices(TAGS, k=2)} for row in pick.sample(rows, count // 8)]
+        tied = pick.sample(rows, count // 8)
+        retagged = [row | {"tags": pick.choices(TAGS, k=2)} for row in tied]
         return rows + retagged + pick.sample(rows, count // 8)
 
     def batched(rows, numbers):
@@ -170,7 +185,7 @@ def awkward_tables(seed=1):
         "customer_files": delivered(*awkward_json_bodies(records(20))),
         "sku_prices": [
             {"sku": sku, "product_line": line, "list_price": 10.0}
-            for sku, line in [("A-1", "ladles"), ("B-2", "ladles"), ("C-3", "tarps"), ("D-4", "pegs")]
+            for sku, line in {"A-1": "pots", "B-2": "pots", "C-3": "tarps", "D-4": "pegs"}.items()
         ],
     }
 
@@ -218,8 +233,9 @@ def awkward_json_bodies(records):
     wrong_types = [
         {"customer_id": "5", "name": 12, "email": True, "signup_date": "2024-02-31", "tags": "vip"},
         {"customer_id": 2**63, "name": 1.5, "record_version": 1.0, "address": "Eastby", "tags": {}},
-        {"customer_id": -(2**63), "name": ["x"], "signup_date": "2024-2-3", "address": {"zip": 501}},
-        {"customer_id": 7, "address": [], "tags": [1, None, 2.5, ["x"], "vip"], "extra": {"a": [1]}},
+        {"customer_id": -(2**63), "name": ["x"], "signup_date": "2024-2-3"},
+        {"address": {"zip": 501}, "extra": {"a": [1]}},
+        {"customer_id": 7, "address": [], "tags": [1, None, 2.5, ["x"], "vip"]},
         {"signup_date": 20240203, "address": {}, "tags": '["vip"]'},
         {},
     ]

@@ -3,7 +3,7 @@
 import pytest
 
 from feedworks import Shop
-from feedworks.model import revenue
+from feedworks.model import orders, revenue
 from feedworks.plans import audits, build, transforms
 from tests.compare import assert_same_rows
 from tests.feeds import customer, order, write_source
@@ -29,7 +29,12 @@ CUSTOMERS = [
     customer(2, 1, tags=["gold"]),
     customer(3, tags=["idle"]),
 ]
-SUMMARY = [(0, "Buyer 0", 2, 40.0), (1, "Buyer 1", 2, 1220.5), (2, "Buyer 2", 1, 12.0), (99, None, 1, -10.0)]
+SUMMARY = [
+    (0, "Buyer 0", 2, 40.0),
+    (1, "Buyer 1", 2, 1220.5),
+    (2, "Buyer 2", 1, 12.0),
+    (99, None, 1, -10.0),
+]
 
 
 @pytest.fixture
@@ -105,8 +110,9 @@ def test_a_crashed_build_resumes_with_the_stage_that_failed(spark, shop, warehou
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
         patch.setattr(revenue, "summarize", dies_while_writing)
         build.build_derived_tables(shop, warehouse)
-    assert warehouse.snapshot().names() == ["orders_deduped", "clean_orders"]
-    assert build.build_derived_tables(shop, warehouse, resume=True) == ["orders_deduped", "clean_orders"]
+    finished = ["orders_deduped", "clean_orders"]
+    assert warehouse.snapshot().names() == finished
+    assert build.build_derived_tables(shop, warehouse, resume=True) == finished
     assert_same_rows(warehouse.read("customer_order_summary").collect(), SUMMARY)
 
 
@@ -121,9 +127,20 @@ def test_tables_from_other_input_or_parameters_are_not_reused(spark, shop, wareh
     assert reused(min_orders=2) == 0
 
 
-def test_the_summary_needs_three_shuffles_and_three_customer_columns(spark, small, capsys):
+def test_ranking_by_fewer_columns_picks_the_same_values(spark, awkward):
+    tables = Shop(spark, awkward)
+    for column in orders.COPY_RANK[1:]:
+        whole = tables.orders_deduped.select("order_id", column)
+        assert_same_rows(tables.newest("order_id", column).collect(), whole.collect())
+    for field in ("name", "signup_date", "address.state", "tags"):
+        whole = tables.current_customers.select("customer_id", field)
+        assert_same_rows(tables.current(whole.columns[1]).collect(), whole.collect())
+
+
+def test_the_summary_needs_three_shuffles_and_reads_only_what_decides(spark, small, capsys):
     tables = Shop(spark, small)
-    revenue.summarize(tables.clean_orders, tables.customer_names).explain("formatted")
+    revenue.summarize(tables.order_amounts, tables.current("name")).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("Arguments: hashpartitioning") == 3
     assert "ReadSchema: struct<customer_id:bigint,name:string,record_version:bigint>" in plan
+    assert "status" not in plan and "order_date" not in plan

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.functions import exact_sums
-from feedworks.functions.dates import hour_start, parse_date, seconds_between
+from feedworks.functions.dates import hour_start, parse_date, seconds_between, whole_seconds
 from feedworks.functions.money import parse_cents, parse_money
 from feedworks.model.orders import clean_status
 from tests import feeds
@@ -32,9 +32,10 @@ def mutated(texts, alphabet, count=3000):
 def money_by_hand(text):
     text = re.sub("[$,|]", "", text or "").strip(" ")
     try:
-        return float(text) if set(text) <= set("0123456789+-.eE") and math.isfinite(float(text)) else None
+        amount = float(text)
     except ValueError:
         return None
+    return amount if set(text) <= set("0123456789+-.eE") and math.isfinite(amount) else None
 
 
 def date_by_hand(text):
@@ -86,14 +87,17 @@ def test_cents_are_exact_with_halves_away_from_zero(spark):
 
 def test_a_blank_status_is_unknown_only_on_request(spark):
     expected = {None: "unknown", "  ": "", " ANNULÉ ": "annulé", "Done\t": "done\t"}
-    assert applied(spark, clean_status, expected) == expected
-    lenient = applied(spark, lambda status: clean_status(status, blank_is_unknown=True), expected)
+    assert applied(spark, lambda _: clean_status("value"), expected) == expected
+    lenient = applied(spark, lambda _: clean_status("value", blank_is_unknown=True), expected)
     assert lenient == expected | {"  ": "unknown"}
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     skipped = datetime(2025, 3, 9, 2, 30, 0, 1)
-    assert applied(spark, hour_start, [skipped], "timestamp_ntz") == {skipped: datetime(2025, 3, 9, 2)}
+    hours = applied(spark, hour_start, [skipped], "timestamp_ntz")
+    assert hours == {skipped: datetime(2025, 3, 9, 2)}
+    whole = applied(spark, whole_seconds, [skipped], "timestamp_ntz")
+    assert whole == {skipped: datetime(2025, 3, 9, 2, 30)}
     later = F.lit("2025-03-09 03:30:00").cast("timestamp_ntz")
     waits = applied(spark, lambda time: seconds_between(time, later), [skipped], "timestamp_ntz")
     assert waits == {skipped: Decimal("3599.999999")}
@@ -101,11 +105,17 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
 
 @pytest.mark.parametrize("passing", [0.1, 1e12, 3e18, -1e300, math.inf, -math.inf])
 def test_a_withdrawn_amount_leaves_no_trace_in_a_total(spark, passing):
-    def change(amount, sign):
-        amount = F.lit(amount)
-        return F.create_map(exact_sums.band(amount), exact_sums.band_sum(amount, F.lit(sign)))
-
-    during = exact_sums.added(change(12.5, 1), change(passing, 1))
-    after = exact_sums.added(during, change(passing, -1))
-    totals = spark.range(1).agg(exact_sums.value(during), exact_sums.value(after)).first()
+    lines = [("kept", 12.5, 1), ("given", passing, 1), ("taken", passing, -1)]
+    totals = (
+        spark.createDataFrame(lines, "step string, amount double, sign int")
+        .groupBy("step", exact_sums.band("amount").alias("band"))
+        .agg(exact_sums.band_sum("amount", "sign").alias("sum"))
+        .groupBy("step")
+        .agg(exact_sums.gathered("band", "sum").alias("total"))
+        .agg(*(F.max_by("total", F.col("step") == step).alias(step) for step, _, _ in lines))
+        .withColumn("during", exact_sums.added("kept", "given"))
+        .withColumn("after", exact_sums.added("during", "taken"))
+        .select(exact_sums.value("during"), exact_sums.value("after"))
+        .first()
+    )
     assert tuple(totals) == (pytest.approx(12.5 + passing), 12.5)

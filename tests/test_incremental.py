@@ -39,7 +39,8 @@ def test_a_job_stopped_inside_a_batch_resumes_and_applies_nothing_twice(
     assert all(warehouse.read(name).count() for name in warehouse.snapshot().names())
 
     for _ in range(2):
-        assert_matches_sql(job(spark, awkward, warehouse.location), awkward, statement(job.__name__))
+        result = job(spark, awkward, warehouse.location)
+        assert_matches_sql(result, awkward, statement(job.__name__))
 
 
 def test_revenue_follows_the_winning_copy_as_batches_arrive(spark, warehouse, tmp_path):
@@ -59,9 +60,8 @@ def test_revenue_follows_the_winning_copy_as_batches_arrive(spark, warehouse, tm
 
 def test_a_batch_writes_only_the_rows_that_it_changes(spark, warehouse, tmp_path):
     copies = in_batch(1, order(1, hours=1), order(2, hours=-1), order(3), order(500))
-    source = write_source(
-        tmp_path / "source", raw_orders=[order(number) for number in range(100)], order_batches=copies
-    )
+    stored = [order(number) for number in range(100)]
+    source = write_source(tmp_path / "source", raw_orders=stored, order_batches=copies)
     assert incremental.merge_order_batches(spark, source, warehouse.location).count() == 101
     *_, newest = warehouse.snapshot().folders("latest_orders").values()
     assert sorted(row.order_id for row in spark.read.parquet(newest).collect()) == [1, 500]
@@ -90,7 +90,11 @@ def test_restating_replaces_only_the_folders_of_changed_months(spark, warehouse,
     report = history.restate_order_months(spark, source, warehouse.location)
     assert_same_rows(
         report.collect(),
-        [("2025-01", 1, 1, 10.0, False), ("2025-02", 1, 0, 0.0, True), ("2025-03", 1, 2, 20.0, True)],
+        [
+            ("2025-01", 1, 1, 10.0, False),
+            ("2025-02", 1, 0, 0.0, True),
+            ("2025-03", 1, 2, 20.0, True),
+        ],
     )
     assert list(warehouse.snapshot().folders(history.MONTHLY_ORDERS)) == ["2025-01", "2025-03"]
     assert [folder[-7:] for folder in warehouse.unused_folders()] == ["2025-02", "2025-03"]

@@ -1,24 +1,19 @@
-"""Loading plain files, and publishing. The broken files are made up for the tests."""
+"""Loading plain files. The broken files are made up for the tests."""
 
 import csv
 import gzip
 import io
-import json
-import random
 from pathlib import Path
 
 import pytest
 
-from feedworks.plans import landing, publishing
-from feedworks.schemas import ORDER
+from feedworks.plans import landing
 from feedworks.session import default_settings
 from feedworks.sources.tables import read_table
 from feedworks.statements import statement
 from tests import feeds
 from tests.compare import assert_matches_sql, assert_same_rows
 
-NASTY_CHARACTERS = ['"', '""', ",", "\\", " ", "\t", "#", "'", "a", "é", "😀", "\0", " "]
-
 
 def write_files(folder, suffix, bodies):
     for number, body in enumerate(bodies):
@@ -27,15 +22,6 @@ def write_files(folder, suffix, bodies):
         path.write_bytes(body.encode())
 
 
-def nasty_orders(characters):
-    pick = random.Random(0)
-
-    def text():
-        return "".join(pick.choices(characters, k=pick.randrange(5)))
-
-    return [feeds.order(number, sku=text(), price=text(), status=text()) for number in range(3000)]
-
-
 def test_plain_csv_files_load_like_archived_ones(spark, awkward, tmp_path):
     write_files(tmp_path / "orders", ".csv", feeds.awkward_csv_bodies())
     loaded = landing.load_orders_csv(spark, str(tmp_path), orders_feed="orders")
@@ -45,7 +31,8 @@ def test_plain_csv_files_load_like_archived_ones(spark, awkward, tmp_path):
 def test_plain_json_files_load_like_archived_ones(spark, awkward, tmp_path, warehouse):
     bodies = [row.body for row in read_table(spark, awkward, "customer_files").collect()]
     write_files(tmp_path / "customers", ".json", bodies)
-    loaded = landing.load_customers_json(spark, str(tmp_path), warehouse.location, "customers/*/*.json")
+    feed = "customers/*/*.json"
+    loaded = landing.load_customers_json(spark, str(tmp_path), warehouse.location, feed)
     assert_matches_sql(loaded, awkward, statement("load_customers_json"))
     refused = {row.body for row in warehouse.read(landing.REFUSED_FILES).collect()}
     assert {"[{}] trailing", "[1]"} <= refused and "[]" not in refused
@@ -72,7 +59,7 @@ def test_compressed_files_with_a_byte_order_mark_load(spark, tmp_path):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_whatever_python_writes_as_csv_comes_back(spark, tmp_path, quoting):
-    rows, body = nasty_orders(NASTY_CHARACTERS), io.StringIO()
+    rows, body = feeds.nasty_orders(feeds.NASTY_CHARACTERS), io.StringIO()
     rows.append(feeds.order(-1, sku='"a,' * 50_000))
     csv.writer(body, quoting=quoting).writerows(row.values() for row in rows)
     files = feeds.delivered(f"{feeds.HEADER}\n{body.getvalue()}")
@@ -85,39 +72,3 @@ def test_a_missing_feed_stops_the_load_before_anything_is_stored(spark, small, w
     with pytest.raises(FileNotFoundError, match="source feed not found: .*nowhere.json"):
         landing.land_raw_feeds(spark, small, warehouse.location, customers_feed="nowhere.json")
     assert not Path(warehouse.location).exists()
-
-
-def test_published_csv_comes_back_in_spark_and_in_python(spark, tmp_path):
-    rows = nasty_orders([*NASTY_CHARACTERS, "\n", "\r", "\r\n"])
-    source = feeds.write_source(tmp_path / "source", raw_orders=rows)
-    for _ in range(2):
-        published = publishing.publish_orders_csv(spark, source, str(tmp_path / "new" / "place"))
-    assert_matches_sql(published, source, statement("publish_orders_csv"))
-
-    texts = []
-    for path in (tmp_path / "new" / "place" / "orders").glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            header, *records = csv.reader(file)
-        assert header == ORDER.names
-        texts += records
-    assert_same_rows(texts, [map(str, row.values()) for row in rows])
-
-
-def test_published_json_spells_out_nulls_and_lands_again(spark, awkward, tmp_path, warehouse):
-    publishing.publish_customers_json(spark, awkward, str(tmp_path))
-    original = read_table(spark, awkward, "raw_customers")
-    for path in (tmp_path / "customers").glob("*.json"):
-        assert all(list(json.loads(line)) == original.columns for line in path.read_bytes().splitlines())
-    landing.load_customers_json(spark, str(tmp_path), warehouse.location, "customers", json_lines=True)
-    assert_same_rows(warehouse.read("raw_customers").collect(), original.collect())
-
-
-@pytest.mark.parametrize("feed", ["orders", "notes.txt", "..", "a/b", ""])
-def test_publishing_never_replaces_other_files(spark, small, tmp_path, feed):
-    foreign = [tmp_path / "orders" / "notes.txt", tmp_path / "notes.txt"]
-    for path in foreign:
-        path.parent.mkdir(exist_ok=True)
-        path.write_text("keep")
-    with pytest.raises((FileExistsError, ValueError)):
-        publishing.publish_orders_csv(spark, small, str(tmp_path), feed)
-    assert [path.read_text() for path in foreign] == ["keep", "keep"]

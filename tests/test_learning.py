@@ -58,7 +58,8 @@ def area_under_roc(outcome, risk):
 @pytest.fixture
 def one_order(tmp_path):
     prices = [{"sku": "A-1", "product_line": "ladles", "list_price": 10.0}]
-    return write_source(tmp_path, raw_orders=[order(1)], raw_customers=[customer(1)], sku_prices=prices)
+    feeds = {"raw_orders": [order(1)], "raw_customers": [customer(1)]}
+    return write_source(tmp_path, sku_prices=prices, **feeds)
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -70,7 +71,8 @@ def test_odd_input_gives_finite_numbers(spark, source, job):
 
 
 def test_price_estimates_are_as_good_as_the_product_median(spark, medium, tmp_path):
-    newest = pd.DataFrame(stated_rows(medium, "parsed_copies")).query("place == 1 and order_id >= 0")
+    copies = pd.DataFrame(stated_rows(medium, "parsed_copies"))
+    newest = copies.query("place == 1 and order_id >= 0")
     priced = newest[newest.unit_price > 0]
     holdout, training = priced[priced.order_id % 5 == 0], priced[priced.order_id % 5 != 0]
     guess = holdout.sku.map(training.groupby("sku").unit_price.median())
@@ -78,12 +80,13 @@ def test_price_estimates_are_as_good_as_the_product_median(spark, medium, tmp_pa
 
     result = estimate_missing_prices(spark, medium)
     found = result.toPandas()
-    assert Counter(found.kind) == {"holdout": len(holdout), "missing": newest.unit_price.isna().sum()}
+    missing = newest.unit_price.isna().sum()
+    assert Counter(found.kind) == {"holdout": len(holdout), "missing": missing}
     assert (found.estimated_price > 0).all()
     assert (found.estimated_price / found.actual_price - 1).abs().median() <= baseline + 0.005
 
-    held = set(holdout.order_id)
-    repriced = with_orders(medium, tmp_path, lambda row: {"price": "1"} if row["order_id"] in held else {})
+    changes = dict.fromkeys(holdout.order_id, {"price": "1"})
+    repriced = with_orders(medium, tmp_path, lambda row: changes.get(row["order_id"], {}))
     again = estimate_missing_prices(spark, repriced)
     assert_same_rows(again.drop("actual_price").collect(), result.drop("actual_price").collect())
 
@@ -124,8 +127,8 @@ def test_lapse_risk_ranks_customers_without_seeing_later_orders(spark, medium, t
     assert area_under_roc(found.lapsed, found.risk) > 0.77
 
     copies = Counter(row["order_id"] for row in table(medium, "raw_orders"))
-    moved = {order_id for order_id in later.order_id if copies[order_id] == 1}
-    source = with_orders(medium, tmp_path, lambda row: {"customer_id": -1} if row["order_id"] in moved else {})
+    moved = {order_id: {"customer_id": -1} for order_id in later.order_id if copies[order_id] == 1}
+    source = with_orders(medium, tmp_path, lambda row: moved.get(row["order_id"], {}))
     again = predict_customer_lapse(spark, source)
     assert_same_rows(again.drop("lapsed").collect(), result.drop("lapsed").collect())
 
@@ -154,7 +157,8 @@ def test_the_forecast_beats_the_daily_mean(spark, data_dir):
     found = forecast_daily_orders(spark, source).toPandas()
     assert len(found) == 28 * rows.product_line.nunique()
     actual = rows[rows.age < 28].groupby(["order_date", "product_line"]).size()
-    assert {(day, line): n for day, line, n, _ in found.itertuples(index=False) if n} == dict(actual)
+    counted = {(day, line): n for day, line, n, _ in found.itertuples(index=False) if n}
+    assert counted == dict(actual)
     means = rows[rows.age >= 28].groupby("product_line").size() / (rows.age.max() - 27)
     baseline = (found.product_line.map(means) - found.actual_orders).abs().mean()
     assert (found.forecast_orders - found.actual_orders).abs().mean() < 0.8 * baseline
@@ -163,10 +167,10 @@ def test_the_forecast_beats_the_daily_mean(spark, data_dir):
 def test_held_out_orders_do_not_move_the_forecast(spark, small, tmp_path):
     last = dated(small, "product_line").sort_values("age").iloc[0]
     rush = [order(-n, sku=last.sku, order_date=str(last.order_date)) for n in range(1, 50)]
-    source = write_source(
-        tmp_path, raw_orders=table(small, "raw_orders") + rush, sku_prices=table(small, "sku_prices")
-    )
-    usual, rushed = (forecast_daily_orders(spark, at).drop("actual_orders") for at in (small, source))
+    copies, prices = table(small, "raw_orders") + rush, table(small, "sku_prices")
+    source = write_source(tmp_path, raw_orders=copies, sku_prices=prices)
+    usual = forecast_daily_orders(spark, small).drop("actual_orders")
+    rushed = forecast_daily_orders(spark, source).drop("actual_orders")
     assert_same_rows(rushed.collect(), usual.collect())
 
 
@@ -179,17 +183,21 @@ def test_the_forecast_repeats_weekdays_and_last_years_peak():
 
 def test_recommendations_beat_the_best_sellers(spark, medium, warehouse):
     rows = dated(medium, "customer_id", "product_line")
-    owned, later = (part.groupby("customer_id").sku.agg(set) for part in (rows[rows.age >= 90], rows[rows.age < 90]))
+    owned = rows[rows.age >= 90].groupby("customer_id").sku.agg(set)
+    later = rows[rows.age < 90].groupby("customer_id").sku.agg(set)
     buyers = Counter(sku for skus in owned for sku in skus)
     popular = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
-    found = recommend_skus(spark, medium, warehouse.location).toPandas().groupby("customer_id").sku.agg(set)
+    result = recommend_skus(spark, medium, warehouse.location)
+    found = result.toPandas().groupby("customer_id").sku.agg(set)
     assert set(found.index) == set(owned.index)
     assert all(len(skus & buyers.keys() - owned[who]) == 5 for who, skus in found.items())
 
-    tried = {who: skus - owned[who] for who, skus in later.items() if who in owned and skus - owned[who]}
+    returning = {who: skus - owned[who] for who, skus in later.items() if who in owned}
+    tried = {who: skus for who, skus in returning.items() if skus}
     hits = sum(bool(skus & found[who]) for who, skus in tried.items())
     baseline = sum(
-        bool(skus & set([sku for sku in popular if sku not in owned[who]][:5])) for who, skus in tried.items()
+        bool(skus & set([sku for sku in popular if sku not in owned[who]][:5]))
+        for who, skus in tried.items()
     )
     assert hits > 1.3 * baseline
     quality = warehouse.read("sku_recommendations_quality").first()
@@ -198,7 +206,7 @@ def test_recommendations_beat_the_best_sellers(spark, medium, warehouse):
 
 def test_scoring_only_the_leaders_equals_scoring_every_product(spark):
     pick = np.random.default_rng(0)
-    bought = {(int(who), int(sku)) for who, sku in zip(pick.integers(40, size=200), pick.geometric(0.15, 200))}
+    bought = set(zip(pick.integers(40, size=200).tolist(), pick.geometric(0.15, 200).tolist()))
     bought |= {(99, sku) for _, sku in bought if sku > 2}
     buyers = Counter(sku for _, sku in bought)
     line_buyers = Counter(sku % 3 for _, sku in bought)

@@ -56,7 +56,8 @@ def test_only_flooding_keys_are_heavy(skewed):
 
 
 def test_latest_row_does_not_depend_on_order_or_repeats(spark):
-    rows = [(1, 2, "a"), (1, 2, "b"), (1, None, "z"), (1, 1, "z"), (None, None, None), (None, None, "a")]
+    rows = [(1, 2, "a"), (1, 2, "b"), (1, None, "z"), (1, 1, "z")]
+    rows += [(None, None, None), (None, None, "a")]
     for arrangement in (rows, rows[::-1] * 2):
         table = spark.createDataFrame(arrangement, "key int, version int, text string")
         latest = latest_per_key(table, ["key"], "version")
@@ -142,15 +143,18 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_task):
         merged = expected[a] | expected[b]
         expected |= dict.fromkeys(merged, merged)
 
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task)
+    graph = spark.createDataFrame(edges, "a bigint, b bigint")
+    labels = connected_components(graph, edges_per_task)
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(expected.values())))
+    components = sorted(map(sorted, set(expected.values())))
+    assert sorted(sorted(nodes) for _, nodes in found) == components
 
 
 def test_agreeing_rows_form_a_star_and_nulls_link_nothing(spark):
     rows = [(3, "x", None), (1, "x", None), (2, "x", "y"), (4, None, "x"), (5, None, "y")]
     people = spark.createDataFrame(rows, "id bigint, one string, other string")
-    assert_same_rows(star_edges(people, "id", [["one"], ["other"]]).collect(), [(1, 2), (1, 3), (2, 5)])
+    edges = star_edges(people, "id", [["one"], ["other"]])
+    assert_same_rows(edges.collect(), [(1, 2), (1, 3), (2, 5)])
 
 
 def edits_by_hand(a, b):

@@ -20,7 +20,8 @@ def test_distinct_keys_are_within_five_percent(spark, source):
     found = approx_distinct_keys(spark, source).collect()
     assert sorted(row.period for row in found) == sorted(periods)
     for period, row_count, *estimates in found:
-        exact = [len({row[key] for row in periods[period]} - {None}) for key in ("order_id", "customer_id")]
+        keys = ("order_id", "customer_id")
+        exact = [len({row[key] for row in periods[period]} - {None}) for key in keys]
         assert row_count == len(periods[period])
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -35,5 +36,6 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, source):
         values = sorted(totals[status])
         assert (row_count, least, most) == (len(values), values[0], values[-1])
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), 0.002 * row_count + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            slack = 0.002 * row_count + 1
             assert value in values and first - slack <= share * row_count <= last + slack

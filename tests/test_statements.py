@@ -1,11 +1,13 @@
 """Every job whose result SQL can state returns exactly that, also on awkward and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import feedworks
 from feedworks.cli import jobs
+from feedworks.sources.scratch import scratch_scope
 from feedworks.statements import statement
 from tests.compare import assert_matches_sql
 
@@ -18,11 +20,34 @@ STATEMENTS = {name: name for name in sorted(STATED & JOBS.keys())} | {
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def compare_with_statement(spark, source, name):
+    with scratch_scope(spark):
+        result = JOBS[name](spark, source)
+        assert_matches_sql(result, source, statement(STATEMENTS[name]))
+        plan = spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first().plan
+        assert "Physical Plan" in plan
+        assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected cases. On tiny tables a job is mostly planning, which takes one core."""
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (tables, name): pool.submit(
+            compare_with_statement, spark.newSession(), request.getfixturevalue(tables), name
+        )
+        for tables, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("source", ["small", "awkward", "empty"], indirect=True)
-def test_job_matches_its_statement(spark, capsys, source, name):
-    result = JOBS[name](spark, source)
-    assert_matches_sql(result, source, statement(STATEMENTS[name]))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+def test_job_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -12,7 +12,7 @@ from feedworks import Shop
 from feedworks.functions.dates import parse_date
 from feedworks.functions.money import parse_money
 from feedworks.model.orders import clean_status
-from feedworks.plans import trial_data
+from feedworks.plans import build, trial_data
 from feedworks.sources.tables import read_table
 from tests.compare import assert_same_rows, stated_rows
 from tests.feeds import write_source
@@ -48,8 +48,10 @@ def test_money_text_reads_back(spark, source):
         "padded": r"  -?\d+\.\d\d ",
         "dollar": r"\$-?\d+\.\d\d",
     }
-    amounts = dict(read_table(spark, source, "orders").select("o_orderkey", "o_totalprice").collect())
-    rows = trial_data.vary_money_text(spark, source).select("*", parse_money(F.col("price"))).collect()
+    tidy = read_table(spark, source, "orders")
+    amounts = dict(tidy.select("o_orderkey", "o_totalprice").collect())
+    varied = trial_data.vary_money_text(spark, source)
+    rows = varied.select("*", parse_money(F.col("price"))).collect()
     assert len(rows) == len(amounts)
     assert_shares([row.style for row in rows], trial_data.MONEY_STYLES)
     for order_id, style, text, read in rows:
@@ -61,8 +63,13 @@ def test_money_text_reads_back(spark, source):
 
 @pytest.mark.parametrize("source", ["medium", "odd_orders"], indirect=True)
 def test_date_text_reads_back(spark, source):
-    shapes = {"named": r"\d\d-[A-Z][a-z]{2}-\d{4}", "iso": r"\d{4}-\d\d-\d\d", "us": r"\d\d/\d\d/\d{4}"}
-    rows = trial_data.vary_date_text(spark, source).select("*", parse_date(F.col("order_date"))).collect()
+    shapes = {
+        "named": r"\d\d-[A-Z][a-z]{2}-\d{4}",
+        "iso": r"\d{4}-\d\d-\d\d",
+        "us": r"\d\d/\d\d/\d{4}",
+    }
+    varied = trial_data.vary_date_text(spark, source)
+    rows = varied.select("*", parse_date(F.col("order_date"))).collect()
     assert_shares([row.style for row in rows], trial_data.DATE_STYLES)
     for _, day, style, text, read in rows:
         assert read == day and (re.fullmatch(shapes[style], text) if day else text is None)
@@ -70,7 +77,8 @@ def test_date_text_reads_back(spark, source):
 
 @pytest.mark.parametrize("source", ["medium", "awkward"], indirect=True)
 def test_status_labels_read_back(spark, source):
-    rows = trial_data.vary_status_labels(spark, source).select("*", clean_status("varied_status")).collect()
+    varied = trial_data.vary_status_labels(spark, source)
+    rows = varied.select("*", clean_status("varied_status")).collect()
     assert len(rows) == len(stated_rows(source, "clean_orders"))
     assert_shares([row.style for row in rows], trial_data.STATUS_STYLES)
     for _, status, style, text, read in rows:
@@ -85,7 +93,8 @@ def test_resent_copies_follow_their_original(spark, source):
     rows = trial_data.resend_orders(spark, source).collect()
     originals = {row.order_id: row for row in rows if row.copy_no == 0}
     columns = ["o_orderkey", F.lit(0), "o_custkey", "o_orderstatus", "o_orderdate"]
-    assert_same_rows(originals.values(), read_table(spark, source, "orders").select(columns).collect())
+    tidy = read_table(spark, source, "orders").select(columns)
+    assert_same_rows(originals.values(), tidy.collect())
     assert_shares([row.copy_no for row in rows], {0: 1, 1: 0.06, 2: 0.03})
     for copy in (row for row in rows if row.copy_no):
         first = originals[copy.order_id]
@@ -95,7 +104,8 @@ def test_resent_copies_follow_their_original(spark, source):
 
 
 def test_choices_depend_on_key_and_seed_alone(spark, small, tmp_path):
-    read_table(spark, small, "orders").repartition(5).write.parquet(str(tmp_path / "orders.parquet"))
+    reshuffled = read_table(spark, small, "orders").repartition(5)
+    reshuffled.write.parquet(str(tmp_path / "orders.parquet"))
     usual = trial_data.resend_orders(spark, small).collect()
     assert_same_rows(trial_data.resend_orders(spark, str(tmp_path)).collect(), usual)
     assert set(trial_data.resend_orders(spark, small, seed=1).collect()) != set(usual)
@@ -137,7 +147,7 @@ def test_second_versions_differ_only_in_freshly_drawn_tags(spark, tmp_path, segm
     states, pool = [None, "PERU"], set(segments) - {None}
     assert_same_rows(
         [row for row in rows if row.record_version == 1],
-        [(key, 1, None, states[key % 2], row["c_mktsegment"] or "") for key, row in enumerate(flat)],
+        [(key, 1, None, states[key % 2], of["c_mktsegment"] or "") for key, of in enumerate(flat)],
     )
     second = [row for row in rows if row.record_version == 2]
     assert_about(len(second), 100)
@@ -148,12 +158,37 @@ def test_second_versions_differ_only_in_freshly_drawn_tags(spark, tmp_path, segm
     assert set(map(len, drawn)) == set(range(min(len(pool), 3) + 1))
 
 
+def test_a_rebuild_from_trial_feeds_recovers_the_clean_tables(spark, small, tmp_path, warehouse):
+    location = str(tmp_path / "trial")
+    report = trial_data.publish_trial_feeds(spark, small, location)
+    profile = {row.feed: row for row in report.collect()}
+    tidy = {row.o_orderkey: row for row in read_table(spark, small, "orders").collect()}
+    assert profile["orders"].distinct_keys == len(tidy)
+    assert_about(profile["orders"].repeated_keys, trial_data.RESENT_SHARE * len(tidy))
+    assert profile["customers"].distinct_keys == read_table(spark, small, "customer").count()
+
+    counts = build.rebuild_warehouse(spark, location, warehouse.location, *profile, json_lines=True)
+    counts = dict(counts.collect())
+    assert [counts[name] for name in build.RAW_TABLES] == [of.row_count for of in profile.values()]
+    clean = warehouse.read("clean_orders").collect()
+    assert_about(len(tidy) - len(clean), 0.03 * len(tidy))
+    for row in clean:
+        original = tidy[row.order_id]
+        assert row.line_total == round(original.o_totalprice, 2)
+        assert row.order_date == original.o_orderdate.date()
+        assert row.customer_id in (original.o_custkey, None)
+        assert row.status in trial_data.STATUS_CODES.values()
+    summary = warehouse.read("customer_order_summary").collect()
+    assert sum(row.order_count for row in summary) == len(clean)
+
+
 @pytest.mark.parametrize(
     "source, share", [("medium", 0.1), ("awkward", 0.5), ("awkward", 1.0)], indirect=["source"]
 )
 def test_sampled_customers_keep_their_summary_rows(spark, source, share, warehouse):
     full = stated_rows(source, "customer_order_summary")
-    sample = trial_data.sample_customer_feeds(spark, source, warehouse.location, share=share).collect()
+    result = trial_data.sample_customer_feeds(spark, source, warehouse.location, share=share)
+    sample = result.collect()
     chosen = {row.customer_id for row in sample}
     assert_same_rows(sample, [row.values() for row in full if row["customer_id"] in chosen])
     assert_about(len(sample), share * len(full))

@@ -81,6 +81,17 @@ def test_upserts_and_deletes_survive_folding(spark, warehouse, base_rows):
         assert len(tx.folders("pairs")) <= 3
 
 
+@pytest.mark.parametrize("remembers", [False, True])
+def test_a_deleted_row_is_found_again_only_if_the_table_remembers(spark, warehouse, remembers):
+    table = KeyedTable("pairs", "id", max_layers=2, remembers_deleted=remembers)
+    for key in range(4):
+        with warehouse.transaction() as tx:
+            table.upsert(tx, spark.range(key, key + 1).withColumn("value", F.lit(7)), deleted=True)
+    assert warehouse.read("pairs").isEmpty()
+    found = table.beside_stored(tx, spark.range(5), F.col("value")).select("id", "stored")
+    assert dict(found.collect()) == dict.fromkeys(range(4), 7 if remembers else None) | {4: None}
+
+
 def test_sql_binds_values_instead_of_pasting_them(spark, warehouse):
     warehouse.replace("numbers", spark.range(5).withColumn("text", F.col("id").cast("string")))
     assert ids(warehouse.sql("SELECT id FROM numbers WHERE id >= :least", least=3)) == [3, 4]
