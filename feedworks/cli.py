@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import learning, plans
-from feedworks.session import build_session
+from feedworks.session import build_session, object_store_settings
 from feedworks.sources.scratch import materialize, scratch_scope
 from feedworks.sources.warehouse import Warehouse
 from feedworks.streaming import backfills
@@ -63,8 +63,15 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
             command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
-def _sql(spark: SparkSession, warehouse: str, query: str, bind: list[str]) -> DataFrame:
-    return Warehouse(spark, warehouse).sql(query, **dict(item.split("=", 1) for item in bind))
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _sql(spark: SparkSession, warehouse: str, query: str, bind: list[tuple[str, str]]) -> DataFrame:
+    return Warehouse(spark, warehouse).sql(query, **dict(bind))
 
 
 def _follow(spark: SparkSession, **options) -> None:
@@ -80,13 +87,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedworks", description=__doc__)
     parser.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
     parser.add_argument("--output", metavar="URI", help="also save the result as a Parquet folder")
+    parser.add_argument("--s3-endpoint", metavar="URL", help="of an S3-compatible object store")
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     sql = commands.add_parser("sql", help="Query the tables of a warehouse.")
     sql.set_defaults(run=_sql)
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True, metavar="URI")
-    sql.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument("--bind", help="the value of a :NAME marker", **assignments)
 
     live = commands.add_parser("follow", help="Run a streaming query on files as they arrive.")
     live.set_defaults(run=_follow)
@@ -123,7 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, rows, output = (options.pop(name) for name in ("run", "show", "output"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("feedworks").setLevel(logging.INFO)
-    spark = build_session()
+    endpoint, settings = options.pop("s3_endpoint"), dict(options.pop("conf"))
+    spark = build_session(settings=(object_store_settings(endpoint) if endpoint else {}) | settings)
     try:
         with scratch_scope(spark):
             result = run(spark, **options)

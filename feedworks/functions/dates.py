@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The three forms in which senders write an order date.
 DATE_FORMATS = {"named": "dd-MMM-yyyy", "iso": "yyyy-MM-dd", "us": "MM/dd/yyyy"}
 
+# The month under which undated rows are reported.
+NO_MONTH = "none"
+
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _YEAR = r"(?!0000)\d{4}"
 
@@ -54,9 +57,9 @@ def month_number(day: Column) -> Column:
 
 
 def month_label(number: Column) -> Column:
-    """A `month_number` as ``yyyy-MM``, or ``"none"`` for null."""
+    """A `month_number` as ``yyyy-MM``, or `NO_MONTH` for null."""
     label = F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, F.lit(12)) + 1)
-    return F.when(number.isNull(), "none").otherwise(label)
+    return F.when(number.isNull(), NO_MONTH).otherwise(label)
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -1,16 +1,13 @@
 """Running totals of doubles from which an amount can be withdrawn again without a trace.
 
 A plain double total cannot do that: add 1e18 to 12.5, take it out again, and the 12.5 is gone.
-Here a total is a map from a band of magnitude to an exact decimal sum. Every ordinary amount is in
-band 0; each further band covers twelve more digits, so a map never has more than 28 entries.
-
-The functions take column names, so that jobs which call them once per batch build them only once.
+Here a total is an array of exact decimal sums, one per band of magnitude. Every ordinary amount is
+in band 0; each further band covers twelve more digits, so there are never more than 28.
 """
 
 from __future__ import annotations
 
 import math
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +16,7 @@ _BAND_SUM = "decimal(37,14)"
 _BAND_RATIO = 1e12
 _FIRST_INFINITE_BAND = 26
 
-TOTAL_TYPE = f"map<int,{_BAND_SUM}>"
-
 
-@cache
 def band(amount: str) -> Column:
     """The band that an amount is summed in. Each infinity has its own."""
     return (
@@ -34,7 +28,6 @@ def band(amount: str) -> Column:
     )
 
 
-@cache
 def band_sum(amount: str, sign: str) -> Column:
     """Aggregate: the amounts of one band, each added (sign 1) or withdrawn (sign -1)."""
     scaled = (
@@ -45,30 +38,29 @@ def band_sum(amount: str, sign: str) -> Column:
     return F.sum((scaled * F.col(sign)).try_cast("decimal(27,14)"))
 
 
-@cache
 def gathered(band: str, band_sum: str) -> Column:
-    """Aggregate: the total made of one row per band. Bands that cancel out are left out."""
-    entry = F.when(F.col(band_sum) != 0, F.struct(band, band_sum))
-    return F.map_from_entries(F.collect_list(entry))
-
-
-@cache
-def added(total: str, change: str) -> Column:
-    """The sum of two totals; a null total is zero."""
-    empty = F.create_map().cast(TOTAL_TYPE)
-    sums = F.map_zip_with(
-        F.coalesce(total, empty),
-        F.coalesce(change, empty),
-        lambda _, left, right: F.coalesce((left + right).cast(_BAND_SUM), left, right),
+    """Aggregate: the total made of one row per band. Rows without a sum add nothing."""
+    lower_bands = F.array_repeat(F.lit(0).cast(_BAND_SUM), F.col(band))
+    alone = F.when(F.col(band_sum) != 0, F.array_append(lower_bands, F.col(band_sum)))
+    return F.aggregate(F.collect_list(alone), _zero(), added)
+
+
+def added(total: Column | str, change: Column | str) -> Column:
+    """The sum of two totals, of which the first may be null."""
+    return F.zip_with(
+        F.coalesce(total, _zero()),
+        change,
+        lambda left, right: F.coalesce((left + right).cast(_BAND_SUM), left, right),
     )
-    return F.map_filter(sums, lambda _, amount: amount != 0)
 
 
-@cache
-def value(total: str) -> Column:
+def value(total: Column | str) -> Column:
     """A total as a double."""
-    return F.aggregate(
-        F.sort_array(F.map_entries(total)),
-        F.lit(0.0),
-        lambda sum_, entry: sum_ + entry["value"].cast("double") * F.pow(_BAND_RATIO, entry["key"]),
+    bands = F.transform(
+        total, lambda sum_, band: F.when(sum_ != 0, sum_ * F.pow(_BAND_RATIO, band)).otherwise(0.0)
     )
+    return F.aggregate(bands, F.lit(0.0), lambda so_far, amount: so_far + amount)
+
+
+def _zero() -> Column:
+    return F.array().cast(f"array<{_BAND_SUM}>")

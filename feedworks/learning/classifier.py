@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.common import total
 from feedworks.sources.files import child
-from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Snapshot, Transaction
 
 _WORD_SLOTS = 1 << 13
@@ -47,11 +46,11 @@ class RiskModel:
             blank[self.words] = F.array().cast("array<string>")
         prior = tx.spark.range(2, numPartitions=1).toDF("label").withColumns(blank)
         kinds = examples.withColumns(coarse).select(F.col("label").cast("bigint"), *coarse)
-        weighted = materialize(kinds.unionByName(prior).groupBy(*prior.columns).count())
+        weighted = kinds.unionByName(prior).groupBy(*prior.columns).count()
         regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, weightCol="count")
         folder = child("_models", f"{self.name}-{uuid.uuid4().hex[:16]}")
         regression.fit(self._with_features(weighted)).save(child(tx.location, folder))
-        tx.replace(self.name, prior.limit(1).select(F.lit(folder).alias("folder")))
+        tx.replace(self.name, prior.where("label = 0").select(F.lit(folder).alias("folder")))
 
     def score(self, stored: Snapshot, rows: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1, using the model that `train` stored."""

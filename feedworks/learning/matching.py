@@ -21,6 +21,7 @@ from feedworks.operators.components import star_edges
 from feedworks.operators.joins import salted_join
 from feedworks.operators.similarity import one_edit_pairs
 from feedworks.operators.skew import heavy_keys, with_group_totals
+from feedworks.session import together
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
@@ -56,10 +57,14 @@ def probabilistic_customer_matching(
     people = materialize(
         with_group_totals(people, heavy_keys(people, ["email"]), mailbox_ids=F.count("email"))
     )
-    pairs = materialize(_compare(_candidates(people), people))
+    pairs, by_chance, population = together(
+        spark,
+        lambda: materialize(_compare(_candidates(people), people)),
+        lambda: _chance_rates(people),
+        people.count,
+    )
     patterns = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*LEVELS).count().collect()}
-    by_chance = _chance_rates(people)
-    in_matches, match_share = fit_match_rates(patterns, by_chance, math.comb(people.count(), 2))
+    in_matches, match_share = fit_match_rates(patterns, by_chance, math.comb(population, 2))
     weights = {level: math.log2(in_matches[level] / by_chance[level]) for level in in_matches}
 
     def weight_of(field: str) -> Column:

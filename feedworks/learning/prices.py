@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import once
@@ -14,6 +14,9 @@ from feedworks.operators.skew import heavy_keys
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
+# Medians are found among prices counted in steps of this ratio.
+_PRICE_STEP = 1.001
+
 
 def estimate_missing_prices(
     spark: SparkSession, source: str, warehouse: str | None = None
@@ -42,11 +45,11 @@ def estimate_missing_prices(
         .withColumn("kind", kind)
     )
     training, wanted = cases.where("kind = 'training'"), cases.where("kind <> 'training'")
-    median = F.percentile_approx(price, 0.5, 1000).alias("typical_price")
     with Warehouse(spark, warehouse).transaction() as tx:
-        typical = tx.replace("typical_prices", training.groupBy("product").agg(median))
-        estimate = F.coalesce("typical_price", training.agg(median).scalar())
-        estimates = salted_join(wanted, typical, heavy_keys(wanted, ["product"]), "order_id")
+        typical = tx.replace("typical_prices", _median_prices(training))
+        overall = typical.where("is_overall").select("typical_price").scalar()
+        estimate, products = F.coalesce("typical_price", overall), typical.where("NOT is_overall")
+        estimates = salted_join(wanted, products, heavy_keys(wanted, ["product"]), "order_id")
         estimates = estimates.select("order_id", "kind", price, estimate.alias("estimated_price"))
         stored = tx.replace("price_estimates", estimates)
         error = F.abs(F.col("estimated_price") - price) / price
@@ -56,3 +59,27 @@ def estimate_missing_prices(
         )
         report_quality(tx, "price_estimates", quality)
     return stored
+
+
+def _median_prices(training: DataFrame) -> DataFrame:
+    """The typical_price of each product, and one of all orders that is marked ``is_overall``.
+
+    Counting prices in fixed steps bounds what the window sees of a best seller. Unlike a quantile
+    sketch it also gives the same median however the orders are split between tasks.
+    """
+    step = F.floor(F.log(_PRICE_STEP, "actual_price")).alias("step")
+    counts = training.groupBy("product", step).agg(
+        F.count("*").alias("orders"), F.min("actual_price").alias("price")
+    )
+    counts = counts.groupingSets([("product", "step"), ("step",)], "product", "step").agg(
+        (F.grouping("product") == 1).alias("is_overall"),
+        F.sum("orders").alias("orders"),
+        F.min("price").alias("price"),
+    )
+    product = Window.partitionBy("product", "is_overall")
+    past_half = 2 * F.sum("orders").over(product.orderBy("step")) >= F.sum("orders").over(product)
+    return (
+        counts.withColumn("price", F.when(past_half, F.col("price")))
+        .groupBy("product", "is_overall")
+        .agg(F.min("price").alias("typical_price"))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.common import as_rows
 from feedworks.learning.evaluation import last_day
 from feedworks.model.shop import Shop
+from feedworks.session import together
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
@@ -73,10 +76,11 @@ def _fit_centres(people: DataFrame, segments: int, seed: int) -> list[list[float
     )
     centres = [cell.features.toArray() for cell in cells.take(segments + 1)]
     if len(centres) > segments:
-        fits = [
-            KMeans(k=segments, weightCol="weight", seed=seed + start, tol=0.01).fit(cells)
+        starts = [
+            KMeans(k=segments, weightCol="weight", seed=seed + start, tol=0.01)
             for start in range(_STARTS)
         ]
+        fits = together(cells.sparkSession, *(partial(start.fit, cells) for start in starts))
         centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
     by_revenue = sorted((centre.tolist() for centre in centres), key=lambda at: at[::-1])
     return by_revenue or [[0.0] * len(MEASURES)]

@@ -1,18 +1,22 @@
 """Keep revenue per customer and per tag current while order copies and customer records arrive.
 
 Each increment works on the orders and customers that it names, and writes only what changed. The
-same steps serve the first load, later batches and streams.
+same steps serve the first load, a backlog of batches and streams.
+
+Hidden in each stored row is an ``_account``: the number of ``entries`` behind it (a customer's
+orders, a tag's occurrences), their exact ``amounts`` and, for a customer, the winning ``record``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions import exact_sums
 from feedworks.functions.common import total
 from feedworks.model import customers, orders, revenue
 from feedworks.operators.joins import union_all
+from feedworks.operators.layers import BATCH
 from feedworks.sources.upserts import KeyedTable
 from feedworks.sources.warehouse import Transaction
 
@@ -20,104 +24,118 @@ from feedworks.sources.warehouse import Transaction
 COUNTED_COPIES = KeyedTable("counted_order_copies", "order_id")
 # Remembers the records of customers without orders too, since their orders may come later.
 SUMMARY = KeyedTable("customer_order_summary", "customer_id", remembers_deleted=True)
-TAG_ACCOUNTS = "tag_accounts"
+TAG_REVENUE = KeyedTable("tag_revenue", "tag")
 
 _COUNTED_COLUMNS = ("order_id", "customer_id", "sku", "quantity", "price", "updated_at")
 
 # Each winning copy as two ledger lines: the copy itself, and the one that it replaced.
-_LEDGER_LINES = """
+_ORDER_LINES = """
     stack(2,
          1, customer_id,           quantity,           price,
         -1, _replaced.customer_id, _replaced.quantity, _replaced.price
     ) AS (sign, customer_id, quantity, price)
 """
 
+# Each changed customer as two ledger lines: what their tags receive now, and what they did before.
+_CUSTOMER_LINES = """
+    stack(2,
+         1, order_count,         _account.record.tags, total_revenue,
+        -1, _before.order_count, _before.tags,         _before.total_revenue
+    ) AS (sign, order_count, tags, revenue)
+"""
+
 
-def update_summary(tx: Transaction, copies: DataFrame, records: DataFrame) -> DataFrame:
+def update_summary(
+    tx: Transaction, copies: DataFrame, records: DataFrame, with_tags: bool = False
+) -> DataFrame:
     """Apply raw order copies and customer records to the stored ``customer_order_summary``.
 
-    Either may arrive first. Hidden in each row is the customer's ``_account``: the winning
-    ``record``, ``order_count`` and exact ``amounts``. Returns the rows that changed, which also
-    hold the account as it was ``_before``.
+    Either may arrive first. Returns the rows that changed. ``with_tags`` keeps whole records and
+    notes in each row what the customer's tags received ``_before``.
     """
-    counted = copies.select(*_COUNTED_COLUMNS)
+    batch = _batch_of(copies)
+    counted = copies.select(*_COUNTED_COLUMNS, *batch)
     winners = COUNTED_COPIES.keep_newest(tx, counted, orders.copy_rank(_COUNTED_COLUMNS))
-    lines = winners.selectExpr("order_id", _LEDGER_LINES)
+    lines = winners.selectExpr("order_id", *batch, _ORDER_LINES).where("price IS NOT NULL")
     lines = lines.withColumn("customer_id", revenue.account_id())
-    ranked = customers.identified(records).select(
-        "customer_id", customers.record_rank().alias("record")
-    )
-    changes = _changes_beside_accounts(tx, lines, ranked)
-    account = F.struct(
-        F.greatest("record", "stored.record").alias("record"),
-        F.expr("order_count + coalesce(stored.order_count, 0)").alias("order_count"),
-        exact_sums.added("stored.amounts", "amounts").alias("amounts"),
-    )
-    has_newer_record = "coalesce(record > stored.record, record IS NOT NULL)"
-    rows = (
-        changes.where(f"{has_newer_record} OR order_count <> 0 OR size(amounts) > 0")
-        .select("customer_id", account.alias("_account"), F.col("stored").alias("_before"))
-        .select(
-            "customer_id",
-            "_account.record.name",
-            "_account.order_count",
-            exact_sums.value("_account.amounts").alias("total_revenue"),
-            "_account",
-            "_before",
-        )
-    )
-    return SUMMARY.upsert(tx, rows, deleted=F.col("order_count") < 1)
+    entries = F.when(F.col("order_id").isNotNull(), F.col("sign"))
+    movements = _movements(orders.clean(lines), ["customer_id", *batch], "line_total", entries)
 
-
-def _changes_beside_accounts(tx: Transaction, lines: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Per customer: the best new record, the net change in orders and amounts, and ``stored``."""
-    movements = (
-        orders.clean(lines)
-        .groupBy("customer_id", exact_sums.band("line_total").alias("band"))
-        .agg(
-            F.expr("sum(sign) FILTER (WHERE order_id IS NOT NULL)").alias("order_count"),
-            exact_sums.band_sum("line_total", "sign").alias("amount"),
-        )
+    rank = customers.record_rank(["tags" if with_tags else "name"])
+    ranked = customers.identified(records).select("customer_id", *batch, rank.alias("record"))
+    revised = SUMMARY.revise(
+        tx,
+        union_all([movements, ranked]),
+        change=F.struct(*_net_movement(), F.max("record").alias("record")),
+        stored=F.col("_account"),
+        combine=lambda account, change: F.struct(
+            *_posted(account, change), F.greatest(account.record, change.record).alias("record")
+        ),
+        keys=lines.select("customer_id").union(ranked.select("customer_id")),
     )
-    incoming = union_all([movements, ranked])
-    totals = {
-        "record": F.max("record"),
-        "order_count": total("order_count"),
-        "amounts": exact_sums.gathered("band", "amount"),
+    columns = {
+        "name": F.col("after.record.name"),
+        "order_count": F.col("after.entries"),
+        "total_revenue": exact_sums.value("after.amounts"),
+        "_account": F.col("after"),
     }
-    if SUMMARY.exists(tx):
-        keys = lines.select("customer_id").union(ranked.select("customer_id"))
-        return SUMMARY.beside_stored(tx, incoming, F.col("_account"), keys, **totals)
-    record = ranked.schema["record"].dataType.simpleString()
-    account = f"struct<record:{record},order_count:bigint,amounts:{exact_sums.TOTAL_TYPE}>"
-    return incoming.groupBy("customer_id").agg(
-        *(value.alias(name) for name, value in totals.items()),
-        F.lit(None).cast(account).alias("stored"),
-    )
+    if with_tags:
+        columns["_before"] = F.struct(
+            F.col("before.entries").alias("order_count"),
+            "before.record.tags",
+            exact_sums.value("before.amounts").alias("total_revenue"),
+        )
+    rows = revised.withColumns(columns).drop("before", "after")
+    return SUMMARY.upsert(tx, rows, deleted=F.col("order_count") < 1)
 
 
-def update_tags(tx: Transaction, changed: DataFrame) -> DataFrame:
-    """Move the revenue of changed customers from their old tags to their new ones.
+def update_tag_revenue(tx: Transaction, copies: DataFrame, records: DataFrame) -> DataFrame:
+    """`update_summary`, then move changed customers' revenue from their old tags to their new ones.
 
-    ``changed`` comes from `update_summary`. Returns the tag and revenue of all tags in use.
+    Returns the rows of ``tag_revenue`` that changed.
     """
+    batch = _batch_of(copies)
     lines = (
-        changed.selectExpr("stack(2, 1, _account, -1, _before) AS (sign, account)")
-        .where("account.order_count > 0")
-        .select("sign", "account.record.tags", exact_sums.value("account.amounts").alias("revenue"))
+        update_summary(tx, copies, records, with_tags=True)
+        .selectExpr(*batch, _CUSTOMER_LINES)
+        .where("order_count > 0")
         .withColumn("tag", F.explode("tags"))
         .where("tag <> ''")
     )
-    balances = lines.groupBy("tag", exact_sums.band("revenue").alias("band")).agg(
-        F.sum("sign").alias("carriers"), exact_sums.band_sum("revenue", "sign").alias("amount")
+    revised = TAG_REVENUE.revise(
+        tx,
+        _movements(lines, ["tag", *batch], "revenue", F.col("sign")),
+        change=F.struct(*_net_movement()),
+        stored=F.col("_account"),
+        combine=lambda account, change: F.struct(*_posted(account, change)),
+        keys=lines,
     )
-    if TAG_ACCOUNTS in tx.names():
-        exact = balances.schema["amount"].dataType
-        balances = (
-            balances.unionByName(tx.read(TAG_ACCOUNTS))
-            .groupBy("tag", "band")
-            .agg(F.sum("carriers").alias("carriers"), F.sum("amount").cast(exact).alias("amount"))
-        )
-    stored = tx.replace(TAG_ACCOUNTS, balances.where("carriers > 0"))
-    totals = stored.groupBy("tag").agg(exact_sums.gathered("band", "amount").alias("amounts"))
-    return totals.select("tag", exact_sums.value("amounts").alias("revenue"))
+    amount = exact_sums.value("after.amounts").alias("revenue")
+    rows = revised.select("tag", *batch, amount, F.col("after").alias("_account"))
+    return TAG_REVENUE.upsert(tx, rows, deleted=F.col("_account.entries") < 1)
+
+
+def _batch_of(rows: DataFrame) -> list[str]:
+    """The column by which the rows' batches are kept apart, if they have one."""
+    return [BATCH] if BATCH in rows.columns else []
+
+
+def _movements(lines: DataFrame, keys: list[str], amount: str, entries: Column) -> DataFrame:
+    """Total signed ledger lines per key and band of magnitude."""
+    return lines.groupBy(*keys, exact_sums.band(amount).alias("band")).agg(
+        F.sum(entries).alias("entries"), exact_sums.band_sum(amount, "sign").alias("amount")
+    )
+
+
+def _net_movement() -> list[Column]:
+    """Aggregates: the `_movements` of one key as the fields of an account."""
+    amounts = exact_sums.gathered("band", "amount")
+    return [total("entries").alias("entries"), amounts.alias("amounts")]
+
+
+def _posted(account: Column, change: Column) -> list[Column]:
+    """The fields of an account, which may be null, after a change."""
+    return [
+        (F.coalesce(account.entries, F.lit(0)) + change.entries).alias("entries"),
+        exact_sums.added(account.amounts, change.amounts).alias("amounts"),
+    ]

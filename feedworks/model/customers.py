@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ RECORD_RANK = (
     *("tag_count", "tag_list", "tags", "address"),
 )
 
+# The fields by which customers are compared with each other.
+CONTACT_FIELDS = ("name", "email", *ADDRESS.names)
+
 
 @cache
 def _flat_fields() -> dict[str, Column]:
@@ -25,11 +29,10 @@ def _flat_fields() -> dict[str, Column]:
     return address | {"tag_count": F.array_size("tags"), "tag_list": tag_text("tags")}
 
 
-@cache
-def record_rank() -> Column:
-    """A struct of a whole record that is greatest on the customer's winning one."""
-    flat = _flat_fields()
-    return F.struct(*(flat[name].alias(name) if name in flat else name for name in RECORD_RANK))
+def record_rank(needed: Iterable[str] = RECORD_RANK) -> Column:
+    """A struct of at least the ``needed`` fields that is greatest on the winning record."""
+    flat, deciding = _flat_fields(), deciding_prefix(RECORD_RANK, needed)
+    return F.struct(*(flat[name].alias(name) if name in flat else name for name in deciding))
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -56,16 +59,17 @@ def current_fields(records: DataFrame, *names: str) -> DataFrame:
 
 
 def contact_details(records: DataFrame) -> DataFrame:
-    """The current name, email, city, state and zip, in the form in which customers are compared.
+    """Each customer's current `CONTACT_FIELDS`, as `comparable_details`."""
+    return comparable_details(current_fields(records, *CONTACT_FIELDS))
+
+
+def comparable_details(flat: DataFrame) -> DataFrame:
+    """Put the `CONTACT_FIELDS` of flat records into the form in which customers are compared.
 
     Blanks are null, and so are fillers in place of an email, such as "none".
     """
-    names = ("name", "email", *ADDRESS.names)
-    return (
-        current_fields(records, *names)
-        .withColumn("email", F.when(F.col("email").contains("@"), F.col("email")))
-        .withColumns({name: comparable(name) for name in names})
-    )
+    flat = flat.withColumn("email", F.when(F.col("email").contains("@"), F.col("email")))
+    return flat.withColumns({name: comparable(name) for name in CONTACT_FIELDS})
 
 
 def flatten(records: DataFrame) -> DataFrame:

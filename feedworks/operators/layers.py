@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bookkeeping columns: the write that a row came from, and whether it removes its key.
+# Bookkeeping columns: the write that a row came from, its batch within that write, and whether it
+# removes its key.
 LAYER = "_layer"
+BATCH = "_batch"
 DELETED = "_deleted"
 
 
-def top_layer(layers: DataFrame, key: str) -> DataFrame:
+def write_order() -> Column:
+    """A value that is greatest on a key's most recently written row."""
+    return F.struct(LAYER, BATCH)
+
+
+def top_layer(layers: DataFrame, *keys: str) -> DataFrame:
     """Each key's most recently written row, deletions included."""
-    row = F.struct(*layers.drop(key).columns)
-    return layers.groupBy(key).agg(F.max_by(row, LAYER).alias("row")).select(key, "row.*")
+    newest = F.max_by(F.struct(*layers.drop(*keys).columns), write_order())
+    return layers.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
 
 
-def current_rows(base: DataFrame, upserts: DataFrame | None, key: str) -> DataFrame:
-    """The table after all upserts, without the columns whose names start with an underscore.
+def overlay(base: DataFrame, upserts: DataFrame, key: str) -> DataFrame:
+    """The `top_layer` of a base with one row per key and its upserts, regrouping only the upserts.
 
-    Only the upserts are regrouped. The base is filtered by their keys, which needs no shuffle while
-    Spark finds those small enough to broadcast.
+    The base is merely filtered by their keys, which shuffles nothing of it if it is bucketed or if
+    those keys are few. A null-safe join could not use buckets, so the null key goes another way.
     """
-    columns = [name for name in base.columns if not name.startswith("_")]
-    rows = base.select(*columns, LAYER, DELETED)
-    if upserts is not None:
-        changed = upserts.select(F.col(key).alias("_changed"))
-        untouched = rows.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
-        rows = untouched.unionByName(top_layer(upserts.select(*rows.columns), key))
-    return rows.where(~F.col(DELETED)).select(*columns)
+    is_null = F.col(key).isNull()
+    untouched = base.where(~is_null).join(upserts.select(key), key, "left_anti")
+    changed = top_layer(upserts.unionByName(base.where(is_null)), key)
+    return untouched.unionByName(changed).select(*base.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from feedworks.model import orders, revenue
 from feedworks.model.shop import Shop
 from feedworks.operators.joins import union_all
 from feedworks.plans import landing
+from feedworks.session import together
 from feedworks.sources.files import child
 from feedworks.sources.tables import fingerprint
 from feedworks.sources.warehouse import Warehouse
@@ -38,7 +40,9 @@ def build_derived_tables(
     if stop_after not in DERIVED_TABLES:
         raise ValueError(f"stop_after must be one of {', '.join(DERIVED_TABLES)}")
     shop = Shop(warehouse.spark, source)
-    raw_orders, raw_customers = (fingerprint(shop.spark, source, name) for name in RAW_TABLES)
+    raw_orders, raw_customers = together(
+        shop.spark, *(partial(fingerprint, shop.spark, source, name) for name in RAW_TABLES)
+    )
     stages: dict[str, tuple[list, Callable[[DataFrame], DataFrame]]] = {
         "orders_deduped": ([], orders.deduplicate),
         "clean_orders": ([], orders.clean),

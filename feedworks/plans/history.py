@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import differs, total
-from feedworks.functions.dates import month_label, month_number, seconds_between
+from feedworks.functions.dates import NO_MONTH, month_label, month_number, seconds_between
 from feedworks.functions.tags import distinct_tags
 from feedworks.model import customers, orders
 from feedworks.model.shop import Shop
@@ -15,6 +15,7 @@ from feedworks.operators.joins import narrow_to, union_all
 from feedworks.operators.ordering import with_neighbours
 from feedworks.operators.skew import heavy_keys
 from feedworks.schemas import CUSTOMER, ORDER
+from feedworks.session import together
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
@@ -70,12 +71,11 @@ def clean_order_changes(
 
 
 def _order_month(order_date: str = "order_date") -> Column:
-    return month_label(month_number(F.col(order_date)))
+    return F.coalesce(F.substring(F.col(order_date).cast("string"), 1, 7), F.lit(NO_MONTH))
 
 
 def restate_months(warehouse: Warehouse, changes: DataFrame) -> list[str]:
-    """Apply `changes_from` to the monthly store; return the months whose folders were replaced."""
-    changes = materialize(changes)
+    """Apply saved `changes_from` to the monthly store; return the months that were rewritten."""
     rows = changes.select(F.explode(F.array_compact(F.array("old", "new"))).alias("row"))
     touched = rows.select(_order_month("row.order_date")).distinct()
     months = [month for (month,) in touched.collect()]
@@ -98,11 +98,18 @@ def restate_order_months(
     date moves changes two months.
     """
     shop, store = Shop(spark, source), Warehouse(spark, warehouse)
-    with store.transaction() as tx:
-        everything = tx.folders(MONTHLY_ORDERS)
-        tx.replace_parts(MONTHLY_ORDERS, shop.clean_orders, _order_month(), dropping=everything)
-    before = store.read(MONTHLY_ORDERS).select("order_date")
-    months = restate_months(store, changes_from(shop.raw_orders, shop.table("order_batches")))
+
+    def store_months() -> DataFrame:
+        with store.transaction() as tx:
+            everything = tx.folders(MONTHLY_ORDERS)
+            tx.replace_parts(MONTHLY_ORDERS, shop.clean_orders, _order_month(), dropping=everything)
+        return tx.read(MONTHLY_ORDERS).select("order_date")
+
+    def find_changes() -> DataFrame:
+        return materialize(changes_from(shop.raw_orders, shop.table("order_batches")))
+
+    before, changes = together(spark, store_months, find_changes)
+    months = restate_months(store, changes)
     after = store.read(MONTHLY_ORDERS).select("order_date", "line_total")
     per_month = (
         union_all([before, after])

@@ -1,19 +1,27 @@
-"""Find buyers who registered more than once."""
+"""Find buyers who registered more than once, and merge their records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.functions.text import comparable
 from feedworks.model import customers
 from feedworks.model.shop import Shop
 from feedworks.operators.components import connected_components, star_edges
 from feedworks.operators.similarity import near_duplicates
 from feedworks.operators.skew import heavy_keys, with_group_totals
+from feedworks.schemas import ADDRESS
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
 
+def _linked_customers(people: DataFrame) -> DataFrame:
+    """customer_id and component of those who share an email, or a name and zip, with another."""
+    edges = star_edges(people, "customer_id", [["email"], ["name", "zip"]])
+    return connected_components(edges).withColumnRenamed("node", "customer_id")
+
+
 def customer_identity_clusters(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -23,8 +31,7 @@ def customer_identity_clusters(
     """
     shop = Shop(spark, source)
     people = materialize(customers.contact_details(shop.raw_customers).drop("city", "state"))
-    edges = star_edges(people, "customer_id", [["email"], ["name", "zip"]])
-    labels = connected_components(edges).withColumnRenamed("node", "customer_id")
+    labels = _linked_customers(people)
     members = (
         people.select("customer_id")
         .join(labels, "customer_id", "left")
@@ -41,6 +48,39 @@ def customer_identity_clusters(
     return Warehouse(spark, warehouse).replace("customer_identity_clusters", clusters)
 
 
+def merged_customer_records(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store one record per cluster of `customer_identity_clusters`, to write to each buyer once.
+
+    The name and the email each come from the latest registration that has a real one. The address
+    is taken whole, from the latest of those that fill the most of its fields. ``signup_date`` is
+    the earliest, and ``id_count`` the number of ids merged.
+    """
+    records = materialize(Shop(spark, source).current_customers)
+    labels = _linked_customers(customers.comparable_details(customers.flatten(records)))
+    filled = sum(comparable(f"address.{name}").isNotNull().cast("int") for name in ADDRESS.names)
+
+    def latest(name: str, worth: Column) -> Column:
+        rank = F.when(worth > 0, F.struct(worth, "signup_date", "customer_id"))
+        return F.max_by(name, rank).alias(name)
+
+    merged = (
+        records.join(labels, "customer_id", "left")
+        .groupBy(F.coalesce("component", "customer_id").alias("component"))
+        .agg(
+            F.min("customer_id").alias("cluster_id"),
+            F.count("*").alias("id_count"),
+            latest("name", comparable("name").isNotNull().cast("int")),
+            latest("email", F.col("email").contains("@").cast("int")),
+            F.min("signup_date").alias("signup_date"),
+            latest("address", filled),
+        )
+    )
+    stored = Warehouse(spark, warehouse).replace("merged_customers", merged.drop("component"))
+    return stored.select("*", "address.*").drop("address")
+
+
 def near_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
     """The pairs of customers at one zip whose names differ by at most one typing slip.
 

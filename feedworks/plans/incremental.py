@@ -1,4 +1,4 @@
-"""Apply later deliveries to stored tables, one batch at a time and each exactly once.
+"""Apply later deliveries to stored tables, in order and each exactly once.
 
 A batch's writes and the record that it was applied are one commit. So a job can stop anywhere and
 be run again on the same warehouse, also when more batches have arrived meanwhile.
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from feedworks.model import accounts, customers, orders
 from feedworks.operators.joins import union_all
-from feedworks.sources.files import child
-from feedworks.sources.scratch import scratch_folder, write_split
+from feedworks.operators.layers import BATCH, DELETED, top_layer
+from feedworks.sources.backlog import Backlog
 from feedworks.sources.tables import read_table
-from feedworks.sources.upserts import KeyedTable
+from feedworks.sources.upserts import KeyedTable, with_batch
 from feedworks.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,9 @@ LATEST_ORDERS = KeyedTable("latest_orders", "order_id")
 CURRENT_CUSTOMERS = KeyedTable("current_customers", "customer_id")
 TAG_EDITIONS = "tag_revenue_editions"
 
+# How many waiting batches share one read of the stored tables.
+BATCHES_PER_READ = 12
+
 
 def apply_batches(
     source: str,
@@ -37,39 +40,37 @@ def apply_batches(
     job: str,
     feeds: Sequence[tuple[str, str]],
     apply: Callable[..., object],
+    batches_per_read: int = BATCHES_PER_READ,
 ) -> None:
-    """Call ``apply(tx, batch_no, *rows)`` for whatever the job has not applied yet.
+    """Call ``apply(tx, *rows)``, with one DataFrame per feed, for what the job has not applied yet.
 
-    First come the feeds' starting tables, with the batch number None, then the batches in ascending
-    order. There is one DataFrame of rows per feed, in the columns of its starting table.
+    First the feeds' starting tables are stored. Then each waiting batch is committed on top of the
+    one before, in ascending order. Reading the stored tables costs far more than a batch does, so
+    ``apply`` gets up to ``batches_per_read`` of them in one `Backlog`, each row with its `BATCH`.
     """
+    if batches_per_read < 1:
+        raise ValueError("batches_per_read must be at least 1")
     spark = warehouse.spark
-    starts = [read_table(spark, source, start) for start, _ in feeds]
     if not warehouse.progress(job):
         with warehouse.transaction(job) as tx:
-            apply(tx, None, *starts)
+            apply(tx, *(read_table(spark, source, start) for start, _ in feeds))
             tx.progress["batches"] = []
-
-    is_new = ~F.col("batch_no").isin(warehouse.progress(job)["batches"])
-    pending = [_split_batches(read_table(spark, source, later).where(is_new)) for _, later in feeds]
-    for batch_no in sorted(set().union(*pending)):
-        rows = [
-            spark.read.schema(start.schema).parquet(folders[batch_no])
-            if batch_no in folders
-            else start.limit(0)
-            for start, folders in zip(starts, pending)
-        ]
-        with warehouse.transaction(job) as tx:
-            apply(tx, batch_no, *rows)
-            tx.progress["batches"].append(batch_no)
-        log.info("%s: applied batch %d", job, batch_no)
-
-
-def _split_batches(rows: DataFrame) -> dict[int, str]:
-    """Sort rows into a folder per batch in one pass, so that no batch scans the others."""
-    folder = scratch_folder(rows.sparkSession)
-    written = write_split(rows, F.col("batch_no"), folder)
-    return {int(label): child(folder, name) for label, name in written.items()}
+        log.info("%s: stored the starting tables", job)
+
+    deliveries = [
+        read_table(spark, source, later).withColumnRenamed("batch_no", BATCH).drop("received_at")
+        for _, later in feeds
+    ]
+    offered = union_all(rows.select(BATCH) for rows in deliveries).distinct().collect()
+    waiting = sorted({batch_no for (batch_no,) in offered} - {*warehouse.progress(job)["batches"]})
+    for first in range(0, len(waiting), batches_per_read):
+        backlog = Backlog(warehouse.begin(job), waiting[first : first + batches_per_read])
+        apply(backlog, *(rows.where(F.col(BATCH).isin(backlog.batches)) for rows in deliveries))
+        for batch_no in backlog.batches:
+            backlog.admit(batch_no)
+            backlog.progress["batches"].append(batch_no)
+            warehouse.commit(backlog)
+            log.info("%s: applied batch %d", job, batch_no)
 
 
 def append_order_batches(
@@ -81,85 +82,91 @@ def append_order_batches(
     batches are offered a second time before that is counted, which must add nothing.
     """
 
-    def append(tx: Transaction, batch_no: int | None, rows: DataFrame) -> None:
-        tx.append("raw_orders", rows, label=str(batch_no))
+    def append(tx: Transaction, copies: DataFrame) -> None:
+        tx.append("raw_orders", with_batch(copies))
 
-    store, job = Warehouse(spark, warehouse), "append_order_batches"
+    store = Warehouse(spark, warehouse)
     for _ in range(2):
-        apply_batches(source, store, job, [ORDERS], append)
+        apply_batches(source, store, "append_order_batches", [ORDERS], append)
 
     snapshot = store.snapshot()
-    stored = union_all(
-        snapshot.read_parts("raw_orders", [str(batch_no)]).select(
-            "order_id", F.struct(F.lit(batch_no).cast("int").alias("batch_no")).alias("batch")
-        )
-        for batch_no in [None, *store.progress(job)["batches"]]
-    )
-    # Inside a struct, the starting table's null number counts as the lowest.
-    first_seen = stored.dropna().groupBy("order_id").agg(F.min("batch").alias("batch"))
-    per_batch = (
-        union_all([stored.select("batch"), first_seen])
-        .groupBy("batch.batch_no")
+    # The starting table counts as a batch below any other.
+    start = -(2**32)
+    batch_no = F.coalesce(BATCH, F.lit(start)).alias("batch_no")
+    stored = snapshot.read_parts("raw_orders", snapshot.folders("raw_orders"))
+    first_seen = stored.dropna(subset="order_id").groupBy("order_id").agg(F.min(batch_no))
+    return (
+        union_all([stored.select(batch_no), first_seen.toDF("order_id", "batch_no")])
+        .groupBy("batch_no")
         .agg(
             F.count_if(F.col("order_id").isNull()).alias("appended_rows"),
             F.count("order_id").alias("new_orders"),
         )
+        # One row per batch is left, so the window needs no partitioning.
+        .withColumn("total_rows", F.sum("appended_rows").over(Window.orderBy("batch_no")))
+        .where(F.col("batch_no") > start)
+        .withColumn("batch_no", F.col("batch_no").try_cast("int"))
     )
-    total_rows = F.sum("appended_rows").over(Window.orderBy("batch_no"))
-    return per_batch.withColumn("total_rows", total_rows).where(F.col("batch_no").isNotNull())
 
 
 def merge_order_batches(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    batches_per_read: int = BATCHES_PER_READ,
 ) -> DataFrame:
     """Upsert deliveries into the table of newest order copies; stale and replayed ones do nothing.
 
     ``from_batch`` is the batch that brought the winning copy, null for the starting table.
     """
 
-    def merge(tx: Transaction, batch_no: int | None, copies: DataFrame) -> None:
-        origin = F.lit(batch_no).cast("int")
-        LATEST_ORDERS.keep_newest(tx, copies, orders.copy_rank(), from_batch=origin)
+    def merge(tx: Transaction, copies: DataFrame) -> None:
+        LATEST_ORDERS.keep_newest(tx, copies, orders.copy_rank(), from_batch=F.col(BATCH))
 
     store = Warehouse(spark, warehouse)
-    apply_batches(source, store, "merge_order_batches", [ORDERS], merge)
+    apply_batches(source, store, "merge_order_batches", [ORDERS], merge, batches_per_read)
     return store.read(LATEST_ORDERS.name)
 
 
 def merge_customer_batches(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    batches_per_read: int = BATCHES_PER_READ,
 ) -> DataFrame:
     """Upsert later records into the current customers, in whatever order the versions arrive.
 
     A stored record is replaced, whole, only by one that outranks it. Arrival time never decides.
     """
 
-    def merge(tx: Transaction, _: int | None, records: DataFrame) -> None:
+    def merge(tx: Transaction, records: DataFrame) -> None:
         CURRENT_CUSTOMERS.keep_newest(tx, customers.identified(records), customers.record_rank())
 
     store = Warehouse(spark, warehouse)
-    apply_batches(source, store, "merge_customer_batches", [CUSTOMERS], merge)
+    apply_batches(source, store, "merge_customer_batches", [CUSTOMERS], merge, batches_per_read)
     return customers.flatten(store.read(CURRENT_CUSTOMERS.name))
 
 
 def refresh_customer_summary(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    batches_per_read: int = BATCHES_PER_READ,
 ) -> DataFrame:
     """Keep the stored customer summary current without a rebuild.
 
     A winning order copy withdraws what its predecessor added; a winning record changes the name.
     """
-
-    def refresh(tx: Transaction, _: int | None, copies: DataFrame, records: DataFrame) -> None:
-        accounts.update_summary(tx, copies, records)
-
-    store = Warehouse(spark, warehouse)
-    apply_batches(source, store, "refresh_customer_summary", [ORDERS, CUSTOMERS], refresh)
+    store, job, feeds = Warehouse(spark, warehouse), "refresh_customer_summary", [ORDERS, CUSTOMERS]
+    apply_batches(source, store, job, feeds, accounts.update_summary, batches_per_read)
     return store.read(accounts.SUMMARY.name)
 
 
 def refresh_tag_revenue(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    batches_per_read: int = BATCHES_PER_READ,
 ) -> DataFrame:
     """Store an edition of tag revenue after each batch, as orders change and tags come and go.
 
@@ -167,13 +174,22 @@ def refresh_tag_revenue(
     they show what was reported at the time.
     """
 
-    def refresh(
-        tx: Transaction, batch_no: int | None, copies: DataFrame, records: DataFrame
-    ) -> None:
-        tags = accounts.update_tags(tx, accounts.update_summary(tx, copies, records))
-        edition = tags.select(F.lit(batch_no).cast("int").alias("batch_no"), "tag", "revenue")
-        tx.append(TAG_EDITIONS, edition.where(F.col("batch_no").isNotNull()))
+    def refresh(tx: Transaction, copies: DataFrame, records: DataFrame) -> None:
+        changed = accounts.update_tag_revenue(tx, copies, records)
+        batches = tx.batches if isinstance(tx, Backlog) else []
+        tx.append(TAG_EDITIONS, _editions(tx.layers(accounts.TAG_REVENUE.name), changed, batches))
 
-    store = Warehouse(spark, warehouse)
-    apply_batches(source, store, "refresh_tag_revenue", [ORDERS, CUSTOMERS], refresh)
+    store, job, feeds = Warehouse(spark, warehouse), "refresh_tag_revenue", [ORDERS, CUSTOMERS]
+    apply_batches(source, store, job, feeds, refresh, batches_per_read)
     return store.read(TAG_EDITIONS)
+
+
+def _editions(stored: list[DataFrame], changed: DataFrame, batches: list[int]) -> DataFrame:
+    """Tag revenue as it stands after each batch, from its stored layers and their changes."""
+    versions = (
+        union_all([*stored, changed.withColumn("since", F.col(BATCH))])
+        .withColumn("batch_no", F.explode(F.lit(batches).cast("array<int>")))
+        .where("since IS NULL OR since <= batch_no")
+    )
+    standing = top_layer(versions, "batch_no", "tag").where(~F.col(DELETED))
+    return standing.select("batch_no", "tag", "revenue", F.col("batch_no").alias(BATCH))

@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.functions.common import constant_map
 from feedworks.model import customers
 from feedworks.operators.joins import union_all
 from feedworks.operators.profile import key_profile
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.schemas import CUSTOMER, ORDER
-from feedworks.sources import csv_feed, deliveries, json_feed
+from feedworks.session import together
+from feedworks.sources import csv_feed, deliveries, json_feed, json_files
 from feedworks.sources.files import child
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Transaction, Warehouse
@@ -49,23 +51,8 @@ def _land_orders(tx: Transaction, feed: str) -> None:
     store_order_lines(tx, lines, ORDER.names, replace=True)
 
 
-def _spread_files(files: DataFrame, feed: str) -> DataFrame:
-    return deliveries.spread(files, deliveries.parsing_tasks(files.sparkSession, feed), "file_id")
-
-
 def _land_customers(tx: Transaction, feed: str, json_lines: bool) -> None:
-    files = deliveries.read_deliveries(tx.spark, feed, by_line=json_lines)
-    if json_lines:
-        files = files.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
-    else:
-        files = _spread_files(files, feed)
-    unreadable = F.col("records").isNull()
-    rows = (
-        json_feed.parse_arrays(files, CUSTOMER)
-        .withColumn("body", F.when(unreadable, F.col("body")))
-        .select("file_id", "object_key", "body", F.explode_outer("records").alias("record"))
-        .where(F.col("record").isNotNull() | F.col("body").isNotNull())
-    )
+    rows = json_files.read_objects(tx.spark, feed, CUSTOMER, json_lines)
     tx.route(
         rows.select("*", *json_feed.typed_columns(F.col("record"), CUSTOMER)),
         F.when(F.col("body").isNull(), "raw_customers").otherwise(REFUSED_FILES),
@@ -79,8 +66,11 @@ def land(warehouse: Warehouse, orders_feed: str, customers_feed: str, json_lines
     for feed in (orders_feed, customers_feed):
         deliveries.require_feed(warehouse.spark, feed)
     with warehouse.transaction() as tx:
-        _land_orders(tx, orders_feed)
-        _land_customers(tx, customers_feed, json_lines)
+        together(
+            tx.spark,
+            lambda: _land_orders(tx, orders_feed),
+            lambda: _land_customers(tx, customers_feed, json_lines),
+        )
 
 
 def load_orders_csv(
@@ -186,7 +176,8 @@ def feed_object_manifest(
     )
     headed = is_order_header(F.split("body", r"\r?\n", 2)[0]).alias("readable")
     order_facts = order_files.select(F.lit("orders").alias("feed"), *facts, headed)
-    arrays = json_feed.parse_arrays(_spread_files(customer_files, customers_feed), CUSTOMER)
+    tasks = deliveries.parsing_tasks(spark, customers_feed)
+    arrays = json_feed.parse_arrays(deliveries.spread(customer_files, tasks, "file_id"), CUSTOMER)
     customer_facts = arrays.select(
         F.lit("customers").alias("feed"),
         *facts,
@@ -212,6 +203,28 @@ def infer_csv_column_types(
     A small or tidy file can look numeric where the feed as a whole is text, which is why loading
     uses a declared schema.
     """
-    feed = child(source, orders_feed)
-    files = deliveries.read_deliveries(spark, feed)
-    return csv_feed.infer_column_types(files, deliveries.parsing_tasks(spark, feed))
+    lines = deliveries.read_lines(spark, child(source, orders_feed), csv_feed.count_names)
+    return csv_feed.infer_column_types(lines)
+
+
+def infer_json_field_types(
+    spark: SparkSession, source: str, customers_feed: str = CUSTOMER_FEED, json_lines: bool = False
+) -> DataFrame:
+    """Count the values in the readable customer files by field and JSON type.
+
+    Loading ignores an unknown field and nulls a value of the wrong type without a word. Here both
+    show up with ``declared`` false, along with the first file to look at.
+    """
+    objects = json_files.read_objects(spark, child(source, customers_feed), None, json_lines)
+    found = F.col("json_type")
+    expected = constant_map(json_feed.declared_types(CUSTOMER))[F.col("field")]
+    return (
+        json_feed.field_types(objects, "record")
+        .groupBy("field", "json_type")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.count_distinct("file_id").alias("file_count"),
+            F.min("file_id").alias("first_file_id"),
+        )
+        .withColumn("declared", expected.isNotNull() & ((found == expected) | (found == "null")))
+    )

@@ -14,8 +14,9 @@ from feedworks.model import orders
 from feedworks.model.shop import Shop
 from feedworks.operators import profile
 from feedworks.operators.gaps import missing_runs
-from feedworks.operators.joins import union_all
+from feedworks.operators.joins import broadcast_if_few, union_all
 from feedworks.operators.skew import frequent_values
+from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
 # The key and the version column of each feed table.
@@ -133,6 +134,47 @@ def daily_feed_quality(
     return days.withColumn("alert", spikes("unusable_rows") | spikes("undated_rows"))
 
 
+def order_batch_drift(spark: SparkSession, source: str, tolerance: float = 0.1) -> DataFrame:
+    """Compare each later batch with the stored orders, to notice a changed sender before merging.
+
+    One row per batch and trait: its statuses, quantities, and the forms of its prices and dates.
+    ``drift`` is the share of the batch's rows that would have to change for it to have the usual
+    mix, and ``risen_value`` accounts for most of that. A trait passes up to ``tolerance``.
+    """
+    shop = Shop(spark, source)
+    copies = union_all([shop.raw_orders, shop.table("order_batches")])
+    trait, text = F.col("trait"), F.col("text")
+    value = (
+        F.when(trait == "status", orders.clean_status("text"))
+        .when(trait == "quantity", text)
+        .otherwise(F.regexp_replace(text_shape(text), "9[9,]*", "9"))
+    )
+    forms = ["price AS price_form", "order_date AS date_form"]
+    counts = materialize(
+        copies.selectExpr("batch_no", "status", "string(quantity) AS quantity", *forms)
+        .unpivot("batch_no", None, "trait", "text")
+        .groupBy("batch_no", "trait", "text")
+        .count()
+        .groupBy("batch_no", "trait", value.alias("value"))
+        .agg(F.sum("count").alias("count"))
+    )
+    # A value has one row per batch here, and so has the table of sizes.
+    sizes = counts.where("trait = 'status'").groupBy("batch_no").sum("count").toDF("sized", "rows")
+    share, is_stored = F.col("count") / F.col("rows"), F.col("batch_no").isNull()
+    usual = F.sum(F.when(is_stored, share).otherwise(0)).over(Window.partitionBy("trait", "value"))
+    return (
+        counts.join(broadcast_if_few(sizes), F.col("batch_no").eqNullSafe(F.col("sized")))
+        .withColumn("excess", F.greatest(share - usual, F.lit(0.0)))
+        .where(~is_stored)
+        .groupBy("batch_no", "trait")
+        .agg(
+            F.sum("excess").alias("drift"),
+            F.max(F.struct("excess", "value"))["value"].alias("risen_value"),
+        )
+        .withColumn("passed", F.col("drift") <= tolerance)
+    )
+
+
 def order_id_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The runs of order ids that never arrived, to ask the sender for them."""
     shop = Shop(spark, source)

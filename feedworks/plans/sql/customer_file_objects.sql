@@ -5,6 +5,10 @@ SELECT file_id,
 FROM (
     SELECT file_id,
         CASE WHEN NOT json_valid(body) THEN NULL
+            -- DuckDB also takes trailing commas and non-finite numbers, which JSON does not.
+            WHEN regexp_matches(
+                regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'
+            ) THEN NULL
             WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END AS items
     FROM customer_files
 )

@@ -13,7 +13,8 @@ linked AS (
 SELECT customer_id, record_version, name, next_version, next_version IS NULL AS is_current,
     CASE WHEN old IS NOT NULL THEN (name, email) IS DISTINCT FROM (old.name, old.email)
     END AS contact_changed,
-    CASE WHEN old IS NOT NULL THEN (city, state, zip) IS DISTINCT FROM (old.city, old.state, old.zip)
+    CASE WHEN old IS NOT NULL
+        THEN (city, state, zip) IS DISTINCT FROM (old.city, old.state, old.zip)
     END AS address_changed,
     (list_unique(tag_set || old.tag_set) - len(old.tag_set))::INTEGER AS tags_added,
     (list_unique(tag_set || old.tag_set) - len(tag_set))::INTEGER AS tags_removed

@@ -1,5 +1,6 @@
 WITH verdicts AS (
-    SELECT file_id, bool_or(reason = 'header') AS refused, count(*) FILTER (reason IS NULL) AS loaded
+    SELECT file_id, bool_or(reason = 'header') AS refused,
+        count(*) FILTER (reason IS NULL) AS loaded
     FROM ${judged_order_lines}
     GROUP BY file_id
 ),

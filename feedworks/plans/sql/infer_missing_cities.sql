@@ -1,5 +1,6 @@
 WITH places AS (
-    SELECT customer_id, nullif(trim(city, ' '), '') AS city, nullif(lower(trim(zip, ' ')), '') AS zip
+    SELECT customer_id, nullif(trim(city, ' '), '') AS city,
+        nullif(lower(trim(zip, ' ')), '') AS zip
     FROM ${current_records}
 ),
 winners AS (

@@ -1,4 +1,5 @@
-SELECT 'orders_deduped' AS table_name, count(*) AS row_count, NULL::DOUBLE AS revenue, true AS reused
+SELECT 'orders_deduped' AS table_name, count(*) AS row_count, NULL::DOUBLE AS revenue,
+    true AS reused
 FROM ${orders_deduped}
 UNION ALL
 SELECT 'clean_orders', count(*), coalesce(sum(line_total), 0), true FROM ${clean_orders}

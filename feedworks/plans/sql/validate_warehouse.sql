@@ -18,7 +18,8 @@ outcomes AS (
     SELECT 'customer_known', customer_id IS NOT NULL AND place IS NULL
     FROM clean LEFT JOIN ${current_records} USING (customer_id)
     UNION ALL
-    SELECT 'status_allowed', status NOT IN ('pending', 'shipped', 'completed', 'cancelled', 'unknown')
+    SELECT 'status_allowed',
+        status NOT IN ('pending', 'shipped', 'completed', 'cancelled', 'unknown')
     FROM clean
 )
 SELECT check_name, count(fails) AS checked_rows, count(*) FILTER (fails) AS failed_rows,

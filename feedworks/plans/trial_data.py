@@ -6,6 +6,8 @@ follows from the row's key and the seed, so a trial can be repeated on any clust
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ from feedworks.operators.joins import salted_join, union_all
 from feedworks.operators.profile import key_profile
 from feedworks.operators.skew import heavy_keys
 from feedworks.schemas import ADDRESS, CUSTOMER, ORDER
+from feedworks.session import together
 from feedworks.sources.publications import publish, read_publication
 from feedworks.sources.scratch import scratch_folder
 from feedworks.sources.tables import read_table
-from feedworks.sources.warehouse import Warehouse
+from feedworks.sources.warehouse import Transaction, Warehouse
 
 # How often senders use each style of money, date and status text.
 MONEY_STYLES = {"grouped": 55, "plain": 25, "padded": 12, "dollar": 8}
@@ -144,19 +147,20 @@ def inject_nulls(
             shop.current_customers, "customer_id", BLANK_ADDRESS_SHARES, seed
         ),
     }
-    losses = []
+
+    def store(tx: Transaction, name: str, feed: DataFrame) -> DataFrame:
+        # The leading null stands for the spoiled row itself.
+        rows = feed.select("*", F.inline(F.array_prepend("blanked", F.lit(None))))
+        columns = {
+            name: feed.drop("blanked").columns,
+            f"{name}_losses": ["column_name", "key_id", "old_value"],
+        }
+        table = F.when(F.col("column_name").isNull(), name).otherwise(f"{name}_losses")
+        tx.route(rows, table, columns, replace=True)
+        return tx.read(f"{name}_losses")
+
     with Warehouse(spark, warehouse).transaction() as tx:
-        for name, feed in feeds.items():
-            # The leading null stands for the spoiled row itself.
-            rows = feed.select("*", F.inline(F.array_prepend("blanked", F.lit(None))))
-            columns = {
-                name: feed.drop("blanked").columns,
-                f"{name}_losses": ["column_name", "key_id", "old_value"],
-            }
-            table = F.when(F.col("column_name").isNull(), name).otherwise(f"{name}_losses")
-            tx.route(rows, table, columns, replace=True)
-            losses.append(tx.read(f"{name}_losses"))
-    return union_all(losses)
+        return union_all(together(spark, *(partial(store, tx, *feed) for feed in feeds.items())))
 
 
 def version_customers(
@@ -197,12 +201,14 @@ def publish_trial_feeds(
         ("orders", "csv", "order_id", _resent(copies, RESENT_SHARE, seed).to(ORDER)),
         ("customers", "json", "customer_id", records),
     ]
-    location, profiles = location or scratch_folder(spark), []
-    for feed, file_format, key, rows in feeds:
+    location = location or scratch_folder(spark)
+
+    def deliver(feed: str, file_format: str, key: str, rows: DataFrame) -> DataFrame:
         folder = publish(rows, location, feed, file_format)
         profile = key_profile(read_publication(spark, folder, file_format, rows.schema), key)
-        profiles.append(profile.select(F.lit(feed).alias("feed"), "*"))
-    return union_all(profiles)
+        return profile.select(F.lit(feed).alias("feed"), "*")
+
+    return union_all(together(spark, *(partial(deliver, *feed) for feed in feeds)))
 
 
 def sample_customer_feeds(
@@ -229,8 +235,11 @@ def sample_customer_feeds(
     spread_by = F.hash("updated_at", F.spark_partition_id())
     wanted = owners.where(chosen).select("order")
     sampled = salted_join(copies, wanted, heavy_keys(copies, ["order"]), spread_by, "left_semi")
+    feeds = {
+        "raw_orders": sampled.select(*ORDER.names),
+        "raw_customers": customers.identified(shop.raw_customers).where(chosen),
+    }
     with Warehouse(spark, warehouse).transaction() as tx:
-        tx.replace("raw_orders", sampled.select(*ORDER.names))
-        tx.replace("raw_customers", customers.identified(shop.raw_customers).where(chosen))
+        together(spark, *(partial(tx.replace, *feed) for feed in feeds.items()))
     sample = Shop(spark, tx.location)
     return revenue.summarize(sample.order_amounts, sample.current("name"))

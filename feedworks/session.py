@@ -1,21 +1,36 @@
-"""Spark session set-up, and the few session settings that the jobs look at."""
+"""Spark session set-up, the few settings that the jobs look at, and running steps side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Sizing and object-store access are left to ``spark-submit``."""
+    """Start or join a session. Whatever is not given here is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("feedworks").config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def object_store_settings(endpoint: str) -> dict[str, str]:
+    """Settings that point ``s3a://`` locations at a self-hosted, S3-compatible store.
+
+    Such stores expect the bucket in the path and not in the host name. Credentials are not part of
+    this: the connector finds them in its usual places.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+    }
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,3 +48,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one uses the cores that another leaves idle.
+
+    Returns their results in order. All have ended by then, also if one of them fails.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in running]

@@ -15,7 +15,6 @@ from pyspark.sql.types import LongType, StructType, TimestampNTZType
 from feedworks.functions.common import once
 from feedworks.functions.dates import parse_iso_date, parse_timestamp
 from feedworks.functions.text import parse_integer
-from feedworks.sources.deliveries import lines_of
 
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
@@ -73,14 +72,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def infer_column_types(files: DataFrame, tasks: int | None = None) -> DataFrame:
+def count_names(first_line: Column) -> Column:
+    """How many columns a file's first line names; null if it is empty."""
+    return F.when(first_line != "", F.size(F.split(first_line, ",")))
+
+
+def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each column of each file, the narrowest type that all its filled cells fit as written.
 
-    Returns file_id, position, column_name, filled_cells and inferred_type. Lines that do not have
-    one cell per column name are ignored. ``tasks`` is passed on to `lines_of`.
+    The lines' ``header`` is from `count_names`; those that do not have one cell per name are
+    ignored. Returns file_id, position, column_name, filled_cells and inferred_type.
     """
     cell, is_name = F.col("cell"), F.col("line_no") == 1
-    lines = lines_of(files, lambda first: F.when(first != "", F.size(F.split(first, ","))), tasks)
     row = F.when(is_name, F.split("line", ",")).otherwise(cells(F.col("line")))
     table = (
         lines.where(F.col("header").isNotNull() & (F.col("line") != ""))

@@ -16,7 +16,7 @@ from feedworks.operators.joins import broadcast_if_few
 from feedworks.sources.files import FileSystem
 from feedworks.sources.scratch import materialize
 
-_LINES_PER_BLOCK = 1024
+_ELEMENTS_PER_BLOCK = 1024
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 _FILE_COLUMNS = ("file_id", "object_key", "header")
 
@@ -40,12 +40,20 @@ def as_deliveries(texts: DataFrame) -> DataFrame:
     )
 
 
-def read_deliveries(spark: SparkSession, feed: str, by_line: bool = False) -> DataFrame:
-    """One row per file of a feed, or with ``by_line`` one per line of its plain files."""
+def read_deliveries(
+    spark: SparkSession, feed: str, by_line: bool = False, below_bytes: int | None = None
+) -> DataFrame:
+    """One row per file of a feed, or with ``by_line`` one per line of its plain files.
+
+    With ``below_bytes``, plain files of that size or more are not opened.
+    """
     require_feed(spark, feed)
     if is_archive(feed):
         return spark.read.schema(schemas.DELIVERY).parquet(feed)
-    return as_deliveries(spark.read.text(feed, wholetext=not by_line, recursiveFileLookup=True))
+    texts = spark.read.text(feed, wholetext=not by_line, recursiveFileLookup=True)
+    if below_bytes is not None:
+        texts = texts.where(F.col("_metadata.file_size") < below_bytes)
+    return as_deliveries(texts)
 
 
 def count_files(spark: SparkSession, feed: str) -> int:
@@ -68,38 +76,50 @@ def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
-def lines_of(files: DataFrame, header: Callable[[Column], Column], tasks: int | None) -> DataFrame:
-    """Split bodies at LF or CRLF into file_id, object_key, header, line_no (from 1) and line.
+def elements_of(files: DataFrame, array: str, tasks: int | None) -> DataFrame:
+    """Replace a file's array by one row per ``element``, with its ``position`` from 1.
 
-    ``header`` says what every line should know about the first line of its file. With ``tasks`` the
-    lines are dealt out in blocks, so that one long file does not keep one task busy.
+    A null or empty array gives one row of nulls. With ``tasks`` the elements are dealt out in
+    blocks, so that one long file does not keep one task busy.
     """
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_BLOCK))
-    slices = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_BLOCK))
-    blocks = files.withColumn("lines", F.split("body", r"\r?\n")).withColumn(
-        "header", header(lines[0])
-    )
-    blocks = blocks.select(*_FILE_COLUMNS, F.posexplode(slices).alias("block", "slice"))
-    line_no = F.col("block").cast("bigint") * _LINES_PER_BLOCK + F.col("offset") + 1
+    others = files.drop(array).columns
+    starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_ELEMENTS_PER_BLOCK))
+    slices = F.transform(starts, lambda start: F.slice(array, start, _ELEMENTS_PER_BLOCK))
+    blocks = files.select(*others, F.posexplode_outer(slices).alias("block", "slice"))
+    position = F.col("block").cast("bigint") * _ELEMENTS_PER_BLOCK + F.col("offset") + 1
     return (
         spread(blocks, tasks, "file_id", "block")
-        .select(*_FILE_COLUMNS, "block", F.posexplode("slice").alias("offset", "line"))
-        .select(*_FILE_COLUMNS, line_no.alias("line_no"), "line")
+        .select(*others, "block", F.posexplode_outer("slice").alias("offset", "element"))
+        .select(*others, position.alias("position"), "element")
     )
 
 
-def read_lines(spark: SparkSession, feed: str, header: Callable[[Column], Column]) -> DataFrame:
+def lines_of(files: DataFrame, header: Callable[[Column], Column], tasks: int | None) -> DataFrame:
+    """Split bodies at LF or CRLF into file_id, object_key, header, line_no (from 1) and line.
+
+    ``header`` says what every line should know about the first line of its file. ``tasks`` is
+    passed on to `elements_of`.
+    """
+    split = files.select("file_id", "object_key", F.split("body", r"\r?\n").alias("lines"))
+    lines = elements_of(split.withColumn("header", header(F.col("lines")[0])), "lines", tasks)
+    return lines.toDF(*_FILE_COLUMNS, "line_no", "line")
+
+
+def read_lines(
+    spark: SparkSession, feed: str, header: Callable[[Column], Column], from_bytes: int = 0
+) -> DataFrame:
     """The lines of a feed, as `lines_of` gives them. Plain files may be of any size.
 
     Tasks read splits of a file and know only their own lines. These are saved with their place in
-    the split; the line counts of the earlier splits then turn that place into a line number.
+    the split; the line counts of the earlier splits then turn that place into a line number. Plain
+    files shorter than ``from_bytes`` are not opened.
     """
     if is_archive(feed):
         return lines_of(read_deliveries(spark, feed), header, parsing_tasks(spark, feed))
     require_feed(spark, feed)
+    texts = spark.read.text(feed, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text(feed, lineSep="\n", recursiveFileLookup=True).select(
+        texts.where(F.col("_metadata.file_size") >= from_bytes).select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_path").alias("object_key"),
             F.col("_metadata.file_block_start").alias("split"),

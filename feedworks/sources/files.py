@@ -22,6 +22,10 @@ class FileSystem:
         """Whether anything matches a path or glob."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def absolute(self, path: str) -> str:
+        """A path with its scheme and from the root."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 

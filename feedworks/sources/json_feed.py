@@ -20,10 +20,20 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
-def parse_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``records``: the untyped objects of each ``body``, or null if it is unreadable."""
-    record = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
+# How Spark names the type of a variant that holds an integer; beyond 64 bits it is a long decimal.
+_INTEGER = r"BIGINT|DECIMAL\((?:19|[23]\d),0\)"
+
+
+def parse_arrays(files: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Add ``records``: the untyped objects of each ``body``, or null if it is unreadable.
+
+    An object is a struct of the schema's fields or, without a schema, a map of all that it has.
+    """
+    record = _ANY_OBJECT
+    if schema is not None:
+        record = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
     envelope = T.StructType().add("array", T.ArrayType(record))
     envelope = envelope.add("complete", T.BooleanType()).add("unparsed", T.StringType())
     # The parser stops after one value. Inside an envelope it has to account for the whole body.
@@ -49,9 +59,7 @@ def _typed(value: Column, wanted: T.DataType) -> Column:
     if isinstance(wanted, T.DateType):
         return parse_iso_date(value.try_cast("string"))
     if isinstance(wanted, T.StringType):
-        # An integer gives its digits; one beyond 64 bits is held as a long decimal.
-        is_text = found.rlike(r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z")
-        return F.when(is_text, value.try_cast(wanted))
+        return F.when(found.rlike(rf"\A(?:STRING|{_INTEGER})\z"), value.try_cast(wanted))
     if isinstance(wanted, T.ArrayType):
         elements = value.try_cast("array<variant>")
         return F.transform(elements, lambda element: _typed(element, wanted.elementType))
@@ -60,3 +68,47 @@ def _typed(value: Column, wanted: T.DataType) -> Column:
         fields = [_typed(inner[field.name], field.dataType).alias(field.name) for field in wanted]
         return F.when(found.startswith("OBJECT"), F.struct(*fields))
     raise TypeError(f"JSON feeds cannot hold a field of type {wanted.simpleString()}")
+
+
+def field_types(objects: DataFrame, record: str) -> DataFrame:
+    """Turn each object, parsed without a schema, into one row per value: field and json_type.
+
+    The members of a value follow it, named like ``address.zip`` or ``tags[]``.
+    """
+    name, value = F.col("key"), F.col("value")
+
+    def entry(suffix: Column | str, member: Column) -> Column:
+        field = F.concat(name, F.lit(suffix))
+        return F.struct(field.alias("field"), _json_type(member).alias("json_type"))
+
+    fields, elements = F.map_entries(value.try_cast(_ANY_OBJECT)), value.try_cast("array<variant>")
+    entries = F.array(
+        F.array(entry("", value)),
+        F.transform(fields, lambda field: entry(F.concat(F.lit("."), field.key), field.value)),
+        F.transform(elements, lambda element: entry("[]", element)),
+    )
+    others = objects.drop(record).columns
+    values = objects.select(*others, F.explode(record))
+    return values.select(*others, F.inline(F.flatten(F.array_compact(entries))))
+
+
+def declared_types(schema: T.StructType, prefix: str = "") -> dict[str, str]:
+    """The json_type that a schema expects for each field of `field_types`."""
+    names = {T.LongType: "integer", T.ArrayType: "array", T.StructType: "object"}
+    expected = {}
+    for field in schema:
+        path, kind = prefix + field.name, field.dataType
+        expected[path] = names.get(type(kind), "string")
+        if isinstance(kind, T.StructType):
+            expected |= declared_types(kind, f"{path}.")
+        elif isinstance(kind, T.ArrayType):
+            expected[f"{path}[]"] = names.get(type(kind.elementType), "string")
+    return expected
+
+
+def _json_type(value: Column) -> Column:
+    found = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    renamed = {_INTEGER: "integer", "DECIMAL|DOUBLE": "number", "VOID": "null"}
+    for spark_name, name in renamed.items():
+        found = F.regexp_replace(found, rf"\A(?:{spark_name})", name)
+    return F.lower(F.regexp_extract(found, "[A-Za-z]+", 0))

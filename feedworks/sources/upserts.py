@@ -2,103 +2,136 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.operators.layers import DELETED, LAYER, top_layer
+from feedworks.functions.common import differs, once
+from feedworks.operators.joins import union_all
+from feedworks.operators.layers import BATCH, DELETED, LAYER, top_layer, write_order
+from feedworks.session import shuffle_width
 from feedworks.sources.files import FileSystem
 from feedworks.sources.warehouse import Transaction
 
+_BYTES_PER_BUCKET = 256 * 2**20
+_MAX_BUCKETS = 100_000  # Spark's default limit
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, null being a key like any other.
 
-    Each upsert adds a layer. When there are ``max_layers``, the upserts are folded into one layer,
-    or into the base once they have grown to half its size. With ``remembers_deleted`` a deleted
-    row is only hidden from readers, and `beside_stored` still finds it.
+    Each upsert adds a layer on top of the base. When there are ``max_layers``, the upserts are
+    folded into one, or into the base once they have grown to half its size. A base of at least
+    ``bucket_from_bytes`` is bucketed by the key, after which neither upserts nor readers shuffle
+    it. With ``remembers_deleted`` a deleted row is only hidden, and `revise` still finds it.
     """
 
     name: str
     key: str
     max_layers: int = 16
+    bucket_from_bytes: int = 2**30
     remembers_deleted: bool = False
 
     def exists(self, tx: Transaction) -> bool:
         return bool(tx.folders(self.name))
 
-    def beside_stored(
+    def upsert(self, tx: Transaction, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+        """Insert, replace or delete one row per key and batch; return the rows as written.
+
+        Columns whose names start with an underscore are written but hidden from readers.
+        """
+        self.compact(tx)
+        marks = {LAYER: F.lit(len(tx.folders(self.name))), DELETED: F.lit(deleted)}
+        return tx.append(self.name, with_batch(rows).withColumns(marks), self.key)
+
+    def revise(
         self,
         tx: Transaction,
         incoming: DataFrame,
+        change: Column,
         stored: Column,
+        combine: Callable[[Column, Column], Column],
         keys: DataFrame | None = None,
-        **totals: Column,
     ) -> DataFrame:
-        """Aggregate incoming rows by key, adding the column ``stored`` from the key's stored row.
-
-        The table is narrowed to the incoming keys, which ``keys`` may supply more cheaply. It then
-        shares one pre-aggregated shuffle with the incoming rows, so a key that floods a batch costs
-        one row per task.
-        """
-        key_hash = F.xxhash64(self.key)
-        wanted = (incoming if keys is None else keys).select(key_hash.alias("_wanted")).distinct()
-        if not self.remembers_deleted:
-            stored = F.when(~F.col(DELETED), stored)
-        versions = (
-            tx.read_parts(self.name, tx.folders(self.name))
-            .join(wanted, key_hash == F.col("_wanted"), "left_semi")
-            .select(self.key, LAYER, stored.alias("stored"))
-        )
-        return (
-            versions.unionByName(incoming, allowMissingColumns=True)
-            .groupBy(self.key)
-            .agg(
-                *(value.alias(name) for name, value in totals.items()),
-                F.max_by("stored", LAYER).alias("stored"),
-                F.bool_or(F.isnull(LAYER)).alias("_offered"),
-            )
-            .where("_offered")
-        )
+        """The keys whose state the incoming rows alter, with that state ``before`` and ``after``.
 
-    def upsert(self, tx: Transaction, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
-        """Insert, replace or delete one row per key; return the rows as written.
+        ``stored`` gives the state of a stored row, and the aggregate ``change`` that of a key's
+        incoming rows. ``combine`` merges two states, of which the first may be null. All rows share
+        one pre-aggregated shuffle, so a key that floods a batch costs one row per task. ``keys``
+        may supply the incoming keys more cheaply than ``incoming`` does.
 
-        Columns whose names start with an underscore are written but hidden from readers.
+        If the rows have a `BATCH`, there is a result per batch, which starts from the one before.
         """
-        if len(tx.folders(self.name)) >= self.max_layers:
-            self._fold(tx)
-        layer = max(map(int, tx.folders(self.name)), default=-1) + 1
-        marked = rows.withColumns({LAYER: F.lit(layer), DELETED: F.lit(deleted)})
-        return tx.append(self.name, marked, str(layer), self.key)
+        self.compact(tx)
+        groups = [self.key, BATCH] if BATCH in incoming.columns else [self.key]
+        before = F.when(F.lit(False), change)
+        if self.exists(tx):
+            versions = self._versions(tx, incoming if keys is None else keys, stored)
+            incoming, before = union_all([versions, incoming]), F.max_by("_stored", "_written")
+        states = incoming.groupBy(*groups).agg(change.alias("change"), before.alias("before"))
+        if BATCH in groups:
+            batches = Window.partitionBy(self.key).orderBy(F.asc_nulls_first(BATCH))
+            earlier = batches.rowsBetween(Window.unboundedPreceding, -1)
+            changes, start = F.collect_list("change").over(earlier), F.first("before").over(earlier)
+            states = states.withColumn("before", F.aggregate(changes, start, combine))
+            states = states.where(F.col(BATCH).isNotNull())
+        states = states.withColumn("after", once(combine(F.col("before"), F.col("change"))))
+        return states.where(differs(F.col("before"), F.col("after"))).drop("change")
 
     def keep_newest(
-        self, tx: Transaction, rows: DataFrame, rank: Column, **constants: Column
+        self, tx: Transaction, rows: DataFrame, rank: Column, **extras: Column
     ) -> DataFrame:
         """Upsert each key's highest-ranking row unless the stored row ranks as high.
 
         ``rank`` is a struct that holds every column but the key. Returns the winners, with the rank
         of the row that each one replaced as ``_replaced``.
         """
-        ranked = rows.select(self.key, rank.alias("newest"))
-        if self.exists(tx):
-            offers = self.beside_stored(tx, ranked, rank, newest=F.max("newest"))
-            winners = offers.where("stored IS NULL OR newest > stored")
-        else:
-            nothing = F.lit(None).cast(ranked.schema["newest"].dataType).alias("stored")
-            winners = ranked.groupBy(self.key).agg(F.max("newest").alias("newest"), nothing)
-        columns = [name if name == self.key else f"newest.{name}" for name in rows.columns]
-        winners = winners.selectExpr(*columns, "stored AS _replaced")
-        return self.upsert(tx, winners.withColumns(constants))
-
-    def _fold(self, tx: Transaction) -> None:
-        files, folders = FileSystem(tx.spark, tx.location), tx.folders(self.name)
-        base_size, *upsert_sizes = map(files.size, folders.values())
-        into_base = 2 * sum(upsert_sizes) >= base_size
-        labels = list(folders)[0 if into_base else 1 :]
+        groups = [name for name in rows.columns if name in (self.key, BATCH)]
+        ranked = rows.select(*groups, rank.alias("rank"))
+        winners = self.revise(tx, ranked, F.max("rank"), rank, lambda a, b: F.greatest(a, b))
+        columns = [name if name in groups else f"after.{name}" for name in rows.columns]
+        winners = with_batch(winners.selectExpr(*columns, "before AS _replaced"))
+        return self.upsert(tx, winners.withColumns(extras))
+
+    def compact(self, tx: Transaction) -> None:
+        """Fold the layers or bucket the base, if either is due. The contents stay the same."""
+        folders = tx.folders(self.name)
+        if not folders:
+            return
+        size_of, (base, *upserts) = FileSystem(tx.spark, tx.location).size, folders.values()
+        needs_buckets = not tx.is_bucketed(self.name) and size_of(base) >= self.bucket_from_bytes
+        if len(folders) < self.max_layers and not needs_buckets:
+            return
+        base_size, upsert_size = size_of(base), sum(map(size_of, upserts))
+        into_base = needs_buckets or 2 * upsert_size >= base_size
+        layer = 0 if into_base else 1
+        labels = list(folders)[layer:]
         folded = top_layer(tx.read_parts(self.name, labels), self.key)
         if into_base and not self.remembers_deleted:
             folded = folded.where(~F.col(DELETED))
-        tx.append(self.name, folded, labels[-1], self.key, dropping=labels)
+        buckets = self._bucket_count(tx, base_size + upsert_size) if into_base else None
+        tx.rewrite(self.name, folded.withColumn(LAYER, F.lit(layer)), labels, self.key, buckets)
+
+    def _bucket_count(self, tx: Transaction, size: int) -> int | None:
+        if size < self.bucket_from_bytes:
+            return None
+        # Spark would rather shuffle a table than join it in fewer tasks than a shuffle has.
+        return min(max(shuffle_width(tx.spark), math.ceil(size / _BYTES_PER_BUCKET)), _MAX_BUCKETS)
+
+    def _versions(self, tx: Transaction, keys: DataFrame, stored: Column) -> DataFrame:
+        """Every state that any layer holds for the given keys."""
+        key = F.col(self.key)
+        wanted = key.isNull() | key.isin(keys.select(key).distinct())
+        if not self.remembers_deleted:
+            stored = F.when(~F.col(DELETED), stored)
+        rows = union_all(layer.where(wanted) for layer in tx.layers(self.name))
+        return rows.select(key, write_order().alias("_written"), stored.alias("_stored"))
+
+
+def with_batch(rows: DataFrame) -> DataFrame:
+    """The rows with the column `BATCH`, which is null if they do not belong to a batch."""
+    return rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(None).cast("int"))

@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedworks.operators.layers import current_rows
+from feedworks.operators.layers import BATCH, DELETED, LAYER, overlay
+from feedworks.sources.buckets import read_bucketed, write_bucketed
 from feedworks.sources.files import FileSystem, child
 from feedworks.sources.scratch import scratch_folder, write_split
 
+_SMALL_PART_BYTES = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -31,6 +34,7 @@ class _Table:
     schema: dict
     parts: dict[str, str]  # folders by label, oldest first, relative to the warehouse
     key: str | None  # set if later parts hold upserts to earlier ones
+    buckets: int | None  # set if the first part is bucketed by the key
     job: str | None
 
 
@@ -50,19 +54,43 @@ class Snapshot:
         parts = self._tables[name].parts if name in self._tables else {}
         return {label: child(self.location, folder) for label, folder in parts.items()}
 
+    def is_bucketed(self, name: str) -> bool:
+        return self._tables[name].buckets is not None
+
     def read(self, name: str) -> DataFrame:
+        """A table's current rows, without the columns whose names start with an underscore."""
         if name not in self._tables:
             raise FileNotFoundError(f"the warehouse at {self.location} has no table {name}")
-        labels, key = list(self._tables[name].parts), self._tables[name].key
-        if key is None:
-            return self.read_parts(name, labels)
-        upserts = self.read_parts(name, labels[1:]) if labels[1:] else None
-        return current_rows(self.read_parts(name, labels[:1]), upserts, key)
+        table = self._tables[name]
+        columns = [column for column in self._schema(name).names if not column.startswith("_")]
+        if table.key is None:
+            return self.read_parts(name, table.parts).select(*columns)
+        needed = [*columns, LAYER, BATCH, DELETED]
+        rows, *upserts = (layer.select(*needed) for layer in self.layers(name))
+        if upserts:
+            rows = overlay(rows, upserts[0], table.key)
+        return rows.where(~F.col(DELETED)).select(*columns)
 
     def read_parts(self, name: str, labels: Iterable[str]) -> DataFrame:
         """The rows written under some labels. Labels that the table lacks give no rows."""
-        schema, stored = StructType.fromJson(self._tables[name].schema), self.folders(name)
+        stored = self.folders(name)
         folders = [stored[label] for label in labels if label in stored]
+        return self._scan(folders, self._schema(name))
+
+    def layers(self, name: str) -> list[DataFrame]:
+        """The base of a table with a key and, if there are any, all later upserts to it."""
+        table, schema = self._tables[name], self._schema(name)
+        folders = list(self.folders(name).values())
+        if table.buckets:
+            base = read_bucketed(self.spark, folders[0], schema, table.key, table.buckets)
+        else:
+            base = self._scan(folders[:1], schema)
+        return [base, self._scan(folders[1:], schema)] if folders[1:] else [base]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name].schema)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -80,30 +108,34 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole contents, and return them as stored."""
-        return self.append(name, rows, dropping=self.folders(name))
+        return self.rewrite(name, rows, dropping=self.folders(name))
+
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add the rows to the table, as upserts if a key is named, and return them as stored."""
+        return self.rewrite(name, rows, dropping=(), key=key)
 
-    def append(
+    def rewrite(
         self,
         name: str,
         rows: DataFrame,
-        label: str | None = None,
+        dropping: Iterable[str],
         key: str | None = None,
-        dropping: Iterable[str] = (),
+        buckets: int | None = None,
     ) -> DataFrame:
         """Add the rows as one part, in place of the ``dropping`` parts; return them as stored."""
-        folder = _new_folder(name)
-        rows.write.parquet(child(self.location, folder))
-        self._record(name, rows.schema, {label or folder: folder}, dropping, key)
-        return self.read_parts(name, [label or folder])
+        folder = self._new_folder(name)
+        if buckets:
+            write_bucketed(rows, child(self.location, folder), key, buckets)
+        else:
+            rows.write.parquet(child(self.location, folder))
+        self._record(name, rows.schema, {folder: folder}, dropping, key, buckets)
+        return self.read_parts(name, [folder])
 
     def replace_parts(
         self, name: str, rows: DataFrame, label: Column, dropping: Iterable[str]
     ) -> None:
         """Store the rows in one folder per label, in place of the ``dropping`` parts."""
-        folder = _new_folder(name)
-        written = write_split(rows, label, child(self.location, folder))
-        parts = {label: child(folder, subfolder) for label, subfolder in written.items()}
-        self._record(name, rows.schema, parts, dropping)
+        self._record(name, rows.schema, self._write_parts(name, rows, label), dropping)
 
     def route(
         self,
@@ -116,40 +148,56 @@ class Transaction(Snapshot):
 
         ``tables`` gives each table's columns. With ``replace`` their earlier contents go.
         """
-        folder = _new_folder(next(iter(tables)))
         takers = {
             column: [name for name, columns in tables.items() if column in columns]
             for column in rows.columns
         }
-        kept = [F.when(to.isin(*names), F.col(c)).alias(c) for c, names in takers.items() if names]
-        routed = rows.select(*kept, to.alias("part"))
-        written = write_split(routed, F.col("part"), child(self.location, folder))
+        part = F.col("part")
+        kept = [F.when(part.isin(names), F.col(c)).alias(c) for c, names in takers.items() if names]
+        routed = rows.withColumn("part", to).select(*kept, part)
+        written = self._write_parts(next(iter(tables)), routed, part)
         for name, columns in tables.items():
-            parts = {folder: child(folder, written[name])} if name in written else {}
-            dropping = self.folders(name) if replace else ()
-            self._record(name, rows.select(*columns).schema, parts, dropping)
+            schema = StructType([rows.schema[column] for column in columns])
+            parts = {written[name]: written[name]} if name in written else {}
+            self._record(name, schema, parts, self.folders(name) if replace else ())
+
+    def merge_small_parts(self, name: str) -> None:
+        """Rewrite as one the small parts that many appends have left in a table without a key."""
+        if self._tables[name].key is not None:
+            return
+        files, folders = FileSystem(self.spark, self.location), self.folders(name)
+        small = [label for label in folders if files.size(folders[label]) < _SMALL_PART_BYTES]
+        if len(small) > 1:
+            self.rewrite(name, self.read_parts(name, small).hint("rebalance"), dropping=small)
+
+    def _new_folder(self, name: str) -> str:
+        if not re.fullmatch(r"[A-Za-z]\w*", name):
+            raise ValueError(f"{name!r} is no table name: use letters, digits and underscores")
+        return child(name, uuid.uuid4().hex[:16])
+
+    def _write_parts(self, name: str, rows: DataFrame, label: Column) -> dict[str, str]:
+        folder = self._new_folder(name)
+        written = write_split(rows, label, child(self.location, folder))
+        return {label: child(folder, subfolder) for label, subfolder in written.items()}
 
     def _record(
         self,
         name: str,
         schema: StructType,
         parts: dict[str, str],
-        dropping: Iterable[str],
+        dropping: Iterable[str] = (),
         key: str | None = None,
+        buckets: int | None = None,
     ) -> None:
         kept = dict(self._tables[name].parts) if name in self._tables else {}
         for label in dropping:
             kept.pop(label, None)
-        table = _Table(schema.toNullable().jsonValue(), kept | parts, key, self.job)
+        if kept:
+            buckets = self._tables[name].buckets
+        table = _Table(schema.toNullable().jsonValue(), kept | parts, key, buckets, self.job)
         self._tables[name] = self.written[name] = table
 
 
-def _new_folder(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z]\w*", name):
-        raise ValueError(f"{name!r} is no table name: use letters, digits and underscores")
-    return child(name, uuid.uuid4().hex[:16])
-
-
 class Warehouse:
     """The tables at a location. Without one, a new folder under ``spark.checkpoint.dir``."""
 
@@ -185,7 +233,13 @@ class Warehouse:
 
     @contextmanager
     def transaction(self, job: str | None = None, restart: bool = False) -> Iterator[Transaction]:
-        """Commit the block's writes when it ends without an error.
+        """`begin` a transaction, and `commit` it when the block ends without an error."""
+        tx = self.begin(job, restart)
+        yield tx
+        self.commit(tx)
+
+    def begin(self, job: str | None = None, restart: bool = False) -> Transaction:
+        """Start a transaction on the tables as they stand.
 
         A named job sees only its own tables, and none if it has no progress or asks to restart.
         """
@@ -193,9 +247,22 @@ class Warehouse:
         reached = {} if restart else progress.get(job, {})
         if job is not None:
             tables = {name: table for name, table in tables.items() if reached and table.job == job}
-        tx = Transaction(Snapshot(self.spark, self.location, tables), job, reached)
-        yield tx
-        self._commit(tx)
+        return Transaction(Snapshot(self.spark, self.location, tables), job, reached)
+
+    def commit(self, tx: Transaction) -> None:
+        """Show readers what the transaction has written so far."""
+        number, tables, progress = self._last_commit()
+        for name in tx.written.keys() & tables.keys():
+            progress.pop(tables[name].job, None)
+        if tx.job is not None:
+            progress[tx.job] = tx.progress
+        record = {
+            "tables": {name: asdict(table) for name, table in (tables | tx.written).items()},
+            "progress": progress,
+        }
+        draft = child(self._commits, f"{uuid.uuid4().hex}.draft")
+        self._files.write_text(draft, json.dumps(record))
+        self._files.rename(draft, child(self._commits, f"{number + 1:012d}.json"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may be deleted once nothing is running."""
@@ -216,17 +283,3 @@ class Warehouse:
         record = json.loads(self._files.read_text(child(self._commits, name)))
         tables = {table: _Table(**fields) for table, fields in record["tables"].items()}
         return int(name.removesuffix(".json")), tables, record["progress"]
-
-    def _commit(self, tx: Transaction) -> None:
-        number, tables, progress = self._last_commit()
-        for name in tx.written.keys() & tables.keys():
-            progress.pop(tables[name].job, None)
-        if tx.job is not None:
-            progress[tx.job] = tx.progress
-        record = {
-            "tables": {name: asdict(table) for name, table in (tables | tx.written).items()},
-            "progress": progress,
-        }
-        draft = child(self._commits, f"{uuid.uuid4().hex}.draft")
-        self._files.write_text(draft, json.dumps(record))
-        self._files.rename(draft, child(self._commits, f"{number + 1:012d}.json"))

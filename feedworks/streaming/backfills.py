@@ -125,4 +125,4 @@ def stream_tag_revenue(
         "raw_customers": _scattered(increments, "customer_id", "record_version"),
     }
     replay(source, store, parts, revenue.keep_tag_revenue)
-    return store.read("tag_revenue")
+    return store.read(accounts.TAG_REVENUE.name)

@@ -32,8 +32,7 @@ def keep_tag_revenue(copies: DataFrame, records: DataFrame, sink: WarehouseSink)
 
     def update(tx: Transaction, events: DataFrame) -> None:
         is_copy = F.col("is_copy").isNotNull()
-        changed = accounts.update_summary(tx, events.where(is_copy), events.where(~is_copy))
-        tx.replace("tag_revenue", accounts.update_tags(tx, changed))
+        accounts.update_tag_revenue(tx, events.where(is_copy), events.where(~is_copy))
 
     marked = copies.select(*ORDER.names, F.lit(True).alias("is_copy"))
     return sink.start(union_all([marked, records.select(*CUSTOMER.names)]), update)

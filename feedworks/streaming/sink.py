@@ -27,12 +27,14 @@ class WarehouseSink:
     """Where one query keeps its tables and its progress.
 
     With an ``interval`` such as "1 minute" the query runs until it is stopped. Without one it works
-    off what has arrived and ends. A new checkpoint folder starts the query's tables afresh.
+    off what has arrived and ends. A new checkpoint folder starts the query's tables afresh. The
+    small files of appended tables are merged after every ``tidy_every`` increments.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
+    tidy_every: int = 64
 
     def start(
         self,
@@ -67,4 +69,7 @@ class WarehouseSink:
             self.warehouse.transaction(job, restart=number == 0) as tx,
         ):
             apply(tx, rows)
+            if (number + 1) % self.tidy_every == 0:
+                for name in tx.names():
+                    tx.merge_small_parts(name)
             tx.progress["increment"] = number

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from feedworks import cli
 from feedworks.cli import jobs, main
 from tests.feeds import HEADER, customer, order, write_source
 
@@ -49,3 +50,15 @@ def test_a_missing_feed_is_named_without_a_traceback(tmp_path, warehouse, capsys
     arguments = ["rebuild_warehouse", "--source", str(tmp_path), "--warehouse", warehouse.location]
     assert main(arguments) == 2
     assert "source feed not found" in capsys.readouterr().err
+
+
+def test_an_object_store_and_other_settings_reach_the_session(spark, warehouse, monkeypatch):
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda settings: given.update(settings) or spark)
+    options = ["--s3-endpoint", "http://store.example:9000", "--conf", "spark.app.name=a=b"]
+    assert main([*options, "unused", "--warehouse", warehouse.location]) == 0
+    assert given == {
+        "spark.hadoop.fs.s3a.endpoint": "http://store.example:9000",
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+        "spark.app.name": "a=b",
+    }

@@ -1,14 +1,12 @@
 """Stopping, resuming and extending the jobs that apply batches."""
 
-from contextlib import contextmanager
-
 import pytest
 
 from feedworks import Shop, Warehouse
 from feedworks.plans import build, history, incremental
 from feedworks.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.feeds import customer, in_batch, order, write_source
+from tests.feeds import awkward_tables, customer, in_batch, order, write_source
 
 JOBS = [
     incremental.append_order_batches,
@@ -23,17 +21,15 @@ JOBS = [
 def test_a_job_stopped_inside_a_batch_resumes_and_applies_nothing_twice(
     spark, awkward, warehouse, monkeypatch, job
 ):
-    transaction = Warehouse.transaction
+    commit = Warehouse.commit
 
-    @contextmanager
-    def stops_after_writing_batch_two(*arguments):
-        with transaction(*arguments) as tx:
-            yield tx
-            if 2 in tx.progress["batches"]:
-                raise InterruptedError
+    def stops_after_writing_batch_two(store, tx):
+        if 2 in tx.progress["batches"]:
+            raise InterruptedError
+        commit(store, tx)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "transaction", stops_after_writing_batch_two)
+        patch.setattr(Warehouse, "commit", stops_after_writing_batch_two)
         job(spark, awkward, warehouse.location)
     assert 2 not in warehouse.progress(job.__name__)["batches"]
     assert all(warehouse.read(name).count() for name in warehouse.snapshot().names())
@@ -43,6 +39,37 @@ def test_a_job_stopped_inside_a_batch_resumes_and_applies_nothing_twice(
         assert_matches_sql(result, awkward, statement(job.__name__))
 
 
+@pytest.mark.parametrize(
+    "job, table, batches_per_read",
+    [
+        (incremental.merge_order_batches, "latest_orders", 1),
+        (incremental.merge_order_batches, "latest_orders", 12),
+        (incremental.refresh_customer_summary, "customer_order_summary", 12),
+        (incremental.refresh_tag_revenue, incremental.TAG_EDITIONS, 2),
+    ],
+)
+def test_each_commit_shows_exactly_the_batches_applied_so_far(
+    spark, awkward, warehouse, tmp_path, monkeypatch, job, table, batches_per_read
+):
+    commit, seen = Warehouse.commit, []
+
+    def watched(store, tx):
+        commit(store, tx)
+        seen.append((list(tx.progress["batches"]), store.read(table)))
+
+    monkeypatch.setattr(Warehouse, "commit", watched)
+    job(spark, awkward, warehouse.location, batches_per_read)
+    numbers = sorted(seen[-1][0])
+    assert [applied for applied, _ in seen] == [numbers[:n] for n in range(len(numbers) + 1)]
+    for applied, stored in seen:
+        so_far = {
+            name: [row for row in rows if row.get("batch_no") in [None, *applied]]
+            for name, rows in awkward_tables().items()
+        }
+        source = write_source(tmp_path / str(len(applied)), **so_far)
+        assert_matches_sql(stored, source, statement(job.__name__))
+
+
 def test_revenue_follows_the_winning_copy_as_batches_arrive(spark, warehouse, tmp_path):
     steps = [
         ([order(2, 1, hours=1, price="1e18")], [(1, "Buyer 1", 2, 1e18)]),

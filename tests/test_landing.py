@@ -3,12 +3,15 @@
 import csv
 import gzip
 import io
+import json
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from feedworks.plans import landing
 from feedworks.session import default_settings
+from feedworks.sources import json_files
 from feedworks.sources.tables import read_table
 from feedworks.statements import statement
 from tests import feeds
@@ -38,6 +41,61 @@ def test_plain_json_files_load_like_archived_ones(spark, awkward, tmp_path, ware
     assert {"[{}] trailing", "[1]"} <= refused and "[]" not in refused
 
 
+def test_long_json_files_cut_into_records_load_like_whole_ones(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    tricky = {"name": 'a"},{"b\\', "email": "],[", "extra": [{"a": 1}, {"b": [{}, {}]}]}
+    records = [feeds.customer(number, **tricky) for number in range(600)]
+    whole, one = json.dumps(records, indent=2, default=str), json.dumps(records[0], default=str)
+    sound = [whole, whole.replace("\n", "\r\n"), f"[ {one}\n, {one}\n]", f"[{one},\n{one}, {one}]"]
+    broken = [whole[:-2], f"[{one},\n]", f"[,\n{one}]", f"[{one}\n{one}]", f"[{one},\n1,\n{one}]"]
+    awkward_bodies = [body for body in feeds.awkward_json_bodies(records[:3]) if body]
+    bodies = [*sound, *broken, f"[{one}],\n[{one}]", *awkward_bodies]
+    archived = feeds.write_source(tmp_path / "archived", customer_files=feeds.delivered(*bodies))
+    landing.load_customers_json(spark, archived, warehouse.location)
+    refused = warehouse.read(landing.REFUSED_FILES).count()
+
+    write_files(tmp_path / "customers", ".json", bodies)
+    monkeypatch.setattr(json_files, "LONG_FILE_BYTES", 3)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        loaded = landing.load_customers_json(spark, str(tmp_path), warehouse.location, "customers")
+    assert_matches_sql(loaded, archived, statement("load_customers_json"))
+    assert warehouse.read(landing.REFUSED_FILES).count() == refused > len(broken)
+
+
+def json_values(body):
+    """The field and JSON type of every value in a readable body, and of its direct members."""
+    names = {int: "integer", float: "number", str: "string", bool: "boolean", list: "array"}
+    names |= {dict: "object", type(None): "null"}
+    try:
+        records = json.loads(body)
+    except ValueError:
+        return
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        return
+    for field, value in (item for record in records for item in record.items()):
+        yield field, names[type(value)]
+        if isinstance(value, dict):
+            yield from ((f"{field}.{key}", names[type(inner)]) for key, inner in value.items())
+        elif isinstance(value, list):
+            yield from ((f"{field}[]", names[type(inner)]) for inner in value)
+
+
+@pytest.mark.parametrize("source", ["small", "awkward", "empty"], indirect=True)
+def test_json_field_types_are_counted_as_by_hand(spark, source):
+    files = defaultdict(list)
+    for row in read_table(spark, source, "customer_files").collect():
+        for kind in json_values(row.body):
+            files[kind].append(row.file_id)
+    expected = [(*kind, len(ids), len(set(ids)), min(ids)) for kind, ids in files.items()]
+    found = landing.infer_json_field_types(spark, source).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    declared = {("address.zip", "string"), ("tags[]", "null"), ("customer_id", "integer")}
+    undeclared = {("address.zip", "integer"), ("tags", "string"), ("extra", "object")}
+    for row in found:
+        assert row[:2] not in (undeclared if row.declared else declared)
+
+
 def test_a_file_read_in_splits_keeps_its_header_and_line_numbers(spark, tmp_path, warehouse):
     lines = [f"{n},1,A-1,1,$1,ok,," if n % 97 else "cut short" for n in range(2, 3000)]
     (tmp_path / "good.csv").write_bytes("\r\n".join([feeds.HEADER, *lines]).encode())

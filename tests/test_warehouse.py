@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks import Warehouse
+from feedworks.session import default_settings, together
 from feedworks.sources.scratch import materialize, scratch_folder, scratch_scope
 from feedworks.sources.tables import read_table
 from feedworks.sources.upserts import KeyedTable
@@ -64,9 +66,10 @@ def test_unused_folders_are_exactly_the_replaced_ones(spark, warehouse):
     assert warehouse.unused_folders() == replaced
 
 
-@pytest.mark.parametrize("base_rows", [10, 20_000])
-def test_upserts_and_deletes_survive_folding(spark, warehouse, base_rows):
-    table, pick = KeyedTable("pairs", "id", max_layers=3), random.Random(0)
+@pytest.mark.parametrize("base_rows, bucket_from", [(10, 2**30), (20_000, 2**30), (20_000, 0)])
+def test_upserts_and_deletes_survive_folding(spark, warehouse, base_rows, bucket_from):
+    table = KeyedTable("pairs", "id", max_layers=3, bucket_from_bytes=bucket_from)
+    pick = random.Random(0)
     expected = {key: key for key in range(base_rows)}
     with warehouse.transaction() as tx:
         table.upsert(tx, spark.range(base_rows).withColumn("value", F.col("id")))
@@ -88,10 +91,39 @@ def test_a_deleted_row_is_found_again_only_if_the_table_remembers(spark, warehou
         with warehouse.transaction() as tx:
             table.upsert(tx, spark.range(key, key + 1).withColumn("value", F.lit(7)), deleted=True)
     assert warehouse.read("pairs").isEmpty()
-    found = table.beside_stored(tx, spark.range(5), F.col("value")).select("id", "stored")
+    found = table.revise(tx, spark.range(5), F.max(F.lit(1)), F.col("value"), lambda _, new: new)
+    found = found.select("id", "before")
     assert dict(found.collect()) == dict.fromkeys(range(4), 7 if remembers else None) | {4: None}
 
 
+def test_a_bucketed_base_is_shuffled_neither_by_upserts_nor_by_readers(spark, warehouse, capsys):
+    table, rank = KeyedTable("pairs", "id", bucket_from_bytes=0), F.struct("value")
+    stored = [(None, 5), *((key, 5) for key in range(100))]
+    offered = [(None, 6), (1, 4), (2, 6), (100, 1)]
+    for rows in (stored, offered):
+        rows = spark.createDataFrame(rows, "id bigint, value bigint")
+        with warehouse.transaction() as tx:
+            table.keep_newest(tx, rows, rank)
+    assert dict(warehouse.read("pairs").collect()) == dict(stored) | {None: 6, 2: 6, 100: 1}
+    assert not [found for found in spark.catalog.listTables() if not found.isTemporary]
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revised = table.revise(tx, rows, F.max("value"), F.col("value"), F.coalesce)
+        for result in (revised, warehouse.read("pairs")):
+            result.explain()
+            to_base = re.search(r"SortMergeJoin.*?FileScan[^\n]*", capsys.readouterr().out, re.S)[0]
+            assert "Bucketed: true" in to_base and "Exchange" not in to_base
+
+
+def test_merging_small_parts_keeps_every_row(spark, warehouse):
+    with warehouse.transaction() as tx:
+        for _ in range(3):
+            tx.append("numbers", spark.range(2))
+        tx.merge_small_parts("numbers")
+    assert len(warehouse.snapshot().folders("numbers")) == 1
+    assert ids(warehouse.read("numbers")) == [0, 0, 0, 1, 1, 1]
+
+
 def test_sql_binds_values_instead_of_pasting_them(spark, warehouse):
     warehouse.replace("numbers", spark.range(5).withColumn("text", F.col("id").cast("string")))
     assert ids(warehouse.sql("SELECT id FROM numbers WHERE id >= :least", least=3)) == [3, 4]
@@ -117,6 +149,15 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert ids(outer) == [0, 1]
 
 
+def test_steps_run_together_share_the_scope_and_report_a_failure(spark):
+    with scratch_scope(spark):
+        rows, number = together(spark, lambda: materialize(spark.range(2)), lambda: 7)
+        assert (ids(rows), number) == ([0, 1], 7)
+    assert not Path(urlparse(rows.inputFiles()[0]).path).exists()
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_a_shared_folder(tmp_path):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
