@@ -109,10 +109,11 @@ def _compare(candidates: DataFrame, people: DataFrame) -> DataFrame:
     same_name, same_email, same_zip, same_city = (
         F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("name", "email", "zip", "city")
     )
+    # Names that differ in a number, such as those of two branches, are not mistyped.
+    digits_a, digits_b = (F.regexp_replace(f"{side}.name", r"\D", "") for side in "ab")
+    is_slip = (F.levenshtein("a.name", "b.name", 1) == 1) & (digits_a == digits_b)
     levels = {
-        "name": F.when(same_name, "same")
-        .when(F.levenshtein("a.name", "b.name", 1) == 1, "one_slip")
-        .when(~same_name, "different"),
+        "name": F.when(same_name, "same").when(is_slip, "one_slip").when(~same_name, "different"),
         "email": F.when(same_email & (F.col("a.mailbox_ids") >= _DESK_IDS), "same_desk")
         .when(same_email, "same")
         .when(~same_email, "different"),

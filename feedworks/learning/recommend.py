@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.learning.evaluation import last_day, report_quality
 from feedworks.model.shop import Shop
-from feedworks.operators.joins import union_all
+from feedworks.operators.joins import broadcast_if_few, union_all
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
@@ -25,12 +25,12 @@ def recommend_skus(
     the hit rate.
     """
     shop = Shop(spark, source)
-    purchases = materialize(
+    bought = (
         shop.dated_orders.dropna(subset="customer_id")
         .groupBy("customer_id", "sku")
         .agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("order_date"))
-        .join(shop.table("sku_prices").drop("list_price"), "sku")
     )
+    purchases = materialize(shop.join_prices(bought, "inner").drop("list_price"))
     held_out = F.datediff(last_day(purchases), "first_day") < holdout_days
     with Warehouse(spark, warehouse).transaction() as tx:
         stored = tx.replace("sku_recommendations", recommend(purchases.where(~held_out), top))
@@ -59,7 +59,7 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     """
     in_line, overall = Window.partitionBy("product_line"), Window.partitionBy()
     by_buyers = (F.desc("count"), "sku")
-    # No larger than the price list.
+    # These windows see one row per listed product, however many orders there are.
     catalogue = materialize(
         purchases.groupBy("product_line", "sku")
         .count()
@@ -72,6 +72,7 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
             F.row_number().over(overall.orderBy(*by_buyers)).alias("place"),
         )
     )
+    catalogue = broadcast_if_few(catalogue)
 
     def leaders(place: str, *scope: str) -> DataFrame:
         owners = purchases.groupBy("customer_id", *scope).agg(F.count("*").alias("owned"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.common import as_rows, constant_map, differs
+from feedworks.functions.common import as_rows, constant_map
 from feedworks.functions.dates import parse_date
 from feedworks.functions.money import parse_money
 from feedworks.functions.text import text_shape
@@ -32,6 +32,9 @@ AS_CLEANED = "as_cleaned"
 _TO_FILL, _TO_OVERRULE = 0.5, 0.9
 _MAX_STATUS_EDITS = 2
 
+# A readable value is beyond doubt if its class holds at least this share of the readable rows.
+_USUAL_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class _Reading:
@@ -149,9 +152,9 @@ def _class_counts(copies: DataFrame, names: list[str]) -> dict[str, Counter]:
 
 
 def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], seen: Counter) -> DataFrame:
-    """The texts outside the commonest class, with their possible readings and how each fits."""
+    """The texts outside the usual classes, with their possible readings and how each fits."""
     shares = constant_map({number: count / seen.total() for number, count in seen.items()})
-    commonest = max(sorted(seen), key=seen.get, default=0)
+    usual = [number for number, count in seen.items() if count >= _USUAL_SHARE * seen.total()]
 
     def fit(number: Column) -> Column:
         share = F.coalesce(shares.cast("map<int,double>")[number], F.lit(0.0))
@@ -169,7 +172,7 @@ def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], seen: Co
     )
     possible = F.filter(options, lambda option: option["value"].isNotNull())
     fitted = F.transform(possible, lambda option: option.withField("fit", fit(option["class"])))
-    unusual = F.col(name).isNotNull() & differs(F.col(f"{name}_class"), F.lit(commonest))
+    unusual = F.col(name).isNotNull() & ~F.col(f"{name}_class").isin(usual).eqNullSafe(True)
     return copies.where(unusual).select(
         "order_id",
         F.lit(name).alias("column_name"),

@@ -87,9 +87,9 @@ class Shop:
         """`customer_totals` in exact cents."""
         return revenue.customer_totals(self.exact_amounts)
 
-    def join_prices(self, order_rows: DataFrame) -> DataFrame:
-        """Add product_line and list_price, which are null unless the sku is listed exactly."""
-        return order_rows.join(broadcast_if_few(self.table("sku_prices")), "sku", "left")
+    def join_prices(self, order_rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the product_line and list_price of the skus that are listed exactly."""
+        return order_rows.join(broadcast_if_few(self.table("sku_prices")), "sku", how)
 
     def join_customers(
         self, order_rows: DataFrame, records: DataFrame, how: str = "left", booked: bool = False

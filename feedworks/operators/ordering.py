@@ -7,24 +7,17 @@ the others comes from a broadcast table of about one row per shuffle task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import differs
 from feedworks.operators.skew import HeavyKeys
 from feedworks.sources.scratch import materialize
 
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_slice``: the keys and a rising number. Written once, as range bounds are sampled."""
-    slice_id = F.struct(*keys, F.spark_partition_id().alias("_number"))
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", slice_id))
-
-
-def _across_slices(keys: Sequence[str]):
-    return Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._number")
+# A slice is known by its group, as a struct so that null keys join, and by a rising number.
+_SLICE = ["_group", "_number"]
 
 
 def with_neighbours(
@@ -38,7 +31,7 @@ def with_neighbours(
     keys = groups.columns if groups is not None else ()
     row = F.struct(*dict.fromkeys([*order, *rows.drop(*keys).columns]))
 
-    def within(part: DataFrame, *partition: str) -> DataFrame:
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order)
         return (
             part.withColumn("previous", F.lag(row).over(window))
@@ -48,15 +41,15 @@ def with_neighbours(
 
     def in_slices(part: DataFrame) -> DataFrame:
         slices = _sliced(part.distinct(), keys, order)
-        ends = slices.groupBy("_slice").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+        ends = slices.groupBy(_SLICE).agg(F.min(row).alias("first"), F.max(row).alias("last"))
         borders = ends.select(
-            "_slice",
-            F.lag("last").over(_across_slices(keys)).alias("_before"),
-            F.lead("first").over(_across_slices(keys)).alias("_after"),
+            *_SLICE,
+            F.lag("last").over(_across_slices()).alias("_before"),
+            F.lead("first").over(_across_slices()).alias("_after"),
         )
         return (
-            within(slices, "_slice")
-            .join(F.broadcast(borders), "_slice")
+            within(_task_per_slice(slices), _SLICE)
+            .join(F.broadcast(borders), _SLICE)
             .select(
                 *rows.columns,
                 F.coalesce("previous", "_before").alias("previous"),
@@ -81,7 +74,7 @@ def with_running(
     specs = {name: (F.sum, _plus, value) for name, value in (sums or {}).items()}
     specs |= {name: (F.max, F.greatest, value) for name, value in (maxima or {}).items()}
 
-    def within(part: DataFrame, *partition: str) -> DataFrame:
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return part.withColumns(
@@ -89,32 +82,54 @@ def with_running(
         )
 
     def in_slices(part: DataFrame) -> DataFrame:
-        keys = groups.columns if groups is not None else ()
-        slices = _sliced(part, keys, order)
-        earlier = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
-        totals = slices.groupBy("_slice").agg(
+        slices = _sliced(part, groups.columns if groups is not None else (), order)
+        earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        totals = slices.groupBy(_SLICE).agg(
             *(fold(value).alias(name) for name, (fold, _, value) in specs.items())
         )
         carried = [fold(name).over(earlier).alias(name) for name, (fold, _, _) in specs.items()]
-        carries = totals.select("_slice", F.struct(*carried).alias("_carried"))
+        carries = totals.select(*_SLICE, F.struct(*carried).alias("_carried"))
         combined = [
             combine(F.col(name), F.col(f"_carried.{name}")).alias(name)
             for name, (_, combine, _) in specs.items()
         ]
-        joined = within(slices, "_slice").join(F.broadcast(carries), "_slice")
+        joined = within(_task_per_slice(slices), _SLICE).join(F.broadcast(carries), _SLICE)
         return joined.select(*rows.columns, *combined)
 
     return _by_group_size(rows, groups, within, in_slices)
 
 
-def _plus(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
-def _by_group_size(rows: DataFrame, groups: HeavyKeys | None, within, in_slices) -> DataFrame:
+def _by_group_size(
+    rows: DataFrame,
+    groups: HeavyKeys | None,
+    within: Callable[[DataFrame, Sequence[str]], DataFrame],
+    in_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Give ordinary groups a plain window, and slice only the oversized ones."""
     if groups is None:
         return in_slices(rows)
     if not groups:
-        return within(rows, *groups.columns)
+        return within(rows, groups.columns)
     ordinary, flood = groups.split(rows)
-    return within(ordinary, *groups.columns).unionByName(in_slices(flood))
+    return within(ordinary, groups.columns).unionByName(in_slices(flood))
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add the `_SLICE` columns. The rows are saved, since a second run could draw other bounds."""
+    # The constant keeps the struct from being empty, which Parquet cannot store.
+    labels = {"_group": F.struct(F.lit(0), *keys), "_number": F.spark_partition_id()}
+    return materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
+
+
+def _task_per_slice(slices: DataFrame) -> DataFrame:
+    """Place slices by their number. Hashing would give some tasks several and others none."""
+    tasks = max(len(slices.inputFiles()), slices.sparkSession.sparkContext.defaultParallelism)
+    return slices.repartitionById(tasks, "_number")
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_number")
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

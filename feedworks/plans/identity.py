@@ -12,6 +12,7 @@ from feedworks.operators.components import connected_components, star_edges
 from feedworks.operators.similarity import near_duplicates
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.schemas import ADDRESS
+from feedworks.session import together
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
@@ -31,11 +32,13 @@ def customer_identity_clusters(
     """
     shop = Shop(spark, source)
     people = materialize(customers.contact_details(shop.raw_customers).drop("city", "state"))
-    labels = _linked_customers(people)
+    labels, totals = together(
+        spark, lambda: _linked_customers(people), lambda: materialize(shop.customer_totals)
+    )
     members = (
         people.select("customer_id")
         .join(labels, "customer_id", "left")
-        .join(shop.customer_totals, "customer_id", "left")
+        .join(totals, "customer_id", "left")
         .withColumn("component", F.coalesce("component", "customer_id"))
     )
     clusters = with_group_totals(

@@ -155,17 +155,13 @@ def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
     Shows how few accounts carry the business. The ranking is global but never runs in one task.
     """
     amount = F.col("total_revenue")
-    paying = materialize(
-        Shop(spark, source)
-        .exact_totals.where((F.col("customer_id") != revenue.UNASSIGNED_ID) & (amount > 0))
-        .select("customer_id", "total_revenue")
-    )
+    totals = Shop(spark, source).exact_totals.select("customer_id", "total_revenue")
     ranked = with_running(
-        paying,
+        totals.where((F.col("customer_id") != revenue.UNASSIGNED_ID) & (amount > 0)),
         [amount.desc(), "customer_id"],
         sums={"position": F.lit(1), "running_revenue": amount},
     )
-    everything = paying.agg(F.sum(amount).cast("double")).scalar()
+    everything = ranked.agg(F.sum(amount).cast("double")).scalar()
     share = (F.col("running_revenue").cast("double") / everything).alias("running_share")
     return ranked.select("customer_id", "position", "total_revenue", "running_revenue", share)
 

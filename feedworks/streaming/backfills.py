@@ -1,4 +1,8 @@
-"""Run each streaming query over stored tables, to backfill its tables or to rehearse restarts."""
+"""Run each streaming query over stored tables, to backfill its tables or to rehearse restarts.
+
+The tables are delivered in ``increments`` parts. The query is stopped after each and resumed from
+its checkpoint, and every job returns the table that is stored at the end.
+"""
 
 from __future__ import annotations
 
@@ -33,7 +37,11 @@ def _by_arrival(spark: SparkSession, source: str, increments: int) -> Column:
 def stream_land_order_files(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Land order files as they are delivered, each line once, with its file id and line number."""
+    """Land order files as they are delivered, each line once, with its file id and line number.
+
+    For feeds that should not wait for the next whole run. Lines are judged as in `load_orders_csv`,
+    and the good and the refused ones of an increment are appended in one commit.
+    """
     store = Warehouse(spark, warehouse)
     replay(source, store, {"order_files": _scattered(increments, "file_id")}, orders.land_files)
     return store.read("raw_orders")
@@ -42,7 +50,11 @@ def stream_land_order_files(
 def stream_drop_replays(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Pass each different order copy on once, however often the sender replays it."""
+    """Pass each different order copy on once, however often the sender replays it.
+
+    This spares downstream users from acting twice. Copies are the same if all eight order columns
+    are, and a replay is recognised however late it comes.
+    """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
     replay(source, store, {"order_batches": periods}, orders.drop_replays)
     return store.read(orders.DISTINCT_COPIES)
@@ -51,7 +63,11 @@ def stream_drop_replays(
 def stream_latest_orders(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Maintain the newest copy of every order, and its number of copies, from unordered copies."""
+    """Maintain the newest copy of every order, and its number of copies, from unordered copies.
+
+    This is `orders_deduped` without the wait: an old copy that arrives late never replaces a newer
+    one, and only the orders that an increment names are written.
+    """
     store, parts = Warehouse(spark, warehouse), _scattered(increments, "order_id", "updated_at")
     replay(source, store, {"raw_orders": parts}, orders.keep_newest)
     return store.read(orders.NEWEST_COPIES.name)
@@ -60,7 +76,11 @@ def stream_latest_orders(
 def stream_hourly_feed_health(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Monitor the order feed per hour for volume, defects and delivery delay."""
+    """Monitor the order feed per hour for volume, defects and delivery delay.
+
+    A broken sender shows within the hour. A row belongs to the hour in which it was made, or
+    failing that received, and a late row updates that hour.
+    """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
     replay(source, store, {"order_batches": periods}, orders.watch_health)
     return store.read(orders.HOURLY_HEALTH.name)
@@ -69,7 +89,11 @@ def stream_hourly_feed_health(
 def stream_stalled_orders(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Keep a list of the orders that have stayed pending for more than 72 hours."""
+    """Keep a list of the orders that have stayed pending for more than 72 hours.
+
+    Those need chasing, since no further copy is due. Time is told by the newest copy in the feed,
+    and an order leaves the list when a newer copy of it arrives.
+    """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
     replay(source, store, {"order_batches": periods}, orders.list_stalled)
     return store.read(orders.STALLED_ORDERS)
@@ -78,7 +102,11 @@ def stream_stalled_orders(
 def stream_late_order_rows(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Route copies beyond the 72-hour horizon to a side table, and count both sides per batch."""
+    """Route copies beyond the 72-hour horizon to a side table, and count both sides per batch.
+
+    Readers of the main table can then close a period after three days, and nothing is lost. Each
+    batch is one increment, and rows without a time go to the side table too.
+    """
     store = Warehouse(spark, warehouse)
     replay(source, store, {"order_batches": F.col("batch_no")}, orders.route_late)
     on_time = store.read(orders.ON_TIME_COPIES).withColumn("on_time", F.lit(True))
@@ -98,7 +126,11 @@ def stream_late_order_rows(
 def stream_enrich_orders(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Clean each arriving order copy and attach the customer version known at its arrival."""
+    """Clean each arriving order copy and attach the customer version known at its arrival.
+
+    This records what was known when the order was taken, so later versions never change a row.
+    Unusable copies are left out and repeats are kept.
+    """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
     start = partial(orders.enrich, known=read_table(spark, source, "raw_customers"))
     replay(source, store, {"order_batches": periods, "customer_batches": periods}, start)
@@ -108,7 +140,11 @@ def stream_enrich_orders(
 def stream_customer_summary(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Keep order counts and revenue per customer current from copies that revise each other."""
+    """Keep order counts and revenue per customer current from copies that revise each other.
+
+    A winning copy withdraws what its predecessor added. After every increment the table is what
+    `customer_order_summary` would build from the copies so far.
+    """
     store, parts = Warehouse(spark, warehouse), _scattered(increments, "order_id", "updated_at")
     start = partial(revenue.keep_summary, known=read_table(spark, source, "raw_customers"))
     replay(source, store, {"raw_orders": parts}, start)
@@ -118,7 +154,11 @@ def stream_customer_summary(
 def stream_tag_revenue(
     spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Keep revenue per tag current while both order copies and customer versions stream in."""
+    """Keep revenue per tag current while both order copies and customer versions stream in.
+
+    Orders may come before their customer's record, and a customer's whole revenue moves when their
+    tags change. After every increment the table is what `tag_revenue` would build so far.
+    """
     store = Warehouse(spark, warehouse)
     parts = {
         "raw_orders": _scattered(increments, "order_id", "updated_at"),

@@ -93,8 +93,8 @@ def list_stalled(
     def update(tx: Transaction, newest: DataFrame) -> None:
         rows = newest.select("order_id", "customer_id", "updated_at", "status")
         written = PENDING_ORDERS.upsert(tx, rows, deleted=orders.clean_status() != "pending")
-        clock = _advance_clock(tx, written.agg(F.max("updated_at")).first()[0])
-        idle = seconds_between(F.col("updated_at"), _zoneless(clock))
+        _advance_clock(tx, written.agg(F.max("updated_at")).first()[0])
+        idle = seconds_between(F.col("updated_at"), _zoneless(_clock(tx)))
         stalled = tx.read(PENDING_ORDERS.name).where(idle > hours * 3600).drop("status")
         idle_hours = F.floor(idle / 3600).cast("bigint")
         tx.replace(STALLED_ORDERS, stalled.withColumn("idle_hours", idle_hours))
@@ -115,7 +115,7 @@ def route_late(
     def route(tx: Transaction, arrived: DataFrame) -> None:
         horizons, per_batch = {}, arrived.groupBy("batch_no").agg(F.max("updated_at"))
         for batch_no, newest in sorted(per_batch.collect()):
-            clock = _advance_clock(tx, None)
+            clock = _clock(tx)
             horizons[batch_no] = clock and (clock - timedelta(hours=hours)).isoformat()
             _advance_clock(tx, newest)
         horizon = constant_map(horizons).cast("map<int,timestamp_ntz>")[F.col("batch_no")]
@@ -137,14 +137,15 @@ def enrich(
     """
 
     def timeline(rows: DataFrame, received_at: Column) -> DataFrame:
-        record = customers.record_rank().alias("record")
+        record = customers.record_rank(["name"]).alias("record")
         return customers.identified(rows).select("customer_id", received_at, record)
 
     def attach(tx: Transaction, events: DataFrame) -> None:
         is_copy = F.col("record").isNull()
         arrivals = events.where(~is_copy).select("customer_id", "received_at", "record")
         if CUSTOMER_ARRIVALS not in tx.names():
-            arrivals = arrivals.union(timeline(known, _zoneless(None)))
+            current = customers.current_fields(known, "record_version", "name")
+            arrivals = arrivals.union(timeline(current, _zoneless(None)))
         tx.append(CUSTOMER_ARRIVALS, arrivals)
         # Records have no place, so they sort before the copies received at the same instant.
         arrived = events.where(is_copy).withColumn("place", F.monotonically_increasing_id())
@@ -169,12 +170,15 @@ def enrich(
     return sink.start(union_all([cleaned, timeline(records, F.col("received_at"))]), attach)
 
 
-def _advance_clock(tx: Transaction, seen: datetime | None) -> datetime | None:
-    """Move the query's stored clock forward to a time that it has seen, and return the clock."""
-    if seen is not None:
-        tx.progress["clock"] = max(seen.isoformat(), tx.progress.get("clock", ""))
+def _clock(tx: Transaction) -> datetime | None:
+    """The greatest ``updated_at`` that the query has seen, which is committed with its tables."""
     return datetime.fromisoformat(tx.progress["clock"]) if "clock" in tx.progress else None
 
 
+def _advance_clock(tx: Transaction, seen: datetime | None) -> None:
+    if seen is not None:
+        tx.progress["clock"] = max(seen, _clock(tx) or seen).isoformat()
+
+
 def _zoneless(time: datetime | None) -> Column:
     return F.lit(time and time.isoformat()).cast("timestamp_ntz")

@@ -1,6 +1,8 @@
 """The command line, run inside the tests' session."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +19,12 @@ def test_every_job_is_a_documented_command(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_exactly_the_jobs():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    section = readme.partition("\n## Jobs\n")[2].partition("\n## ")[0]
+    assert sorted(re.findall(r"^\| `(\w+)` ", section, re.MULTILINE)) == sorted(jobs())
+
+
 def test_files_become_a_warehouse_that_can_be_queried(spark, tmp_path, warehouse, capsys):
     lines = [
         HEADER,

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from feedworks.plans import landing
 from feedworks.statements import statement
 from feedworks.streaming import backfills, orders
+from feedworks.streaming.inbox import read_inbox
 from feedworks.streaming.live import follow
 from feedworks.streaming.sink import WarehouseSink
 from tests import feeds
@@ -92,6 +93,17 @@ def test_arriving_csv_files_land_once(inbox, warehouse):
     assert warehouse.read(landing.REFUSED_LINES).count() == 2
 
 
+def test_a_stream_merges_its_small_files_now_and_then(spark, inbox, warehouse, tmp_path):
+    sink = WarehouseSink(warehouse, str(tmp_path / "checkpoint"), tidy_every=2)
+    for number in range(3):
+        inbox.deliver("order_batches", in_batch(number, order(0), order(number)))
+        copies = read_inbox(spark, str(inbox.folder), "order_batches")
+        orders.drop_replays(copies, sink).awaitTermination()
+    assert len(warehouse.snapshot().folders(orders.DISTINCT_COPIES)) == 2
+    stored = warehouse.read(orders.DISTINCT_COPIES)
+    assert sorted(row.order_id for row in stored.collect()) == [0, 1, 2]
+
+
 def test_a_running_query_lists_and_clears_stalled_orders(inbox, warehouse):
     steps = [
         ([order(2, hours=72)], {}),
