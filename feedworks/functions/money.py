@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 # Characters that senders put into amounts and that carry no value.
 IGNORED_CHARACTERS = "$,|"
 
-# Spark's own cast would also take "NaN", "12d" and hexadecimal floats.
-_DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+# Spark's casts check the form of a number, but would also take tabs, "NaN", "12d" and "0x1p3".
+_ONLY_MONEY_CHARACTERS = rf"\A[-+.0-9eE {IGNORED_CHARACTERS}]++\z"
 
 
 def _number_text(text: Column) -> Column:
+    """Text for a numeric cast, which ignores outer spaces; null if it has a foreign character."""
+    number = F.when(text.rlike(_ONLY_MONEY_CHARACTERS), text)
     for character in IGNORED_CHARACTERS:
-        text = F.replace(text, F.lit(character))
-    return F.regexp_extract(F.trim(text), _DECIMAL_NUMBER, 0)
+        number = F.replace(number, F.lit(character))
+    return number
 
 
 def parse_money(text: Column) -> Column:

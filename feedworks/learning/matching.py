@@ -159,10 +159,11 @@ def fit_match_rates(
     """Estimate m per level, and the share of all pairs that match, from counts of patterns.
 
     A pattern has a level per field, so there are at most 64. Pairs that are no candidates are taken
-    not to match. The first guess is that half of those which agree on two fields do.
+    not to match. The first guess at a pattern's matches is its count beyond what chance explains.
     """
+    known = {each: [at for at in zip(LEVELS, each) if at in by_chance] for each in patterns}
     matching = {
-        pattern: count / 2 if sum(at not in ("different", "missing") for at in pattern) > 1 else 0.0
+        pattern: max(count - all_pairs * math.prod(by_chance[at] for at in known[pattern]), 0.0)
         for pattern, count in patterns.items()
     }
     for _ in range(_ITERATIONS):
@@ -175,7 +176,7 @@ def fit_match_rates(
             for field, level in by_chance
         }
         for pattern, count in patterns.items():
-            known = [level for level in zip(LEVELS, pattern) if level in rates]
-            odds = share / (1 - share) * math.prod(rates[at] / by_chance[at] for at in known)
+            evidence = math.prod(rates[at] / by_chance[at] for at in known[pattern])
+            odds = share / (1 - share) * evidence
             matching[pattern] = count * odds / (1 + odds)
     return rates, share

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.learning.evaluation import last_day, report_quality
 from feedworks.model.shop import Shop
-from feedworks.operators.joins import broadcast_if_few, union_all
+from feedworks.operators.joins import broadcast_if_small, union_all
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
@@ -72,7 +72,7 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
             F.row_number().over(overall.orderBy(*by_buyers)).alias("place"),
         )
     )
-    catalogue = broadcast_if_few(catalogue)
+    catalogue = broadcast_if_small(catalogue)
 
     def leaders(place: str, *scope: str) -> DataFrame:
         owners = purchases.groupBy("customer_id", *scope).agg(F.count("*").alias("owned"))

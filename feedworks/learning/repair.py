@@ -9,19 +9,20 @@ ambiguous on their own.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.common import as_rows, constant_map
+from feedworks.functions.common import as_rows, constant_map, once
 from feedworks.functions.dates import parse_date
 from feedworks.functions.money import parse_money
 from feedworks.functions.text import text_shape
 from feedworks.learning.evaluation import report_quality
 from feedworks.model import orders
 from feedworks.model.shop import Shop
-from feedworks.operators.joins import broadcast_if_few, salted_join, union_all
+from feedworks.operators.joins import broadcast_if_small, salted_join, union_all
 from feedworks.operators.skew import heavy_keys
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
@@ -37,67 +38,76 @@ _USUAL_SHARE = 0.05
 
 
 @dataclass(frozen=True)
-class _Reading:
-    """One way to read a text: the value, and the numbered class of values that it falls in."""
+class _Field:
+    """How the texts of one column can be read, and what speaks for a reading."""
 
-    value: Column
-    evidence: Column
+    name: str
+    rewrites: dict[str, Column]  # by rule, the text as cleaning expects it; null if inapplicable
+    parse: Callable[[Column], Column]
+    classify: Callable[[Column], Column]  # the numbered class of values that a value falls in
 
 
-def _price_readings() -> dict[str, _Reading]:
+def _price_field() -> _Field:
+    """A price is classed by its ratio to the list price."""
     text = F.trim("price")
-    amounts = {
+    rewrites = {
         AS_CLEANED: text,
         "decimal_comma": F.when(text.rlike(r"\d,\d\d?\z"), F.translate(text, ",.", ".")),
-        "brackets_as_minus": F.concat(F.lit("-"), F.regexp_extract(text, r"\A\((.*)\)\z", 1)),
+        "brackets_as_minus": _rewritten(text, r"\A\((.*)\)\z", "-$1"),
         "without_unit": F.when(
             text.rlike(r"\A[\p{L}\p{Sc}&&[^$]]|[\p{L}\p{Sc}&&[^$]]\z"),
             F.regexp_replace(text, r"\A[\p{L}\p{Sc}]{1,3}|[\p{L}\p{Sc}]{1,3}\z", ""),
         ),
     }
 
-    def reading(amount: Column) -> _Reading:
-        ratio = F.try_divide(F.abs(amount), "list_price")
-        return _Reading(amount, _clamped(F.rint(F.log(ratio) * 4), 40))
+    def classify(amount: Column) -> Column:
+        return _clamped(F.rint(F.log(F.try_divide(F.abs(amount), "list_price")) * 4), 40)
 
-    return {rule: reading(parse_money(number)) for rule, number in amounts.items()}
+    return _Field("price", rewrites, parse_money, classify)
 
 
-def _date_readings() -> dict[str, _Reading]:
+def _date_field() -> _Field:
+    """A date is classed by the number of days from it to ``updated_at``."""
     text = F.trim("order_date")
     long_year, short_year = (rf"\A(\d\d?)[./-](\d\d?)[./-](\d{{{digits}}})\z" for digits in (4, 2))
-    layouts = {
-        "day_first": (long_year, "$3-$2-$1"),
-        "month_first": (r"\A(\d\d?)[.-](\d\d?)[.-](\d{4})\z", "$3-$1-$2"),
-        "day_first_short_year": (short_year, "20$3-$2-$1"),
-        "month_first_short_year": (short_year, "20$3-$1-$2"),
-        "year_first": (r"\A(\d{4})[./]?(\d\d)[./]?(\d\d)\z", "$1-$2-$3"),
-        "without_time": (r"\A(\d{4}-\d\d-\d\d)[T ].*\z", "$1"),
-    }
-    texts = {AS_CLEANED: text} | {
-        rule: F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
-        for rule, (pattern, iso) in layouts.items()
+    rewrites = {
+        AS_CLEANED: text,
+        "day_first": _rewritten(text, long_year, "$3-$2-$1"),
+        "month_first": _rewritten(text, r"\A(\d\d?)[.-](\d\d?)[.-](\d{4})\z", "$3-$1-$2"),
+        "day_first_short_year": _rewritten(text, short_year, "20$3-$2-$1"),
+        "month_first_short_year": _rewritten(text, short_year, "20$3-$1-$2"),
+        "year_first": _rewritten(text, r"\A(\d{4})[./]?(\d\d)[./]?(\d\d)\z", "$1-$2-$3"),
+        "without_time": _rewritten(text, r"\A(\d{4}-\d\d-\d\d)[T ].*\z", "$1"),
     }
 
-    def reading(day: Column) -> _Reading:
-        lag = F.datediff(F.col("updated_at").cast("date"), day)
-        return _Reading(day, _clamped(lag, 400))
+    def classify(day: Column) -> Column:
+        return _clamped(F.datediff(F.col("updated_at").cast("date"), day), 400)
 
-    return {rule: reading(parse_date(iso)) for rule, iso in texts.items()}
+    return _Field("order_date", rewrites, parse_date, classify)
 
 
-def _status_readings() -> dict[str, _Reading]:
+def _status_field() -> _Field:
+    """All allowed statuses are of one class."""
     status = orders.clean_status()
-    labels = {AS_CLEANED: F.when(status.isin(*orders.ALLOWED_STATUSES), status)}
+    rewrites = {AS_CLEANED: status}
     for label in orders.ALLOWED_STATUSES:
         edits = F.levenshtein(status, F.lit(label), _MAX_STATUS_EDITS)
-        labels[f"misspelt_{label}"] = F.when(edits > 0, label)
-    labels["blank"] = F.when(status.rlike(r"\A\s*\z"), orders.UNKNOWN_STATUS)
-    return {rule: _Reading(label, F.when(label.isNotNull(), 0)) for rule, label in labels.items()}
+        rewrites[f"misspelt_{label}"] = F.when(edits > 0, label)
+    rewrites["blank"] = F.when(status.rlike(r"\A\s*\z"), orders.UNKNOWN_STATUS)
+
+    def if_allowed(label: Column) -> Column:
+        return F.when(label.isin(*orders.ALLOWED_STATUSES), label)
+
+    return _Field("status", rewrites, if_allowed, lambda label: F.when(label.isNotNull(), 0))
+
+
+def _rewritten(text: Column, pattern: str, replacement: str) -> Column:
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, replacement))
 
 
 def _clamped(number: Column, bound: int) -> Column:
-    return F.when(number < -bound, -bound).when(number > bound, bound).otherwise(number)
+    within = F.when(number < -bound, -bound).when(number > bound, bound).otherwise(number)
+    return within.cast("int")
 
 
 def repair_unparsed_values(
@@ -112,24 +122,20 @@ def repair_unparsed_values(
     shop = Shop(spark, source)
     product = F.upper(F.trim("sku")).alias("product")
     prices = shop.table("sku_prices").groupBy(product).agg(F.avg("list_price").alias("list_price"))
-    readings = {
-        "price": _price_readings(),
-        "order_date": _date_readings(),
-        "status": _status_readings(),
-    }
-    classes = {
-        f"{name}_class": rules[AS_CLEANED].evidence.cast("int") for name, rules in readings.items()
-    }
-    copies = orders.newest_copies(shop.raw_orders).withColumn("product", product)
-    copies = materialize(
-        copies.join(broadcast_if_few(prices), "product", "left")
-        .select("order_id", "updated_at", "list_price", *readings)
-        .withColumns(classes)
-    )
-    seen = _class_counts(copies, list(readings))
-    doubtful = materialize(
-        union_all(_doubtful(copies, name, rules, seen[name]) for name, rules in readings.items())
+    fields = [_price_field(), _date_field(), _status_field()]
+    names = [field.name for field in fields]
+    copies = (
+        orders.newest_copies(shop.raw_orders)
+        .withColumn("product", product)
+        .join(broadcast_if_small(prices), "product", "left")
+        .select("order_id", "updated_at", "list_price", *names)
     )
+    for field in fields:
+        copies = copies.withColumn("value", once(field.parse(field.rewrites[AS_CLEANED])))
+        copies = copies.withColumn(f"{field.name}_class", field.classify(F.col("value")))
+    copies = materialize(copies.drop("value"))
+    seen = _class_counts(copies, names)
+    doubtful = materialize(union_all(_doubtful(copies, each, seen[each.name]) for each in fields))
     with Warehouse(spark, warehouse).transaction() as tx:
         habits = tx.replace("repair_rules", _vote(doubtful))
         stored = tx.replace("value_repairs", _decide(doubtful, habits))
@@ -151,7 +157,7 @@ def _class_counts(copies: DataFrame, names: list[str]) -> dict[str, Counter]:
     return counts
 
 
-def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], seen: Counter) -> DataFrame:
+def _doubtful(copies: DataFrame, field: _Field, seen: Counter) -> DataFrame:
     """The texts outside the usual classes, with their possible readings and how each fits."""
     shares = constant_map({number: count / seen.total() for number, count in seen.items()})
     usual = [number for number, count in seen.items() if count >= _USUAL_SHARE * seen.total()]
@@ -160,26 +166,33 @@ def _doubtful(copies: DataFrame, name: str, rules: dict[str, _Reading], seen: Co
         share = F.coalesce(shares.cast("map<int,double>")[number], F.lit(0.0))
         return F.when(number.isNull(), 1.0).otherwise(share + 1e-6)
 
-    options = F.array(
+    def read(rewrite: Column) -> Column:
+        return rewrite.withField("value", field.parse(rewrite["text"]))
+
+    def weighed(reading: Column) -> Column:
+        return F.struct(
+            reading["rule"].alias("rule"),
+            reading["value"].cast("string").alias("value"),
+            fit(field.classify(reading["value"])).alias("fit"),
+        )
+
+    name = field.name
+    rewrites = F.array(
         *(
-            F.struct(
-                F.lit(rule).alias("rule"),
-                reading.value.cast("string").alias("value"),
-                reading.evidence.cast("int").alias("class"),
-            )
-            for rule, reading in rules.items()
+            F.struct(F.lit(rule).alias("rule"), text.alias("text"))
+            for rule, text in field.rewrites.items()
         )
     )
-    possible = F.filter(options, lambda option: option["value"].isNotNull())
-    fitted = F.transform(possible, lambda option: option.withField("fit", fit(option["class"])))
+    readings = F.transform(F.filter(rewrites, lambda each: each["text"].isNotNull()), read)
+    options = F.transform(F.filter(readings, lambda each: each["value"].isNotNull()), weighed)
     unusual = F.col(name).isNotNull() & ~F.col(f"{name}_class").isin(usual).eqNullSafe(True)
     return copies.where(unusual).select(
         "order_id",
         F.lit(name).alias("column_name"),
         F.col(name).alias("raw_value"),
         text_shape(F.trim(name)).alias("shape"),
-        rules[AS_CLEANED].value.cast("string").alias("cleaned_value"),
-        fitted.alias("options"),
+        field.parse(field.rewrites[AS_CLEANED]).cast("string").alias("cleaned_value"),
+        options.alias("options"),
     )
 
 

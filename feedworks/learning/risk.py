@@ -26,13 +26,14 @@ def predict_cancellation(
     priced = shop.join_prices(shop.dated_orders.dropna(subset="order_id"))
     status, numbers = F.col("status"), ["quantity", "price"]
     products = [F.concat_ws("=", F.lit(name), name) for name in ("sku", "product_line")]
+    tags = shop.current("tags").withColumn("tags", distinct_tags("tags"))
     cases = materialize(
-        shop.join_customers(priced, shop.current("tags")).select(
+        shop.join_customers(priced, tags).select(
             "order_id",
             "order_date",
             status.isin("pending", "shipped").alias("is_open"),
             F.when(status.isin("completed", "cancelled"), status == "cancelled").alias("label"),
-            F.concat(F.array(*products), distinct_tags("tags")).alias("words"),
+            F.concat(F.array(*products), F.coalesce("tags", F.array())).alias("words"),
             *(F.log1p(F.abs(F.col(name).cast("double"))).alias(name) for name in numbers),
         )
     )

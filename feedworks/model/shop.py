@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.common import once
 from feedworks.model import customers, orders, revenue
-from feedworks.operators.joins import broadcast_if_few, salted_join
+from feedworks.operators.joins import broadcast_if_small, salted_join
 from feedworks.operators.skew import heavy_keys
 from feedworks.sources.tables import read_table
 
@@ -89,7 +89,7 @@ class Shop:
 
     def join_prices(self, order_rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the product_line and list_price of the skus that are listed exactly."""
-        return order_rows.join(broadcast_if_few(self.table("sku_prices")), "sku", how)
+        return order_rows.join(broadcast_if_small(self.table("sku_prices")), "sku", how)
 
     def join_customers(
         self, order_rows: DataFrame, records: DataFrame, how: str = "left", booked: bool = False

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.ordering import with_neighbours
@@ -15,27 +15,36 @@ def missing_runs(rows: DataFrame, column: str) -> DataFrame:
     before the shuffle. The work never depends on the length of a gap.
     """
     value = F.col(column).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
     words = (
         rows.where(value.isNotNull())
         .groupBy(value.bitwiseAND(-64).alias("base"))
-        .agg(F.bit_or(bit).alias("bits"))
+        .agg(F.bit_or(_shifted(1, value.bitwiseAND(63))).alias("bits"))
     )
-    highest_before = F.col("previous.base") + (F.length(F.bin("previous.bits")) - 1)
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.bit_get("bits", at) == 1)
-    present = F.transform(offsets, lambda at: F.col("base") + at)
-    steps = F.zip_with(
-        F.array_prepend("present", highest_before),
-        "present",
-        lambda low, high: F.struct(low.alias("low"), high.alias("high")),
+    # A gap can only end at a set bit whose lower neighbour is not set. It starts after the highest
+    # set bit below that one, in the same word or else in the one before.
+    bits, at = F.col("bits"), F.col("at")
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    below = bits.bitwiseAND(F.bitwise_not(_shifted(-1, at)))
+    low = F.when(below != 0, F.col("base") + _highest_bit(below)).otherwise(
+        F.col("previous.base") + _highest_bit(F.col("previous.bits"))
     )
     return (
         with_neighbours(words, ["base"])
-        .withColumn("present", present)
-        .select(F.inline(F.filter(steps, lambda step: F.try_add(step.low, F.lit(1)) < step.high)))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get(run_starts, at) == 1)
+        .select((low + 1).alias("gap_start"), (F.col("base") + at).alias("present"))
+        .where(F.col("gap_start") < F.col("present"))
         .select(
-            (F.col("low") + 1).alias("gap_start"),
-            (F.col("high") - 1).alias("gap_end"),
-            F.try_subtract("high", F.col("low") + 1).alias("missing_ids"),
+            "gap_start",
+            (F.col("present") - 1).alias("gap_end"),
+            F.try_subtract("present", "gap_start").alias("missing_ids"),
         )
     )
+
+
+def _shifted(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), places.cast("int"))
+
+
+def _highest_bit(bits: Column) -> Column:
+    return F.length(F.bin(bits)) - 1

@@ -1,4 +1,4 @@
-"""Joins that stay balanced under skew and broadcast only what has been counted."""
+"""Joins that stay balanced under skew and broadcast only what has been measured."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.functions.common import total
 from feedworks.operators.skew import HeavyKeys
 
-# For rows of a few numbers each: about 100 MB as a hash table.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# About what a row of a few numbers takes in a hash table.
+_BYTES_PER_ROW = 64
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -19,20 +22,22 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count narrow rows and mark them for broadcast if they are few; else the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure rows of numbers and texts, and mark them for broadcast unless they are too large."""
+    lengths = [total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    size = rows.agg(sum(lengths, F.count("*") * _BYTES_PER_ROW)).first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def narrow_to(
-    rows: DataFrame, wanted: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Thin rows out ahead of a shuffle, keeping at least those whose key occurs in ``wanted``.
 
     Null matches null. When ``wanted`` is too large to broadcast, all rows are kept: filtering them
     would cost the very shuffle that it is meant to shrink.
     """
-    if wanted.count() > max_rows:
+    if wanted.count() * _BYTES_PER_ROW > max_bytes:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

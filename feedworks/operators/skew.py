@@ -41,11 +41,12 @@ class HeavyKeys:
 
 
 def heavy_keys(
-    rows: DataFrame, columns: Sequence[str], sample: float = SAMPLE_SHARE, min_sampled: int = 100
+    rows: DataFrame, columns: Sequence[str], sample: float = SAMPLE_SHARE, min_sampled: int = 500
 ) -> HeavyKeys:
     """Estimate which keys would fill more than half a shuffle task on their own.
 
-    By that definition there are at most two per task, which bounds what is collected.
+    By that definition there are at most two per task, which bounds what is collected. A key with
+    fewer than ``min_sampled`` rows in the sample is done sooner than it could be split.
     """
     slots = 2 * shuffle_width(rows.sparkSession)
     counts = (

@@ -14,7 +14,7 @@ from feedworks.model import orders
 from feedworks.model.shop import Shop
 from feedworks.operators import profile
 from feedworks.operators.gaps import missing_runs
-from feedworks.operators.joins import broadcast_if_few, union_all
+from feedworks.operators.joins import broadcast_if_small, union_all
 from feedworks.operators.skew import frequent_values
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
@@ -163,7 +163,7 @@ def order_batch_drift(spark: SparkSession, source: str, tolerance: float = 0.1)
     share, is_stored = F.col("count") / F.col("rows"), F.col("batch_no").isNull()
     usual = F.sum(F.when(is_stored, share).otherwise(0)).over(Window.partitionBy("trait", "value"))
     return (
-        counts.join(broadcast_if_few(sizes), F.col("batch_no").eqNullSafe(F.col("sized")))
+        counts.join(broadcast_if_small(sizes), F.col("batch_no").eqNullSafe(F.col("sized")))
         .withColumn("excess", F.greatest(share - usual, F.lit(0.0)))
         .where(~is_stored)
         .groupBy("batch_no", "trait")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.common import as_rows, once
 from feedworks.model import customers, orders, revenue
 from feedworks.model.shop import Shop
+from feedworks.operators.dedup import highest_ranked
 from feedworks.sources.warehouse import Warehouse
 
 
@@ -157,13 +158,10 @@ def rejected_orders(spark: SparkSession, source: str, warehouse: str | None = No
 
     The stored table keeps each rejected copy whole, so that it can be sent back or repaired.
     """
-    copies = Shop(spark, source).raw_orders.withColumn("usable", orders.is_usable())
-    rejected = (
-        orders.newest_copies(copies, had_usable_copy=F.bool_or("usable"))
-        .withColumn("reason", once(orders.rejection_reason()))
-        .where(F.col("reason").isNotNull())
-    )
-    stored = Warehouse(spark, warehouse).replace("rejected_orders", rejected)
+    copies = Shop(spark, source).raw_orders.withColumn("reason", once(orders.rejection_reason()))
+    usable, rank = F.col("reason").isNull(), F.struct(*orders.COPY_RANK, "reason")
+    newest = highest_ranked(copies, ["order_id"], rank, had_usable_copy=F.bool_or(usable))
+    stored = Warehouse(spark, warehouse).replace("rejected_orders", newest.where(~usable))
     return stored.select(
         "order_id", "customer_id", "quantity", "price", "reason", "had_usable_copy"
     )

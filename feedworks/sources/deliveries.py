@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks import schemas
-from feedworks.operators.joins import broadcast_if_few
+from feedworks.operators.joins import broadcast_if_small
 from feedworks.sources.files import FileSystem
 from feedworks.sources.scratch import materialize
 
@@ -118,21 +118,21 @@ def read_lines(
         return lines_of(read_deliveries(spark, feed), header, parsing_tasks(spark, feed))
     require_feed(spark, feed)
     texts = spark.read.text(feed, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        texts.where(F.col("_metadata.file_size") >= from_bytes).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_path").alias("object_key"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
+    lines = texts.where(F.col("_metadata.file_size") >= from_bytes).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    as_header = F.when(F.col("split") == 0, header(F.col("line")))
+    lines = materialize(lines.withColumn("as_header", as_header))
     in_file = Window.partitionBy("file_id").orderBy("split")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     splits = lines.groupBy("file_id", "split").agg(
         F.count("*").alias("lines"),
         F.min("place").alias("first_place"),
-        F.min_by(header(F.col("line")), "place").alias("header"),
+        F.min_by("as_header", "place").alias("header"),
     )
     splits = splits.select(
         "file_id",
@@ -140,6 +140,6 @@ def read_lines(
         F.first("header").over(in_file).alias("header"),
         (lines_before - F.col("first_place") + 1).alias("shift"),
     )
-    return lines.join(broadcast_if_few(materialize(splits)), ["file_id", "split"]).select(
+    return lines.join(broadcast_if_small(materialize(splits)), ["file_id", "split"]).select(
         *_FILE_COLUMNS, (F.col("place") + F.col("shift")).alias("line_no"), "line"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedworks.operators.joins import broadcast_if_few
+from feedworks.operators.joins import broadcast_if_small
 from feedworks.operators.ordering import with_running
 from feedworks.operators.skew import heavy_keys
 from feedworks.sources import deliveries
@@ -101,5 +101,5 @@ def _unless_broken(pieces: DataFrame) -> DataFrame:
         .where(~F.col("is_sound"))
         .select("file_id", "object_key", F.lit("").alias("body"))
     )
-    sound = pieces.join(broadcast_if_few(broken.select("file_id")), "file_id", "left_anti")
+    sound = pieces.join(broadcast_if_small(broken.select("file_id")), "file_id", "left_anti")
     return sound.select(*broken.columns).union(broken)

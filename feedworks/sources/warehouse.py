@@ -9,6 +9,7 @@ writes to a warehouse at a time; any number may read.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -24,6 +25,8 @@ from feedworks.sources.buckets import read_bucketed, write_bucketed
 from feedworks.sources.files import FileSystem, child
 from feedworks.sources.scratch import scratch_folder, write_split
 
+log = logging.getLogger(__name__)
+
 _SMALL_PART_BYTES = 256 * 2**20
 
 
@@ -263,6 +266,7 @@ class Warehouse:
         draft = child(self._commits, f"{uuid.uuid4().hex}.draft")
         self._files.write_text(draft, json.dumps(record))
         self._files.rename(draft, child(self._commits, f"{number + 1:012d}.json"))
+        log.info("commit %d to %s: %s", number + 1, self.location, ", ".join(tx.written))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may be deleted once nothing is running."""

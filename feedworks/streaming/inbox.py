@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import schemas
+from feedworks.session import default_settings
 from feedworks.sources.deliveries import as_deliveries
 from feedworks.sources.files import FileSystem, child
 from feedworks.sources.scratch import scratch_folder, scratch_scope, write_split
@@ -15,6 +16,8 @@ from feedworks.sources.tables import read_table
 from feedworks.sources.warehouse import Warehouse
 from feedworks.streaming.sink import WarehouseSink
 
+_BYTES_PER_PARTITION = 64 * 2**20
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive under ``<inbox>/<table>``, with the table's schema."""
@@ -58,7 +61,10 @@ def replay(
 
         streams = [read_inbox(spark, inbox, table) for table in increments]
         sink = WarehouseSink(warehouse, child(folder, "checkpoint"))
-        for number in sorted(deliveries) or [0]:
-            for table, name in deliveries.get(number, []):
-                files.rename(child(held, table, name), child(inbox, table, str(number)))
-            start(*streams, sink=sink).awaitTermination()
+        # Spark does not adapt a stream's shuffles to the data, and its default of 200 rarely fits.
+        width = max(spark.sparkContext.defaultParallelism, files.size(held) // _BYTES_PER_PARTITION)
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            for number in sorted(deliveries) or [0]:
+                for table, name in deliveries.get(number, []):
+                    files.rename(child(held, table, name), child(inbox, table, str(number)))
+                start(*streams, sink=sink).awaitTermination()

@@ -236,20 +236,23 @@ def test_planted_second_registrations_score_high_and_strangers_low(spark, medium
         and row["name"]
         and row["address"]
         and all(row["address"].values())
-    ][:120]
+    ][:160]
     # Made-up second registrations: a new mailbox, a typing slip as well, or a move.
     elsewhere = {"city": "Farby", "state": "ZZ", "zip": None}
     planted = []
-    for number, row in enumerate(originals):
+    for number, row in enumerate(originals[:120]):
         fresh = {"email": f"again{number}@shop.example"}
         ways = [fresh, fresh | {"name": row["name"].strip() + "x"}, {"address": elsewhere}]
         planted.append(row | ways[number % 3] | {"customer_id": -row["customer_id"]})
+    # Made-up second registrations that share nothing but the personal mailbox.
+    renamed = [customer(-row["customer_id"], email=row["email"]) for row in originals[120:]]
     colleagues = [customer(10**6 + n, email="desk@shop.example", address=None) for n in range(30)]
-    source = write_source(tmp_path, raw_customers=records + planted + colleagues)
+    source = write_source(tmp_path, raw_customers=records + planted + renamed + colleagues)
 
     found = probabilistic_customer_matching(spark, source).where("match_probability > 0.5")
     likely = {(row.customer_id_a, row.customer_id_b) for row in found.collect()}
     assert sum((row["customer_id"], -row["customer_id"]) in likely for row in planted) >= 114
+    assert sum((row["customer_id"], -row["customer_id"]) in likely for row in renamed) >= 38
     assert not [pair for pair in likely if pair[1] >= 10**6]
     assert len(likely) < 0.12 * len(records)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedworks.operators.components import connected_components, star_edges
 from feedworks.operators.dedup import latest_per_key
 from feedworks.operators.gaps import missing_runs
-from feedworks.operators.joins import broadcast_if_few, narrow_to, salted_join
+from feedworks.operators.joins import broadcast_if_small, narrow_to, salted_join
 from feedworks.operators.ordering import with_neighbours, with_running
 from feedworks.operators.similarity import near_duplicates
 from feedworks.operators.skew import HeavyKeys, frequent_values, heavy_keys, with_group_totals
@@ -46,7 +46,7 @@ def skewed(spark):
 def groups(request, skewed):
     if request.param == "unsplit":
         return HeavyKeys(("key",), {})
-    return heavy_keys(skewed, ["key"], sample=1.0)
+    return heavy_keys(skewed, ["key"], sample=1.0, min_sampled=100)
 
 
 def test_only_flooding_keys_are_heavy(skewed):
@@ -72,7 +72,7 @@ def test_salted_join_equals_a_plain_one(spark, skewed, groups, how):
 
 
 def test_salted_join_shares_a_heavy_key_between_tasks(spark, skewed):
-    heavy = heavy_keys(skewed, ["key"], sample=1.0)
+    heavy = heavy_keys(skewed, ["key"], sample=1.0, min_sampled=100)
     joined = salted_join(skewed, spark.range(300).toDF("key"), heavy, "at")
     tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
     assert Counter(key for key, _ in tasks)[7] > 2
@@ -109,11 +109,14 @@ def test_frequent_values_are_exact(skewed):
     assert_same_rows(frequent_values(skewed, ["key", "amount"], 0.1).collect(), expected)
 
 
-def test_only_counted_rows_are_broadcast(spark, skewed):
+def test_only_measured_rows_are_broadcast(spark, skewed):
     wanted = spark.createDataFrame([(None,), (7,)], "key bigint")
     assert {row.key for row in narrow_to(skewed, wanted, "key").collect()} == {None, 7}
-    assert narrow_to(skewed, wanted, "key", max_rows=1) is skewed
-    assert broadcast_if_few(wanted, max_rows=1) is wanted
+    assert narrow_to(skewed, wanted, "key", max_bytes=100) is skewed
+    assert broadcast_if_small(wanted, max_bytes=100) is wanted
+    assert broadcast_if_small(wanted, max_bytes=1000) is not wanted
+    wordy = wanted.withColumn("note", F.repeat(F.lit("x"), 1000))
+    assert broadcast_if_small(wordy, max_bytes=1000) is wordy
 
 
 @pytest.mark.parametrize(
