@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from feedworks.functions.common import constant_map
 from feedworks.session import shuffle_width
 
-SAMPLE_SHARE = 0.01
+# Session settings: the share of rows that is searched for heavy keys, and the number of rows below
+# which a key is done sooner than it could be split.
+SAMPLE_SHARE = "spark.feedworks.skew.sampleShare"
+MIN_HEAVY_ROWS = "spark.feedworks.skew.minRows"
+_DEFAULTS = {SAMPLE_SHARE: "0.01", MIN_HEAVY_ROWS: "50000"}
 
 
 @dataclass(frozen=True)
@@ -41,20 +45,24 @@ class HeavyKeys:
 
 
 def heavy_keys(
-    rows: DataFrame, columns: Sequence[str], sample: float = SAMPLE_SHARE, min_sampled: int = 500
+    rows: DataFrame,
+    columns: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
 ) -> HeavyKeys:
-    """Estimate which keys would fill more than half a shuffle task on their own.
+    """Estimate from a sample which keys would fill more than half a shuffle task on their own.
 
-    By that definition there are at most two per task, which bounds what is collected. A key with
-    fewer than ``min_sampled`` rows in the sample is done sooner than it could be split.
+    By that definition there are at most two per task, which bounds what is collected. If the
+    columns are costly to derive, ``prepare`` can derive them for the sample alone.
     """
-    slots = 2 * shuffle_width(rows.sparkSession)
+    spark = rows.sparkSession
+    share, min_rows = (float(spark.conf.get(*setting)) for setting in _DEFAULTS.items())
+    slots = 2 * shuffle_width(spark)
     counts = (
-        rows.sample(fraction=sample, seed=0)
+        prepare(rows.sample(fraction=share, seed=0))
         .select(F.xxhash64(*columns).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_sampled)
+        .where(F.col("rows") >= min_rows * share)
     )
     largest = dict(counts.orderBy(F.desc("rows"), "key").limit(slots + 1).collect())
     sampled = largest.pop(None, 0)

@@ -9,7 +9,7 @@ from feedworks.functions.common import as_rows, once, total
 from feedworks.model import customers, orders, revenue
 from feedworks.model.shop import Shop
 from feedworks.operators.joins import narrow_to, union_all
-from feedworks.operators.skew import SAMPLE_SHARE, heavy_keys, with_group_totals
+from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.plans.build import build_derived_tables
 from feedworks.sources.warehouse import Snapshot, Warehouse
 
@@ -245,10 +245,9 @@ def suspected_double_orders(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Shop(spark, source)
     alike = ["customer_id", "sku", "quantity", "price", "order_date"]
-    sample = orders.clean(shop.raw_orders.sample(fraction=SAMPLE_SHARE, seed=0))
     grouped = with_group_totals(
         shop.clean_orders.select("order_id", *alike).dropna(),
-        heavy_keys(sample, alike, sample=1.0),
+        heavy_keys(shop.raw_orders, alike, prepare=orders.clean),
         first_order_id=F.min("order_id"),
         group_size=F.count("*"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,8 +15,13 @@ from pyspark.sql import SparkSession
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Whatever is not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("feedworks").config(map=dict(settings or {}))
+    """Start or join a session. Whatever is not given here is left to ``spark-submit``.
+
+    A run that was not started that way serves Spark's web page only if the settings ask for it.
+    """
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    usual = {} if is_submitted else {"spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName("feedworks").config(map=usual | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -18,9 +18,11 @@ from feedworks.sources.scratch import materialize
 LONG_FILE_BYTES = 256 * 2**20
 MAX_RECORD_BYTES = 64 * 2**20
 
+_LINES_PER_BLOCK = 1024
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
-# A stretch of a line that ends where a comma follows a closing brace.
-_STRETCH = rf'(?:{_STRING}|\}}(?!,)|[^"}}]++)*+\}}?'
+_STRETCH = rf'(?:{_STRING}|\}}(?!\s*+,)|[^"}}]++)*+\}}?'
+_LEADING_COMMA = r"\A[ \t\r\n]*+,"
 
 
 def read_objects(
@@ -57,27 +59,42 @@ def _bodies(spark: SparkSession, feed: str, json_lines: bool) -> DataFrame:
     return files.unionByName(_unless_broken(_cut_into_records(lines)))
 
 
-def _cut_into_records(lines: DataFrame) -> DataFrame:
-    """Cut files at the commas of their outer array, and bracket each piece as an array of its own.
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Split files wherever a comma follows an object, noting how each ``text`` changes the nesting.
 
-    A JSON string cannot span lines, so every line shows on its own how it changes the nesting. A
-    running sum of those changes tells which commas lie directly in the outer array.
+    A JSON string cannot span lines, so any block of lines shows on its own which of its braces are
+    inside strings.
     """
-    stretches = F.posexplode(F.regexp_extract_all("line", F.lit(_STRETCH), 0))
-    texts = lines.select("file_id", "object_key", "line_no", stretches.alias("place", "text"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    blocks = lines.groupBy("file_id", "object_key", block).agg(
+        F.array_join(in_order["line"], "\n").alias("lines")
+    )
+    texts = F.posexplode(F.regexp_extract_all("lines", F.lit(_STRETCH), 0))
     bare = F.regexp_replace("text", _STRING, "")
     nesting = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
-    texts = texts.where(F.col("text") != "").withColumn("nesting", nesting)
+    return (
+        blocks.select("file_id", "object_key", "block", texts.alias("place", "text"))
+        .where(F.col("text") != "")
+        .withColumn("nesting", nesting)
+    )
 
-    order, files = ["line_no", "place"], heavy_keys(lines, ["file_id"])
+
+def _cut_into_records(lines: DataFrame) -> DataFrame:
+    """Cut files at the commas of their outer array, and bracket each piece as an array of its own.
+
+    A running sum over the `_stretches` tells which commas lie directly in the outer array.
+    """
+    texts = materialize(_stretches(lines))
+    order, files = ["block", "place"], heavy_keys(texts, ["file_id"])
     sums = {"depth": F.col("nesting"), "offset": F.octet_length("text")}
-    is_cut = (F.col("depth") - F.col("nesting") == 1) & F.col("text").rlike(r"\A[ \t]*,")
+    is_cut = (F.col("depth") - F.col("nesting") == 1) & F.col("text").rlike(_LEADING_COMMA)
     start = F.when(is_cut, F.col("offset")).otherwise(0)
     placed = with_running(texts, order, files, sums)
     placed = with_running(placed, order, files, maxima={"piece": start})
 
     fits = F.col("offset") - F.col("piece") <= MAX_RECORD_BYTES
-    text = F.when(is_cut, F.regexp_replace("text", r"\A[ \t]*,", "[")).otherwise(F.col("text"))
+    text = F.when(is_cut, F.regexp_replace("text", _LEADING_COMMA, "[")).otherwise(F.col("text"))
     stretch = F.struct("offset", text.alias("text"))
     pieces = placed.groupBy("file_id", "object_key", "piece").agg(
         F.sort_array(F.collect_list(F.when(fits, stretch))).alias("stretches"),

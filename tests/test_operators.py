@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedworks.operators import skew
 from feedworks.operators.components import connected_components, star_edges
 from feedworks.operators.dedup import latest_per_key
 from feedworks.operators.gaps import missing_runs
@@ -21,10 +22,12 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture(autouse=True)
 def like_a_large_table(spark):
-    """Keep Spark from hiding the distributed paths by merging or broadcasting tiny inputs."""
+    """Keep tiny inputs from being merged, broadcast or thought too small to split."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        skew.SAMPLE_SHARE: "1",
+        skew.MIN_HEAVY_ROWS: "1",
     }
     with default_settings(spark, settings):
         yield
@@ -46,12 +49,12 @@ def skewed(spark):
 def groups(request, skewed):
     if request.param == "unsplit":
         return HeavyKeys(("key",), {})
-    return heavy_keys(skewed, ["key"], sample=1.0, min_sampled=100)
+    return heavy_keys(skewed, ["key"])
 
 
 def test_only_flooding_keys_are_heavy(skewed):
-    assert len(heavy_keys(skewed, ["key"], sample=1.0, min_sampled=1).parts) == 2
-    assert not heavy_keys(skewed, ["at"], sample=1.0, min_sampled=1)
+    assert len(heavy_keys(skewed, ["key"]).parts) == 2
+    assert not heavy_keys(skewed, ["at"])
     assert not heavy_keys(skewed.limit(0), ["key"])
 
 
@@ -72,7 +75,7 @@ def test_salted_join_equals_a_plain_one(spark, skewed, groups, how):
 
 
 def test_salted_join_shares_a_heavy_key_between_tasks(spark, skewed):
-    heavy = heavy_keys(skewed, ["key"], sample=1.0, min_sampled=100)
+    heavy = heavy_keys(skewed, ["key"])
     joined = salted_join(skewed, spark.range(300).toDF("key"), heavy, "at")
     tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
     assert Counter(key for key, _ in tasks)[7] > 2

@@ -7,6 +7,7 @@ import pytest
 
 import feedworks
 from feedworks.cli import jobs
+from feedworks.operators import skew
 from feedworks.sources.scratch import scratch_scope
 from feedworks.statements import statement
 from tests.compare import assert_matches_sql
@@ -19,8 +20,32 @@ STATEMENTS = {name: name for name in sorted(STATED & JOBS.keys())} | {
 }
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The jobs that treat heavy keys apart, and settings under which a few rows make a key heavy.
+SPLITTING_JOBS = [
+    *("orders_with_customers", "unattributed_orders", "suspected_double_orders"),
+    *("order_status_transitions", "customer_version_history", "stream_enrich_orders"),
+    *("customer_identity_clusters", "merged_customer_records", "near_duplicate_customers"),
+    *("feed_object_manifest", "revenue_by_location", "tag_spelling_variants"),
+    "infer_missing_cities",
+]
+SETTINGS = {
+    "usual": {},
+    "split": {
+        skew.SAMPLE_SHARE: "1",
+        skew.MIN_HEAVY_ROWS: "2",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+}
+CASES = [
+    *((tables, "usual", name) for tables in ("small", "awkward", "empty") for name in STATEMENTS),
+    *(("awkward", "split", name) for name in SPLITTING_JOBS),
+]
+
 
-def compare_with_statement(spark, source, name):
+def compare_with_statement(spark, source, settings, name):
+    for setting, value in SETTINGS[settings].items():
+        spark.conf.set(setting, value)
     with scratch_scope(spark):
         result = JOBS[name](spark, source)
         assert_matches_sql(result, source, statement(STATEMENTS[name]))
@@ -33,21 +58,20 @@ def compare_with_statement(spark, source, name):
 def comparisons(request, spark):
     """Start all selected cases. On tiny tables a job is mostly planning, which takes one core."""
     cases = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
+        tuple(item.callspec.params[part] for part in ("tables", "settings", "name"))
         for item in request.session.items
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(5)
     yield {
-        (tables, name): pool.submit(
-            compare_with_statement, spark.newSession(), request.getfixturevalue(tables), name
+        (tables, *rest): pool.submit(
+            compare_with_statement, spark.newSession(), request.getfixturevalue(tables), *rest
         )
-        for tables, name in cases
+        for tables, *rest in cases
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-def test_job_matches_its_statement(comparisons, tables, name):
-    comparisons[tables, name].result()
+@pytest.mark.parametrize("tables, settings, name", CASES)
+def test_job_matches_its_statement(comparisons, tables, settings, name):
+    comparisons[tables, settings, name].result()
