@@ -38,6 +38,12 @@ def band_sum(amount: str, sign: str) -> Column:
     return F.sum((scaled * F.col(sign)).try_cast("decimal(27,14)"))
 
 
+def net_sum(band_sum: str, sign: str) -> Column:
+    """Aggregate: `band_sum` over the elements of other totals, instead of over amounts."""
+    signed = F.when(F.col(sign) > 0, F.col(band_sum)).otherwise(-F.col(band_sum))
+    return F.sum(signed).cast(_BAND_SUM)
+
+
 def gathered(band: str, band_sum: str) -> Column:
     """Aggregate: the total made of one row per band. Rows without a sum add nothing."""
     lower_bands = F.array_repeat(F.lit(0).cast(_BAND_SUM), F.col(band))

@@ -39,9 +39,9 @@ _ORDER_LINES = """
 # Each changed customer as two ledger lines: what their tags receive now, and what they did before.
 _CUSTOMER_LINES = """
     stack(2,
-         1, order_count,         _account.record.tags, total_revenue,
-        -1, _before.order_count, _before.tags,         _before.total_revenue
-    ) AS (sign, order_count, tags, revenue)
+         1, _account.entries, _account.amounts, _account.record.tags,
+        -1, _before.entries,  _before.amounts,  _before.tags
+    ) AS (sign, order_count, amounts, tags)
 """
 
 
@@ -58,8 +58,15 @@ def update_summary(
     winners = COUNTED_COPIES.keep_newest(tx, counted, orders.copy_rank(_COUNTED_COLUMNS))
     lines = winners.selectExpr("order_id", *batch, _ORDER_LINES).where("price IS NOT NULL")
     lines = lines.withColumn("customer_id", revenue.account_id())
-    entries = F.when(F.col("order_id").isNotNull(), F.col("sign"))
-    movements = _movements(orders.clean(lines), ["customer_id", *batch], "line_total", entries)
+    band = exact_sums.band("line_total").alias("band")
+    movements = (
+        orders.clean(lines)
+        .groupBy("customer_id", *batch, band)
+        .agg(
+            F.expr("sum(sign) FILTER (WHERE order_id IS NOT NULL)").alias("entries"),
+            exact_sums.band_sum("line_total", "sign").alias("amount"),
+        )
+    )
 
     rank = customers.record_rank(["tags" if with_tags else "name"])
     ranked = customers.identified(records).select("customer_id", *batch, rank.alias("record"))
@@ -80,11 +87,7 @@ def update_summary(
         "_account": F.col("after"),
     }
     if with_tags:
-        columns["_before"] = F.struct(
-            F.col("before.entries").alias("order_count"),
-            "before.record.tags",
-            exact_sums.value("before.amounts").alias("total_revenue"),
-        )
+        columns["_before"] = F.struct("before.entries", "before.amounts", "before.record.tags")
     rows = revised.withColumns(columns).drop("before", "after")
     return SUMMARY.upsert(tx, rows, deleted=F.col("order_count") < 1)
 
@@ -102,9 +105,17 @@ def update_tag_revenue(tx: Transaction, copies: DataFrame, records: DataFrame) -
         .withColumn("tag", F.explode("tags"))
         .where("tag <> ''")
     )
+    movements = (
+        lines.select("*", F.posexplode_outer("amounts").alias("band", "amount"))
+        .groupBy("tag", *batch, "band")
+        .agg(
+            F.expr("sum(sign) FILTER (WHERE coalesce(band, 0) = 0)").alias("entries"),
+            exact_sums.net_sum("amount", "sign").alias("amount"),
+        )
+    )
     revised = TAG_REVENUE.revise(
         tx,
-        _movements(lines, ["tag", *batch], "revenue", F.col("sign")),
+        movements,
         change=F.struct(*_net_movement()),
         stored=F.col("_account"),
         combine=lambda account, change: F.struct(*_posted(account, change)),
@@ -120,15 +131,8 @@ def _batch_of(rows: DataFrame) -> list[str]:
     return [BATCH] if BATCH in rows.columns else []
 
 
-def _movements(lines: DataFrame, keys: list[str], amount: str, entries: Column) -> DataFrame:
-    """Total signed ledger lines per key and band of magnitude."""
-    return lines.groupBy(*keys, exact_sums.band(amount).alias("band")).agg(
-        F.sum(entries).alias("entries"), exact_sums.band_sum(amount, "sign").alias("amount")
-    )
-
-
 def _net_movement() -> list[Column]:
-    """Aggregates: the `_movements` of one key as the fields of an account."""
+    """Aggregates: a key's movements, one per band of magnitude, as the fields of an account."""
     amounts = exact_sums.gathered("band", "amount")
     return [total("entries").alias("entries"), amounts.alias("amounts")]
 

@@ -68,7 +68,7 @@ class KeyedTable:
         """
         self.compact(tx)
         groups = [self.key, BATCH] if BATCH in incoming.columns else [self.key]
-        before = F.when(F.lit(False), change)
+        before = F.when(F.lit(False), change)  # a null of the state's type
         if self.exists(tx):
             versions = self._versions(tx, incoming if keys is None else keys, stored)
             incoming, before = union_all([versions, incoming]), F.max_by("_stored", "_written")

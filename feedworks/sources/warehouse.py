@@ -151,13 +151,16 @@ class Transaction(Snapshot):
 
         ``tables`` gives each table's columns. With ``replace`` their earlier contents go.
         """
-        takers = {
-            column: [name for name, columns in tables.items() if column in columns]
-            for column in rows.columns
-        }
         part = F.col("part")
-        kept = [F.when(part.isin(names), F.col(c)).alias(c) for c, names in takers.items() if names]
-        routed = rows.withColumn("part", to).select(*kept, part)
+
+        def if_wanted(column: str) -> Column:
+            takers = [name for name, columns in tables.items() if column in columns]
+            if len(takers) == len(tables):
+                return F.col(column)
+            return F.when(part.isin(takers), F.col(column)).alias(column)
+
+        wanted = dict.fromkeys(column for columns in tables.values() for column in columns)
+        routed = rows.withColumn("part", to).select(*map(if_wanted, wanted), part)
         written = self._write_parts(next(iter(tables)), routed, part)
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])

@@ -1,8 +1,11 @@
 """Stopping, resuming and extending the jobs that apply batches."""
 
+from dataclasses import replace
+
 import pytest
 
 from feedworks import Shop, Warehouse
+from feedworks.model import accounts
 from feedworks.plans import build, history, incremental
 from feedworks.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -85,6 +88,26 @@ def test_revenue_follows_the_winning_copy_as_batches_arrive(spark, warehouse, tm
         assert_same_rows(summary.collect(), expected)
 
 
+def test_huge_amounts_that_cancel_leave_a_tag_its_small_ones(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        raw_orders=[order(1, 1), order(2, 1, price="1e18"), order(3, 3, price="0")],
+        raw_customers=[customer(1, tags=["a"]), customer(2, tags=["a"]), customer(3, tags=["b"])],
+        order_batches=in_batch(1, order(4, 2, price="-1e18")),
+    )
+    editions = incremental.refresh_tag_revenue(spark, source)
+    assert_same_rows(editions.collect(), [(1, "a", 10.0), (1, "b", 0.0)])
+
+
+def test_bucketing_and_folding_change_no_edition(spark, awkward, warehouse, monkeypatch):
+    for name in ("COUNTED_COPIES", "SUMMARY", "TAG_REVENUE"):
+        eager = replace(getattr(accounts, name), max_layers=3, bucket_from_bytes=0)
+        monkeypatch.setattr(accounts, name, eager)
+    editions = incremental.refresh_tag_revenue(spark, awkward, warehouse.location, 2)
+    assert warehouse.snapshot().is_bucketed(accounts.SUMMARY.name)
+    assert_matches_sql(editions, awkward, statement("refresh_tag_revenue"))
+
+
 def test_a_batch_writes_only_the_rows_that_it_changes(spark, warehouse, tmp_path):
     copies = in_batch(1, order(1, hours=1), order(2, hours=-1), order(3), order(500))
     stored = [order(number) for number in range(100)]
