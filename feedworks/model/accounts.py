@@ -50,8 +50,8 @@ def update_summary(
 ) -> DataFrame:
     """Apply raw order copies and customer records to the stored ``customer_order_summary``.
 
-    Either may arrive first. Returns the rows that changed. ``with_tags`` keeps whole records and
-    notes in each row what the customer's tags received ``_before``.
+    Either may arrive first. Returns the rows that changed. ``with_tags`` also keeps each record's
+    tags, and notes in each row what they received ``_before``.
     """
     batch = _batch_of(copies)
     counted = copies.select(*_COUNTED_COLUMNS, *batch)

@@ -39,8 +39,7 @@ def with_neighbours(
             .withColumn("next", F.lead(row).over(window))
         )
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        slices = _sliced(part.distinct(), keys, order)
+    def across(slices: DataFrame) -> DataFrame:
         ends = slices.groupBy(_SLICE).agg(F.min(row).alias("first"), F.max(row).alias("last"))
         borders = ends.select(
             *_SLICE,
@@ -57,7 +56,7 @@ def with_neighbours(
             )
         )
 
-    return _by_group_size(rows, groups, within, in_slices)
+    return _by_group_size(rows, order, groups, within, across, distinct=True)
 
 
 def with_running(
@@ -81,8 +80,7 @@ def with_running(
             {name: fold(value).over(so_far) for name, (fold, _, value) in specs.items()}
         )
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        slices = _sliced(part, groups.columns if groups is not None else (), order)
+    def across(slices: DataFrame) -> DataFrame:
         earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
         totals = slices.groupBy(_SLICE).agg(
             *(fold(value).alias(name) for name, (fold, _, value) in specs.items())
@@ -96,22 +94,30 @@ def with_running(
         joined = within(_task_per_slice(slices), _SLICE).join(F.broadcast(carries), _SLICE)
         return joined.select(*rows.columns, *combined)
 
-    return _by_group_size(rows, groups, within, in_slices)
+    return _by_group_size(rows, order, groups, within, across)
 
 
 def _by_group_size(
     rows: DataFrame,
+    order: Sequence[Column | str],
     groups: HeavyKeys | None,
     within: Callable[[DataFrame, Sequence[str]], DataFrame],
-    in_slices: Callable[[DataFrame], DataFrame],
+    across: Callable[[DataFrame], DataFrame],
+    distinct: bool = False,
 ) -> DataFrame:
-    """Give ordinary groups a plain window, and slice only the oversized ones."""
+    """Compute ordinary groups ``within`` a plain window, and oversized ones ``across`` slices."""
+
+    def in_slices(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        slices = _sliced(part.distinct() if distinct else part, keys, order)
+        is_one_slice = len(slices.inputFiles()) == 1
+        return within(slices, _SLICE).drop(*_SLICE) if is_one_slice else across(slices)
+
     if groups is None:
-        return in_slices(rows)
+        return in_slices(rows, ())
     if not groups:
         return within(rows, groups.columns)
     ordinary, flood = groups.split(rows)
-    return within(ordinary, groups.columns).unionByName(in_slices(flood))
+    return within(ordinary, groups.columns).unionByName(in_slices(flood, groups.columns))
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

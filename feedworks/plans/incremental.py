@@ -61,8 +61,9 @@ def apply_batches(
         read_table(spark, source, later).withColumnRenamed("batch_no", BATCH).drop("received_at")
         for _, later in feeds
     ]
-    offered = union_all(rows.select(BATCH) for rows in deliveries).distinct().collect()
-    waiting = sorted({batch_no for (batch_no,) in offered} - {*warehouse.progress(job)["batches"]})
+    is_new = ~F.col(BATCH).isin(warehouse.progress(job)["batches"])
+    numbers = union_all(rows.select(BATCH) for rows in deliveries).where(is_new).distinct()
+    waiting = sorted(batch_no for (batch_no,) in numbers.collect())
     for first in range(0, len(waiting), batches_per_read):
         backlog = Backlog(warehouse.begin(job), waiting[first : first + batches_per_read])
         apply(backlog, *(rows.where(F.col(BATCH).isin(backlog.batches)) for rows in deliveries))

@@ -31,9 +31,7 @@ def parse_arrays(files: DataFrame, schema: T.StructType | None = None) -> DataFr
 
     An object is a struct of the schema's fields or, without a schema, a map of all that it has.
     """
-    record = _ANY_OBJECT
-    if schema is not None:
-        record = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
+    record = _ANY_OBJECT if schema is None else _untyped(schema)
     envelope = T.StructType().add("array", T.ArrayType(record))
     envelope = envelope.add("complete", T.BooleanType()).add("unparsed", T.StringType())
     # The parser stops after one value. Inside an envelope it has to account for the whole body.
@@ -52,6 +50,10 @@ def typed_columns(record: Column, schema: T.StructType) -> list[Column]:
     return [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
+def _untyped(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
+
+
 def _typed(value: Column, wanted: T.DataType) -> Column:
     found = F.schema_of_variant(value)
     if isinstance(wanted, T.LongType):
@@ -64,9 +66,9 @@ def _typed(value: Column, wanted: T.DataType) -> Column:
         elements = value.try_cast("array<variant>")
         return F.transform(elements, lambda element: _typed(element, wanted.elementType))
     if isinstance(wanted, T.StructType):
-        inner = {name: F.try_variant_get(value, f"$.{name}", "variant") for name in wanted.names}
+        inner = value.try_cast(_untyped(wanted))
         fields = [_typed(inner[field.name], field.dataType).alias(field.name) for field in wanted]
-        return F.when(found.startswith("OBJECT"), F.struct(*fields))
+        return F.when(inner.isNotNull(), F.struct(*fields))
     raise TypeError(f"JSON feeds cannot hold a field of type {wanted.simpleString()}")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from feedworks import cli
 from feedworks.cli import jobs, main
+from feedworks.streaming.live import QUERIES
 from tests.feeds import HEADER, customer, order, write_source
 
 
@@ -25,6 +26,11 @@ def test_the_readme_lists_exactly_the_jobs():
     assert sorted(re.findall(r"^\| `(\w+)` ", section, re.MULTILINE)) == sorted(jobs())
 
 
+def test_every_streaming_job_can_be_followed_live():
+    streaming = {name for name in jobs() if name.startswith("stream_")}
+    assert streaming == {f"stream_{name}" for name in QUERIES}
+
+
 def test_files_become_a_warehouse_that_can_be_queried(spark, tmp_path, warehouse, capsys):
     lines = [
         HEADER,

@@ -34,6 +34,7 @@ SETTINGS = {
         skew.SAMPLE_SHARE: "1",
         skew.MIN_HEAVY_ROWS: "2",
         "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     },
 }
