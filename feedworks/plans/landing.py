@@ -17,7 +17,7 @@ from feedworks.operators.profile import key_profile
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.schemas import CUSTOMER, ORDER
 from feedworks.session import together
-from feedworks.sources import csv_feed, deliveries, json_feed, json_files
+from feedworks.sources import csv_feed, deliveries, inventory, json_feed, json_files
 from feedworks.sources.files import child
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Transaction, Warehouse
@@ -159,32 +159,27 @@ def feed_object_manifest(
     ``first_file_id`` is the earliest delivery of the same bytes in the same feed.
     """
     orders_feed, customers_feed = child(source, orders_feed), child(source, customers_feed)
-    order_files = deliveries.read_deliveries(spark, orders_feed)
-    customer_files = deliveries.read_deliveries(spark, customers_feed)
-    facts = [
-        "file_id",
-        "object_key",
-        "delivered_at",
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        F.sha2("body", 256).alias("digest"),
-    ]
-    tasks = deliveries.parsing_tasks(spark, orders_feed)
-    loaded = (
-        csv_feed.parse_lines(deliveries.lines_of(order_files, is_order_header, tasks), ORDER)
-        .groupBy("file_id")
-        .agg(F.count_if(F.col("reason").isNull()).alias("loaded_rows"))
+    lines = csv_feed.parse_lines(deliveries.read_lines(spark, orders_feed, is_order_header), ORDER)
+    order_verdicts = lines.groupBy("file_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
+        F.bool_or(F.col("reason") == "header").alias("refused"),
+    )
+    arrays = json_feed.parse_arrays(json_files.read_bodies(spark, customers_feed), CUSTOMER)
+    customer_verdicts = arrays.groupBy("file_id").agg(
+        F.sum(F.array_size("records")).alias("loaded_rows"),
+        F.bool_or(F.col("records").isNull()).alias("refused"),
     )
-    headed = is_order_header(F.split("body", r"\r?\n", 2)[0]).alias("readable")
-    order_facts = order_files.select(F.lit("orders").alias("feed"), *facts, headed)
-    tasks = deliveries.parsing_tasks(spark, customers_feed)
-    arrays = json_feed.parse_arrays(deliveries.spread(customer_files, tasks, "file_id"), CUSTOMER)
-    customer_facts = arrays.select(
-        F.lit("customers").alias("feed"),
-        *facts,
-        F.col("records").isNotNull().alias("readable"),
-        F.array_size("records").alias("loaded_rows"),
+
+    def judged(name: str, feed: str, verdicts: DataFrame) -> DataFrame:
+        files = inventory.list_files(spark, feed).join(verdicts, "file_id", "left")
+        readable = (F.col("size_bytes") > 0) & ~F.col("refused").eqNullSafe(True)
+        return files.withColumns({"feed": F.lit(name), "readable": readable})
+
+    files = materialize(
+        judged("orders", orders_feed, order_verdicts).unionByName(
+            judged("customers", customers_feed, customer_verdicts)
+        )
     )
-    files = materialize(order_facts.join(loaded, "file_id", "left").unionByName(customer_facts))
     manifest = with_group_totals(
         files.fillna(0, "loaded_rows"),
         heavy_keys(files, ["feed", "digest"]),

@@ -106,13 +106,18 @@ def lines_of(files: DataFrame, header: Callable[[Column], Column], tasks: int |
 
 
 def read_lines(
-    spark: SparkSession, feed: str, header: Callable[[Column], Column], from_bytes: int = 0
+    spark: SparkSession,
+    feed: str,
+    header: Callable[[Column], Column],
+    from_bytes: int = 0,
+    keep_returns: bool = False,
 ) -> DataFrame:
     """The lines of a feed, as `lines_of` gives them. Plain files may be of any size.
 
     Tasks read splits of a file and know only their own lines. These are saved with their place in
     the split; the line counts of the earlier splits then turn that place into a line number. Plain
-    files shorter than ``from_bytes`` are not opened.
+    files shorter than ``from_bytes`` are not opened, and with ``keep_returns`` their lines keep the
+    CR of a CRLF.
     """
     if is_archive(feed):
         return lines_of(read_deliveries(spark, feed), header, parsing_tasks(spark, feed))
@@ -123,8 +128,10 @@ def read_lines(
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("value").alias("line"),
     )
+    if not keep_returns:
+        lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     as_header = F.when(F.col("split") == 0, header(F.col("line")))
     lines = materialize(lines.withColumn("as_header", as_header))
     in_file = Window.partitionBy("file_id").orderBy("split")

@@ -33,7 +33,7 @@ def read_objects(
     An unreadable file, or with ``json_lines`` an unreadable line, gives one row with its ``body``
     instead. That is empty for a long file, which can be looked up by its object_key.
     """
-    arrays = parse_arrays(_bodies(spark, feed, json_lines), schema)
+    arrays = parse_arrays(read_bodies(spark, feed, json_lines), schema)
     arrays = arrays.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
     # An archived body is parsed whole, but its objects can still be shared out afterwards.
     tasks = deliveries.parsing_tasks(spark, feed) if deliveries.is_archive(feed) else None
@@ -44,7 +44,7 @@ def read_objects(
     )
 
 
-def _bodies(spark: SparkSession, feed: str, json_lines: bool) -> DataFrame:
+def read_bodies(spark: SparkSession, feed: str, json_lines: bool = False) -> DataFrame:
     """JSON arrays that one task can parse: whole files, records of long files, or lines."""
     columns = ["file_id", "object_key", "body"]
     if json_lines:

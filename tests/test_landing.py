@@ -15,7 +15,7 @@ from feedworks.sources import json_files
 from feedworks.sources.tables import read_table
 from feedworks.statements import statement
 from tests import feeds
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, stated_rows
 
 
 def write_files(folder, suffix, bodies):
@@ -41,6 +41,33 @@ def test_plain_json_files_load_like_archived_ones(spark, awkward, tmp_path, ware
     assert {"[{}] trailing", "[1]"} <= refused and "[]" not in refused
 
 
+def test_the_manifest_of_plain_files_agrees_with_that_of_archived_ones(spark, tmp_path):
+    long_file = "\n".join([feeds.HEADER, *(f"{n},1,A-1,1,$1,ok,," for n in range(900))])
+    bodies = {
+        "orders": [*feeds.awkward_csv_bodies(), "a\r\nb\n", "a\nb\r\n", long_file, long_file],
+        "customers": feeds.awkward_json_bodies([feeds.customer(1)]),
+    }
+    for feed, texts in bodies.items():
+        write_files(tmp_path / feed, ".txt", texts)
+    archived = feeds.write_source(
+        tmp_path / "archived",
+        order_files=feeds.delivered(*bodies["orders"]),
+        customer_files=feeds.delivered(*bodies["customers"]),
+    )
+
+    def by_contents(manifest, first_number):
+        groups = defaultdict(list)
+        for row in manifest:
+            number = int(Path(row["object_key"]).stem) - first_number
+            facts = [row[name] for name in ("feed", "size_bytes", "readable", "loaded_rows")]
+            groups[row["feed"], row["first_file_id"]].append((number, *facts))
+        return sorted(map(sorted, groups.values()))
+
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        found = landing.feed_object_manifest(spark, str(tmp_path), None, *bodies).collect()
+    assert by_contents(found, 0) == by_contents(stated_rows(archived, "feed_object_manifest"), 1)
+
+
 def test_long_json_files_cut_into_records_load_like_whole_ones(
     spark, tmp_path, warehouse, monkeypatch
 ):
