@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import learning, plans
+from feedworks.plans.build import row_counts
 from feedworks.session import build_session, object_store_settings
 from feedworks.sources.scratch import materialize, scratch_scope
 from feedworks.sources.warehouse import Warehouse
@@ -78,6 +79,14 @@ def _follow(spark: SparkSession, **options) -> None:
     follow(spark, **options).awaitTermination()
 
 
+def _tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    store = Warehouse(spark, warehouse)
+    names = store.snapshot().names()
+    if not names:
+        raise FileNotFoundError(f"the warehouse at {warehouse} has no tables")
+    return row_counts(store, sorted(names))
+
+
 def _unused(spark: SparkSession, warehouse: str) -> None:
     for folder in Warehouse(spark, warehouse).unused_folders():
         print(folder)
@@ -106,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--source", metavar="URI", help="of raw_customers, if not the warehouse")
     live.add_argument("--interval", help='such as "1 minute"; without it, catch up and end')
 
+    tables = commands.add_parser("tables", help="List the stored tables with their row counts.")
+    tables.set_defaults(run=_tables)
+    tables.add_argument("--warehouse", required=True, metavar="URI")
+
     unused = commands.add_parser("unused", help="List the folders that no table uses any more.")
     unused.set_defaults(run=_unused)
     unused.add_argument("--warehouse", required=True, metavar="URI")

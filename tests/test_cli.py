@@ -44,8 +44,11 @@ def test_files_become_a_warehouse_that_can_be_queried(spark, tmp_path, warehouse
     stored = ["--warehouse", warehouse.location]
     feeds = ["--orders-feed", "orders.csv", "--customers-feed", "customers.json"]
 
+    assert main(["tables", *stored]) == 2
     assert main(["rebuild_warehouse", "--source", tmp_path.as_uri(), *feeds, *stored]) == 0
     assert "customer_order_summary" in capsys.readouterr().out
+    assert main(["tables", *stored]) == 0
+    assert re.search(r"orders_deduped\| +2\|", capsys.readouterr().out)
     query = "SELECT tag, revenue FROM tag_revenue WHERE tag = :tag"
     saved = str(tmp_path / "answer")
     assert main(["--output", saved, "sql", query, "--bind", "tag=gold", *stored]) == 0
