@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _PART_BYTES = 2048
-_LEVEL = 3
 _LONGEST_ENTRY = 64
 # Zstandard stores what it cannot shrink, at one size for all languages. With this it always can.
 _PADDING = bytes(64)
@@ -120,11 +119,13 @@ def _different_words(text: str) -> bytes:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """The fast strategy with a target length leaves literals uncoded: only the dictionary saves."""
     content = _PADDING + content
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
-        source_size=_PART_BYTES,
-        dict_size=len(content),
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=4,
+        hash_log=17,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

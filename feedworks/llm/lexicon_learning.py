@@ -1,8 +1,8 @@
 """Learn the terms, weights and cutoff of a toxicity lexicon from labelled texts.
 
 Spark counts words and word starts by label and shortlists those that lean to the toxic side. The
-shortlist is matched against the same texts, and terms are then taken greedily, by how much they
-explain of the toxic texts that earlier terms left unexplained.
+shortlist is matched against the same texts, and terms are then taken greedily, by how many more
+texts they put on the right side.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from feedworks.sources.scratch import materialize
 
 _STEM_LENGTHS = range(3, 11)
 _LONGEST_TERM = 40
-# The share of toxic texts among those with a term, below which it is of no use.
+# The share of a term's uses that must be in toxic texts.
 _MIN_PRECISION = 0.7
-# A term is taken if it explains this many toxic texts anew, or if chance would make it lean so
-# far less often than this.
+# A term is taken if it puts this many more texts on the right side, or if chance would make it lean
+# so far less often than this.
 _MIN_GAIN = 1.6
-_MAX_CHANCE = 1e-7
+_MAX_CHANCE = 1e-6
 
 
 class _Hits(NamedTuple):
@@ -71,11 +71,13 @@ def learn_lexicon(
     toxic_share = sizes[True] / sum(sizes.values())
     terms = [*base.weights, *_shortlist(sample, toxic_share, max_terms)]
     hits = _match(sample, terms, base.exceptions)
-    weights = _choose(hits, terms, list(base.weights.values()), toxic_share)
+    weights = _choose(hits, terms, base, toxic_share)
     totals = np.bincount(hits.text, hits.count * weights[hits.term], len(hits.toxic))
+    background = float(totals[~hits.toxic].sum() / sizes[False])
     return base._replace(
         weights={term: float(weight) for term, weight in zip(terms, weights) if weight},
-        cutoff=_best_cutoff(intensity(totals, hits.words), hits.toxic) or base.cutoff,
+        cutoff=_best_cutoff(intensity(totals, hits.words, background), hits.toxic) or base.cutoff,
+        background=background,
     )
 
 
@@ -103,7 +105,7 @@ def _folded(examples: DataFrame) -> DataFrame:
 def _shortlist(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The words and word starts whose lean to the toxic texts is least likely to be chance."""
     word = F.col("word")
-    stems = [F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS]
+    stems = [F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit("+"))) for n in _STEM_LENGTHS]
     precision = F.col("in_toxic") / F.col("in_all")
     leaning = (
         sample.select("toxic", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
@@ -119,7 +121,7 @@ def _shortlist(sample: DataFrame, toxic_share: float, max_terms: int) -> list[st
     evidence = F.col("in_toxic") * F.log(precision / toxic_share)
     best = leaning.orderBy(evidence.desc(), "term").limit(max_terms).collect()
     # Between terms that do equally well, the more specific one comes first and so is taken.
-    return sorted((row.term for row in best), key=lambda term: (-len(term.rstrip("*")), term))
+    return sorted((row.term for row in best), key=lambda term: (-len(term.rstrip("+")), term))
 
 
 def _match(sample: DataFrame, terms: list[str], exceptions) -> _Hits:
@@ -141,31 +143,38 @@ def _match(sample: DataFrame, terms: list[str], exceptions) -> _Hits:
     return _Hits(*(column.to_numpy() for column in columns))
 
 
-def _choose(hits: _Hits, terms: list[str], given: list[float], toxic_share: float) -> np.ndarray:
-    """A weight per term, 0 if it is not taken. The first terms have their weights given."""
-    in_toxic = np.bincount(hits.term, hits.toxic[hits.text], len(terms))
-    in_all = np.bincount(hits.term, minlength=len(terms))
-    precision = in_toxic / (in_all + 0.5)
-    lean = in_toxic * np.log(np.maximum(precision, 1e-9) / toxic_share)
-    lean += (in_all - in_toxic) * np.log((1 - precision) / (1 - toxic_share))
-    is_sure = (precision > toxic_share) & (lean >= -math.log(_MAX_CHANCE))
+def _choose(hits: _Hits, terms: list[str], base: Lexicon, toxic_share: float) -> np.ndarray:
+    """A weight per term, 0 if it is not taken. The first terms are those of ``base``."""
 
-    # Every occurrence of a taken term explains half of what was left to explain about its text.
-    explains = 1 - 0.5**hits.count
-    at_stake = np.where(hits.toxic, 1.0, -1.0)
-    keys = np.array([term[:-1] if term.endswith("*") else f"{term} " for term in terms], str)
-    weights, is_open = np.zeros(len(terms)), precision >= _MIN_PRECISION
+    def per_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(hits.term, values, len(terms))
+
+    def conviction(weight: np.ndarray) -> np.ndarray:
+        """A smooth stand-in for whether the text of each hit is judged toxic at this weight."""
+        return 1 - 1 / (1 + (intensity(weight, hits.words[hits.text]) / base.cutoff) ** 2)
+
+    is_toxic = hits.toxic[hits.text]
+    in_toxic, in_harmless = per_term(is_toxic), per_term(~is_toxic)
+    share = (in_toxic + toxic_share) / (in_toxic + in_harmless + 1)
+    lean = in_toxic * np.log(share / toxic_share) + in_harmless * np.log((1 - share) / (1 - toxic_share))
+    is_sure = (share > toxic_share) & (lean >= -math.log(_MAX_CHANCE))
+    precision = per_term(conviction(hits.count) * is_toxic) / (per_term(conviction(hits.count)) + 0.1)
+
+    keys = np.array([term[:-1] if term.endswith(("*", "+")) else f"{term} " for term in terms], str)
+    weights, totals = np.zeros(len(terms)), np.zeros(len(hits.toxic))
+    is_open = precision >= _MIN_PRECISION
 
     def take(term: int, weight: float) -> None:
         weights[term] = weight
         is_open[np.char.startswith(keys, keys[term]) | np.char.startswith(keys[term], keys)] = False
-        explained = (hits.term == term) & hits.toxic[hits.text]
-        at_stake[hits.text[explained]] *= 1 - explains[explained]
+        totals[hits.text[hits.term == term]] += weight * hits.count[hits.term == term]
 
-    for term, weight in enumerate(given):
+    for term, weight in enumerate(base.weights.values()):
         take(term, weight)
     while True:
-        gain = np.bincount(hits.term, explains * at_stake[hits.text], len(terms))
+        so_far = totals[hits.text]
+        change = conviction(so_far + precision[hits.term] * hits.count) - conviction(so_far)
+        gain = per_term(np.where(is_toxic, change, -change))
         eligible = np.flatnonzero(is_open & (is_sure | (gain >= _MIN_GAIN)))
         if not len(eligible):
             return weights

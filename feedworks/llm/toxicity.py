@@ -9,12 +9,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from feedworks.llm.batches import over_texts
 
-# English abuse that needs no labels to be known. A term that ends in * is the start of a word.
+# English abuse that needs no labels to be known.
 COMMON_INSULTS = (
     "asshole*",
     "bastard*",
@@ -85,11 +86,16 @@ _PRIOR_WORDS = 20
 
 
 class Lexicon(NamedTuple):
-    """Terms with positive weights, phrases that excuse them, and the intensity that scores 0.5."""
+    """Terms with positive weights, and the phrases that excuse them.
+
+    A closing ``*`` stands for any further letters of a word, and ``+`` for at least one. ``cutoff``
+    is the `intensity` that scores 0.5, and ``background`` the weight per word of harmless text.
+    """
 
     weights: Mapping[str, float] = dict.fromkeys(COMMON_INSULTS, 1.0)
     exceptions: Sequence[str] = COMMON_EXCEPTIONS
-    cutoff: float = 0.05
+    cutoff: float = 0.1
+    background: float = 0.0
 
 
 def toxicity(text: Column | str, lexicon: Lexicon = Lexicon()) -> Column:
@@ -107,7 +113,7 @@ def toxicity(text: Column | str, lexicon: Lexicon = Lexicon()) -> Column:
             folded, heaviest = fold(text), {}
             for at, term in matcher.find(folded):
                 heaviest[at] = max(weights[term], heaviest.get(at, 0))
-            found = intensity(math.fsum(heaviest.values()), word_count(folded))
+            found = intensity(math.fsum(heaviest.values()), word_count(folded), lexicon.background)
             return found / (found + lexicon.cutoff)
 
         return lambda texts: pa.array([score(text) for text in texts.to_pylist()], pa.float64())
@@ -120,9 +126,12 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     return documents.where(toxicity("text", lexicon) < 0.5)
 
 
-def intensity(weight, words):
-    """Weight over the root of the length: length dilutes abuse, but less than in proportion."""
-    return weight / (words + _PRIOR_WORDS) ** 0.5
+def intensity(weight, words, background: float = 0.0):
+    """The weight beyond that of harmless text, over the root of the length.
+
+    Length thus dilutes abuse, but less than in proportion, as chance hits vary with that root.
+    """
+    return np.maximum(weight - background * words, 0) / (words + _PRIOR_WORDS) ** 0.5
 
 
 def word_count(folded: str) -> int:
@@ -159,10 +168,10 @@ class Matcher:
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
         self._automaton = ahocorasick.Automaton()
         for number, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            key = self._skeleton(fold(term)[: -1 if term.endswith("*") else None])
+            key = self._skeleton(fold(term)[: -1 if term.endswith(("*", "+")) else None])
             if key.strip():
-                _, numbers = self._automaton.get(key, (0, ()))
-                self._automaton.add_word(key, (len(key), (*numbers, number)))
+                entry = (number, len(key), term.endswith("+"))
+                self._automaton.add_word(key, (*self._automaton.get(key, ()), entry))
         self._automaton.make_automaton()
 
     def find(self, folded: str) -> list[tuple[int, int]]:
@@ -170,12 +179,14 @@ class Matcher:
         if not len(self._automaton):
             return []
         found, excused = [], set()
-        for last, (length, numbers) in self._automaton.iter(self._skeleton(folded)):
-            start = last - length + 1
-            if None in numbers:
-                excused.update(range(start, last))
-            else:
-                found += [(start, number) for number in numbers]
+        for last, entries in self._automaton.iter(self._skeleton(folded)):
+            for number, length, needs_more in entries:
+                if needs_more and folded[last + 1] == " ":
+                    continue
+                if number is None:
+                    excused.update(range(last - length + 1, last))
+                else:
+                    found.append((last - length + 1, number))
         return [hit for hit in found if hit[0] not in excused]
 
     @staticmethod

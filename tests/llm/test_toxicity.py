@@ -8,7 +8,7 @@ from feedworks.llm.toxicity import Lexicon, Matcher, drop_toxic, fold, toxicity
 from tests.llm.test_language import speak
 from tests.llm.texts import documents, kept
 
-LEXICON = Lexicon({"idiot*": 1.0, "loser": 1.0, "trash": 0.5, "worthless": 1.0}, ["trash can"], 0.1)
+LEXICON = Lexicon({"idiot*": 1.0, "loser": 1.0, "trash": 0.5, "worthless": 1.0, "jerk+": 1.0}, ["trash can"], 0.1)
 
 
 def found(text):
@@ -35,6 +35,7 @@ def scores(spark, texts, lexicon=LEXICON):
         ("w0rthle$$", "worthless"),
         ("trash can, trash", "trash"),
         ("trash cannot", "trash"),
+        ("jerk, jerks", "jerk+"),
     ],
 )
 def test_disguises_are_seen_through(text, term):
@@ -52,6 +53,7 @@ def test_scores_rise_with_weight_and_fall_with_length(spark):
     found = scores(spark, texts)
     assert found[:3] == [0, 0, 0] and 0 < found[3] < 0.5 < found[4] < found[5] < found[6] < 1
     assert found[5] == pytest.approx(1 / (1 + 0.1 * 21**0.5)) and found[7] > 0.5
+    assert scores(spark, [late], LEXICON._replace(background=0.001)) == [0]
     assert scores(spark, ["loser"], Lexicon({}, [])) == [0] and scores(spark, []) == []
 
 
@@ -71,7 +73,7 @@ def test_stems_are_learned_but_not_the_words_of_one_much_copied_text(spark):
         spark.createDataFrame(labels, "doc_id bigint, toxic int"),
         Lexicon({}),
     )
-    assert list(lexicon.weights) == ["grok*"]
+    assert list(lexicon.weights) == ["grok+"]
     unseen, clean = scores(spark, [speak("ka", 60, 500) + " groke gr0ky", "bystander"], lexicon)
     assert unseen >= 0.5 > clean
 
