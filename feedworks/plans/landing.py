@@ -5,7 +5,7 @@ A feed name is the path of a file, folder, glob or ``.parquet`` archive below th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from feedworks.operators.profile import key_profile
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.schemas import CUSTOMER, ORDER
 from feedworks.session import together
-from feedworks.sources import csv_feed, deliveries, inventory, json_feed, json_files
+from feedworks.sources import csv_feed, inventory, json_feed, json_files
+from feedworks.sources.deliveries import Feed, reading
 from feedworks.sources.files import child
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Transaction, Warehouse
@@ -27,50 +28,79 @@ CUSTOMER_FEED = "customer_files.parquet"
 
 REFUSED_LINES = "quarantined_order_lines"
 REFUSED_FILES = "quarantined_customer_files"
+# By raw table, the table that lists the files whose rows it holds.
+TAKEN_FILES = {"raw_orders": "taken_order_files", "raw_customers": "taken_customer_files"}
 
-is_order_header = csv_feed.is_header_of(ORDER)
 
-
-def store_order_lines(
-    tx: Transaction, lines: DataFrame, columns: Sequence[str], replace: bool
+def store_orders(
+    tx: Transaction, records: DataFrame, files: DataFrame, columns: Sequence[str], replace: bool
 ) -> None:
-    """Parse lines once, sending good records to ``raw_orders`` and the rest to the quarantine."""
-    tx.route(
-        csv_feed.parse_lines(lines, ORDER),
-        F.when(F.col("reason").isNull(), "raw_orders").otherwise(REFUSED_LINES),
-        {
-            "raw_orders": columns,
-            REFUSED_LINES: ["file_id", "object_key", "line_no", "reason", "line"],
-        },
-        replace,
+    """Send good `csv_feed.read_records` to ``raw_orders`` and the rest to the quarantine."""
+    refused = ["file_id", "object_key", "line_no", "reason", "line"]
+    _store(tx, records, files, {"raw_orders": columns, REFUSED_LINES: refused}, replace)
+
+
+def _store(tx: Transaction, rows: DataFrame, files: DataFrame, columns: dict, replace: bool) -> None:
+    raw, quarantine = columns
+    table = F.when(F.col("reason").isNull(), raw).otherwise(quarantine)
+    keep = tx.replace if replace else tx.append
+    together(
+        tx.spark,
+        lambda: tx.route(rows, table, columns, replace),
+        lambda: keep(TAKEN_FILES[raw], files.select("file_id", "object_key")),
     )
 
 
-def _land_orders(tx: Transaction, feed: str) -> None:
-    lines = deliveries.read_lines(tx.spark, feed, is_order_header)
-    store_order_lines(tx, lines, ORDER.names, replace=True)
+def _land_orders(tx: Transaction, feed: Feed, replace: bool = True) -> None:
+    store_orders(tx, csv_feed.read_records(feed.lines, ORDER), feed.files, ORDER.names, replace)
 
 
-def _land_customers(tx: Transaction, feed: str, json_lines: bool) -> None:
-    rows = json_files.read_objects(tx.spark, feed, CUSTOMER, json_lines)
-    tx.route(
-        rows.select("*", *json_feed.typed_columns(F.col("record"), CUSTOMER)),
-        F.when(F.col("body").isNull(), "raw_customers").otherwise(REFUSED_FILES),
-        {"raw_customers": CUSTOMER.names, REFUSED_FILES: ["file_id", "object_key", "body"]},
-        replace=True,
-    )
+def _land_customers(tx: Transaction, feed: Feed, json_lines: bool, replace: bool = True) -> None:
+    reason = F.when(F.col("body").isNotNull(), "not an array of objects").alias("reason")
+    rows = json_files.read_objects(feed, CUSTOMER, json_lines)
+    rows = rows.select("*", reason, *json_feed.typed_columns(F.col("record"), CUSTOMER))
+    refused = ["file_id", "object_key", "reason", "body"]
+    _store(tx, rows, feed.files, {"raw_customers": CUSTOMER.names, REFUSED_FILES: refused}, replace)
 
 
 def land(warehouse: Warehouse, orders_feed: str, customers_feed: str, json_lines: bool) -> None:
     """Replace both raw tables together from two feed URIs. A missing feed stops all work."""
-    for feed in (orders_feed, customers_feed):
-        deliveries.require_feed(warehouse.spark, feed)
-    with warehouse.transaction() as tx:
+    spark = warehouse.spark
+    order_files, customer_files = Feed(spark, orders_feed), Feed(spark, customers_feed)
+    with reading(spark), warehouse.transaction() as tx:
         together(
-            tx.spark,
-            lambda: _land_orders(tx, orders_feed),
-            lambda: _land_customers(tx, customers_feed, json_lines),
+            spark,
+            lambda: _land_orders(tx, order_files),
+            lambda: _land_customers(tx, customer_files, json_lines),
+        )
+
+
+def land_new_files(
+    warehouse: Warehouse, orders_feed: str, customers_feed: str, json_lines: bool
+) -> dict[str, int]:
+    """Add to both raw tables, in one commit, the files not taken yet; return how many by table."""
+    spark, tx = warehouse.spark, warehouse.begin()
+    feeds = {}
+    for (raw, taken), uri in zip(TAKEN_FILES.items(), (orders_feed, customers_feed)):
+        if raw in tx.names() and taken not in tx.names():
+            raise FileExistsError(f"{raw} in {tx.location} was not landed from files: rebuild it")
+        feeds[raw] = Feed(spark, uri, tx.read(taken) if raw in tx.names() else None)
+
+    def add(raw: str, land_feed: Callable[..., None], *options: bool) -> int:
+        count = feeds[raw].files.count()
+        if count or raw not in tx.names():
+            land_feed(tx, feeds[raw], *options, replace=False)
+        return count
+
+    with reading(spark):
+        counts = together(
+            spark,
+            lambda: add("raw_orders", _land_orders),
+            lambda: add("raw_customers", _land_customers, json_lines),
         )
+    if tx.written:
+        warehouse.commit(tx)
+    return dict(zip(feeds, counts))
 
 
 def load_orders_csv(
@@ -78,11 +108,12 @@ def load_orders_csv(
 ) -> DataFrame:
     """Load headed CSV order files into ``raw_orders`` as they are, to be cleaned later.
 
-    Repeats, padding and money text are kept, and an empty cell is null. A file with another header
-    and any line that does not fit the declared schema go to the quarantine instead.
+    Repeats, padding, money text and line breaks inside quotes are kept, and an empty cell is null.
+    A file with another header goes to the quarantine, as does the first line of any record that
+    does not fit the declared schema; reading resumes on the next line.
     """
-    with Warehouse(spark, warehouse).transaction() as tx:
-        _land_orders(tx, child(source, orders_feed))
+    with reading(spark), Warehouse(spark, warehouse).transaction() as tx:
+        _land_orders(tx, Feed(spark, child(source, orders_feed)))
     return tx.read("raw_orders")
 
 
@@ -94,8 +125,8 @@ def quarantine_csv_lines(
     The reason is "header" for a wrong first line, which refuses the whole file, "shape" for bad
     quoting or a wrong number of cells, and else "integer" or "timestamp" for a bad value.
     """
-    with Warehouse(spark, warehouse).transaction() as tx:
-        _land_orders(tx, child(source, orders_feed))
+    with reading(spark), Warehouse(spark, warehouse).transaction() as tx:
+        _land_orders(tx, Feed(spark, child(source, orders_feed)))
     return tx.read(REFUSED_LINES).drop("object_key")
 
 
@@ -112,8 +143,8 @@ def load_customers_json(
     of objects goes to the quarantine. With ``json_lines`` the feed is plain files of one object per
     line, which may be of any size.
     """
-    with Warehouse(spark, warehouse).transaction() as tx:
-        _land_customers(tx, child(source, customers_feed), json_lines)
+    with reading(spark), Warehouse(spark, warehouse).transaction() as tx:
+        _land_customers(tx, Feed(spark, child(source, customers_feed)), json_lines)
     return customers.flatten(tx.read("raw_customers"))
 
 
@@ -130,56 +161,54 @@ def land_raw_feeds(
     Both raw tables are replaced in one commit, so landing again never adds rows.
     """
     store = Warehouse(spark, warehouse)
-    orders_feed, customers_feed = child(source, orders_feed), child(source, customers_feed)
-    land(store, orders_feed, customers_feed, json_lines)
-    landed = [
-        ("raw_orders", "order_id", orders_feed),
-        ("raw_customers", "customer_id", customers_feed),
-    ]
+    land(store, child(source, orders_feed), child(source, customers_feed), json_lines)
     return union_all(
         key_profile(store.read(name), key).select(
             F.lit(name).alias("table_name"),
-            F.lit(deliveries.count_files(spark, feed)).cast("bigint").alias("file_count"),
+            F.lit(store.read(TAKEN_FILES[name]).count()).cast("bigint").alias("file_count"),
             "row_count",
             "distinct_keys",
         )
-        for name, key, feed in landed
+        for name, key in {"raw_orders": "order_id", "raw_customers": "customer_id"}.items()
     )
 
 
-def feed_object_manifest(
-    spark: SparkSession,
-    source: str,
-    warehouse: str | None = None,
-    orders_feed: str = ORDER_FEED,
-    customers_feed: str = CUSTOMER_FEED,
-) -> DataFrame:
-    """Account for every delivered file: its size, whether it is readable and the rows it gives.
-
-    ``first_file_id`` is the earliest delivery of the same bytes in the same feed.
-    """
-    orders_feed, customers_feed = child(source, orders_feed), child(source, customers_feed)
-    lines = csv_feed.parse_lines(deliveries.read_lines(spark, orders_feed, is_order_header), ORDER)
-    order_verdicts = lines.groupBy("file_id").agg(
+def _judged_files(order_files: Feed, customer_files: Feed) -> DataFrame:
+    order_verdicts = csv_feed.read_records(order_files.lines, ORDER).groupBy("file_id")
+    order_verdicts = order_verdicts.agg(
         F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
         F.bool_or(F.col("reason") == "header").alias("refused"),
     )
-    arrays = json_feed.parse_arrays(json_files.read_bodies(spark, customers_feed), CUSTOMER)
+    arrays = json_feed.parse_arrays(json_files.read_bodies(customer_files), CUSTOMER)
     customer_verdicts = arrays.groupBy("file_id").agg(
         F.sum(F.array_size("records")).alias("loaded_rows"),
         F.bool_or(F.col("records").isNull()).alias("refused"),
     )
 
-    def judged(name: str, feed: str, verdicts: DataFrame) -> DataFrame:
-        files = inventory.list_files(spark, feed).join(verdicts, "file_id", "left")
+    def judged(name: str, feed: Feed, verdicts: DataFrame) -> DataFrame:
+        files = inventory.list_files(feed).join(verdicts, "file_id", "left")
         readable = (F.col("size_bytes") > 0) & ~F.col("refused").eqNullSafe(True)
         return files.withColumns({"feed": F.lit(name), "readable": readable})
 
-    files = materialize(
-        judged("orders", orders_feed, order_verdicts).unionByName(
-            judged("customers", customers_feed, customer_verdicts)
-        )
+    return judged("orders", order_files, order_verdicts).unionByName(
+        judged("customers", customer_files, customer_verdicts)
     )
+
+
+def feed_object_manifest(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    orders_feed: str = ORDER_FEED,
+    customers_feed: str = CUSTOMER_FEED,
+) -> DataFrame:
+    """Account for every delivered file: its size, whether it is readable and the rows it gives.
+
+    ``first_file_id`` is the earliest delivery of the same bytes in the same feed.
+    """
+    feeds = [Feed(spark, child(source, name)) for name in (orders_feed, customers_feed)]
+    with reading(spark):
+        files = materialize(_judged_files(*feeds))
     manifest = with_group_totals(
         files.fillna(0, "loaded_rows"),
         heavy_keys(files, ["feed", "digest"]),
@@ -198,8 +227,8 @@ def infer_csv_column_types(
     A small or tidy file can look numeric where the feed as a whole is text, which is why loading
     uses a declared schema.
     """
-    lines = deliveries.read_lines(spark, child(source, orders_feed), csv_feed.count_names)
-    return csv_feed.infer_column_types(lines)
+    with reading(spark):
+        return materialize(csv_feed.infer_column_types(Feed(spark, child(source, orders_feed)).lines))
 
 
 def infer_json_field_types(
@@ -210,16 +239,18 @@ def infer_json_field_types(
     Loading ignores an unknown field and nulls a value of the wrong type without a word. Here both
     show up with ``declared`` false, along with the first file to look at.
     """
-    objects = json_files.read_objects(spark, child(source, customers_feed), None, json_lines)
+    with reading(spark):
+        objects = json_files.read_objects(Feed(spark, child(source, customers_feed)), None, json_lines)
+        counts = materialize(
+            json_feed.field_types(objects, "record")
+            .groupBy("field", "json_type")
+            .agg(
+                F.count("*").alias("value_count"),
+                F.count_distinct("file_id").alias("file_count"),
+                F.min("file_id").alias("first_file_id"),
+            )
+        )
     found = F.col("json_type")
     expected = constant_map(json_feed.declared_types(CUSTOMER))[F.col("field")]
-    return (
-        json_feed.field_types(objects, "record")
-        .groupBy("field", "json_type")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_distinct("file_id").alias("file_count"),
-            F.min("file_id").alias("first_file_id"),
-        )
-        .withColumn("declared", expected.isNotNull() & ((found == expected) | (found == "null")))
-    )
+    is_declared = expected.isNotNull() & ((found == expected) | (found == "null"))
+    return counts.withColumn("declared", is_declared)

@@ -49,8 +49,8 @@ def verify_published_feeds(
 ) -> DataFrame:
     """Load the published files like any delivery, and count the rows that differ from the feeds.
 
-    This catches a stale or damaged publication, and values that a strict reader would refuse, such
-    as a line break in a CSV cell. Feeds that ``location`` does not hold yet are published first.
+    This catches a stale or damaged publication, and values that a strict reader would refuse. Feeds
+    that ``location`` does not hold yet are published first.
     """
     shop, location = Shop(spark, source), location or scratch_folder(spark)
     for feed, job in {"orders": publish_orders_csv, "customers": publish_customers_json}.items():

@@ -1,12 +1,13 @@
 """Strict CSV parsing that gives every line a verdict.
 
 Spark's CSV reader mends stray quotes and cannot say which line of which file it gave up on. Here a
-line is either typed by the declared schema or refused with a reason. One line is one record.
+record is either typed by the declared schema, or its first line is refused with a reason.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,10 @@ from pyspark.sql.types import LongType, StructType, TimestampNTZType
 from feedworks.functions.common import once
 from feedworks.functions.dates import parse_iso_date, parse_timestamp
 from feedworks.functions.text import parse_integer
+from feedworks.sources.csv_records import cells, join_records, may_end_record
+from feedworks.sources.deliveries import Lines, LineTest
 
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_COMMA_AND_CONTENT = rf',("?+)((?<="){_INSIDE_QUOTES}|[^,]*+)\1'
+LineReader = Callable[[LineTest, LineTest], Lines]
 
 # For each type but text: its parser, and the reason for refusing a line. The first reason counts.
 _PARSERS = {
@@ -28,24 +28,20 @@ _PARSERS = {
 }
 
 
-def cells(line: Column) -> Column:
-    """A line's cells without their outer quotes; null if a quote is stray or unclosed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CONTENT), 2)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
-
-
-def is_header_of(schema: StructType) -> Callable[[Column], Column]:
-    """The test that a file's first line must pass."""
-    return lambda line: line == ",".join(schema.names)
-
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns and ``reason`` to lines whose ``header`` is from `is_header_of`.
+def read_records(read_lines: LineReader, schema: StructType) -> DataFrame:
+    """Each record's file_id, object_key, line_no and line, the schema's columns and a ``reason``.
 
     The reason is null for a good record, else "shape", "integer" or "timestamp". A file with a
     wrong first line gives only that line, with the reason "header". Good headers and empty lines
-    give no row.
+    give no row. ``read_lines`` takes a header test and a line test, as `Feed.lines` does.
     """
+    may_end = partial(may_end_record, cells_after=int(schema[-1].dataType in _PARSERS))
+    lines = read_lines(lambda line: line == ",".join(schema.names), may_end)
+    records = join_records(lines, lambda rows: _parse(rows, schema).where("reason IS NULL"))
+    return _parse(records, schema)
+
+
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     values = {}
     failures = {reason: F.lit(False) for _, reason in _PARSERS.values()}
     for place, field in enumerate(schema):
@@ -68,21 +64,23 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("cells", once(cells(F.col("line"))))
         .withColumns(values)
         .withColumn("reason", verdict)
-        .drop("header", "cells")
+        .drop("cells")
     )
 
 
-def count_names(first_line: Column) -> Column:
+def _count_names(first_line: Column) -> Column:
     """How many columns a file's first line names; null if it is empty."""
     return F.when(first_line != "", F.size(F.split(first_line, ",")))
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(read_lines: LineReader) -> DataFrame:
     """For each column of each file, the narrowest type that all its filled cells fit as written.
 
-    The lines' ``header`` is from `count_names`; those that do not have one cell per name are
-    ignored. Returns file_id, position, column_name, filled_cells and inferred_type.
+    Records that do not have one cell per name in the first line are ignored. Returns file_id,
+    position, column_name, filled_cells and inferred_type.
     """
+    is_full = F.size(cells(F.col("line"))) == F.col("header")
+    lines = join_records(read_lines(_count_names, may_end_record), lambda rows: rows.where(is_full))
     cell, is_name = F.col("cell"), F.col("line_no") == 1
     row = F.when(is_name, F.split("line", ",")).otherwise(cells(F.col("line")))
     table = (

@@ -7,69 +7,148 @@ row in the shape of `schemas.DELIVERY`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks import schemas
 from feedworks.operators.joins import broadcast_if_small
-from feedworks.sources.files import FileSystem
+from feedworks.session import default_settings
+from feedworks.sources.files import FileSystem, scanned_bytes, scanned_paths
 from feedworks.sources.scratch import materialize
 
 _ELEMENTS_PER_BLOCK = 1024
 _BYTES_PER_SCAN_TASK = 128 * 2**20
-_FILE_COLUMNS = ("file_id", "object_key", "header")
+_LINE_COLUMNS = ("file_id", "object_key", "header", "line_no", "line", "ending")
 
+LineTest = Callable[[Column], Column]
 
-def is_archive(feed: str) -> bool:
-    return feed.rstrip("/").endswith(".parquet")
 
+class Lines(NamedTuple):
+    """Rows of file_id, object_key, header, line_no (from 1), line and its ending.
 
-def require_feed(spark: SparkSession, feed: str) -> None:
-    if not FileSystem(spark, feed).exists(feed):
-        raise FileNotFoundError(f"source feed not found: {feed}")
-
+    ``header`` is what the reader wanted every line to know about the first line of its file, and
+    ``noticed`` whether any line passed the test that the reader was given for that.
+    """
 
-def as_deliveries(texts: DataFrame) -> DataFrame:
-    """Give the rows of a text scan the columns of an archive. A file's id is a hash of its path."""
-    return texts.select(
+    rows: DataFrame
+    noticed: bool
+
+
+def reading(spark: SparkSession) -> AbstractContextManager[None]:
+    """The block inside which feeds are read and whatever comes of them is stored."""
+    settings = {
+        # Both passes over a plain file must split it alike, also if executors come or go between.
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        # JSON may repeat a key. The last one counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
+    }
+    return default_settings(spark, settings)
+
+
+def require_feed(spark: SparkSession, uri: str) -> None:
+    if not FileSystem(spark, uri).exists(uri):
+        raise FileNotFoundError(f"source feed not found: {uri}")
+
+
+class Feed:
+    """The files that lie at a URI now, without those whose file_id is among the ``taken``."""
+
+    def __init__(self, spark: SparkSession, uri: str, taken: DataFrame | None = None):
+        require_feed(spark, uri)
+        self.spark, self.uri, self._taken = spark, uri, taken
+        self.is_archive = uri.rstrip("/").endswith(".parquet")
+        if self.is_archive:
+            self._scan = spark.read.schema(schemas.DELIVERY).parquet(uri)
+        else:
+            self._scan = spark.read.load(uri, "binaryFile", recursiveFileLookup=True)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """file_id, object_key and delivered_at; for plain files also size_bytes. None is opened."""
+        if self.is_archive:
+            files = self._scan.drop("body")
+        else:
+            # Scans skip empty files, so only Spark's listing has them.
+            filled = self._scan.select(*_file_columns()[1:], F.col("length").alias("size_bytes"))
+            files = scanned_paths(self._scan).toDF("object_key").join(filled, "object_key", "left")
+            files = files.fillna(0, "size_bytes").select(F.xxhash64("object_key").alias("file_id"), "*")
+        if self._taken is not None:
+            return materialize(files.join(self._taken, "file_id", "left_anti"))
+        return files if self.is_archive else materialize(files)
+
+    @cached_property
+    def parsing_tasks(self) -> int | None:
+        """How many tasks to deal an archive out to before it is parsed; None to parse it in place.
+
+        A body is at most 2 GB, so it can only be a large share of a small archive, which is cheap
+        to shuffle. One that gives every core several scan tasks is left where it is.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = scanned_bytes(self._scan) < 4 * cores * _BYTES_PER_SCAN_TASK
+        return cores if self.is_archive and is_small else None
+
+    def bodies(self, below_bytes: int | None = None) -> DataFrame:
+        """One row per file, as in an archive. Plain ones of ``below_bytes`` or more are left out."""
+        if self.is_archive:
+            return self._only_files(self._scan)
+        texts = self.spark.read.text(self.uri, wholetext=True, recursiveFileLookup=True)
+        if below_bytes is not None:
+            texts = texts.where(F.col("_metadata.file_size") < below_bytes)
+        body = F.regexp_replace("value", "\\A\ufeff", "").alias("body")
+        empty = self.files.where(F.col("size_bytes") == 0).drop("size_bytes")
+        filled = self._only_files(texts.select(*_file_columns(), body))
+        return filled.unionByName(empty.withColumn("body", F.lit("")))
+
+    def loose_lines(self, from_bytes: int = 0) -> DataFrame:
+        """The `text_lines` of the plain files that have at least ``from_bytes``."""
+        texts = self.spark.read.text(self.uri, lineSep="\n", recursiveFileLookup=True)
+        return self._only_files(text_lines(texts.where(F.col("_metadata.file_size") >= from_bytes)))
+
+    def lines(self, header: LineTest, notice: LineTest = F.isnull, from_bytes: int = 0) -> Lines:
+        """The numbered lines of all files. Plain ones may have any size, from ``from_bytes`` on."""
+        if self.is_archive:
+            return split_bodies(self.bodies(), header, notice, self.parsing_tasks)
+        files = self.files.where(F.col("size_bytes") >= from_bytes)
+        return number_lines(self.loose_lines(from_bytes), header, notice, files)
+
+    def _only_files(self, rows: DataFrame) -> DataFrame:
+        """The rows of `files`. Files older than all of these are not even opened."""
+        if self.is_archive and self._taken is None:
+            return rows
+        since, ids = self._selection
+        return rows.where(F.col("delivered_at") >= since).join(ids, "file_id", "left_semi")
+
+    @cached_property
+    def _selection(self) -> tuple[Column, DataFrame]:
+        (since,) = self.files.agg(F.min("delivered_at").cast("string")).first()
+        return F.lit(since).cast("timestamp_ntz"), broadcast_if_small(self.files.select("file_id"))
+
+
+def _file_columns() -> list[Column]:
+    """What an archive says about a file, from a scan of plain files. The id hashes the path."""
+    return [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-        F.regexp_replace("value", "\\A\ufeff", "").alias("body"),
-    )
-
-
-def read_deliveries(
-    spark: SparkSession, feed: str, by_line: bool = False, below_bytes: int | None = None
-) -> DataFrame:
-    """One row per file of a feed, or with ``by_line`` one per line of its plain files.
-
-    With ``below_bytes``, plain files of that size or more are not opened.
-    """
-    require_feed(spark, feed)
-    if is_archive(feed):
-        return spark.read.schema(schemas.DELIVERY).parquet(feed)
-    texts = spark.read.text(feed, wholetext=not by_line, recursiveFileLookup=True)
-    if below_bytes is not None:
-        texts = texts.where(F.col("_metadata.file_size") < below_bytes)
-    return as_deliveries(texts)
-
+    ]
 
-def count_files(spark: SparkSession, feed: str) -> int:
-    files = read_deliveries(spark, feed)
-    return files.count() if is_archive(feed) else len(files.inputFiles())
 
+def text_lines(texts: DataFrame) -> DataFrame:
+    """Give the rows of a text scan or stream, split at LF, their file and ``split``."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    return texts.select(*_file_columns(), split, *_line_and_ending(F.col("value")))
 
-def parsing_tasks(spark: SparkSession, feed: str) -> int | None:
-    """How many tasks to deal a feed out to before it is parsed; None to parse it as it is read.
 
-    A body is at most 2 GB, so it can only be a large share of a small feed, which is cheap to
-    shuffle. A feed that gives every core several scan tasks is left where it is.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    is_small = FileSystem(spark, feed).size(feed) < 4 * cores * _BYTES_PER_SCAN_TASK
-    return cores if is_small else None
+def _line_and_ending(text: Column) -> list[Column]:
+    has_return = text.endswith("\r")
+    return [
+        F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+        F.when(has_return, "\r\n").otherwise("\n").alias("ending"),
+    ]
 
 
 def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
@@ -94,59 +173,50 @@ def elements_of(files: DataFrame, array: str, tasks: int | None) -> DataFrame:
     )
 
 
-def lines_of(files: DataFrame, header: Callable[[Column], Column], tasks: int | None) -> DataFrame:
-    """Split bodies at LF or CRLF into file_id, object_key, header, line_no (from 1) and line.
+def split_bodies(files: DataFrame, header: LineTest, notice: LineTest, tasks: int | None) -> Lines:
+    """Split bodies at LF or CRLF. ``tasks`` is passed on to `elements_of`."""
+    # The added CR is taken for the last line's ending, so that one which belongs to it stays.
+    texts = F.split(F.concat("body", F.lit("\r")), "\n").alias("texts")
+    split = files.select("file_id", "object_key", texts)
+    split = split.withColumn("header", header(_line_and_ending(F.col("texts")[0])[0]))
+    columns = ["*", F.col("position").alias("line_no"), *_line_and_ending(F.col("element"))]
+    in_place = split.select(F.posexplode_outer("texts").alias("position", "element")).select(columns)
+    lines = elements_of(split, "texts", tasks).select(columns).select(*_LINE_COLUMNS)
+    return Lines(lines, not in_place.where(notice(F.col("line"))).isEmpty())
 
-    ``header`` says what every line should know about the first line of its file. ``tasks`` is
-    passed on to `elements_of`.
-    """
-    split = files.select("file_id", "object_key", F.split("body", r"\r?\n").alias("lines"))
-    lines = elements_of(split.withColumn("header", header(F.col("lines")[0])), "lines", tasks)
-    return lines.toDF(*_FILE_COLUMNS, "line_no", "line")
-
-
-def read_lines(
-    spark: SparkSession,
-    feed: str,
-    header: Callable[[Column], Column],
-    from_bytes: int = 0,
-    keep_returns: bool = False,
-) -> DataFrame:
-    """The lines of a feed, as `lines_of` gives them. Plain files may be of any size.
-
-    Tasks read splits of a file and know only their own lines. These are saved with their place in
-    the split; the line counts of the earlier splits then turn that place into a line number. Plain
-    files shorter than ``from_bytes`` are not opened, and with ``keep_returns`` their lines keep the
-    CR of a CRLF.
+
+def number_lines(
+    lines: DataFrame, header: LineTest, notice: LineTest, files: DataFrame | None = None
+) -> Lines:
+    """Number `text_lines`. Those of the ``files`` that have none get one empty line.
+
+    A task knows only the place of a line in its own split. A first pass keeps each split's count
+    and first line, and the second turns places into line numbers as it reads the files again.
     """
-    if is_archive(feed):
-        return lines_of(read_deliveries(spark, feed), header, parsing_tasks(spark, feed))
-    require_feed(spark, feed)
-    texts = spark.read.text(feed, lineSep="\n", recursiveFileLookup=True)
-    lines = texts.where(F.col("_metadata.file_size") >= from_bytes).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("object_key"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    if not keep_returns:
-        lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
     as_header = F.when(F.col("split") == 0, header(F.col("line")))
-    lines = materialize(lines.withColumn("as_header", as_header))
     in_file = Window.partitionBy("file_id").orderBy("split")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    splits = lines.groupBy("file_id", "split").agg(
-        F.count("*").alias("lines"),
-        F.min("place").alias("first_place"),
-        F.min_by("as_header", "place").alias("header"),
-    )
-    splits = splits.select(
-        "file_id",
-        "split",
-        F.first("header").over(in_file).alias("header"),
-        (lines_before - F.col("first_place") + 1).alias("shift"),
+    splits = materialize(
+        lines.groupBy("file_id", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("place").alias("first_place"),
+            F.min_by(as_header, "place").alias("header"),
+            F.bool_or(notice(F.col("line"))).alias("noticed"),
+        )
+        .withColumn("header", F.first("header").over(in_file))
+        .withColumn("before", F.sum("lines").over(in_file) - F.col("lines"))
     )
-    return lines.join(broadcast_if_small(materialize(splits)), ["file_id", "split"]).select(
-        *_FILE_COLUMNS, (F.col("place") + F.col("shift")).alias("line_no"), "line"
+    in_split = F.col("place") - F.col("first_place") + 1
+    changed = F.raise_error(F.concat(F.lit("a file changed while it was read: "), "object_key"))
+    line_no = F.when(in_split.between(1, F.col("lines")), F.col("before") + in_split)
+    rows = (
+        lines.join(broadcast_if_small(splits), ["file_id", "split"], "left")
+        .withColumn("line_no", line_no.otherwise(changed))
+        .select(*_LINE_COLUMNS)
     )
+    if files is not None:
+        blank = [header(F.lit("")), F.lit(1), *_line_and_ending(F.lit(""))]
+        empty = files.join(splits, "file_id", "left_anti")
+        rows = rows.union(empty.select("file_id", "object_key", *blank))
+    return Lines(rows, not splits.where("noticed").isEmpty())

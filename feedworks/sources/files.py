@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def child(location: str, *names: str) -> str:
@@ -10,6 +11,19 @@ def child(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
 
 
+def scanned_paths(scan: DataFrame) -> DataFrame:
+    """The files that Spark listed for a scan, spelt as in its metadata. They stay in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", r"\A(\w+):///", "$1:/"))
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files that Spark listed for a scan."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 class FileSystem:
     """The file system that holds a location: local, HDFS or an object store."""
 
@@ -53,9 +67,8 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a file, which must not exist yet."""
-        stream = self._fs.create(self._path(path), False)
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(text.encode())
         finally:

@@ -2,41 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.sources import deliveries
+from feedworks.sources.deliveries import Feed
 
 
-def list_files(spark: SparkSession, feed: str) -> DataFrame:
+def list_files(feed: Feed) -> DataFrame:
     """One row per file: file_id, object_key, delivered_at, size_bytes and digest.
 
-    Files of one feed have equal digests if they have the same bytes.
+    Files of one feed have equal digests if they have the same bytes. That of a plain file is
+    combined from its numbered lines, so that many tasks can share it.
     """
-    files = deliveries.read_deliveries(spark, feed)
-    if deliveries.is_archive(feed):
-        size = F.octet_length("body").cast("bigint")
-        return files.withColumns({"size_bytes": size, "digest": F.sha2("body", 256)}).drop("body")
-
-    # Scans skip empty files, so only Spark's listing has them. It spells local paths differently.
-    paths = [(path.replace(":///", ":/", 1),) for path in files.inputFiles()]
-    listed = spark.createDataFrame(paths, "object_key string")
-    filled = spark.read.load(feed, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("object_key"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("length").alias("size_bytes"),
-    )
-    return (
-        listed.join(filled, "object_key", "left")
-        .fillna(0, "size_bytes")
-        .withColumn("file_id", F.xxhash64("object_key"))
-        .join(_line_digests(spark, feed), "file_id", "left")
-        .withColumn("digest", F.concat_ws(" ", "size_bytes", "digest"))
-    )
-
-
-def _line_digests(spark: SparkSession, feed: str) -> DataFrame:
-    """A digest per plain file, combined from its numbered lines so that many tasks can share it."""
-    lines = deliveries.read_lines(spark, feed, F.isnotnull, keep_returns=True)
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2)]
-    return lines.groupBy("file_id").agg(F.concat_ws(" ", *map(F.hex, halves)).alias("digest"))
+    if feed.is_archive:
+        measures = {"size_bytes": F.octet_length("body").cast("bigint"), "digest": F.sha2("body", 256)}
+        return feed.bodies().withColumns(measures).drop("body")
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line", "ending")) for seed in range(2)]
+    digest = F.concat_ws(" ", *map(F.hex, halves)).alias("digest")
+    digests = feed.lines(F.isnotnull).rows.groupBy("file_id").agg(digest)
+    files = feed.files.join(digests, "file_id", "left")
+    return files.withColumn("digest", F.concat_ws(" ", "size_bytes", "digest"))

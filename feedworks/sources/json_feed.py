@@ -7,6 +7,8 @@ JSON reader turns anything at all into text and is lenient about dates.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,29 +20,45 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
+# A name that no body holds.
+_SEAL = f"s{uuid.uuid4().hex}"
 
 _ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 # How Spark names the type of a variant that holds an integer; beyond 64 bits it is a long decimal.
 _INTEGER = r"BIGINT|DECIMAL\((?:19|[23]\d),0\)"
+# Everything up to the next integer that is too long even for that, and the integer.
+_TO_LONG_INTEGER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-?[1-9]\d{38,}+\s*+[,\]}])[-+.\deE]++)*+)(-?\d++)'
+)
 
 
 def parse_arrays(files: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Add ``records``: the untyped objects of each ``body``, or null if it is unreadable.
 
-    An object is a struct of the schema's fields or, without a schema, a map of all that it has.
+    An object is a struct of the schema's fields or, without a schema, a map that has the types of
+    all its values. Use the result inside `deliveries.reading`.
     """
-    record = _ANY_OBJECT if schema is None else _untyped(schema)
-    envelope = T.StructType().add("array", T.ArrayType(record))
-    envelope = envelope.add("complete", T.BooleanType()).add("unparsed", T.StringType())
-    # The parser stops after one value. Inside an envelope it has to account for the whole body.
-    wrapped = F.concat(F.lit('{"array":'), "body", F.lit(',"complete":true}'))
-    parsed = F.col("_parsed")
-    whole = parsed["complete"] & parsed["unparsed"].isNull() & ~F.exists(parsed["array"], F.isnull)
+    record, field = (_ANY_OBJECT, _SEAL) if schema is None else (_untyped(schema), schema.names[0])
+    # A variant would round a long integer. Only its digits as text, or only its type, are needed.
+    kept = "$1 0" if schema is None else '$1"$2"'
+    has_long_integer = F.col("body").rlike(r"[0-9]{39}")
+    body = F.when(has_long_integer, F.regexp_replace("body", _TO_LONG_INTEGER, kept))
+
+    # The parser stops after one value. It finds the sealed array right behind the body's only if
+    # that ends where the body does.
+    before, after = F.lit(f'{{"{_SEAL}":['), F.lit(f',[{{"{field}":"{_SEAL}"}}]]}}')
+    wrapped = F.concat(before, body.otherwise(F.col("body")), after)
+    envelope = T.StructType().add(_SEAL, T.ArrayType(T.ArrayType(record))).add("unparsed", "string")
+    arrays = F.col("_parsed")[_SEAL]
+    records, seal = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)[field].try_cast("string")
+    whole = (seal == _SEAL) & F.col("_parsed.unparsed").isNull() & ~F.exists(records, F.isnull)
     return (
         files.withColumn("_parsed", once(F.from_json(wrapped, envelope, _STRICT_JSON)))
-        .withColumn("records", F.when(whole, parsed["array"]))
+        .withColumn("records", F.when(whole, records))
         .drop("_parsed")
     )
 

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.operators.joins import broadcast_if_small
 from feedworks.operators.ordering import with_running
 from feedworks.operators.skew import heavy_keys
-from feedworks.sources import deliveries
-from feedworks.sources.files import FileSystem
+from feedworks.sources.deliveries import Feed, elements_of, spread
 from feedworks.sources.json_feed import parse_arrays
 from feedworks.sources.scratch import materialize
 
-# A file from this size on is read by many tasks. None of its records may exceed the second size.
+# A file from this size on is read by many tasks.
 LONG_FILE_BYTES = 256 * 2**20
-MAX_RECORD_BYTES = 64 * 2**20
 
+# The longest text that Spark can hold.
+_LARGEST_VALUE_BYTES = 2**31 - 2**20
 _LINES_PER_BLOCK = 1024
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
@@ -25,38 +25,47 @@ _STRETCH = rf'(?:{_STRING}|\}}(?!\s*+,)|[^"}}]++)*+\}}?'
 _LEADING_COMMA = r"\A[ \t\r\n]*+,"
 
 
-def read_objects(
-    spark: SparkSession, feed: str, schema: StructType | None, json_lines: bool = False
-) -> DataFrame:
+def read_objects(feed: Feed, schema: StructType | None, json_lines: bool = False) -> DataFrame:
     """One row per object of a feed: file_id, object_key and ``record``, as `parse_arrays` gives it.
 
     An unreadable file, or with ``json_lines`` an unreadable line, gives one row with its ``body``
     instead. That is empty for a long file, which can be looked up by its object_key.
     """
-    arrays = parse_arrays(read_bodies(spark, feed, json_lines), schema)
+    arrays = parse_arrays(read_bodies(feed, json_lines), schema)
     arrays = arrays.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
     # An archived body is parsed whole, but its objects can still be shared out afterwards.
-    tasks = deliveries.parsing_tasks(spark, feed) if deliveries.is_archive(feed) else None
     return (
-        deliveries.elements_of(arrays, "records", tasks)
+        elements_of(arrays, "records", feed.parsing_tasks)
         .select("file_id", "object_key", "body", F.col("element").alias("record"))
         .where(F.col("record").isNotNull() | F.col("body").isNotNull())
     )
 
 
-def read_bodies(spark: SparkSession, feed: str, json_lines: bool = False) -> DataFrame:
+def read_bodies(feed: Feed, json_lines: bool = False) -> DataFrame:
     """JSON arrays that one task can parse: whole files, records of long files, or lines."""
     columns = ["file_id", "object_key", "body"]
     if json_lines:
-        lines = deliveries.read_deliveries(spark, feed, by_line=True).select(*columns)
+        lines = feed.bodies() if feed.is_archive else feed.loose_lines()
+        lines = lines.withColumnRenamed("line", "body").select(*columns)
         return lines.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
-    files = deliveries.read_deliveries(spark, feed, below_bytes=LONG_FILE_BYTES).select(*columns)
-    if deliveries.is_archive(feed):
-        return deliveries.spread(files, deliveries.parsing_tasks(spark, feed), "file_id")
-    if FileSystem(spark, feed).size(feed) < LONG_FILE_BYTES:
-        return files
-    lines = deliveries.read_lines(spark, feed, F.isnotnull, from_bytes=LONG_FILE_BYTES)
-    return files.unionByName(_unless_broken(_cut_into_records(lines)))
+    files = feed.bodies(below_bytes=LONG_FILE_BYTES).select(*columns)
+    if feed.is_archive or feed.files.where(F.col("size_bytes") >= LONG_FILE_BYTES).isEmpty():
+        return spread(files, feed.parsing_tasks, "file_id")
+    texts = materialize(_stretches(feed.lines(F.isnotnull, from_bytes=LONG_FILE_BYTES).rows))
+    # A missing bracket would make the rest of a file look like one record.
+    texts, unbalanced = _set_aside(texts, F.sum("nesting") == 0)
+    pieces = parse_arrays(_cut_into_records(texts)).withColumn("records", F.array_size("records"))
+    all_filled = F.count_if(F.col("records") > 0) == F.count("*")
+    is_one_array = (F.count("records") == 1) & (F.count("*") == 1)
+    pieces, unreadable = _set_aside(materialize(pieces), all_filled | is_one_array)
+    return files.union(pieces.select(*columns)).union(unbalanced).union(unreadable)
+
+
+def _set_aside(parts: DataFrame, is_sound: Column) -> tuple[DataFrame, DataFrame]:
+    """The parts of the files that an aggregate finds sound, and an empty body for each other."""
+    verdicts = parts.groupBy("file_id", "object_key").agg(is_sound.alias("is_sound"))
+    broken = materialize(verdicts.where("NOT is_sound").selectExpr("file_id", "object_key", "'' body"))
+    return parts.join(broadcast_if_small(broken.select("file_id")), "file_id", "left_anti"), broken
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
@@ -75,17 +84,16 @@ def _stretches(lines: DataFrame) -> DataFrame:
     nesting = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
     return (
         blocks.select("file_id", "object_key", "block", texts.alias("place", "text"))
-        .where(F.col("text") != "")
+        .where((F.col("text") != "") | (F.col("place") == 0))
         .withColumn("nesting", nesting)
     )
 
 
-def _cut_into_records(lines: DataFrame) -> DataFrame:
+def _cut_into_records(texts: DataFrame) -> DataFrame:
     """Cut files at the commas of their outer array, and bracket each piece as an array of its own.
 
     A running sum over the `_stretches` tells which commas lie directly in the outer array.
     """
-    texts = materialize(_stretches(lines))
     order, files = ["block", "place"], heavy_keys(texts, ["file_id"])
     sums = {"depth": F.col("nesting"), "offset": F.octet_length("text")}
     is_cut = (F.col("depth") - F.col("nesting") == 1) & F.col("text").rlike(_LEADING_COMMA)
@@ -93,30 +101,13 @@ def _cut_into_records(lines: DataFrame) -> DataFrame:
     placed = with_running(texts, order, files, sums)
     placed = with_running(placed, order, files, maxima={"piece": start})
 
-    fits = F.col("offset") - F.col("piece") <= MAX_RECORD_BYTES
-    text = F.when(is_cut, F.regexp_replace("text", _LEADING_COMMA, "[")).otherwise(F.col("text"))
-    stretch = F.struct("offset", text.alias("text"))
-    pieces = placed.groupBy("file_id", "object_key", "piece").agg(
-        F.sort_array(F.collect_list(F.when(fits, stretch))).alias("stretches"),
-        F.max_by("depth", "offset").alias("depth"),
-        F.bool_and(fits).alias("fits"),
-    )
-    closing = F.when(F.col("depth") == 1, "]").otherwise("")
-    body = F.when(F.col("fits"), F.concat(F.array_join("stretches.text", "\n"), closing))
-    return pieces.select("file_id", "object_key", "piece", "depth", body.alias("body"))
-
-
-def _unless_broken(pieces: DataFrame) -> DataFrame:
-    """The pieces of the files that are sound throughout, and one empty body for each other file."""
-    pieces = materialize(parse_arrays(pieces).withColumn("records", F.array_size("records")))
-    is_closed = F.max_by("depth", "piece") == 0
-    all_filled = F.count_if(F.col("records") > 0) == F.count("*")
-    is_one_array = (F.count("records") == 1) & (F.count("*") == 1)
-    broken = materialize(
-        pieces.groupBy("file_id", "object_key")
-        .agg((is_closed & (all_filled | is_one_array)).alias("is_sound"))
-        .where(~F.col("is_sound"))
-        .select("file_id", "object_key", F.lit("").alias("body"))
+    too_long = F.raise_error(F.concat(F.lit("a record is longer than Spark can hold: "), "object_key"))
+    text = (
+        F.when(F.col("offset") - F.col("piece") > _LARGEST_VALUE_BYTES, too_long)
+        .when(is_cut, F.regexp_replace("text", _LEADING_COMMA, "["))
+        .otherwise(F.col("text"))
     )
-    sound = pieces.join(broadcast_if_small(broken.select("file_id")), "file_id", "left_anti")
-    return sound.select(*broken.columns).union(broken)
+    in_order = F.sort_array(F.collect_list(F.struct("offset", text.alias("text"))))
+    closing = F.when(F.max_by("depth", "offset") == 1, "]").otherwise("")
+    body = F.concat(F.array_join(in_order["text"], "\n"), closing)
+    return placed.groupBy("file_id", "object_key", "piece").agg(body.alias("body"))

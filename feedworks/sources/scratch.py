@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from feedworks.session import default_settings
 from feedworks.sources.files import FileSystem, child
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
@@ -66,6 +67,8 @@ def write_split(rows: DataFrame, label: Column, folder: str) -> dict[str, str]:
 
     Labels must be few and not null: months, batch numbers, table names.
     """
-    rows.withColumn("part", label).write.partitionBy("part").parquet(folder)
+    # With a file open per label, a task need not sort its rows unless it meets many labels.
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        rows.withColumn("part", label).write.partitionBy("part").parquet(folder)
     names = FileSystem(rows.sparkSession, folder).names(child(folder, "part=*"))
     return {unquote(name.removeprefix("part=")): name for name in names}

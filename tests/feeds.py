@@ -67,10 +67,14 @@ NASTY_CHARACTERS = ['"', '""', ",", "\\", " ", "\t", "#", "'", "a", "é", "😀"
 
 def write_source(folder, **tables):
     """Write every input table to a folder, empty unless rows are given, and return its path."""
+    return write_tables(folder, **dict.fromkeys(SCHEMAS, []) | tables)
+
+
+def write_tables(folder, **tables):
+    """Write or replace only the given tables."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -247,5 +251,5 @@ def awkward_json_bodies(records):
         json.dumps(wrong_types),
         whole[: len(whole) // 2],
         *("", "[]", " [ ]\n", "null", "[1]", "[{}, null]", "[[{}]]", '{"customer_id": 1}'),
-        *("[{}] trailing", "[{}][{}]", "[{'customer_id': 1}]"),
+        *("[{}] trailing", "[{}][{}]", "[{'customer_id': 1}]", "[{}],[{}]", '[{}]],"x":[[{}]'),
     ]

@@ -4,6 +4,8 @@ import csv
 import gzip
 import io
 import json
+import random
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -11,7 +13,7 @@ import pytest
 
 from feedworks.plans import landing
 from feedworks.session import default_settings
-from feedworks.sources import json_files
+from feedworks.sources import deliveries, json_files
 from feedworks.sources.tables import read_table
 from feedworks.statements import statement
 from tests import feeds
@@ -144,7 +146,7 @@ def test_compressed_files_with_a_byte_order_mark_load(spark, tmp_path):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_whatever_python_writes_as_csv_comes_back(spark, tmp_path, quoting):
-    rows, body = feeds.nasty_orders(feeds.NASTY_CHARACTERS), io.StringIO()
+    rows, body = feeds.nasty_orders([*feeds.NASTY_CHARACTERS, "\n", "\r\n"]), io.StringIO()
     rows.append(feeds.order(-1, sku='"a,' * 50_000))
     csv.writer(body, quoting=quoting).writerows(row.values() for row in rows)
     files = feeds.delivered(f"{feeds.HEADER}\n{body.getvalue()}")
@@ -157,3 +159,103 @@ def test_a_missing_feed_stops_the_load_before_anything_is_stored(spark, small, w
     with pytest.raises(FileNotFoundError, match="source feed not found: .*nowhere.json"):
         landing.land_raw_feeds(spark, small, warehouse.location, customers_feed="nowhere.json")
     assert not Path(warehouse.location).exists()
+
+
+def read_in_turn(body):
+    """The sku of each good record, and the number and text of each refused line."""
+    text = r'("(?:[^"]|"")*"|[^",\r\n]*)'
+    record = re.compile(rf'\d*,\d*,{text},\d*,{text},{text},{text},(?:"")?(?:\r?\n|\Z)')
+    loaded, refused, at = [], [], body.index("\n") + 1
+    while at < len(body):
+        number, good = body.count("\n", 0, at) + 1, record.match(body, at)
+        end = good.end() if good else body.index("\n", at) + 1
+        if good:
+            sku = good[1][1:-1].replace('""', '"') if good[1].startswith('"') else good[1]
+            loaded.append((sku or None,))
+        elif body[at:end].strip("\r\n"):
+            refused.append((number, body[at:end].rstrip("\r\n")))
+        at = end
+    return loaded, refused
+
+
+@pytest.mark.parametrize("feed", ["order_files.parquet", "orders"])
+def test_records_span_lines_and_a_bad_one_costs_only_its_first(spark, tmp_path, warehouse, feed):
+    whole, opens, closes = "1,2,A,3,,,,", '1,2,"a ""b""', 'c",3,,,,'
+    parts = [whole, opens, closes, "", "text", 'c",x,,,,', ',,",3,"",",",', ',,",3,,,",",', '"']
+    both = ',,",3,",",",",",",'
+    pick = random.Random(0)
+    bodies = [
+        "".join(line + pick.choice(["\n", "\r\n"]) for line in [feeds.HEADER, *lines])
+        for lines in [
+            pick.choices([*parts, ',,",3,,,,'], k=2500),
+            [opens, *[',,",3,,,,'] * 5, closes, both, opens, whole],
+        ]
+    ]
+    feeds.write_source(tmp_path, order_files=feeds.delivered(*bodies))
+    write_files(tmp_path / "orders", ".csv", bodies)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        quarantine = landing.quarantine_csv_lines(spark, str(tmp_path), warehouse.location, feed)
+    loaded, refused = (sum(rows, []) for rows in zip(*map(read_in_turn, bodies)))
+    assert sum("\n" in (sku or "") for (sku,) in loaded) > 100
+    assert_same_rows(warehouse.read("raw_orders").select("sku").collect(), loaded)
+    assert_same_rows(quarantine.select("line_no", "line").collect(), refused)
+
+
+def test_empty_plain_files_reach_the_quarantine(spark, tmp_path, warehouse):
+    for name, content in {"1.csv": b"", "2.csv.gz": gzip.compress(b""), "1.json": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    report = landing.land_raw_feeds(spark, str(tmp_path), warehouse.location, "*.csv*", "*.json")
+    assert_same_rows(report.collect(), [("raw_orders", 2, 0, 0), ("raw_customers", 1, 0, 0)])
+    refused = warehouse.read(landing.REFUSED_LINES).select("line_no", "reason", "line")
+    assert refused.collect() == [(1, "header", "")] * 2
+    assert warehouse.read(landing.REFUSED_FILES).count() == 1
+
+
+def test_a_plain_file_is_not_copied_before_it_is_parsed(spark, tmp_path, monkeypatch):
+    saved, save = [], deliveries.materialize
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: saved.append(save(rows)) or saved[-1])
+    (tmp_path / "long.csv").write_text("\n".join([feeds.HEADER, *["1,1,A-1,1,$1,ok,,"] * 2000]))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert landing.load_orders_csv(spark, str(tmp_path), None, "long.csv").count() == 2000
+    assert [rows.count() for rows in saved] == [1, 5]
+
+
+@pytest.mark.parametrize("feed, long_from", [("customer_files.parquet", 0), ("plain", 2**28), ("plain", 3)])
+def test_json_is_readable_exactly_when_python_reads_it(spark, tmp_path, monkeypatch, feed, long_from):
+    digits = "1234567890" * 4
+    bodies = [
+        '[{"customer_id":1}],"x":1',
+        '[{"customer_id":3}],"complete":true} junk',
+        '[{"customer_id":2}],"array":[{"customer_id":22}]',
+        '[{"customer_id":4,"address":{"zip":"1","zip":"2"}},{"customer_id":44}]',
+        f'[{{"customer_id":5,"email":"\\"{digits}\\"","x":[-0.{digits},1e5],"name":-{digits} }}]',
+        f'[{{"customer_id":6,"name":"x",{digits}:1}}]',
+        f'[{{"customer_id":7,"name":0{digits}}}]',
+        json.dumps([{"customer_id": 8, "name": "long " * 100_000}, {"customer_id": 9}], indent=1),
+    ]
+    expected, counts = [], []
+    for body in bodies:
+        try:
+            records = json.loads(body, parse_int=str)
+        except ValueError:
+            records = []
+        counts.append((bool(records), len(records)))
+        for each in records:
+            zip_code = each.get("address", {}).get("zip")
+            expected.append((int(each["customer_id"]), each.get("name"), each.get("email"), zip_code))
+
+    source = feeds.write_source(tmp_path, customer_files=feeds.delivered(*bodies))
+    write_files(tmp_path / "plain", ".json", bodies)
+    monkeypatch.setattr(json_files, "LONG_FILE_BYTES", long_from)
+    loaded = landing.load_customers_json(spark, source, customers_feed=feed)
+    assert_same_rows(loaded.select("customer_id", "name", "email", "zip").collect(), expected)
+    manifest = landing.feed_object_manifest(spark, source, customers_feed=feed)
+    assert_same_rows(manifest.select("readable", "loaded_rows").collect(), counts)
+
+
+def test_a_record_that_spark_cannot_hold_stops_the_load_and_names_its_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "huge.json").write_text(json.dumps([{"name": "x" * 200}]))
+    monkeypatch.setattr(json_files, "LONG_FILE_BYTES", 3)
+    monkeypatch.setattr(json_files, "_LARGEST_VALUE_BYTES", 100)
+    with pytest.raises(Exception, match="longer than Spark can hold: .*huge.json"):
+        landing.load_customers_json(spark, str(tmp_path), customers_feed="huge.json")

@@ -74,13 +74,13 @@ def test_a_fresh_publication_passes_verification(spark, source):
     assert_same_rows(publishing.verify_published_feeds(spark, source).collect(), expected)
 
 
-def test_verification_counts_stale_and_unloadable_rows(spark, tmp_path):
-    unloadable, location = order(2, sku="two\nlines"), str(tmp_path / "published")
-    kept = [order(1, hours=0.00001, status=""), unloadable]
+def test_verification_counts_stale_rows_and_loads_line_breaks(spark, tmp_path):
+    two_lines, location = order(2, sku="two\nlines"), str(tmp_path / "published")
+    kept = [order(1, hours=0.00001, status=""), two_lines]
     earlier = write_source(tmp_path / "earlier", raw_orders=kept, raw_customers=[customer(1)] * 3)
     later = write_source(tmp_path / "later", raw_orders=kept, raw_customers=[customer(1)])
     publishing.publish_customers_json(spark, earlier, location)
     assert_same_rows(
         publishing.verify_published_feeds(spark, later, location).collect(),
-        [("raw_orders", 2, 1, 1, 0, False), ("raw_customers", 1, 3, 0, 2, False)],
+        [("raw_orders", 2, 2, 0, 0, True), ("raw_customers", 1, 3, 0, 2, False)],
     )
