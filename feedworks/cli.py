@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,19 @@ _VERDICT_COLUMNS = ("passed", "balanced")
 _DESTINATIONS = ("warehouse", "location")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and a source."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, learning)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that takes a session and a source, by default of all job modules."""
+    modules = modules or [
+        backfills,
+        *(
+            importlib.import_module(found.name)
+            for package in (plans, learning)
+            for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        ),
     ]
     return {
         name: function
-        for module in [*modules, backfills]
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -58,7 +62,8 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty or parameter.name in _DESTINATIONS:
-            command.add_argument(flag, type=kind, required=True, metavar="URI")
+            is_location = parameter.name in ("source", *_DESTINATIONS)
+            command.add_argument(flag, type=kind, required=True, metavar="URI" if is_location else None)
         else:
             default = parameter.default
             command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
@@ -92,15 +97,23 @@ def _unused(spark: SparkSession, warehouse: str) -> None:
         print(folder)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feedworks", description=__doc__)
+def _parser(module: ModuleType | None) -> argparse.ArgumentParser:
+    name, text = (module.__package__, module.__doc__) if module else ("feedworks", __doc__)
+    parser = argparse.ArgumentParser(prog=name, description=text)
     parser.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
     parser.add_argument("--output", metavar="URI", help="also save the result as a Parquet folder")
     parser.add_argument("--s3-endpoint", metavar="URL", help="of an S3-compatible object store")
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    if module is None:
+        _add_tools(commands, assignments)
+    for name, job in sorted((jobs(module) if module else jobs()).items()):
+        _add_job(commands, name, job)
+    return parser
 
+
+def _add_tools(commands, assignments: dict) -> None:
     sql = commands.add_parser("sql", help="Query the tables of a warehouse.")
     sql.set_defaults(run=_sql)
     sql.add_argument("query")
@@ -114,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--warehouse", required=True, metavar="URI")
     live.add_argument("--source", metavar="URI", help="of raw_customers, if not the warehouse")
     live.add_argument("--interval", help='such as "1 minute"; without it, catch up and end')
+    live.add_argument("--restart", action="store_true", help="begin afresh and replace its tables")
 
     tables = commands.add_parser("tables", help="List the stored tables with their row counts.")
     tables.set_defaults(run=_tables)
@@ -123,10 +137,6 @@ def _parser() -> argparse.ArgumentParser:
     unused.set_defaults(run=_unused)
     unused.add_argument("--warehouse", required=True, metavar="URI")
 
-    for name, job in sorted(jobs().items()):
-        _add_job(commands, name, job)
-    return parser
-
 
 def _present(result: DataFrame, rows: int, output: str | None) -> bool:
     """Print a result, and write it if asked to. False if it reports a failed check."""
@@ -140,9 +150,12 @@ def _present(result: DataFrame, rows: int, output: str | None) -> bool:
     return all(result.where(~verdict).isEmpty() for verdict in verdicts)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Exit with 0 on success, 1 if a check failed and 2 if an input is missing or in the way."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, module: ModuleType | None = None) -> int:
+    """Exit with 0 on success, 1 if a check failed and 2 if an input is missing or in the way.
+
+    With a ``module``, its jobs are the commands.
+    """
+    options = vars(_parser(module).parse_args(arguments))
     run, rows, output = (options.pop(name) for name in ("run", "show", "output"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("feedworks").setLevel(logging.INFO)

@@ -17,9 +17,9 @@ from feedworks.sources.files import FileSystem
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
-    """Write rows to a new folder, one file per bucket."""
+    """Write rows to a new folder, one sorted file per bucket."""
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     with _table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=FileSystem(spark, folder).absolute(folder))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.common import differs, once
 from feedworks.operators.joins import union_all
 from feedworks.operators.layers import BATCH, DELETED, LAYER, top_layer, write_order
+from feedworks.operators.ranges import covering_ranges
 from feedworks.session import shuffle_width
 from feedworks.sources.files import FileSystem
 from feedworks.sources.warehouse import Transaction
@@ -27,13 +28,16 @@ class KeyedTable:
     Each upsert adds a layer on top of the base. When there are ``max_layers``, the upserts are
     folded into one, or into the base once they have grown to half its size. A base of at least
     ``bucket_from_bytes`` is bucketed by the key, after which neither upserts nor readers shuffle
-    it. With ``remembers_deleted`` a deleted row is only hidden, and `revise` still finds it.
+    it. Files are sorted by the key, so from ``prune_from_bytes`` on `revise` skips the parts of them
+    that lie outside the ranges of the incoming integer keys. With ``remembers_deleted`` a deleted
+    row is only hidden, and `revise` still finds it.
     """
 
     name: str
     key: str
     max_layers: int = 16
     bucket_from_bytes: int = 2**30
+    prune_from_bytes: int = 2**24
     remembers_deleted: bool = False
 
     def exists(self, tx: Transaction) -> bool:
@@ -46,7 +50,8 @@ class KeyedTable:
         """
         self.compact(tx)
         marks = {LAYER: F.lit(len(tx.folders(self.name))), DELETED: F.lit(deleted)}
-        return tx.append(self.name, with_batch(rows).withColumns(marks), self.key)
+        rows = with_batch(rows).withColumns(marks).sortWithinPartitions(self.key)
+        return tx.append(self.name, rows, self.key)
 
     def revise(
         self,
@@ -114,7 +119,8 @@ class KeyedTable:
         if into_base and not self.remembers_deleted:
             folded = folded.where(~F.col(DELETED))
         buckets = self._bucket_count(tx, base_size + upsert_size) if into_base else None
-        tx.rewrite(self.name, folded.withColumn(LAYER, F.lit(layer)), labels, self.key, buckets)
+        folded = folded.withColumn(LAYER, F.lit(layer)).sortWithinPartitions(self.key)
+        tx.rewrite(self.name, folded, labels, self.key, buckets)
 
     def _bucket_count(self, tx: Transaction, size: int) -> int | None:
         if size < self.bucket_from_bytes:
@@ -125,10 +131,15 @@ class KeyedTable:
     def _versions(self, tx: Transaction, keys: DataFrame, stored: Column) -> DataFrame:
         """Every state that any layer holds for the given keys."""
         key = F.col(self.key)
-        wanted = key.isNull() | key.isin(keys.select(key).distinct())
+        is_listed = key.isin(keys.select(key).distinct())
+        scans = [key.isNull() | is_listed]
+        size = sum(map(FileSystem(tx.spark, tx.location).size, tx.folders(self.name).values()))
+        if size >= self.prune_from_bytes and dict(keys.dtypes)[self.key] == "bigint":
+            # Ranges reach a scan only if no "or" ties them to the subquery.
+            scans = [covering_ranges(keys, self.key) & is_listed, key.isNull()]
         if not self.remembers_deleted:
             stored = F.when(~F.col(DELETED), stored)
-        rows = union_all(layer.where(wanted) for layer in tx.layers(self.name))
+        rows = union_all(layer.where(each) for layer in tx.layers(self.name) for each in scans)
         return rows.select(key, write_order().alias("_written"), stored.alias("_stored"))
 
 

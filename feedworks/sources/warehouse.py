@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,8 @@ from feedworks.sources.scratch import scratch_folder, write_split
 log = logging.getLogger(__name__)
 
 _SMALL_PART_BYTES = 256 * 2**20
+# Holds the number of a recent commit, which spares readers a listing of them all.
+_HINT = "latest"
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,10 @@ class Snapshot:
         parts = self._tables[name].parts if name in self._tables else {}
         return {label: child(self.location, folder) for label, folder in parts.items()}
 
+    def job_of(self, name: str) -> str | None:
+        """The named job that last wrote a table."""
+        return self._tables[name].job
+
     def is_bucketed(self, name: str) -> bool:
         return self._tables[name].buckets is not None
 
@@ -268,7 +275,8 @@ class Warehouse:
         }
         draft = child(self._commits, f"{uuid.uuid4().hex}.draft")
         self._files.write_text(draft, json.dumps(record))
-        self._files.rename(draft, child(self._commits, f"{number + 1:012d}.json"))
+        self._files.rename(draft, self._commit_file(number + 1))
+        self._files.write_text(child(self._commits, _HINT), str(number + 1), overwrite=True)
         log.info("commit %d to %s: %s", number + 1, self.location, ", ".join(tx.written))
 
     def unused_folders(self) -> list[str]:
@@ -283,10 +291,28 @@ class Warehouse:
         }
         return [child(self.location, folder) for folder in sorted(found - used - parents)]
 
+    def _commit_file(self, number: int) -> str:
+        return child(self._commits, f"{number:012d}.json")
+
+    def _last_number(self) -> int:
+        """The hint may lag behind, or be missing or half written, since it is no part of a commit."""
+        if not self._files.exists(self._commits):
+            return 0
+        try:
+            number = int(self._files.read_text(child(self._commits, _HINT)))
+        except (Py4JJavaError, ValueError):
+            number = 0
+        if not self._files.exists(self._commit_file(number)):
+            name = self._files.last_name(child(self._commits, "*.json")) or "0"
+            return int(name.removesuffix(".json"))
+        while self._files.exists(self._commit_file(number + 1)):
+            number += 1
+        return number
+
     def _last_commit(self) -> tuple[int, dict[str, _Table], dict[str, dict]]:
-        name = self._files.last_name(child(self._commits, "*.json"))
-        if name is None:
+        number = self._last_number()
+        if not number:
             return 0, {}, {}
-        record = json.loads(self._files.read_text(child(self._commits, name)))
+        record = json.loads(self._files.read_text(self._commit_file(number)))
         tables = {table: _Table(**fields) for table, fields in record["tables"].items()}
-        return int(name.removesuffix(".json")), tables, record["progress"]
+        return number, tables, record["progress"]

@@ -1,7 +1,9 @@
 """Run each streaming query over stored tables, to backfill its tables or to rehearse restarts.
 
 The tables are delivered in ``increments`` parts. The query is stopped after each and resumed from
-its checkpoint, and every job returns the table that is stored at the end.
+its checkpoint, and every job returns the table that is stored at the end. Progress is kept in the
+warehouse: a stopped job goes on when it is run again, and `live.follow` takes over from a finished
+one. With ``restart`` a job begins afresh and replaces its tables, whoever stored them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from feedworks.sources.tables import read_table
 from feedworks.sources.warehouse import Warehouse
 from feedworks.streaming import orders, revenue
 from feedworks.streaming.inbox import replay
+from feedworks.streaming.sink import WarehouseSink
 
 INCREMENTS = 3
 
@@ -35,7 +38,11 @@ def _by_arrival(spark: SparkSession, source: str, increments: int) -> Column:
 
 
 def stream_land_order_files(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Land order files as they are delivered, each line once, with its file id and line number.
 
@@ -43,12 +50,17 @@ def stream_land_order_files(
     and the good and the refused ones of an increment are appended in one commit.
     """
     store = Warehouse(spark, warehouse)
-    replay(source, store, {"order_files": _scattered(increments, "file_id")}, orders.land_files)
+    sink = WarehouseSink(store, "land_order_files", restart=restart)
+    replay(source, sink, {"order_files": _scattered(increments, "file_id")}, orders.land_files)
     return store.read("raw_orders")
 
 
 def stream_drop_replays(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Pass each different order copy on once, however often the sender replays it.
 
@@ -56,12 +68,17 @@ def stream_drop_replays(
     are, and a replay is recognised however late it comes.
     """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
-    replay(source, store, {"order_batches": periods}, orders.drop_replays)
+    sink = WarehouseSink(store, "drop_replays", restart=restart)
+    replay(source, sink, {"order_batches": periods}, orders.drop_replays)
     return store.read(orders.DISTINCT_COPIES)
 
 
 def stream_latest_orders(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Maintain the newest copy of every order, and its number of copies, from unordered copies.
 
@@ -69,12 +86,17 @@ def stream_latest_orders(
     one, and only the orders that an increment names are written.
     """
     store, parts = Warehouse(spark, warehouse), _scattered(increments, "order_id", "updated_at")
-    replay(source, store, {"raw_orders": parts}, orders.keep_newest)
+    sink = WarehouseSink(store, "latest_orders", restart=restart)
+    replay(source, sink, {"raw_orders": parts}, orders.keep_newest)
     return store.read(orders.NEWEST_COPIES.name)
 
 
 def stream_hourly_feed_health(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Monitor the order feed per hour for volume, defects and delivery delay.
 
@@ -82,12 +104,17 @@ def stream_hourly_feed_health(
     failing that received, and a late row updates that hour.
     """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
-    replay(source, store, {"order_batches": periods}, orders.watch_health)
+    sink = WarehouseSink(store, "hourly_feed_health", restart=restart)
+    replay(source, sink, {"order_batches": periods}, orders.watch_health)
     return store.read(orders.HOURLY_HEALTH.name)
 
 
 def stream_stalled_orders(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Keep a list of the orders that have stayed pending for more than 72 hours.
 
@@ -95,12 +122,16 @@ def stream_stalled_orders(
     and an order leaves the list when a newer copy of it arrives.
     """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
-    replay(source, store, {"order_batches": periods}, orders.list_stalled)
+    sink = WarehouseSink(store, "stalled_orders", restart=restart)
+    replay(source, sink, {"order_batches": periods}, orders.list_stalled)
     return store.read(orders.STALLED_ORDERS)
 
 
 def stream_late_order_rows(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    restart: bool = False,
 ) -> DataFrame:
     """Route copies beyond the 72-hour horizon to a side table, and count both sides per batch.
 
@@ -108,7 +139,8 @@ def stream_late_order_rows(
     batch is one increment, and rows without a time go to the side table too.
     """
     store = Warehouse(spark, warehouse)
-    replay(source, store, {"order_batches": F.col("batch_no")}, orders.route_late)
+    sink = WarehouseSink(store, "late_order_rows", restart=restart)
+    replay(source, sink, {"order_batches": F.col("batch_no")}, orders.route_late)
     on_time = store.read(orders.ON_TIME_COPIES).withColumn("on_time", F.lit(True))
     aside = store.read(orders.LATE_COPIES).withColumn("on_time", F.lit(False))
     untimed = F.col("updated_at").isNull()
@@ -124,7 +156,11 @@ def stream_late_order_rows(
 
 
 def stream_enrich_orders(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Clean each arriving order copy and attach the customer version known at its arrival.
 
@@ -133,12 +169,17 @@ def stream_enrich_orders(
     """
     store, periods = Warehouse(spark, warehouse), _by_arrival(spark, source, increments)
     start = partial(orders.enrich, known=read_table(spark, source, "raw_customers"))
-    replay(source, store, {"order_batches": periods, "customer_batches": periods}, start)
+    sink = WarehouseSink(store, "enrich_orders", restart=restart)
+    replay(source, sink, {"order_batches": periods, "customer_batches": periods}, start)
     return store.read(orders.ENRICHED_COPIES)
 
 
 def stream_customer_summary(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Keep order counts and revenue per customer current from copies that revise each other.
 
@@ -147,12 +188,17 @@ def stream_customer_summary(
     """
     store, parts = Warehouse(spark, warehouse), _scattered(increments, "order_id", "updated_at")
     start = partial(revenue.keep_summary, known=read_table(spark, source, "raw_customers"))
-    replay(source, store, {"raw_orders": parts}, start)
+    sink = WarehouseSink(store, "customer_summary", restart=restart)
+    replay(source, sink, {"raw_orders": parts}, start)
     return store.read(accounts.SUMMARY.name)
 
 
 def stream_tag_revenue(
-    spark: SparkSession, source: str, warehouse: str | None = None, increments: int = INCREMENTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    increments: int = INCREMENTS,
+    restart: bool = False,
 ) -> DataFrame:
     """Keep revenue per tag current while both order copies and customer versions stream in.
 
@@ -164,5 +210,6 @@ def stream_tag_revenue(
         "raw_orders": _scattered(increments, "order_id", "updated_at"),
         "raw_customers": _scattered(increments, "customer_id", "record_version"),
     }
-    replay(source, store, parts, revenue.keep_tag_revenue)
+    sink = WarehouseSink(store, "tag_revenue", restart=restart)
+    replay(source, sink, parts, revenue.keep_tag_revenue)
     return store.read(accounts.TAG_REVENUE.name)

@@ -5,34 +5,46 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from feedworks import schemas
 from feedworks.session import default_settings
-from feedworks.sources.deliveries import as_deliveries
+from feedworks.sources.deliveries import text_lines
 from feedworks.sources.files import FileSystem, child
-from feedworks.sources.scratch import scratch_folder, scratch_scope, write_split
-from feedworks.sources.tables import read_table
-from feedworks.sources.warehouse import Warehouse
+from feedworks.sources.scratch import write_split
+from feedworks.sources.tables import fingerprint, read_table
 from feedworks.streaming.sink import WarehouseSink
 
+# A session setting: about how many bytes of a backlog one increment takes.
+INCREMENT_BYTES = "spark.feedworks.stream.incrementBytes"
+
 _BYTES_PER_PARTITION = 64 * 2**20
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive under ``<inbox>/<table>``, with the table's schema."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
-    return reader.parquet(child(inbox, table), recursiveFileLookup=True)
+def _reader(spark: SparkSession, paced: bool) -> DataStreamReader:
+    """Spark would ignore a file that is a week older than the newest one, as a moved file may be."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650000d")
+    usual = 4 * spark.sparkContext.defaultParallelism * _BYTES_PER_PARTITION
+    limit = spark.conf.get(INCREMENT_BYTES, str(usual))
+    return reader.option("maxBytesPerTrigger", limit) if paced else reader
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str, paced: bool = True) -> DataFrame:
+    """Stream the Parquet files that arrive under ``<inbox>/<table>``, with the table's schema.
+
+    Unless it is ``paced``, an increment takes all files that are waiting.
+    """
+    return _reader(spark, paced).schema(schemas.TABLES[table]).parquet(child(inbox, table))
 
 
 def read_arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the text files that arrive in a folder, one row per file."""
-    return as_deliveries(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True))
+    """Stream the `text_lines` of the files that arrive in a folder. Long files are read in splits."""
+    return text_lines(_reader(spark, paced=True).text(folder, lineSep="\n"))
 
 
 def replay(
     source: str,
-    warehouse: Warehouse,
+    sink: WarehouseSink,
     increments: Mapping[str, Column],
     start: Callable[..., StreamingQuery],
 ) -> None:
@@ -40,31 +52,44 @@ def replay(
 
     ``increments`` gives, per table, each row's increment number. ``start`` gets a stream per table
     and ``sink``. The query ends after every increment and resumes from its checkpoint for the next,
-    as it would under a scheduler.
+    as it would under a scheduler. The increments wait in the warehouse, so a call that was stopped
+    is continued by the next one, and after a finished call there is nothing left to do.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark):
-        folder = scratch_folder(spark)
-        files = FileSystem(spark, folder)
-        held, inbox = child(folder, "held"), child(folder, "inbox")
-        deliveries: dict[int, list[tuple[str, str]]] = {}
+    spark = sink.warehouse.spark
+    files = FileSystem(spark, sink.folder)
+    held, inbox = child(sink.folder, "held"), child(sink.folder, "inbox")
+    tables = [fingerprint(spark, source, table) for table in increments]
+    if not sink.is_resumed:
+        sink.notes |= {"backfilled_from": tables, "backfilling": True}
         for table, number in increments.items():
             rows = read_table(spark, source, table)
-            written = write_split(rows, number, child(held, table))
-            for label, name in written.items():
-                deliveries.setdefault(int(label), []).append((table, name))
-            if written:
+            if write_split(rows, number, child(held, table)):
                 files.make_folder(child(inbox, table))
             else:
                 # An empty file lets the query create its tables.
                 rows.write.parquet(child(inbox, table))
+    elif sink.notes.get("backfilled_from") != tables:
+        raise FileExistsError(
+            f"the query has run on other input in {sink.warehouse.location}: ask for a restart"
+        )
+    if not sink.notes["backfilling"]:
+        return
 
-        streams = [read_inbox(spark, inbox, table) for table in increments]
-        sink = WarehouseSink(warehouse, child(folder, "checkpoint"))
-        # Spark does not adapt a stream's shuffles to the data, and its default of 200 rarely fits.
-        width = max(spark.sparkContext.defaultParallelism, files.size(held) // _BYTES_PER_PARTITION)
-        with default_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
-            for number in sorted(deliveries) or [0]:
-                for table, name in deliveries.get(number, []):
-                    files.rename(child(held, table, name), child(inbox, table, str(number)))
-                start(*streams, sink=sink).awaitTermination()
+    waiting: dict[int, list[tuple[str, str]]] = {}
+    for table in increments:
+        for name in files.names(child(held, table, "part=*")):
+            waiting.setdefault(int(name.removeprefix("part=")), []).append((table, name))
+    streams = [read_inbox(spark, inbox, table, paced=False) for table in increments]
+    # Spark does not adapt a stream's shuffles to the data, and its default of 200 rarely fits.
+    width = max(spark.sparkContext.defaultParallelism, files.size(held) // _BYTES_PER_PARTITION)
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+        for number in sorted(waiting) or [0]:
+            # The last table goes first, so that after a stop no copies are ahead of their records.
+            for table, name in reversed(waiting.get(number, [])):
+                files.rename(child(held, table, name), child(inbox, table, str(number)))
+            start(*streams, sink=sink).awaitTermination()
+    sink.notes["backfilling"] = False
+    sink.save_notes()
+    if not sink.is_resumed:
+        for folder in (held, inbox):
+            files.remove(folder)

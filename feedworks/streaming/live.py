@@ -38,8 +38,12 @@ def follow(
     warehouse: str,
     source: str | None = None,
     interval: str | None = None,
+    restart: bool = False,
 ) -> StreamingQuery:
-    """Start one of `QUERIES`, or resume it from the checkpoint that it keeps in the warehouse."""
+    """Start one of `QUERIES`, or go on from where it or its backfill ended in this warehouse.
+
+    It refuses to replace tables that another job stored, unless it is asked to ``restart``.
+    """
 
     def open_input(name: str) -> DataFrame:
         if name == "raw_customers":
@@ -47,8 +51,11 @@ def follow(
         require_feed(spark, child(inbox, name))
         if name == "order_files":
             return read_arriving_files(spark, child(inbox, name))
-        return read_inbox(spark, inbox, name)
+        # Customer records are never held back, since copies must not get ahead of them.
+        return read_inbox(spark, inbox, name, paced=name == "order_batches")
 
     start, inputs = QUERIES[query]
-    sink = WarehouseSink(Warehouse(spark, warehouse), child(warehouse, "_streams", query), interval)
+    sink = WarehouseSink(Warehouse(spark, warehouse), query, interval, restart)
+    if sink.notes.get("backfilling"):
+        raise FileExistsError(f"{warehouse} holds an unfinished backfill: run stream_{query} again")
     return start(*map(open_input, inputs), sink)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from feedworks.functions.dates import hour_start, seconds_between
 from feedworks.model import customers, orders
 from feedworks.operators.joins import narrow_to, union_all
 from feedworks.operators.ordering import with_running
+from feedworks.operators.ranges import covering_ranges
 from feedworks.operators.skew import heavy_keys
 from feedworks.plans import landing
 from feedworks.schemas import ORDER
 from feedworks.session import shuffle_width
-from feedworks.sources.deliveries import lines_of
+from feedworks.sources import csv_feed, deliveries
 from feedworks.sources.upserts import KeyedTable
 from feedworks.sources.warehouse import Transaction
 from feedworks.streaming.sink import WarehouseSink
@@ -34,13 +36,21 @@ ENRICHED_COPIES = "enriched_order_copies"
 
 
 def land_files(files: DataFrame, sink: WarehouseSink) -> StreamingQuery:
-    """Append the lines of delivered CSV files to ``raw_orders``, or to the quarantine."""
+    """Append the records of delivered CSV files to ``raw_orders``, or to the quarantine.
+
+    The stream has a row per file, as an archive does, or the `deliveries.text_lines` of plain files.
+    """
 
     def land(tx: Transaction, arrived: DataFrame) -> None:
-        lines = lines_of(arrived, landing.is_order_header, shuffle_width(tx.spark))
-        landing.store_order_lines(tx, lines, ["file_id", "line_no", *ORDER.names], replace=False)
+        if "body" in arrived.columns:
+            lines = partial(deliveries.split_bodies, arrived, tasks=shuffle_width(tx.spark))
+        else:
+            lines = partial(deliveries.number_lines, arrived)
+        taken, columns = arrived.select("file_id", "object_key").distinct(), ["file_id", "line_no"]
+        records = csv_feed.read_records(lines, ORDER)
+        landing.store_orders(tx, records, taken, [*columns, *ORDER.names], replace=False)
 
-    return sink.start(files, land)
+    return sink.start(files, land, ["raw_orders", landing.REFUSED_LINES])
 
 
 def drop_replays(copies: DataFrame, sink: WarehouseSink) -> StreamingQuery:
@@ -59,13 +69,13 @@ def drop_replays(copies: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     def append(tx: Transaction, updated: DataFrame) -> None:
         tx.append(DISTINCT_COPIES, updated.where("is_new").drop("is_new"))
 
-    return sink.start(seen, append, "update")
+    return sink.start(seen, append, [DISTINCT_COPIES], "update")
 
 
 def keep_newest(copies: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Upsert the newest copy of every order, with the number of copies seen."""
     newest = orders.newest_copies(copies, copies=F.count("*"))
-    return sink.start(newest, NEWEST_COPIES.upsert, "update")
+    return sink.start(newest, NEWEST_COPIES.upsert, [NEWEST_COPIES.name], "update")
 
 
 def watch_health(copies: DataFrame, sink: WarehouseSink) -> StreamingQuery:
@@ -78,7 +88,7 @@ def watch_health(copies: DataFrame, sink: WarehouseSink) -> StreamingQuery:
         F.count_if(F.col("customer_id").isNull()).alias("no_customer_rows"),
         F.max(delay).alias("max_delay_seconds"),
     )
-    return sink.start(hours, HOURLY_HEALTH.upsert, "update")
+    return sink.start(hours, HOURLY_HEALTH.upsert, [HOURLY_HEALTH.name], "update")
 
 
 def list_stalled(
@@ -99,8 +109,8 @@ def list_stalled(
         idle_hours = F.floor(idle / 3600).cast("bigint")
         tx.replace(STALLED_ORDERS, stalled.withColumn("idle_hours", idle_hours))
 
-    timed = copies.dropna(subset=["order_id", "updated_at"])
-    return sink.start(orders.newest_copies(timed, ["status"]), update, "update")
+    timed = orders.newest_copies(copies.dropna(subset=["order_id", "updated_at"]), ["status"])
+    return sink.start(timed, update, [PENDING_ORDERS.name, STALLED_ORDERS], "update")
 
 
 def route_late(
@@ -109,14 +119,17 @@ def route_late(
     """Append copies to the on-time table, or to the late one if untimed or before their horizon.
 
     A batch's horizon is ``hours`` before the greatest ``updated_at`` of the batches before it. That
-    is a watermark, but Spark's own would drop the rows. Batches must arrive whole and in order.
+    is a watermark, but Spark's own would drop the rows. Batches must arrive in order.
     """
 
     def route(tx: Transaction, arrived: DataFrame) -> None:
         horizons, per_batch = {}, arrived.groupBy("batch_no").agg(F.max("updated_at"))
         for batch_no, newest in sorted(per_batch.collect()):
-            clock = _clock(tx)
-            horizons[batch_no] = clock and (clock - timedelta(hours=hours)).isoformat()
+            # A batch that spans increments keeps the horizon that it began with.
+            if tx.progress.get("batch_no") != batch_no:
+                horizon = _clock(tx) and (_clock(tx) - timedelta(hours=hours)).isoformat()
+                tx.progress |= {"batch_no": batch_no, "horizon": horizon}
+            horizons[batch_no] = tx.progress["horizon"]
             _advance_clock(tx, newest)
         horizon = constant_map(horizons).cast("map<int,timestamp_ntz>")[F.col("batch_no")]
         rows = arrived.withColumn("horizon", horizon)
@@ -124,7 +137,7 @@ def route_late(
         table = F.when(aside, LATE_COPIES).otherwise(ON_TIME_COPIES)
         tx.route(rows, table, dict.fromkeys([ON_TIME_COPIES, LATE_COPIES], rows.columns))
 
-    return sink.start(copies, route)
+    return sink.start(copies, route, [ON_TIME_COPIES, LATE_COPIES])
 
 
 def enrich(
@@ -146,11 +159,11 @@ def enrich(
         if CUSTOMER_ARRIVALS not in tx.names():
             current = customers.current_fields(known, "record_version", "name")
             arrivals = arrivals.union(timeline(current, _zoneless(None)))
-        tx.append(CUSTOMER_ARRIVALS, arrivals)
+        tx.append(CUSTOMER_ARRIVALS, arrivals.sortWithinPartitions("customer_id"))
         # Records have no place, so they sort before the copies received at the same instant.
         arrived = events.where(is_copy).withColumn("place", F.monotonically_increasing_id())
-        history = narrow_to(tx.read(CUSTOMER_ARRIVALS), arrived, "customer_id")
-        merged = union_all([arrived, history])
+        history = tx.read(CUSTOMER_ARRIVALS).where(covering_ranges(arrived, "customer_id"))
+        merged = union_all([arrived, narrow_to(history, arrived, "customer_id")])
         matched = with_running(
             merged,
             ["received_at", "place", "record"],
@@ -167,7 +180,8 @@ def enrich(
 
     columns = ["order_id", "customer_id", "received_at", "status", "line_total"]
     cleaned = orders.clean(copies).select(*columns)
-    return sink.start(union_all([cleaned, timeline(records, F.col("received_at"))]), attach)
+    both = union_all([cleaned, timeline(records, F.col("received_at"))])
+    return sink.start(both, attach, [CUSTOMER_ARRIVALS, ENRICHED_COPIES])
 
 
 def _clock(tx: Transaction) -> datetime | None:

@@ -16,6 +16,8 @@ from feedworks.schemas import CUSTOMER, ORDER
 from feedworks.sources.warehouse import Transaction
 from feedworks.streaming.sink import WarehouseSink
 
+_SUMMARY_TABLES = [accounts.COUNTED_COPIES.name, accounts.SUMMARY.name]
+
 
 def keep_summary(copies: DataFrame, known: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Update ``customer_order_summary`` from order copies, with names from a fixed table."""
@@ -24,7 +26,7 @@ def keep_summary(copies: DataFrame, known: DataFrame, sink: WarehouseSink) -> St
         records = known.limit(0) if accounts.SUMMARY.exists(tx) else known
         accounts.update_summary(tx, arrived, records)
 
-    return sink.start(copies, update)
+    return sink.start(copies, update, _SUMMARY_TABLES)
 
 
 def keep_tag_revenue(copies: DataFrame, records: DataFrame, sink: WarehouseSink) -> StreamingQuery:
@@ -35,4 +37,5 @@ def keep_tag_revenue(copies: DataFrame, records: DataFrame, sink: WarehouseSink)
         accounts.update_tag_revenue(tx, events.where(is_copy), events.where(~is_copy))
 
     marked = copies.select(*ORDER.names, F.lit(True).alias("is_copy"))
-    return sink.start(union_all([marked, records.select(*CUSTOMER.names)]), update)
+    both = union_all([marked, records.select(*CUSTOMER.names)])
+    return sink.start(both, update, [*_SUMMARY_TABLES, accounts.TAG_REVENUE.name])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.session import default_settings
+from feedworks.sources.files import child
 from feedworks.sources.scratch import scratch_scope
 from feedworks.sources.warehouse import Transaction, Warehouse
 
@@ -22,54 +23,77 @@ _STATE_ON_DISK = {
 }
 
 
-@dataclass(frozen=True)
 class WarehouseSink:
-    """Where one query keeps its tables and its progress.
+    """Where a named query keeps its tables, its checkpoint and its progress.
 
-    With an ``interval`` such as "1 minute" the query runs until it is stopped. Without one it works
-    off what has arrived and ends. A new checkpoint folder starts the query's tables afresh. The
-    small files of appended tables are merged after every ``tidy_every`` increments.
+    A query goes on from where it last was in this warehouse. With ``restart`` it begins afresh, and
+    its first increment replaces its tables. With an ``interval`` such as "1 minute" it runs until it
+    is stopped; without one it works off what has arrived and ends. The small files of appended
+    tables are merged after every ``tidy_every`` increments.
     """
 
-    warehouse: Warehouse
-    checkpoint: str
-    interval: str | None = None
-    tidy_every: int = 64
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        query: str,
+        interval: str | None = None,
+        restart: bool = False,
+        tidy_every: int = 64,
+    ):
+        self.warehouse, self.job = warehouse, f"stream {query}"
+        self._interval, self._restart, self._tidy_every = interval, restart, tidy_every
+        earlier = {} if restart else warehouse.progress(self.job).get("notes", {})
+        self.is_resumed = bool(earlier)
+        # Committed with every increment.
+        self.notes = earlier or {"folder": child("_streams", query, uuid.uuid4().hex[:16])}
+        self.folder = child(warehouse.location, self.notes["folder"])
 
     def start(
         self,
         stream: DataFrame,
         apply: Callable[[Transaction, DataFrame], object],
+        tables: Iterable[str],
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start a query that calls ``apply(tx, rows)`` for each increment."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        """Start a query that calls ``apply(tx, rows)`` for each increment, to write ``tables``."""
+        stored = self.warehouse.snapshot()
+        foreign = [name for name in tables if name in stored.names() and stored.job_of(name) != self.job]
+        if foreign and not self._restart:
+            raise FileExistsError(
+                f"{self.warehouse.location} holds {', '.join(foreign)} from another job: "
+                "use another warehouse, or ask for a restart to replace what is stored"
+            )
+        trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda rows, number: self.write(apply, rows, number))
         with default_settings(stream.sparkSession, _STATE_ON_DISK):
-            return writer.start(checkpointLocation=self.checkpoint)
+            return writer.start(checkpointLocation=child(self.folder, "checkpoint"))
 
     def write(
         self, apply: Callable[[Transaction, DataFrame], object], rows: DataFrame, number: int
     ) -> None:
         """Commit one increment along with its number, so that a second offer changes nothing."""
-        job = f"stream {self.checkpoint}"
-        reached = self.warehouse.progress(job).get("increment")
+        reached = self.warehouse.progress(self.job).get("increment")
         if number > 0 and reached == number:
             # The tables are done, but stateful operators save their state only when fully read.
             rows.write.format("noop").mode("append").save()
             return
         if number > 0 and reached != number - 1:
             raise RuntimeError(
-                f"the tables in {self.warehouse.location} no longer match the checkpoint "
-                f"{self.checkpoint}; start again with a new checkpoint folder"
+                f"the tables in {self.warehouse.location} no longer match the checkpoint in "
+                f"{self.folder}; restart the query"
             )
         with (
             scratch_scope(self.warehouse.spark),
-            self.warehouse.transaction(job, restart=number == 0) as tx,
+            self.warehouse.transaction(self.job, restart=number == 0) as tx,
         ):
             apply(tx, rows)
-            if (number + 1) % self.tidy_every == 0:
+            if (number + 1) % self._tidy_every == 0:
                 for name in tx.names():
                     tx.merge_small_parts(name)
-            tx.progress["increment"] = number
+            tx.progress |= {"increment": number, "notes": self.notes}
+
+    def save_notes(self) -> None:
+        """Commit the notes now, while the query is not running."""
+        with self.warehouse.transaction(self.job) as tx:
+            tx.progress["notes"] = self.notes

@@ -1,5 +1,7 @@
 """Crashes, restarts and live inboxes. The final results are checked in test_statements."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedworks.plans import landing
+from feedworks.plans import build, landing
+from feedworks.session import default_settings
 from feedworks.statements import statement
 from feedworks.streaming import backfills, orders
-from feedworks.streaming.inbox import read_inbox
+from feedworks.streaming.inbox import INCREMENT_BYTES, read_inbox
 from feedworks.streaming.live import follow
 from feedworks.streaming.sink import WarehouseSink
 from tests import feeds
@@ -93,8 +96,8 @@ def test_arriving_csv_files_land_once(inbox, warehouse):
     assert warehouse.read(landing.REFUSED_LINES).count() == 2
 
 
-def test_a_stream_merges_its_small_files_now_and_then(spark, inbox, warehouse, tmp_path):
-    sink = WarehouseSink(warehouse, str(tmp_path / "checkpoint"), tidy_every=2)
+def test_a_stream_merges_its_small_files_now_and_then(spark, inbox, warehouse):
+    sink = WarehouseSink(warehouse, "drop_replays", tidy_every=2)
     for number in range(3):
         inbox.deliver("order_batches", in_batch(number, order(0), order(number)))
         copies = read_inbox(spark, str(inbox.folder), "order_batches")
@@ -135,8 +138,88 @@ def test_a_record_that_runs_ahead_is_not_used_before_its_time(inbox, warehouse,
 
 def test_a_query_refuses_to_add_to_a_table_that_was_replaced(spark, inbox, warehouse):
     inbox.deliver("order_batches", in_batch(1, order(1)))
-    inbox.catch_up("drop_replays")
+    running = inbox.start("drop_replays", interval="100 milliseconds")
+    running.processAllAvailable()
     warehouse.replace(orders.DISTINCT_COPIES, spark.range(1))
     inbox.deliver("order_batches", in_batch(2, order(2)))
     with pytest.raises(StreamingQueryException, match="no longer match the checkpoint"):
+        running.awaitTermination(60)
+    with pytest.raises(FileExistsError, match="distinct_order_copies from another job"):
         inbox.catch_up("drop_replays")
+
+
+def test_a_built_warehouse_is_replaced_only_on_request(spark, inbox, warehouse, tmp_path):
+    body = "\n".join([feeds.HEADER, *(f"{number},1,A,1,10,,," for number in range(100))])
+    source = feeds.write_source(tmp_path / "source", order_files=feeds.delivered(body))
+    built = build.rebuild_warehouse(spark, source, warehouse.location).collect()
+    (inbox.folder / "order_files").mkdir(parents=True)
+    inbox.deliver("order_batches", in_batch(1, order(100)))
+    for query in ("land_order_files", "customer_summary"):
+        with pytest.raises(FileExistsError, match="from another job"):
+            inbox.catch_up(query)
+    assert build.row_counts(warehouse, dict(built)).collect() == built
+    inbox.catch_up("customer_summary", restart=True)
+    assert warehouse.read("customer_order_summary").collect() == [(1, None, 1, 10.0)]
+
+
+@pytest.mark.parametrize("query, table", [("land_order_files", "raw_orders"), ("late_order_rows", orders.ON_TIME_COPIES)])
+def test_a_file_with_an_old_time_lands_once(inbox, warehouse, query, table):
+    (inbox.folder / "order_files").mkdir(parents=True)
+    for number in (1, 2):
+        (inbox.folder / "order_files" / f"{number}.csv").write_text(f"{feeds.HEADER}\n{number},,,,,,,")
+        inbox.deliver("order_batches", in_batch(1, order(number)))
+        for path in inbox.folder.glob("*/2.*"):
+            os.utime(path, (time.time() - 30 * 86400,) * 2)
+        inbox.catch_up(query)
+    inbox.catch_up(query)
+    assert sorted(row.order_id for row in warehouse.read(table).collect()) == [1, 2]
+
+
+def test_an_arriving_file_is_read_in_splits(spark, inbox, warehouse):
+    (inbox.folder / "order_files").mkdir(parents=True)
+    lines = (f'{number},1,"two\nlines",1,1,,,' for number in range(2, 2002, 2))
+    (inbox.folder / "order_files" / "long.csv").write_text("\n".join([feeds.HEADER, *lines]))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        inbox.catch_up("land_order_files")
+    landed = warehouse.read("raw_orders").select("order_id", "line_no", "sku")
+    assert sorted(landed.collect()) == [(at, at, "two\nlines") for at in range(2, 2002, 2)]
+
+
+def test_a_backlog_is_worked_off_in_several_increments(spark, inbox, warehouse):
+    for batch_no, hours in [(1, 0), (2, 500), (2, 1), (3, 2)]:
+        inbox.deliver("order_batches", in_batch(batch_no, order(hours, hours=hours)))
+    for path in inbox.folder.glob("*/*.parquet"):
+        os.utime(path, (10**9 + int(path.stem),) * 2)
+    with default_settings(spark, {INCREMENT_BYTES: "1"}):
+        inbox.catch_up("late_order_rows")
+    assert warehouse.progress("stream late_order_rows")["increment"] == 3
+    for table, ids in {orders.ON_TIME_COPIES: [0, 1, 500], orders.LATE_COPIES: [2]}.items():
+        assert sorted(row.order_id for row in warehouse.read(table).collect()) == ids
+
+
+def test_a_killed_backfill_goes_on_in_a_new_call_and_is_then_followed(
+    spark, inbox, warehouse, tmp_path, monkeypatch
+):
+    source = feeds.write_source(tmp_path / "source", raw_orders=[order(n) for n in range(30)])
+    inbox.deliver("order_batches", in_batch(1, order(0, hours=1), order(30)))
+    write, written = WarehouseSink.write, []
+
+    def dies_once(sink, apply, rows, number):
+        written.append(number)
+        if written == [0, 1]:
+            raise InterruptedError("power cut")
+        write(sink, apply, rows, number)
+
+    monkeypatch.setattr(WarehouseSink, "write", dies_once)
+    with pytest.raises(StreamingQueryException):
+        backfills.stream_latest_orders(spark, source, warehouse.location)
+    with pytest.raises(FileExistsError, match="unfinished backfill"):
+        inbox.catch_up("latest_orders")
+    for _ in range(2):
+        assert backfills.stream_latest_orders(spark, source, warehouse.location).count() == 30
+    assert written == [0, 1, 1, 2]
+
+    backfills.stream_latest_orders(spark, source, warehouse.location, increments=1, restart=True)
+    inbox.catch_up("latest_orders")
+    copies = warehouse.read(orders.NEWEST_COPIES.name).select("order_id", "copies")
+    assert dict(copies.collect()) == dict.fromkeys(range(31), 1) | {0: 2}

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks import Warehouse
+from feedworks.operators.ranges import covering_ranges
 from feedworks.session import default_settings, together
+from feedworks.sources.files import FileSystem
 from feedworks.sources.scratch import materialize, scratch_folder, scratch_scope
 from feedworks.sources.tables import read_table
 from feedworks.sources.upserts import KeyedTable
@@ -164,3 +166,46 @@ def test_a_cluster_must_name_a_shared_folder(tmp_path):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": str(tmp_path)})
     assert Path(scratch_folder(named)).parent == tmp_path
+
+
+def test_the_last_commit_is_found_without_a_listing_and_despite_a_bad_hint(spark, warehouse, monkeypatch):
+    for step in range(3):
+        with warehouse.transaction("job") as tx:
+            tx.progress["step"] = step
+    for hint, may_list in {"3": False, "1": False, "": True, "9": True}.items():
+        FileSystem(spark, tx.location).write_text(f"{tx.location}/_commits/latest", hint, True)
+        with monkeypatch.context() as patch:
+            if not may_list:
+                patch.delattr(FileSystem, "last_name")
+            assert warehouse.progress("job") == {"step": 2}
+
+
+def test_a_few_ranges_cover_all_keys(spark):
+    keys = [None, -(2**63), -1, 0, 2**63 - 1, *(3**power for power in range(39))]
+    rows = spark.createDataFrame([(key,) for key in keys], "id bigint")
+    assert rows.where(covering_ranges(rows, "id")).count() == len(keys) - 1
+    assert rows.where(covering_ranges(rows.where("id IN (9, 81)"), "id")).count() == 2
+    assert rows.where(covering_ranges(rows.limit(0), "id")).isEmpty()
+
+
+@pytest.mark.parametrize("bucket_from", [2**30, 0])
+def test_a_small_increment_reads_a_small_part_of_a_large_table(spark, warehouse, bucket_from):
+    table = KeyedTable("pairs", "id", bucket_from_bytes=bucket_from, prune_from_bytes=0)
+    with warehouse.transaction() as tx:
+        scattered = spark.range(0, 2**21, 1, 4).selectExpr(f"id * 7919 % {2**21} AS id", "1L AS value")
+        table.upsert(tx, scattered)
+        table.compact(tx)
+    incoming = spark.createDataFrame([(5, 2), (2**21 - 1, 2), (2**21, 2)], "id bigint, value bigint")
+    revised = table.revise(tx, incoming, F.max("value"), F.col("value"), lambda _, new: new)
+    assert sorted(revised.collect()) == [(5, 1, 2), (2**21 - 1, 1, 2), (2**21, None, 2)]
+    assert 0 < scanned_rows(revised._jdf.queryExecution().executedPlan()) < 2**21 / 5
+
+
+def scanned_rows(plan):
+    """The rows that the Parquet scans of an executed plan gave."""
+    name = plan.nodeName()
+    if name.startswith("Scan parquet"):
+        return plan.metrics().apply("numOutputRows").value()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return scanned_rows(plan.plan() if name.endswith("QueryStage") else plan.executedPlan())
+    return sum(scanned_rows(plan.children().apply(at)) for at in range(plan.children().size()))
