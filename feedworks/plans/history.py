@@ -14,10 +14,12 @@ from feedworks.operators.dedup import highest_ranked
 from feedworks.operators.joins import narrow_to, union_all
 from feedworks.operators.ordering import with_neighbours
 from feedworks.operators.skew import heavy_keys
+from feedworks.plans.incremental import has_changed, list_deliveries, require_deliveries
 from feedworks.schemas import CUSTOMER, ORDER
 from feedworks.session import together
 from feedworks.sources.scratch import materialize
-from feedworks.sources.warehouse import Warehouse
+from feedworks.sources.tables import fingerprint
+from feedworks.sources.warehouse import Transaction, Warehouse
 
 MONTHLY_ORDERS = "clean_orders_by_month"
 
@@ -74,17 +76,17 @@ def _order_month(order_date: str = "order_date") -> Column:
     return F.coalesce(F.substring(F.col(order_date).cast("string"), 1, 7), F.lit(NO_MONTH))
 
 
-def restate_months(warehouse: Warehouse, changes: DataFrame) -> list[str]:
+def restate_months(tx: Transaction, changes: DataFrame) -> list[str]:
     """Apply saved `changes_from` to the monthly store; return the months that were rewritten."""
     rows = changes.select(F.explode(F.array_compact(F.array("old", "new"))).alias("row"))
     touched = rows.select(_order_month("row.order_date")).distinct()
     months = [month for (month,) in touched.collect()]
     changed = changes.select(F.col("order_id").alias("changed"))
-    with warehouse.transaction() as tx:
-        kept = tx.read_parts(MONTHLY_ORDERS, months).join(
-            changed, F.col("order_id").eqNullSafe(F.col("changed")), "left_anti"
-        )
-        added = changes.where(F.col("new").isNotNull()).select("new.*")
+    kept = tx.read_parts(MONTHLY_ORDERS, months).join(
+        changed, F.col("order_id").eqNullSafe(F.col("changed")), "left_anti"
+    )
+    added = changes.where(F.col("new").isNotNull()).select("new.*")
+    if months:
         tx.replace_parts(MONTHLY_ORDERS, kept.unionByName(added), _order_month(), dropping=months)
     return months
 
@@ -95,22 +97,36 @@ def restate_order_months(
     """Store clean orders in a folder per month, then rewrite only the months that batches change.
 
     Reports each month's rows before and after, and whether its folder was rewritten. An order whose
-    date moves changes two months.
+    date moves changes two months. A later run applies only the new batches, unless ``raw_orders``
+    or an applied batch has changed. Readers see a run's work all at once.
     """
-    shop, store = Shop(spark, source), Warehouse(spark, warehouse)
-
-    def store_months() -> DataFrame:
-        with store.transaction() as tx:
-            everything = tx.folders(MONTHLY_ORDERS)
-            tx.replace_parts(MONTHLY_ORDERS, shop.clean_orders, _order_month(), dropping=everything)
+    shop, store, job = Shop(spark, source), Warehouse(spark, warehouse), "restate_order_months"
+    offered, started_from = together(
+        spark,
+        lambda: list_deliveries(spark, source, ["order_batches"]),
+        lambda: fingerprint(spark, source, "raw_orders"),
+    )
+    applied = set(map(tuple, store.progress(job).get("deliveries", ())))
+    # The stored rows have no times, so every run needs the earlier copies to rank new ones against.
+    require_deliveries(applied, offered, job)
+    restart = store.progress(job).get("started_from") != started_from or has_changed(applied, offered)
+    batches = shop.table("order_batches")
+    is_applied = F.col("batch_no").isin([] if restart else [batch_no for batch_no, *_ in applied])
+    earlier = shop.raw_orders.union(batches.where(is_applied).select(*ORDER.names))
+
+    def stored_months() -> DataFrame:
+        if restart:
+            tx.replace_parts(MONTHLY_ORDERS, shop.clean_orders, _order_month(), dropping=())
         return tx.read(MONTHLY_ORDERS).select("order_date")
 
     def find_changes() -> DataFrame:
-        return materialize(changes_from(shop.raw_orders, shop.table("order_batches")))
+        return materialize(changes_from(earlier, batches.where(~is_applied)))
 
-    before, changes = together(spark, store_months, find_changes)
-    months = restate_months(store, changes)
-    after = store.read(MONTHLY_ORDERS).select("order_date", "line_total")
+    with store.transaction(job, restart) as tx:
+        before, changes = together(spark, stored_months, find_changes)
+        months = restate_months(tx, changes)
+        tx.progress = {"started_from": started_from, "deliveries": sorted(offered)}
+    after = tx.read(MONTHLY_ORDERS).select("order_date", "line_total")
     per_month = (
         union_all([before, after])
         .groupBy(month_number(F.col("order_date")).alias("order_month"))

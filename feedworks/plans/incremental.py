@@ -7,7 +7,8 @@ be run again on the same warehouse, also when more batches have arrived meanwhil
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from feedworks.model import accounts, customers, orders
 from feedworks.operators.joins import union_all
 from feedworks.operators.layers import BATCH, DELETED, top_layer
+from feedworks.session import together
 from feedworks.sources.backlog import Backlog
-from feedworks.sources.tables import read_table
+from feedworks.sources.tables import fingerprint, read_table
 from feedworks.sources.upserts import KeyedTable, with_batch
 from feedworks.sources.warehouse import Transaction, Warehouse
 
@@ -34,6 +36,34 @@ TAG_EDITIONS = "tag_revenue_editions"
 BATCHES_PER_READ = 12
 
 
+# A batch of one feed: its number, its table and how many rows it has.
+Delivery = tuple[int, str, int]
+
+
+def list_deliveries(spark: SparkSession, source: str, tables: Iterable[str]) -> set[Delivery]:
+    numbers = union_all(
+        read_table(spark, source, table).select("batch_no", F.lit(table).alias("table"))
+        for table in tables
+    )
+    return set(map(tuple, numbers.groupBy("batch_no", "table").count().collect()))
+
+
+def require_deliveries(applied: set[Delivery], offered: set[Delivery], job: str) -> None:
+    """Refuse to go on if that would lose batches which the source no longer has."""
+    gone = {delivery[:2] for delivery in applied} - {delivery[:2] for delivery in offered}
+    if gone:
+        batch_no, table = min(gone)
+        raise FileNotFoundError(
+            f"{job} needs batch {batch_no} again, but {table} no longer holds it: "
+            "restore it, or use a new warehouse"
+        )
+
+
+def has_changed(applied: set[Delivery], offered: set[Delivery]) -> bool:
+    """Whether a delivery now has other rows than when it was applied."""
+    return not {each[:2] for each in applied}.isdisjoint(each[:2] for each in offered - applied)
+
+
 def apply_batches(
     source: str,
     warehouse: Warehouse,
@@ -41,35 +71,54 @@ def apply_batches(
     feeds: Sequence[tuple[str, str]],
     apply: Callable[..., object],
     batches_per_read: int = BATCHES_PER_READ,
+    in_order: bool = False,
 ) -> None:
     """Call ``apply(tx, *rows)``, with one DataFrame per feed, for what the job has not applied yet.
 
     First the feeds' starting tables are stored. Then each waiting batch is committed on top of the
     one before, in ascending order. Reading the stored tables costs far more than a batch does, so
     ``apply`` gets up to ``batches_per_read`` of them in one `Backlog`, each row with its `BATCH`.
+
+    Progress is kept per feed, so the halves of a batch may come apart. The job starts over if a
+    starting table or an applied delivery has changed, or if it needs its batches ``in_order`` and
+    one arrives after a higher one was applied.
     """
     if batches_per_read < 1:
         raise ValueError("batches_per_read must be at least 1")
-    spark = warehouse.spark
-    if not warehouse.progress(job):
-        with warehouse.transaction(job) as tx:
-            apply(tx, *(read_table(spark, source, start) for start, _ in feeds))
-            tx.progress["batches"] = []
+    spark, begun = warehouse.spark, warehouse.begin(job)
+    starts, tables = zip(*feeds)
+    offered, *started_from = together(
+        spark,
+        partial(list_deliveries, spark, source, tables),
+        *(partial(fingerprint, spark, source, start) for start in starts),
+    )
+    applied = set(map(tuple, begun.progress.get("deliveries", ())))
+    is_overtaken = in_order and applied and any(each[0] < max(applied)[0] for each in offered - applied)
+    # A job that appends to its own starting table changes that table's files itself.
+    own = [fingerprint(spark, warehouse.location, start) for start in starts if start in begun.names()]
+    is_same_start = started_from in (begun.progress.get("started_from"), own)
+    if not is_same_start or is_overtaken or has_changed(applied, offered):
+        require_deliveries(applied, offered, job)
+        applied = set()
+        with warehouse.transaction(job, restart=True) as tx:
+            apply(tx, *(read_table(spark, source, start) for start in starts))
+            tx.progress = {"started_from": started_from, "batches": [], "deliveries": []}
         log.info("%s: stored the starting tables", job)
 
-    deliveries = [
-        read_table(spark, source, later).withColumnRenamed("batch_no", BATCH).drop("received_at")
-        for _, later in feeds
-    ]
-    is_new = ~F.col(BATCH).isin(warehouse.progress(job)["batches"])
-    numbers = union_all(rows.select(BATCH) for rows in deliveries).where(is_new).distinct()
-    waiting = sorted(batch_no for (batch_no,) in numbers.collect())
+    def waiting_rows(table: str, batches: list[int]) -> DataFrame:
+        numbers = [each[0] for each in offered - applied if each[1] == table and each[0] in batches]
+        rows = read_table(spark, source, table).where(F.col("batch_no").isin(numbers))
+        return rows.withColumnRenamed("batch_no", BATCH).drop("received_at")
+
+    waiting = sorted({batch_no for batch_no, *_ in offered - applied})
     for first in range(0, len(waiting), batches_per_read):
         backlog = Backlog(warehouse.begin(job), waiting[first : first + batches_per_read])
-        apply(backlog, *(rows.where(F.col(BATCH).isin(backlog.batches)) for rows in deliveries))
+        apply(backlog, *(waiting_rows(table, backlog.batches) for table in tables))
         for batch_no in backlog.batches:
             backlog.admit(batch_no)
-            backlog.progress["batches"].append(batch_no)
+            applied |= {each for each in offered if each[0] == batch_no}
+            backlog.progress["deliveries"] = sorted(applied)
+            backlog.progress["batches"] = sorted({each[0] for each in applied})
             warehouse.commit(backlog)
             log.info("%s: applied batch %d", job, batch_no)
 
@@ -124,8 +173,8 @@ def merge_order_batches(
     def merge(tx: Transaction, copies: DataFrame) -> None:
         LATEST_ORDERS.keep_newest(tx, copies, orders.copy_rank(), from_batch=F.col(BATCH))
 
-    store = Warehouse(spark, warehouse)
-    apply_batches(source, store, "merge_order_batches", [ORDERS], merge, batches_per_read)
+    store, job = Warehouse(spark, warehouse), "merge_order_batches"
+    apply_batches(source, store, job, [ORDERS], merge, batches_per_read, in_order=True)
     return store.read(LATEST_ORDERS.name)
 
 
@@ -171,17 +220,20 @@ def refresh_tag_revenue(
 ) -> DataFrame:
     """Store an edition of tag revenue after each batch, as orders change and tags come and go.
 
-    A customer's whole revenue follows their current tags. Earlier editions are never changed, so
-    they show what was reported at the time.
+    A customer's whole revenue follows their current tags. A later batch never changes an earlier
+    edition. Only a late half of a batch does, from its own edition on.
     """
 
     def refresh(tx: Transaction, copies: DataFrame, records: DataFrame) -> None:
         changed = accounts.update_tag_revenue(tx, copies, records)
-        batches = tx.batches if isinstance(tx, Backlog) else []
-        tx.append(TAG_EDITIONS, _editions(tx.layers(accounts.TAG_REVENUE.name), changed, batches))
+        editions = partial(_editions, tx.layers(accounts.TAG_REVENUE.name), changed)
+        if isinstance(tx, Backlog):
+            tx.append(TAG_EDITIONS, editions(tx.batches), once_per_batch=True)
+        else:
+            tx.append(TAG_EDITIONS, editions([]))
 
     store, job, feeds = Warehouse(spark, warehouse), "refresh_tag_revenue", [ORDERS, CUSTOMERS]
-    apply_batches(source, store, job, feeds, refresh, batches_per_read)
+    apply_batches(source, store, job, feeds, refresh, batches_per_read, in_order=True)
     return store.read(TAG_EDITIONS)
 
 

@@ -19,6 +19,7 @@ class _HeldWrite:
     schema: StructType
     key: str | None
     folders: dict[str, str]  # by batch number
+    once_per_batch: bool
 
 
 class Backlog(Transaction):
@@ -33,9 +34,12 @@ class Backlog(Transaction):
         self.batches = batches
         self._held: list[_HeldWrite] = []
 
-    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, key: str | None = None, once_per_batch: bool = False
+    ) -> DataFrame:
+        """With ``once_per_batch``, a batch's rows replace any that the table has for it."""
         folders = self._write_parts(name, rows, F.col(BATCH))
-        self._held.append(_HeldWrite(name, rows.schema, key, folders))
+        self._held.append(_HeldWrite(name, rows.schema, key, folders, once_per_batch))
         return self._scan([child(self.location, at) for at in folders.values()], rows.schema)
 
     def admit(self, batch_no: int) -> None:
@@ -43,4 +47,6 @@ class Backlog(Transaction):
         for write in self._held:
             folder = write.folders.get(str(batch_no))
             parts = {folder: folder} if folder else {}
-            self._record(write.name, write.schema, parts, key=write.key)
+            stored = self.folders(write.name) if write.once_per_batch else ()
+            outdated = [label for label in stored if label.endswith(f"={batch_no}")]
+            self._record(write.name, write.schema, parts, outdated, write.key)

@@ -24,6 +24,11 @@ def _locate(spark: SparkSession, source: str, name: str) -> str | Snapshot:
     return path
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    is_stored = name in Warehouse(spark, source).snapshot().names()
+    return is_stored or FileSystem(spark, source).exists(child(source, f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
     found = _locate(spark, source, name)
@@ -37,6 +42,23 @@ def fingerprint(spark: SparkSession, source: str, name: str) -> str:
     """A digest of the names, sizes and times of a table's files. No file is opened."""
     found = _locate(spark, source, name)
     if isinstance(found, Snapshot):
-        return " ".join(found.folders(name).values())
+        return " ".join(_folder_names(found, name).values())
     files = spark.read.load(found, "binaryFile", recursiveFileLookup=True)
     return str(files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def appended_since(spark: SparkSession, source: str, name: str, earlier: str) -> DataFrame | None:
+    """The rows added to a stored table since it had a `fingerprint`; None if more has changed."""
+    found = _locate(spark, source, name)
+    if not isinstance(found, Snapshot):
+        return None
+    folders, before = _folder_names(found, name), set(earlier.split())
+    if not before <= set(folders.values()):
+        return None
+    return found.read_parts(name, [label for label in folders if folders[label] not in before])
+
+
+def _folder_names(snapshot: Snapshot, name: str) -> dict[str, str]:
+    """A table's folders by label, the same however the warehouse's location is spelt."""
+    root = child(snapshot.location, "")
+    return {label: folder.removeprefix(root) for label, folder in snapshot.folders(name).items()}

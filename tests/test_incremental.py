@@ -9,7 +9,7 @@ from feedworks.model import accounts
 from feedworks.plans import build, history, incremental
 from feedworks.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.feeds import awkward_tables, customer, in_batch, order, write_source
+from tests.feeds import awkward_tables, customer, in_batch, order, write_source, write_tables
 
 JOBS = [
     incremental.append_order_batches,
@@ -80,10 +80,11 @@ def test_revenue_follows_the_winning_copy_as_batches_arrive(spark, warehouse, tm
         ([order(2, 1, hours=1), order(1, 1, hours=3, price=None)], [(2, None, 1, 10.0)]),
     ]
     stored = {"raw_orders": [order(1, 1, price="12.50")], "raw_customers": [customer(1)]}
+    write_source(tmp_path / "source", **stored)
     batches = []
     for batch_no, (copies, expected) in enumerate(steps):
         batches += in_batch(batch_no, *copies)
-        source = write_source(tmp_path / str(batch_no), order_batches=batches, **stored)
+        source = write_tables(tmp_path / "source", order_batches=batches)
         summary = incremental.refresh_customer_summary(spark, source, warehouse.location)
         assert_same_rows(summary.collect(), expected)
 
@@ -128,14 +129,15 @@ def test_a_refresh_starts_over_when_a_rebuild_has_replaced_its_summary(spark, wa
 
 
 def test_restating_replaces_only_the_folders_of_changed_months(spark, warehouse, tmp_path):
+    first_batch = in_batch(
+        1,
+        order(1, hours=1, order_date="01-Jan-2025", price="10", status="COMPLETED"),
+        order(2, hours=1, order_date="2025-03-02"),
+    )
     source = write_source(
         tmp_path / "source",
         raw_orders=[order(month, order_date=f"2025-{month}-1") for month in (1, 2, 3)],
-        order_batches=in_batch(
-            1,
-            order(1, hours=1, order_date="01-Jan-2025", price="10", status="COMPLETED"),
-            order(2, hours=1, order_date="2025-03-02"),
-        ),
+        order_batches=first_batch,
     )
     report = history.restate_order_months(spark, source, warehouse.location)
     assert_same_rows(
@@ -149,6 +151,17 @@ def test_restating_replaces_only_the_folders_of_changed_months(spark, warehouse,
     assert list(warehouse.snapshot().folders(history.MONTHLY_ORDERS)) == ["2025-01", "2025-03"]
     assert [folder[-7:] for folder in warehouse.unused_folders()] == ["2025-02", "2025-03"]
 
+    folders = warehouse.snapshot().folders(history.MONTHLY_ORDERS)
+    again = history.restate_order_months(spark, source, warehouse.location)
+    assert_same_rows(again.collect(), [("2025-01", 1, 1, 10.0, False), ("2025-03", 2, 2, 20.0, False)])
+    assert warehouse.snapshot().folders(history.MONTHLY_ORDERS) == folders
+
+    stale, raised = order(2, hours=0.5, order_date="2025-01-05"), order(3, hours=1, price="11")
+    write_tables(tmp_path / "source", order_batches=first_batch + in_batch(2, stale, raised))
+    later = history.restate_order_months(spark, source, warehouse.location)
+    assert_same_rows(later.collect(), [("2025-01", 1, 1, 10.0, False), ("2025-03", 2, 2, 21.0, True)])
+    assert warehouse.snapshot().folders(history.MONTHLY_ORDERS)["2025-01"] == folders["2025-01"]
+
 
 def test_stored_changes_turn_the_old_clean_orders_into_the_new(spark, awkward, warehouse):
     history.clean_order_changes(spark, awkward, warehouse.location)
@@ -156,3 +169,47 @@ def test_stored_changes_turn_the_old_clean_orders_into_the_new(spark, awkward, w
     kept = old.join(changes, old.order_id.eqNullSafe(changes.order_id), "left_anti")
     new = kept.unionByName(changes.where("change <> 'delete'").select("new.*"))
     assert_matches_sql(new, awkward, statement("final_clean_orders"))
+
+
+@pytest.mark.parametrize("late", ["order_batches", "customer_batches"])
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (incremental.refresh_customer_summary, [(1, "Renamed", 3, 30.0)]),
+        (incremental.refresh_tag_revenue, [(1, "b", 20.0), (2, "b", 30.0)]),
+    ],
+)
+def test_the_halves_of_a_batch_may_arrive_apart(spark, warehouse, tmp_path, job, expected, late):
+    tables = {
+        "raw_orders": [order(1)],
+        "raw_customers": [customer(1, tags=["a"])],
+        "order_batches": in_batch(1, order(2)) + in_batch(2, order(3)),
+        "customer_batches": in_batch(1, customer(1, 2, name="Renamed", tags=["b"])),
+    }
+    source = write_source(tmp_path / "source", **tables | {late: []})
+    job(spark, source, warehouse.location)
+    base, *_ = warehouse.snapshot().folders(accounts.SUMMARY.name)
+    write_tables(tmp_path / "source", **{late: tables[late]})
+    assert_same_rows(job(spark, source, warehouse.location).collect(), expected)
+    is_overtaken = (job, late) == (incremental.refresh_tag_revenue, "customer_batches")
+    assert (base in warehouse.snapshot().folders(accounts.SUMMARY.name)) != is_overtaken
+
+
+def test_a_changed_starting_table_or_batch_is_noticed(spark, warehouse, tmp_path):
+    def merged(**tables):
+        source = write_tables(tmp_path / "source", **tables)
+        rows = incremental.merge_order_batches(spark, source, warehouse.location)
+        return dict(rows.select("order_id", "from_batch").collect())
+
+    assert merged(raw_orders=[order(1)], order_batches=in_batch(7, order(2))) == {1: None, 2: 7}
+    assert merged(raw_orders=[order(2), order(3)]) == {2: None, 3: None}
+    assert merged(order_batches=in_batch(7, order(2), order(4))) == {2: None, 3: None, 4: 7}
+    assert merged(order_batches=in_batch(8, order(5))) == {2: None, 3: None, 4: 7, 5: 8}
+    with pytest.raises(FileNotFoundError, match="needs batch 7 again"):
+        merged(raw_orders=[order(1)])
+
+
+def test_batches_are_appended_once_to_the_table_that_they_start_from(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "warehouse", raw_orders=[order(1)], order_batches=in_batch(1, order(2)))
+    for _ in range(2):
+        assert incremental.append_order_batches(spark, source, source).collect() == [(1, 1, 1, 2)]
