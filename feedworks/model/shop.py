@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import once
-from feedworks.model import customers, orders, revenue
+from feedworks.model import customers, orders, revenue, steps
 from feedworks.operators.joins import broadcast_if_small, salted_join
 from feedworks.operators.skew import heavy_keys
-from feedworks.sources.tables import read_table
+from feedworks.sources.tables import fingerprint, read_table
+from feedworks.sources.warehouse import Warehouse
 
 
 class Shop:
     """Lazy DataFrames over the tables at ``source``. Nothing is cached or stored.
 
+    If the source is a built warehouse, its derived tables are read for as long as they are current.
+    Otherwise they are worked out from the raw feeds.
+
     Catalyst cannot prune the columns that settle ties in a deduplication. A job that needs only
     some columns therefore names them to `newest`, `clean` or `current`.
     """
@@ -24,6 +28,15 @@ class Shop:
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = source
+        self._fingerprint = cache(partial(fingerprint, spark, source))
+
+    def is_built(self, name: str) -> bool:
+        """Whether the source stores a derived table as a plain build would make it now."""
+        note = steps.stored_note(Warehouse(self.spark, self.source), name)
+        upstream = steps.INPUTS[name][0]
+        if not note or (upstream in steps.INPUTS and not self.is_built(upstream)):
+            return False
+        return note == steps.note(name, self._fingerprint, min_orders=1)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source, name)
@@ -38,10 +51,14 @@ class Shop:
 
     @cached_property
     def orders_deduped(self) -> DataFrame:
+        if self.is_built("orders_deduped"):
+            return self.table("orders_deduped")
         return orders.deduplicate(self.raw_orders)
 
     @cached_property
     def clean_orders(self) -> DataFrame:
+        if self.is_built("clean_orders"):
+            return self.table("clean_orders")
         return orders.clean(self.orders_deduped)
 
     @cached_property
@@ -50,10 +67,14 @@ class Shop:
 
     def newest(self, *columns: str) -> DataFrame:
         """Some raw columns of each order's newest copy."""
+        if "updated_at" not in columns and self.is_built("orders_deduped"):
+            return self.orders_deduped.select(*columns)
         return orders.newest_copies(self.raw_orders, columns).select(*columns)
 
     def clean(self, *columns: str) -> DataFrame:
         """Some columns of the clean orders."""
+        if self.is_built("orders_deduped"):
+            return self.clean_orders.select(*columns)
         newest = orders.newest_copies(self.raw_orders, [*columns, "quantity", "price"])
         return orders.clean(newest).select(*columns)
 
@@ -80,6 +101,8 @@ class Shop:
     @cached_property
     def customer_totals(self) -> DataFrame:
         """The customer summary without its names."""
+        if self.is_built("customer_order_summary"):
+            return self.table("customer_order_summary").drop("name")
         return revenue.customer_totals(self.order_amounts)
 
     @cached_property
@@ -96,10 +119,10 @@ class Shop:
     ) -> DataFrame:
         """Join orders to one row per customer, with the busiest accounts split over several tasks.
 
-        Those are spotted in a sample of the raw feed, which costs no deduplication. With ``booked``
+        Those are spotted in a sample of stored rows, which costs no deduplication. With ``booked``
         an order without a customer first gets the id that its revenue is booked to.
         """
-        feed = self.raw_orders
+        feed = self.clean_orders if self.is_built("clean_orders") else self.raw_orders
         if booked:
             feed = feed.select(revenue.account_id())
             order_rows = order_rows.withColumn("customer_id", revenue.account_id())

@@ -29,6 +29,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def key_hashes(rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
+    """The ``_hash`` of each row's key, marked for broadcast; None if the rows are too many."""
+    if rows.count() * _BYTES_PER_ROW > max_bytes:
+        return None
+    return F.broadcast(rows.select(F.xxhash64(key).alias("_hash")))
+
+
 def narrow_to(
     rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -37,10 +44,10 @@ def narrow_to(
     Null matches null. When ``wanted`` is too large to broadcast, all rows are kept: filtering them
     would cost the very shuffle that it is meant to shrink.
     """
-    if wanted.count() * _BYTES_PER_ROW > max_bytes:
+    hashes = key_hashes(wanted, key, max_bytes)
+    if hashes is None:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    return rows.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
 def salted_join(

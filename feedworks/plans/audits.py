@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import as_rows, once, total
-from feedworks.model import customers, orders, revenue
+from feedworks.model import customers, orders, revenue, steps
 from feedworks.model.shop import Shop
 from feedworks.operators.joins import narrow_to, union_all
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.plans.build import build_derived_tables
+from feedworks.sources.scratch import materialize
+from feedworks.sources.tables import has_table
 from feedworks.sources.warehouse import Snapshot, Warehouse
 
 
@@ -52,15 +54,22 @@ def unparsed_value_counts(spark: SparkSession, source: str) -> DataFrame:
     return copies.agg(F.array(*map(counts, names)).alias("rows")).select(F.inline("rows"))
 
 
-def reconcile_revenue(spark: SparkSession, source: str, min_orders: int = 1) -> DataFrame:
+def reconcile_revenue(spark: SparkSession, source: str, min_orders: int | None = None) -> DataFrame:
     """Prove that no order was lost or counted twice on the way into the customer summary.
 
     The summary's revenue, that of orders without a customer and that which ``min_orders`` keeps out
-    must add up to all clean revenue.
+    must add up to all clean revenue. The summary and the clean orders are checked as the source
+    stores them, and are worked out from the raw feeds only if it lacks them. By default the
+    threshold is the one that the stored summary was built with.
     """
-    shop = Shop(spark, source)
-    summary = revenue.summarize(shop.order_amounts, shop.current("name"), min_orders)
-    return reconcile(shop.order_amounts, summary, min_orders)
+    shop, name = Shop(spark, source), "customer_order_summary"
+    if min_orders is None:
+        min_orders = steps.stored_note(Warehouse(spark, source), name).get("min_orders", 1)
+    is_stored = has_table(spark, source, "clean_orders")
+    clean = shop.table("clean_orders") if is_stored else shop.order_amounts
+    if has_table(spark, source, name):
+        return reconcile(clean, shop.table(name), min_orders)
+    return reconcile(clean, revenue.summarize(clean, shop.current("name"), min_orders), min_orders)
 
 
 def reconcile(clean: DataFrame, summary: DataFrame, min_orders: int = 1) -> DataFrame:
@@ -264,14 +273,20 @@ def customer_order_lookup(
 
     Without an id, the customer with the most rows in the feed is looked up.
     """
-    copies = Shop(spark, source).raw_orders
+    shop = Shop(spark, source)
+    copies = shop.raw_orders
     if customer_id is None:
         counts = copies.dropna(subset="customer_id").groupBy("customer_id").count()
         busiest = counts.orderBy(F.desc("count"), "customer_id").first()
         customer_id = busiest and busiest.customer_id
     theirs = F.col("customer_id") == F.lit(customer_id)
+    if shop.is_built("orders_deduped"):
+        clean = shop.clean_orders.where(theirs)
+        ids = narrow_to(copies.select("order_id"), clean, "order_id")
+        counts = ids.groupBy(F.col("order_id").alias("counted")).agg(F.count("*").alias("copies"))
+        return clean.join(counts, F.col("order_id").eqNullSafe(F.col("counted"))).drop("counted")
     # An order belongs to the customer on its newest copy, so all its copies are needed.
-    related = narrow_to(copies, copies.where(theirs), "order_id")
+    related = narrow_to(copies, materialize(copies.where(theirs).select("order_id")), "order_id")
     newest = orders.newest_copies(related, copies=F.count("*")).where(theirs)
     clean = orders.clean(newest.drop("updated_at"))
     return clean.select(*clean.drop("copies").columns, "copies")

@@ -1,28 +1,33 @@
-"""Build the whole warehouse, stage by stage, and pick a stopped build up again."""
+"""Build the warehouse, whole or a step at a time, and keep it up to date as files arrive."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.common import total
-from feedworks.model import orders, revenue
-from feedworks.model.shop import Shop
-from feedworks.operators.joins import union_all
+from feedworks.functions.common import constant_map, total
+from feedworks.model import orders, steps
+from feedworks.operators.joins import key_hashes, union_all
 from feedworks.plans import landing
 from feedworks.session import together
 from feedworks.sources.files import child
-from feedworks.sources.tables import fingerprint
+from feedworks.sources.tables import appended_since, fingerprint, read_table
 from feedworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW_TABLES = ("raw_orders", "raw_customers")
-DERIVED_TABLES = ("orders_deduped", "clean_orders", "customer_order_summary", "tag_revenue")
+DERIVED_TABLES = tuple(steps.INPUTS)
+
+_REVENUE_COLUMNS = {
+    "clean_orders": "line_total",
+    "customer_order_summary": "total_revenue",
+    "tag_revenue": "revenue",
+}
 
 
 def build_derived_tables(
@@ -34,53 +39,66 @@ def build_derived_tables(
 ) -> list[str]:
     """Store the derived tables in order, each from the stored one before; return those reused.
 
-    A table is committed together with a note of the files and parameters that it was built from.
-    With ``resume``, one whose note still holds is kept.
+    With ``resume``, a table that was built from the same files and threshold is kept.
     """
-    if stop_after not in DERIVED_TABLES:
-        raise ValueError(f"stop_after must be one of {', '.join(DERIVED_TABLES)}")
-    shop = Shop(warehouse.spark, source)
-    raw_orders, raw_customers = together(
-        shop.spark, *(partial(fingerprint, shop.spark, source, name) for name in RAW_TABLES)
-    )
-    stages: dict[str, tuple[list, Callable[[DataFrame], DataFrame]]] = {
-        "orders_deduped": ([], orders.deduplicate),
-        "clean_orders": ([], orders.clean),
-        "customer_order_summary": (
-            [raw_customers, min_orders],
-            lambda clean: revenue.summarize(clean, shop.current("name"), min_orders),
-        ),
-        "tag_revenue": (
-            [raw_customers],
-            lambda summary: revenue.tag_totals(summary, shop.current("tags")),
-        ),
-    }
-    reused, upstream, upstream_files = [], shop.raw_orders, raw_orders
-    for name, (other_inputs, build) in stages.items():
-        note = {"built_from": [upstream_files, *other_inputs]}
-        if resume and warehouse.progress(f"build {name}") == note:
+    _require_step(stop_after)
+    spark = warehouse.spark
+    raw = together(spark, *(partial(fingerprint, spark, source, name) for name in RAW_TABLES))
+    files = dict(zip(RAW_TABLES, raw))
+    tables = {name: read_table(spark, source, name) for name in RAW_TABLES}
+    reused = []
+    for name, inputs in steps.INPUTS.items():
+        note = steps.note(name, files.get, min_orders)
+        earlier = steps.stored_note(warehouse, name) if resume else {}
+        if earlier == note:
             reused.append(name)
         else:
-            with warehouse.transaction(f"build {name}", restart=True) as tx:
-                tx.replace(name, build(upstream))
-                tx.progress = note
+            rows = steps.derive(name, [tables[table] for table in inputs], min_orders)
+            if earlier and name == "orders_deduped":
+                added = appended_since(spark, source, "raw_orders", *earlier["built_from"])
+                rows = rows if added is None else _patched(warehouse.read(name), tables, added)
+            steps.store(warehouse, name, rows, note)
         log.info("%s %s", "kept" if name in reused else "built", name)
         if name == stop_after:
             break
-        upstream = warehouse.read(name)
-        upstream_files = fingerprint(shop.spark, warehouse.location, name)
+        tables[name], files[name] = warehouse.read(name), fingerprint(spark, warehouse.location, name)
     return reused
 
 
-def row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
-    """table_name and row_count of stored tables."""
+def _patched(deduped: DataFrame, tables: dict[str, DataFrame], added: DataFrame) -> DataFrame:
+    """Deduplicate anew only the orders that added copies name, if they are few enough to list."""
+    copies, touched = tables["raw_orders"], key_hashes(added, "order_id")
+    if touched is None:
+        return orders.deduplicate(copies)
+    is_touched = F.xxhash64("order_id") == F.col("_hash")
+    redone = orders.deduplicate(copies.join(touched, is_touched, "left_semi"))
+    return deduped.join(touched, is_touched, "left_anti").unionByName(redone)
+
+
+def _require_step(name: str) -> None:
+    if name not in DERIVED_TABLES:
+        raise ValueError(f"{name!r} is no step: choose one of {', '.join(DERIVED_TABLES)}")
+
+
+def table_totals(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """table_name, row_count and revenue of stored tables. The last is null if they hold none."""
     snapshot = warehouse.snapshot()
+    revenues = {name: total(column) for name, column in _REVENUE_COLUMNS.items()}
     return union_all(
-        snapshot.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        snapshot.read(name).select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            revenues.get(name, F.lit(None).cast("double")).alias("revenue"),
+        )
         for name in names
     )
 
 
+def row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """table_name and row_count of stored tables."""
+    return table_totals(warehouse, names).drop("revenue")
+
+
 def run_transforms(
     spark: SparkSession,
     source: str,
@@ -97,6 +115,20 @@ def run_transforms(
     return row_counts(store, DERIVED_TABLES)
 
 
+def run_step(spark: SparkSession, source: str, step: str, min_orders: int = 1) -> DataFrame:
+    """Replace one derived table of the warehouse at ``source``, from its inputs as they are stored.
+
+    ``step`` names the table. Its inputs are used even if they are stale, and no other table
+    changes. Reports the new row count and revenue.
+    """
+    _require_step(step)
+    store = Warehouse(spark, source)
+    note = steps.note(step, partial(fingerprint, spark, source), min_orders)
+    inputs = [read_table(spark, source, name) for name in steps.INPUTS[step]]
+    steps.store(store, step, steps.derive(step, inputs, min_orders), note)
+    return table_totals(store, [step])
+
+
 def rebuild_warehouse(
     spark: SparkSession,
     source: str,
@@ -117,6 +149,30 @@ def rebuild_warehouse(
     return row_counts(store, RAW_TABLES + DERIVED_TABLES)
 
 
+def update_warehouse(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    orders_feed: str = landing.ORDER_FEED,
+    customers_feed: str = landing.CUSTOMER_FEED,
+    json_lines: bool = False,
+    min_orders: int = 1,
+) -> DataFrame:
+    """The recurring run: take in the files that are new, and bring all six tables up to date.
+
+    A file is new, however old its time, until a run has recorded its file id, or for a plain file
+    its path. The tables end as a rebuild over all files so far would leave them, also after a stop.
+    Reports each table's new files, rows and revenue.
+    """
+    store = Warehouse(spark, warehouse)
+    feeds = child(source, orders_feed), child(source, customers_feed)
+    new_files = constant_map(landing.land_new_files(store, *feeds, json_lines))[F.col("table_name")]
+    build_derived_tables(store.location, store, min_orders, resume=True)
+    return table_totals(store, RAW_TABLES + DERIVED_TABLES).select(
+        "table_name", new_files.cast("bigint").alias("new_files"), "row_count", "revenue"
+    )
+
+
 def resume_rebuild(
     spark: SparkSession, source: str, warehouse: str | None = None, stop_after: str = "clean_orders"
 ) -> DataFrame:
@@ -127,18 +183,4 @@ def resume_rebuild(
     store = Warehouse(spark, warehouse)
     build_derived_tables(source, store, stop_after=stop_after)
     reused = build_derived_tables(source, Warehouse(spark, store.location), resume=True)
-    revenues = {
-        "orders_deduped": F.lit(None).cast("double"),
-        "clean_orders": total("line_total"),
-        "customer_order_summary": total("total_revenue"),
-        "tag_revenue": total("revenue"),
-    }
-    return union_all(
-        store.read(name).select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            amount.alias("revenue"),
-            F.lit(name in reused).alias("reused"),
-        )
-        for name, amount in revenues.items()
-    )
+    return table_totals(store, DERIVED_TABLES).withColumn("reused", F.col("table_name").isin(reused))

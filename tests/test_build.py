@@ -1,12 +1,15 @@
 """The build and its policies, on a shop small enough to work out by hand."""
 
+import json
+import os
+
 import pytest
 
 from feedworks import Shop
 from feedworks.model import orders, revenue
-from feedworks.plans import audits, build, transforms
+from feedworks.plans import audits, build, landing, reports, transforms
 from tests.compare import assert_same_rows
-from tests.feeds import customer, order, write_source
+from tests.feeds import HEADER, customer, order, write_source
 
 ORDERS = [
     order(1, 1, status="pending"),
@@ -144,3 +147,104 @@ def test_the_summary_needs_three_shuffles_and_reads_only_what_decides(spark, sma
     assert plan.count("Arguments: hashpartitioning") == 3
     assert "ReadSchema: struct<customer_id:bigint,name:string,record_version:bigint>" in plan
     assert "status" not in plan and "order_date" not in plan
+
+
+@pytest.fixture
+def built(spark, shop, warehouse):
+    """The location of a warehouse that holds the shop's raw and derived tables."""
+    for name in build.RAW_TABLES:
+        warehouse.replace(name, Shop(spark, shop).table(name))
+    build.build_derived_tables(warehouse.location, warehouse)
+    return warehouse.location
+
+
+def add_order(spark, warehouse, copy):
+    with warehouse.transaction() as tx:
+        tx.append("raw_orders", spark.createDataFrame([copy], tx.read("raw_orders").schema))
+
+
+def scans_raw_orders(result):
+    return any("/raw_orders/" in path for path in result.inputFiles())
+
+
+def test_reconciliation_checks_the_tables_as_stored(spark, built, warehouse):
+    build.run_step(spark, built, "customer_order_summary", min_orders=2)
+    assert audits.reconcile_revenue(spark, built).collect() == [(1262.5, 1220.5, 40.0, 2.0, True)]
+    summary = warehouse.read("customer_order_summary")
+    warehouse.replace("customer_order_summary", summary.union(summary))
+    assert not audits.reconcile_revenue(spark, built, min_orders=2).first().balanced
+
+
+def test_reports_read_the_stored_tables_only_while_these_are_current(spark, shop, built, warehouse):
+    for report in (reports.daily_revenue_trend, reports.customer_tag_rows, audits.status_domain_check):
+        assert not scans_raw_orders(report(spark, f"file://{built}/"))
+        assert_same_rows(report(spark, built).collect(), report(spark, shop).collect())
+    build.run_step(spark, built, "customer_order_summary", min_orders=2)
+    assert Shop(spark, built).customer_totals.count() == 4
+    add_order(spark, warehouse, order(8, 3))
+    totals = Shop(spark, built).customer_totals
+    assert scans_raw_orders(totals) and totals.count() == 5
+
+
+@pytest.mark.parametrize("source", ["shop", "built"], indirect=True)
+def test_one_customers_orders_are_looked_up(spark, source):
+    found = audits.customer_order_lookup(spark, source, 2).select("order_id", "line_total", "copies")
+    assert_same_rows(found.collect(), [(3, 10.0, 2), (None, 2.0, 2)])
+    assert [row.order_id for row in audits.customer_order_lookup(spark, source, 0).collect()] == [7]
+    assert audits.customer_order_lookup(spark, source, 3).isEmpty()
+
+
+def test_the_lookup_filters_in_the_scan_and_reads_only_the_ids_of_the_copies(spark, built, capsys):
+    audits.customer_order_lookup(spark, built, 2).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(customer_id,2)" in plan and "updated_at" not in plan
+
+
+def test_a_step_replaces_only_its_own_table_from_what_is_stored(spark, built, warehouse, tmp_path):
+    add_order(spark, warehouse, order(8, 3))
+    assert build.run_step(spark, built, "clean_orders").collect() == [("clean_orders", 7, 1262.5)]
+    assert build.run_step(spark, built, "orders_deduped").collect() == [("orders_deduped", 9, None)]
+    assert warehouse.read("clean_orders").count() == 7
+    assert build.run_step(spark, built, "clean_orders").collect() == [("clean_orders", 8, 1272.5)]
+    assert not audits.reconcile_revenue(spark, built).first().balanced
+    with pytest.raises(FileNotFoundError, match="orders_deduped"):
+        build.run_step(spark, str(tmp_path / "nowhere"), "clean_orders")
+
+
+def test_updates_take_each_new_file_once_and_end_like_a_rebuild(spark, tmp_path, warehouse, monkeypatch):
+    def deliver(name, body):
+        (tmp_path / name).write_text(f"{HEADER}\n{body}" if name.endswith("csv") else body)
+        os.utime(tmp_path / name, (10**9 - len(list(tmp_path.iterdir())),) * 2)
+
+    def update():
+        report = build.update_warehouse(spark, str(tmp_path), warehouse.location, "*.csv", "*.json")
+        return {name: tuple(figures) for name, *figures in report.collect()}
+
+    deliver("1.csv", "1,7,A,1,5,,,2025-03-05 09:00:00\n2,7,A,1,6,,,2025-03-05 09:00:00\n4,7,A,1,1,,,")
+    deliver("1.json", json.dumps([customer(7, 1, tags=["new"])], default=str))
+    build.rebuild_warehouse(spark, str(tmp_path), warehouse.location, "*.csv", "*.json")
+
+    # A stale copy, a newer one, a new order and a line that is broken on purpose.
+    deliver("2.csv", "1,7,A,1,50,,,\n2,7,A,1,60,,,2025-03-06 09:00:00\n3,7,A,1,100,,,\nbroken")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(revenue, "summarize", lambda *_: 1 / 0)
+        update()
+    deliver("2.json", json.dumps([customer(7, 2, tags=["gold", "old"])], default=str))
+    tables = {
+        "raw_orders": (0, 6, None),
+        "raw_customers": (1, 2, None),
+        "orders_deduped": (None, 4, None),
+        "clean_orders": (None, 4, 166.0),
+        "customer_order_summary": (None, 1, 166.0),
+        "tag_revenue": (None, 2, 332.0),
+    }
+    assert update() == tables
+    folders = warehouse.unused_folders()
+    assert update() == tables | {"raw_customers": (0, 2, None)}
+    assert warehouse.unused_folders() == folders
+    assert warehouse.read(landing.REFUSED_LINES).count() == 1
+
+
+def test_an_update_refuses_raw_tables_of_unknown_origin(spark, small, built):
+    with pytest.raises(FileExistsError, match="was not landed from files"):
+        build.update_warehouse(spark, small, built)
