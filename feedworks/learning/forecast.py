@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ def forecast_daily_orders(
 ) -> DataFrame:
     """Forecast orders per day and product line for the last ``horizon_days``, from earlier days.
 
-    A day's total is the recent level, times its weekday's weight, times the seasonal swing seen a
-    year before. Each line gets the share of it that it had in the past year.
+    A day's total is the recent level, times its weekday's weight, times the seasonal swing seen in
+    earlier years. Each line gets the share of it that it has had. Weekdays, seasons and shares are
+    learned from every earlier day, and a day counts half as much as one a year later.
     """
     shop = Shop(spark, source)
     prices = shop.table("sku_prices")
@@ -40,15 +41,15 @@ def forecast_daily_orders(
     )
     origin = F.date_sub(last_day(daily), horizon_days - 1)
     day = F.datediff("order_date", origin)
-    history = daily.where(day.between(-_YEAR_DAYS - _LEVEL_DAYS, -1))
+    history = daily.where(day < 0)
     volumes = dict(history.groupBy(day).sum("orders").collect())
-    past_year = sum(count for at, count in volumes.items() if at >= -_YEAR_DAYS)
+    all_lines = sum(count * _relevance(at) for at, count in volumes.items())
     expected = F.lit([expected_volume(volumes, ahead) for ahead in range(horizon_days)])
 
     shares = (
-        union_all([history.where(day >= -_YEAR_DAYS), prices.select("product_line")])
+        union_all([history, prices.select("product_line")])
         .groupBy("product_line")
-        .agg((total("orders") / max(past_year, 1)).alias("share"))
+        .agg((total(F.col("orders") * _relevance(day)) / (all_lines or 1)).alias("share"))
     )
     forecasts = (
         shares.select("*", F.posexplode(expected).alias("ahead", "volume"))
@@ -73,23 +74,30 @@ def forecast_daily_orders(
     return stored
 
 
+def _relevance(day):
+    return 2.0 ** (day / _YEAR_DAYS)
+
+
 def expected_volume(volumes: Mapping[int, int], day: int) -> float:
     """The orders expected on a day (0 is the first to come), from the totals of days before 0."""
     if not volumes:
         return 0.0
-    first = min(volumes)
+    days = np.arange(min(volumes), 0)
+    counts = np.zeros(len(days))
+    counts[list(volumes)] = list(volumes.values())
 
-    def mean(start: int, stop: int, step: int = 1) -> float:
-        days = [at for at in range(start, stop, step) if first <= at < 0]
-        return fmean(volumes.get(at, 0) for at in days) if days else 0.0
+    def mean(chosen: np.ndarray, dated: np.ndarray | None = None) -> float:
+        """Days weigh as the start of their week does, or as the day that they are ``dated``."""
+        known = (chosen >= days[0]) & (chosen < 0)
+        weights = (_relevance(chosen - chosen % 7 if dated is None else dated) * known)[known]
+        return float(counts[chosen[known]] @ weights / (weights.sum() or 1))
 
     def ratio(part: float, whole: float) -> float:
         return part / whole if part and whole else 1.0
 
-    year_ago = day - _YEAR_DAYS
-    weekday = ratio(mean(day % 7 - _YEAR_DAYS, 0, 7), mean(-_YEAR_DAYS, 0))
-    season = ratio(
-        mean(year_ago - _SEASON_DAYS // 2, year_ago + _SEASON_DAYS // 2 + 1),
-        mean(-_YEAR_DAYS - _LEVEL_DAYS, -_YEAR_DAYS) if first < -_YEAR_DAYS - _SEASON_DAYS else 0.0,
-    )
-    return mean(-_LEVEL_DAYS, 0) * weekday * season
+    # This time of each earlier year that has some days before it.
+    years = np.arange(-_YEAR_DAYS, days[0] + _SEASON_DAYS, -_YEAR_DAYS)[:, None]
+    recent, around = np.arange(-_LEVEL_DAYS, 0), day + np.arange(_SEASON_DAYS) - _SEASON_DAYS // 2
+    weekday = ratio(mean(days[(day - days[0]) % 7 :: 7]), mean(days))
+    season = ratio(mean(years + around, years), mean(years + recent, years))
+    return mean(recent) * weekday * season

@@ -2,7 +2,8 @@
 
 Each field of a pair agrees at some level. The level weighs log(m / u), where m is its frequency
 among true matches and u among unrelated customers. No labels are needed: u follows from how often
-values repeat in the feed, and m and the share of matches from expectation maximisation.
+values repeat in the feed, and m and the share of matches from expectation maximisation. A
+shared mailbox counts for less the more ids use it.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 from feedworks.functions.common import as_rows, constant_map, total
 from feedworks.model import customers
 from feedworks.model.shop import Shop
-from feedworks.operators.components import star_edges
 from feedworks.operators.joins import salted_join
-from feedworks.operators.similarity import one_edit_pairs
+from feedworks.operators.similarity import block_pairs, near_duplicates
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.session import together
 from feedworks.sources.scratch import materialize
@@ -28,15 +28,14 @@ from feedworks.sources.warehouse import Warehouse
 # The levels at which each field can agree. A field that either side lacks is "missing" and neutral.
 LEVELS = {
     "name": ("same", "one_slip", "different"),
-    "email": ("same", "same_desk", "different"),
+    "email": ("same", "different"),
     "address": ("same_zip", "same_city", "different"),
 }
 
-# Customers who agree on all columns of one of these rules are compared.
-_BLOCKING_RULES = [["email"], ["name", "email"], ["name", "zip"], ["name", "city"]]
-
-# A mailbox behind at least this many ids is a shared desk, and agreeing on it is weighed apart.
-_DESK_IDS = 10
+# Customers are compared if they agree on all columns of one of these rules, or nearly on a name at
+# one zip.
+_BLOCKING_RULES = [["email"], ["name", "city"]]
+_DETAILS = ["name", "email", "city", "zip"]
 _ITERATIONS = 50
 
 Rates = dict[tuple[str, str], float]
@@ -47,10 +46,11 @@ def probabilistic_customer_matching(
 ) -> DataFrame:
     """Learn what agreement in name, email and address is worth, and score likely pairs of ids.
 
-    Customers who share an email, or a name and a place, are each paired with the first of them, and
-    so are names one slip apart at a zip. Every pair comes with the agreement of each field, its
-    weight in bits and the probability that both ids are one person. The learned weights are stored
-    as ``match_weights``.
+    Every two customers who share an email, or a name and a place, are scored, and so are names one
+    slip apart at a zip. Ids with the very same details are paired with the first of them, which
+    stands for them in other pairs. Every pair comes with the agreement of each field, its weight in
+    bits and the probability that both ids are one person. The learned weights are stored as
+    ``match_weights``.
     """
     people = customers.contact_details(Shop(spark, source).raw_customers)
     people = materialize(people.withColumn("city", F.concat("city", F.lit(", "), "state")))
@@ -63,7 +63,9 @@ def probabilistic_customer_matching(
         lambda: _chance_rates(people),
         people.count,
     )
-    patterns = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*LEVELS).count().collect()}
+    sharing = (F.col("others_at_mailbox") / max(population, 1)).alias("sharing")
+    patterns = pairs.groupBy(*LEVELS, sharing).count().collect()
+    patterns = {tuple(row[:-1]): row[-1] for row in patterns}
     in_matches, match_share = fit_match_rates(patterns, by_chance, math.comb(population, 2))
     weights = {level: math.log2(in_matches[level] / by_chance[level]) for level in in_matches}
 
@@ -71,7 +73,7 @@ def probabilistic_customer_matching(
         by_level = constant_map({level: weights[field, level] for level in LEVELS[field]})
         return F.coalesce(by_level[F.col(field)], F.lit(0.0))
 
-    weight = sum(map(weight_of, LEVELS))
+    weight = sum(map(weight_of, LEVELS)) - F.log2(1 + sharing / by_chance["email", "same"])
     odds = F.pow(2.0, weight) * (match_share / (1 - match_share))
     scored = pairs.select(
         "customer_id_a",
@@ -90,15 +92,22 @@ def probabilistic_customer_matching(
 
 
 def _candidates(people: DataFrame) -> DataFrame:
-    exact = star_edges(people, "customer_id", _BLOCKING_RULES)
-    spellings = people.dropna(subset=["name", "zip"]).groupBy("name", "zip")
-    spellings = materialize(spellings.agg(F.min("customer_id").alias("id")))
-    slips = one_edit_pairs(spellings, "id", "name", ["zip"]).select("a.id", "b.id")
-    return materialize(exact.union(slips).distinct().toDF("customer_id_a", "customer_id_b"))
+    comparable = people.where("email IS NOT NULL OR name IS NOT NULL AND nvl(city, zip) IS NOT NULL")
+    twins = with_group_totals(comparable, heavy_keys(comparable, _DETAILS), id=F.min("customer_id"))
+    twins = materialize(twins)
+    records = twins.where("id = customer_id")
+    agreeing, alike = together(
+        people.sparkSession,
+        lambda: block_pairs(records, "id", _BLOCKING_RULES),
+        lambda: near_duplicates(records.select("id", "name", "zip").dropna(), "id", "name", ["zip"]),
+    )
+    repeats = twins.where("id <> customer_id").select("id", "customer_id")
+    pairs = agreeing.union(alike.select("key_a", "key_b")).union(repeats)
+    return materialize(pairs.distinct().toDF("customer_id_a", "customer_id_b"))
 
 
 def _compare(candidates: DataFrame, people: DataFrame) -> DataFrame:
-    """Add the level at which each field of a pair agrees."""
+    """Add the level at which each field agrees, and how many other ids use a shared mailbox."""
     details = people.select("customer_id", F.struct("name", "email", "mailbox_ids", "city", "zip"))
     pairs = candidates
     for side, other in ("ab", "ba"):
@@ -114,15 +123,14 @@ def _compare(candidates: DataFrame, people: DataFrame) -> DataFrame:
     is_slip = (F.levenshtein("a.name", "b.name", 1) == 1) & (digits_a == digits_b)
     levels = {
         "name": F.when(same_name, "same").when(is_slip, "one_slip").when(~same_name, "different"),
-        "email": F.when(same_email & (F.col("a.mailbox_ids") >= _DESK_IDS), "same_desk")
-        .when(same_email, "same")
-        .when(~same_email, "different"),
+        "email": F.when(same_email, "same").when(~same_email, "different"),
         "address": F.when(same_zip, "same_zip")
         .when(same_city, "same_city")
         .when(~same_zip | ~same_city, "different"),
     }
     agreements = [level.otherwise("missing").alias(field) for field, level in levels.items()]
-    return pairs.select(*candidates.columns, *agreements)
+    others = F.when(same_email, F.col("a.mailbox_ids") - 2).otherwise(0)
+    return pairs.select(*candidates.columns, *agreements, others.alias("others_at_mailbox"))
 
 
 def _chance_rates(people: DataFrame) -> Rates:
@@ -138,14 +146,13 @@ def _chance_rates(people: DataFrame) -> Rates:
         F.lit("local_part"), F.substring_index("value", "@", 1)
     )
     size = F.col("count").cast("double")
-    agreeing = F.when(~is_email | (size >= _DESK_IDS), size * (size - 1))
-    rate = (total(agreeing) + 1) / (total(size) * (total(size) - 1) + 10)
+    rate = (total(size * (size - 1)) + 1) / (total(size) * (total(size) - 1) + 10)
     found = dict(counts.union(local_parts.count()).groupBy("field").agg(rate).collect())
-    name, desk, zip_code, city, email = (found.get(key, 0.1) for key in [*fields, "local_part"])
+    name, _, zip_code, city, email = (found.get(key, 0.1) for key in [*fields, "local_part"])
     # A name is taken to be hit by a slip as often as exactly.
     rates = {
         "name": (name, name, max(1 - 2 * name, 0.01)),
-        "email": (email, desk, max(1 - email - desk, 0.01)),
+        "email": (email, max(1 - email, 0.01)),
         "address": (zip_code, max(city - zip_code, zip_code), max(1 - city, 0.01)),
     }
     return {
@@ -154,18 +161,20 @@ def _chance_rates(people: DataFrame) -> Rates:
 
 
 def fit_match_rates(
-    patterns: Mapping[tuple[str, ...], int], by_chance: Rates, all_pairs: int
+    patterns: Mapping[tuple, int], by_chance: Rates, all_pairs: int
 ) -> tuple[Rates, float]:
     """Estimate m per level, and the share of all pairs that match, from counts of patterns.
 
-    A pattern has a level per field, so there are at most 64. Pairs that are no candidates are taken
-    not to match. The first guess at a pattern's matches is its count beyond what chance explains.
+    A pattern has a level per field, and the share of all ids that use the pair's mailbox too, which
+    adds to the chance of agreeing on it. Pairs that are no candidates are taken not to match. The
+    first guess at a pattern's matches is its count beyond what chance explains.
     """
     known = {each: [at for at in zip(LEVELS, each) if at in by_chance] for each in patterns}
-    matching = {
-        pattern: max(count - all_pairs * math.prod(by_chance[at] for at in known[pattern]), 0.0)
-        for pattern, count in patterns.items()
+    chance = {
+        each: math.prod(by_chance[at] for at in known[each]) * (1 + each[-1] / by_chance["email", "same"])
+        for each in patterns
     }
+    matching = {each: max(count - all_pairs * chance[each], 0.0) for each, count in patterns.items()}
     for _ in range(_ITERATIONS):
         share = (sum(matching.values()) + 1) / (all_pairs + 2)
         seen = Counter(dict.fromkeys(by_chance, 1.0))
@@ -176,7 +185,7 @@ def fit_match_rates(
             for field, level in by_chance
         }
         for pattern, count in patterns.items():
-            evidence = math.prod(rates[at] / by_chance[at] for at in known[pattern])
+            evidence = math.prod(rates[at] for at in known[pattern]) / chance[pattern]
             odds = share / (1 - share) * evidence
             matching[pattern] = count * odds / (1 + odds)
     return rates, share

@@ -15,11 +15,10 @@ from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.sources.scratch import materialize
 
 
-def star_edges(rows: DataFrame, key: str, rules: Sequence[Sequence[str]]) -> DataFrame:
-    """Connect the rows that agree on all text columns of some rule; nulls agree with nothing.
+def agreements(rows: DataFrame, key: str, rules: Sequence[Sequence[str]]) -> DataFrame:
+    """Per row and rule its key and a ``trait``, which rows share if they agree on the rule's texts.
 
-    Each row is tied to the smallest key that it agrees with, so n rows give n - 1 edges instead of
-    all their pairs. Returns ``anchor`` and the key.
+    A row with a null in one of a rule's columns has no trait for it.
     """
     traits = [
         F.when(
@@ -27,7 +26,16 @@ def star_edges(rows: DataFrame, key: str, rules: Sequence[Sequence[str]]) -> Dat
         )
         for number, rule in enumerate(rules)
     ]
-    marked = rows.select(key, F.explode(F.array(*traits)).alias("trait")).dropna(subset="trait")
+    return rows.select(key, F.explode(F.array(*traits)).alias("trait")).dropna(subset="trait")
+
+
+def star_edges(rows: DataFrame, key: str, rules: Sequence[Sequence[str]]) -> DataFrame:
+    """Connect the rows that agree on all text columns of some rule; nulls agree with nothing.
+
+    Each row is tied to the smallest key that it agrees with, so n rows give n - 1 edges instead of
+    all their pairs. Returns ``anchor`` and the key.
+    """
+    marked = agreements(rows, key, rules)
     anchored = with_group_totals(marked, heavy_keys(marked, ["trait"]), anchor=F.min(key))
     return anchored.where(F.col("anchor") != F.col(key)).select("anchor", key)
 

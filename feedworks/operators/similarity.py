@@ -1,4 +1,4 @@
-"""Find texts that are one edit apart without comparing the members of a block with each other."""
+"""Pair up rows that agree, or whose texts are one edit apart, with no block left to one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.operators.components import agreements
 from feedworks.operators.skew import heavy_keys, with_group_totals
 from feedworks.sources.scratch import materialize
 
@@ -68,6 +69,22 @@ def _deletion_marks(texts: DataFrame, key: str, text: Column, blocks: Sequence[s
     return pieces.select(key, F.explode(F.array_distinct(marks)))
 
 
+def block_pairs(rows: DataFrame, key: str, rules: Sequence[Sequence[str]]) -> DataFrame:
+    """key_a and key_b, the greater, of all rows that agree on every column of a rule, once per rule.
+
+    Nulls agree with nothing. A large block is cut into tiles, and a task pairs up two of them.
+    """
+    members = agreements(rows, key, rules)
+    members = with_group_totals(members, heavy_keys(members, ["trait"]), size=F.count("*"))
+    members = materialize(members.where(F.col("size") > 1))
+    tiles = F.ceil(F.col("size") / _MEMBERS_PER_TILE)
+    own, every = F.pmod(F.xxhash64(key), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    meeting = ["trait", "tile_a", "tile_b"]
+    left = members.select("trait", own, every, key).toDF(*meeting, "key_a")
+    right = members.select("trait", every, own, key).toDF(*meeting, "key_b")
+    return left.join(right.hint("merge"), meeting).where("key_a < key_b").select("key_a", "key_b")
+
+
 def near_duplicates(rows: DataFrame, key: str, text: str, blocks: Sequence[str]) -> DataFrame:
     """Every pair of rows in a block whose texts are at most one edit apart.
 

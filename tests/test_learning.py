@@ -174,6 +174,17 @@ def test_held_out_orders_do_not_move_the_forecast(spark, small, tmp_path):
     assert_same_rows(rushed.collect(), usual.collect())
 
 
+def test_the_oldest_month_moves_the_forecast(spark, small, tmp_path):
+    first = dated(small, "product_line").sort_values("age").iloc[-1]
+    rush = [order(-n, sku=first.sku, order_date=str(first.order_date)) for n in range(1, 200)]
+    copies, prices = table(small, "raw_orders") + rush, table(small, "sku_prices")
+    usual, rushed = (
+        forecast_daily_orders(spark, source).toPandas().groupby("product_line").forecast_orders.sum()
+        for source in (small, write_source(tmp_path, raw_orders=copies, sku_prices=prices))
+    )
+    assert first.age > 500 and rushed[first.product_line] > 1.05 * usual[first.product_line]
+
+
 def test_the_forecast_repeats_weekdays_and_last_years_peak():
     flat = {day: 30 if day % 7 == 5 else 100 for day in range(-420, 0)}
     assert [expected_volume(flat, day) for day in (4, 5)] == pytest.approx([100, 30])
@@ -257,6 +268,27 @@ def test_planted_second_registrations_score_high_and_strangers_low(spark, medium
     assert len(likely) < 0.12 * len(records)
 
 
+def test_every_pair_of_a_block_is_scored_and_a_crowded_mailbox_counts_less(spark, small, tmp_path):
+    # Made-up people: a namesake with the smallest id, and mailboxes with ever more users.
+    homes = [{"city": "Eastby", "state": "QB", "zip": code} for code in (None, "1", "2", "2")]
+    mails = ["other@shop.example", *["ann@shop.example"] * 3]
+    people = [
+        customer(-9 + n, name="Ann Lee", email=email, address=home)
+        for n, (email, home) in enumerate(zip(mails, homes))
+    ]
+    sizes = (2, 9, 10, 300)
+    for size in sizes:
+        desk = {"email": f"desk{size}@shop.example", "address": None}
+        people += [customer(-1000 * size - n, **desk) for n in range(size)]
+    source = write_source(tmp_path, raw_customers=table(small, "raw_customers") + people)
+    found = probabilistic_customer_matching(spark, source).where("customer_id_b < 0").collect()
+    weights = {row[:2]: row.match_weight for row in found}
+    assert {pair for pair in weights if pair[0] > -10} == {(-9, -8), (-9, -7), (-8, -7), (-7, -6)}
+    assert len(found) == 4 + sum(size * (size - 1) // 2 for size in sizes)
+    two, nine, ten, crowd = (weights[-1000 * size - 1, -1000 * size] for size in sizes)
+    assert weights[-8, -7] > weights[-9, -8] and two > nine > ten > crowd and nine - ten < 0.5
+
+
 def test_deliberately_spoiled_values_are_restored(spark, medium, tmp_path):
     # Each rule corrupts a readable value in a way that is made up for the test.
     spoilers = [
