@@ -53,7 +53,7 @@ def test_money_text_reads_back(spark, source):
     varied = trial_data.vary_money_text(spark, source)
     rows = varied.select("*", parse_money(F.col("price"))).collect()
     assert len(rows) == len(amounts)
-    assert_shares([row.style for row in rows], trial_data.MONEY_STYLES)
+    assert_shares([row.style for row in rows], dict(zip(shapes, [55, 25, 12, 8])))
     for order_id, style, text, read in rows:
         if amounts[order_id] is None or not math.isfinite(amounts[order_id]):
             assert text is None
@@ -70,7 +70,7 @@ def test_date_text_reads_back(spark, source):
     }
     varied = trial_data.vary_date_text(spark, source)
     rows = varied.select("*", parse_date(F.col("order_date"))).collect()
-    assert_shares([row.style for row in rows], trial_data.DATE_STYLES)
+    assert_shares([row.style for row in rows], {"named": 50, "iso": 30, "us": 20})
     for _, day, style, text, read in rows:
         assert read == day and (re.fullmatch(shapes[style], text) if day else text is None)
 
@@ -80,7 +80,7 @@ def test_status_labels_read_back(spark, source):
     varied = trial_data.vary_status_labels(spark, source)
     rows = varied.select("*", clean_status("varied_status")).collect()
     assert len(rows) == len(stated_rows(source, "clean_orders"))
-    assert_shares([row.style for row in rows], trial_data.STATUS_STYLES)
+    assert_shares([row.style for row in rows], {"plain": 4, "capital": 1, "upper": 1, "padded": 1})
     for _, status, style, text, read in rows:
         upper = status.encode().upper().decode()
         capital = upper[:1] + status[1:]
@@ -100,7 +100,7 @@ def test_resent_copies_follow_their_original(spark, source):
         first = originals[copy.order_id]
         times = [first.updated_at and first.updated_at + timedelta(hours=n) for n in range(1, 73)]
         assert copy.customer_id == first.customer_id and copy.updated_at in times
-        assert copy.status in trial_data.RESENT_STATUSES
+        assert copy.status in ("completed", "Completed", "shipped", "SHIPPED")
 
 
 def test_choices_depend_on_key_and_seed_alone(spark, small, tmp_path):
@@ -117,8 +117,8 @@ def test_exactly_the_listed_values_are_blanked(spark, source, warehouse):
     shop, differences = Shop(spark, source), []
     identified = shop.orders_deduped.dropna(subset="order_id")
     feeds = [
-        ("spoiled_orders", identified, trial_data.BLANK_ORDER_SHARES),
-        ("spoiled_customers", shop.current_customers, trial_data.BLANK_ADDRESS_SHARES),
+        ("spoiled_orders", identified, {"customer_id": 0.02, "quantity": 0.015, "price": 0.015}),
+        ("spoiled_customers", shop.current_customers, {"address.zip": 0.08, "address.city": 0.03}),
     ]
     for name, original, shares in feeds:
         spoiled = warehouse.read(name)
