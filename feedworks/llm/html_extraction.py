@@ -18,7 +18,8 @@ from feedworks.llm.batches import over_texts
 from feedworks.llm.html_features import IN_ARTICLE, IN_ARTICLE_HEADER, features, zones
 from feedworks.llm.html_layouts import labelled_layouts
 from feedworks.llm.html_tree import TEXT, Forest
-from feedworks.llm.rows import lot
+from feedworks.llm.rows import draw, lot
+from feedworks.sources.scratch import materialize
 
 BOILERPLATE, MIXED, CONTENT = range(3)
 _MAX_EXAMPLE_BYTES = 2**17
@@ -34,8 +35,8 @@ def train_extractor(
     examples = labelled_layouts(layouts)
     if labelled is not None:
         size = F.octet_length("html") + F.octet_length("text")
-        drawn = labelled.select("html", "text").where(size <= _MAX_EXAMPLE_BYTES)
-        examples += drawn.orderBy(lot("html", "text")).limit(max_pages).collect()
+        usable = labelled.select("html", "text").where(size <= _MAX_EXAMPLE_BYTES)
+        examples += draw(usable, max_pages, "html", "text").collect()
     if not examples:
         raise ValueError("there is no labelled page to learn from")
     forest = Forest(html for html, _ in examples)
@@ -60,7 +61,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200) -> DataFrame:
         return _joined(forest, np.isin(zones(forest), (IN_ARTICLE, IN_ARTICLE_HEADER)))
 
     drawn = pages.select("html").where(lot("html") * pages.count() < max_pages).distinct()
-    return drawn.withColumn("text", F.nullif(over_texts("html", lambda: label, "string"), F.lit("")))
+    labelled = drawn.withColumn("text", over_texts("html", lambda: label, "string"))
+    return materialize(labelled).where(F.col("text") != "")
 
 
 def main_text(html: Column | str, model: tree_crf.TreeModel) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import over_texts
-from feedworks.llm.rows import lot
+from feedworks.llm.rows import draw
 from feedworks.llm.toxicity import Lexicon, Matcher, fold, intensity, word_count
 from feedworks.llm.words import Words
 from feedworks.sources.scratch import materialize
@@ -51,18 +51,12 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``base`` by at most ``max_terms`` terms. ``labels`` has doc_id and toxic (0 or 1).
 
-    At most ``max_examples`` labelled ids are drawn, with their whole texts. Copies and most near
+    At most ``max_examples`` labels are drawn, with their whole texts. Copies and most near
     copies count once, and an id with both labels is toxic. Rows with a null id, text or label teach
     nothing. Unless both labels occur, ``base`` is returned.
     """
-    drawn = (
-        labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(lot("doc_id"))
-        .limit(max_examples)
-    )
+    labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    drawn = draw(labels, max_examples, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     examples = documents.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     sample = materialize(_folded(examples))
     sizes = dict(sample.groupBy("toxic").agg(F.sum("words") + 1).collect())

@@ -40,6 +40,11 @@ def lot(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
+def draw(rows: DataFrame, count: int, *by: str) -> DataFrame:
+    """At most ``count`` rows, chosen by `lot`. Only about twice as many leave their tasks."""
+    return rows.where(lot(*by) * rows.count() < 2 * count).orderBy(lot(*by)).limit(count)
+
+
 def slice_count(rows: int) -> int:
     """Into how many slices a table is cut for `with_rank`: at most about a million."""
     return min(max(rows // 50_000, 2**12), 2**20)
