@@ -13,13 +13,15 @@ from feedworks.llm.html_tree import (
     HEADER,
     HEADING,
     MAIN,
+    POST,
     TEXT,
     TITLE,
     Forest,
 )
 
 # Where the markup puts a node.
-UNMARKED_PAGE, OUTSIDE, AROUND, IN_MAIN, IN_ARTICLE, IN_ARTICLE_HEADER, IN_HEADER, IN_FURNITURE = range(8)
+UNMARKED_PAGE, OUTSIDE, AROUND, IN_MAIN, IN_ARTICLE, IN_ARTICLE_HEADER = range(6)
+IN_OTHER_ARTICLE, IN_HEADER, IN_FURNITURE = range(6, 9)
 
 _CHARS = (12, 30, 80, 200, 600, 2000)
 _LINKED = (0.01, 0.25, 0.55, 0.9)
@@ -42,7 +44,8 @@ def features(forest: Forest) -> tuple[np.ndarray, int]:
     headline = _headlines(forest, zone, core)
     in_heading = forest.passed_down(np.isin(forest.kind, (TITLE, HEADING)))
     has_body = forest.summed_up(prose * ~in_heading) > 0
-    story = np.where(headline < 0, -1, _nearest_above(forest, has_body | (forest.depth == 0))[headline])
+    story = _nearest_above(forest, has_body | (forest.depth == 0))[headline]
+    story = np.where(headline < 0, core, story)
 
     def binned(values: np.ndarray, edges: tuple) -> tuple[np.ndarray, int]:
         return np.digitize(values, edges), len(edges) + 1
@@ -55,7 +58,7 @@ def features(forest: Forest) -> tuple[np.ndarray, int]:
         found[is_text] = [test(text) for text in forest.texts]
         return forest.summed_up(found)
 
-    leaf, zone = flag(is_text), (zone, 8)
+    leaf, zone = flag(is_text), (zone, IN_FURNITURE + 1)
     kind = (np.where(is_text, forest.kind[forest.parent], forest.kind), FIGURE + 1)
     length = binned(forest.chars / np.maximum(blocks, 1), _CHARS)
     links = binned(forest.linked / np.maximum(forest.chars, 1), _LINKED)
@@ -68,7 +71,7 @@ def features(forest: Forest) -> tuple[np.ndarray, int]:
         (zone, links, kind),
         (zone, by_core),
         (zone, by_story),
-        (by_core, by_story),
+        (by_core, by_story, flag(headline[forest.page] < 0)),
         (leaf, (_place(forest, container, headline), _PLACES), zone),
         (leaf, length, links),
         (links, (links[0][forest.parent], links[1]), binned(blocks, _BLOCKS)),
@@ -91,18 +94,29 @@ def features(forest: Forest) -> tuple[np.ndarray, int]:
 
 def zones(forest: Forest) -> np.ndarray:
     """What the tags and names on the way down to each node say about it."""
-    mark, prose = forest.mark, forest.chars - forest.linked
-    # A form or a named box around the headline and most of the page is layout, not furniture.
-    holds_most = 2 * prose > prose[forest.levels[0]][forest.page]
-    is_layout = holds_most & (forest.summed_up(forest.kind == TITLE) > 0)
+    mark, root = forest.mark, forest.levels[0][forest.page]
+    prose = (forest.chars - forest.linked) * (forest.kind == TEXT)
+    has_title = forest.summed_up((forest.kind == TITLE) & (forest.linked < forest.chars)) > 0
+    # A form or a named box around the headline and most of the prose is layout, not furniture.
+    elsewhere = forest.summed_up(prose * ~forest.passed_down(mark == FURNITURE))[root]
+    is_layout = has_title & (forest.summed_up(prose) > elsewhere)
     in_furniture = forest.passed_down((mark == FURNITURE) & ~is_layout)
-    is_article, is_main = ((mark == each) & ~in_furniture for each in (ARTICLE, MAIN))
-    in_article, in_header = forest.passed_down(is_article), forest.passed_down(mark == HEADER)
+
+    # Teasers and comments are articles too. The page's own has the headline, or the most prose.
+    # Boxes named like an article may also be its parts, unless they are headed by a link.
+    by_tag, by_name, is_main = ((mark == each) & ~in_furniture for each in (ARTICLE, POST, MAIN))
+    standing = 1 + forest.summed_up(prose * ~in_furniture) + has_title * forest.chars[root]
+    leads_on = np.isin(forest.kind, (TITLE, HEADING)) & (forest.linked == forest.chars)
+    is_other = [
+        each & (np.arange(len(mark)) != _best_per_page(forest, each * standing)[forest.page])
+        for each in (by_tag, by_name)
+    ]
+    is_article, is_other = by_tag | by_name, is_other[0] | is_other[1] & np.roll(leads_on, -1)
+    in_article, in_main, in_header = map(forest.passed_down, (is_article, is_main, mark == HEADER))
     articles, mains = forest.summed_up(is_article), forest.summed_up(is_main)
-    root = forest.levels[0][forest.page]
-    in_main = forest.passed_down(is_main)
     cases = {
         IN_FURNITURE: in_furniture,
+        IN_OTHER_ARTICLE: forest.passed_down(is_other),
         IN_ARTICLE_HEADER: in_header & (in_article | in_main),
         IN_HEADER: in_header,
         IN_ARTICLE: in_article,

@@ -29,11 +29,13 @@ class _Layout:
     def page(self) -> tuple[str, str]:
         top = self._some(self._masthead, self._menu, self._notice, self._advert, self._trail)
         middle = self._article() + self._some(self._related, self._comments, self._form, self._advert)
+        middle += self._some(self._teasers, share=0.2)
         if self._maybe(0.5):
             middle = self._box(middle, "main", "content")
         left, right = (self._sidebar() if self._maybe(share) else "" for share in (0.3, 0.5))
         if not self._tags and self._maybe(0.15):
-            middle = f"<table><tr><td>{left}<td>{middle}<td>{right}</table>"
+            last_row = f"<tr><td>© {self._prose(3, 40)}" * self._maybe(0.5)
+            middle = f"<table><tr><td>{left}<td>{middle}<td>{right}{last_row}</table>"
         else:
             middle = left + middle + right
             middle = self._box(middle) if self._maybe(0.4) else middle
@@ -102,6 +104,11 @@ class _Layout:
     def _related(self) -> str:
         return self._box(self._heading() + self._links(10), "aside", "related")
 
+    def _teasers(self) -> str:
+        frame = self._box("<h3>{}</h3><p>{}</p>", "article", self._chance.choice(["post", ""]))
+        cards = self._several(lambda: frame.format(self._link(10), self._prose(8, 60)), 2, 5)
+        return self._box(self._heading() + cards)
+
     def _form(self) -> str:
         return self._box(self._heading() + self._blurb(25) + "<input>", "form", "newsletter")
 
@@ -118,13 +125,18 @@ class _Layout:
 
     def _comments(self, is_marked: bool = False) -> str:
         author = self._chance.choice(['<a href="/">{}</a>', "<b>{}</b>", "<div>{}</div>", ""])
-        frame = self._box(author + "<p>{text}</p>" + self._link(1) * self._maybe(0.4))
+        inner = author + self._chance.choice(["<p>{text}</p>", "<p>{text}</p>", " {text}"])
+        inner += self._link(1) * self._maybe(0.4)
+        is_list = self._maybe(0.25)
+        frame = f"<li>{inner}</li>" if is_list else self._box(inner, "article" * self._maybe(0.5))
 
         def comment() -> str:
             return frame.format(self._words(1, 4), text=self._prose(4, 120))
 
-        thread = self._heading() + self._several(comment, 1, 7) + self._some(self._form, share=0.3)
-        return self._box(thread, name="comments", is_marked=is_marked)
+        thread = self._several(comment, 1, 7)
+        thread = self._heading() + (f"<ol>{thread}</ol>" if is_list else thread)
+        name = "comments" * (is_marked or self._maybe(0.8))
+        return self._box(thread + self._some(self._form, share=0.3), name=name, is_marked=is_marked)
 
     def _kept(self, text: str, frame: str = "<p>{}</p>") -> str:
         self._content.append(text)
@@ -134,7 +146,7 @@ class _Layout:
         return frame.format(text)
 
     def _article(self) -> str:
-        frame = self._chance.choices(["<p>{}</p>", self._box("{}"), "{}<br><br>"], [8, 1, 1])[0]
+        frame = self._chance.choices(["<p>{}</p>", self._box("{}"), "{}<br><br>"], [7, 2, 1])[0]
         longest = self._chance.choice([15, 80, 200, 400])
 
         def items(item: str) -> str:
@@ -160,10 +172,11 @@ class _Layout:
             drawn = self._chance.choices(list(parts), parts.values(), k=self._chance.randint(0, 9))
             return self._kept(self._prose(4, longest), frame) + "".join(part() for part in drawn)
 
-        level = self._chance.choices(["<h1>{}</h1>", "<h2>{}</h2>", ""], [8, 1, 1])[0]
+        levels = ["<h1>{}</h1>", "<h2>{}</h2>", self._box("{}"), ""]
+        level = self._chance.choices(levels, [7, 1, 1, 1])[0]
         title = self._kept(self._words(2, 12) + "." * self._maybe(0.2), level) if level else ""
         if self._maybe(0.15):
-            section = self._box("{}", "section")
+            section = self._box("{}", "section", self._chance.choice(["story", ""]))
             body = self._several(lambda: section.format(passage()), 2, 3)
         else:
             body = self._box(passage(), name="entry") if self._maybe(0.3) else passage()

@@ -12,7 +12,7 @@ import numpy as np
 
 TEXT, BOX, PARAGRAPH, TITLE, HEADING, LIST, ITEM, TABLE, CELL, QUOTE, FIGURE = range(11)
 # What an element's tag or name says about it.
-UNMARKED, ARTICLE, MAIN, HEADER, FURNITURE = range(5)
+UNMARKED, ARTICLE, POST, MAIN, HEADER, FURNITURE = range(6)
 
 _KINDS = {
     tag: kind
@@ -53,13 +53,13 @@ _NAME_MARKS = {
     r"|cookies?|consent|gdpr|notices?|alert|popup|modal|dialog|overlay|paywall"
     r"|newsletter|subscri\w+|signup|login|search|skip",
     HEADER: r"header|head",
-    ARTICLE: r"article|post|entry|story|prose",
+    POST: r"article|post|entry|story|prose",
     MAIN: r"main|content",
 }
 _NAMES = {mark: re.compile(rf"\b({words})\b") for mark, words in _NAME_MARKS.items()}
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # Classes that describe a state or topic, such as has-sidebar, say nothing about the element itself.
-_DESCRIPTIVE = re.compile(r"(?<![\w-])(has|no|with|without|is|tag|category)-\S+")
+_DESCRIPTIVE = re.compile(r"(?<![\w-])(has|no|with|without|is|layout|tag|category)-\S+")
 _WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)

@@ -40,6 +40,13 @@ PAGES = {
     + "</div></div><div>© Town Paper. All rights reserved.</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}</table><div>© Town Paper</div>",
     "inside one form": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>© Town Paper</footer></form>",
+    "teasers": f"<article>{ARTICLE}</article><div>"
+    + f'<article><h3><a href="/x">Read on</a></h3><p>{OPINION}</p></article>' * 3,
+    "in parts": f"<nav>{LINKS}</nav><div><h1>{TITLE}</h1>"
+    + "".join(f'<div class="story"><p>{text}</div><div class="ad">{OPINION}</div>' for text in BODY),
+    "only boxes": f"<div>{LINKS}</div><div>"
+    + "".join(f"<div>{text}</div>" for text in [TITLE, *BODY])
+    + "</div><div>© Town Paper</div>",
     "nothing else": ARTICLE,
 }
 
