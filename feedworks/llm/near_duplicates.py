@@ -1,32 +1,25 @@
 """Join documents whose sets of word n-grams have a high Jaccard similarity, and class them.
 
 Documents with equal sets are folded into one before the search. `chosen_path` then proposes clumps
-of sets, and their similarities are computed exactly, block against block, as matrix products. A
-task reports how many links each set has and which sets hang together, never the pairs.
+of sets, `set_links` counts the exact links within them, and connected sets form a class.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import over_texts
 from feedworks.llm.chosen_path import embed, find_clumps
 from feedworks.llm.rows import MAX_LIST_BYTES, document_key, keyed
-from feedworks.llm.words import Words
+from feedworks.llm.set_links import count_links, shingle_sets
 from feedworks.operators.components import connected_components
-from feedworks.operators.joins import broadcast_if_small, narrow_to
+from feedworks.operators.joins import broadcast_if_small
 from feedworks.sources.scratch import materialize
 
-# In a block, a set counts as one for every so many shingles, and at least as one.
-_SHINGLES_PER_SLOT = 2000
-_MATRIX_COLUMNS = 4096
-
 
 def similarity_classes(
     documents: DataFrame,
@@ -58,12 +51,8 @@ def similarity_classes(
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"), *carried)
         .withColumn("member", F.monotonically_increasing_id())
     )
-    tiles = _tiles(find_clumps(sets, threshold, recall, bucket_size), sets, texts, block_size)
-    links = materialize(
-        tiles.groupBy("low", "high").applyInArrow(
-            lambda tile: _compare(tile, threshold, width), "member bigint, root bigint, links bigint"
-        )
-    )
+    clumps = find_clumps(sets, threshold, recall, bucket_size)
+    links = materialize(count_links(clumps, sets, texts, threshold, width, block_size))
     first = F.coalesce("first", "key")
     return (
         sketches.select("key", "digest")
@@ -89,15 +78,11 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
     return rows.join(surplus, "key", "left_anti").union(repeated).select("row.*")
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    return Words(pc.utf8_lower(texts)).shingle_sets(width)
-
-
 def _sketches(texts: DataFrame, width: int) -> DataFrame:
     """Per row its set's size, tokens, sketch and digest. The last is null if it takes no part."""
 
     def describe(batch: pa.Array) -> pa.Array:
-        sets = _shingle_sets(batch, width)
+        sets = shingle_sets(batch, width)
         tokens, sketch = embed(sets)
         columns = {
             "size": pa.array(map(len, sets), pa.int64()),
@@ -116,95 +101,6 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _tiles(clumps: DataFrame, sets: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """Put each suspect in one block, and send its text to the blocks that hold its clump mates.
-
-    A tile is a pair of blocks, so two sets meet at most once, whatever clumps they share. Sets with
-    the same smallest mate are a family, which stays together unless it needs several blocks.
-    """
-    suspects = (
-        clumps.groupBy("member")
-        .agg(F.min("anchor").alias("family"), F.collect_set("clump").alias("clumps"))
-        .join(sets.select("member", "key", "size", "copies"), "member")
-    )
-    slots = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SLOT))
-    families = suspects.groupBy("family").agg(F.ceil(slots / block_size).alias("parts"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("key"), "parts"))
-    suspects = materialize(suspects.join(families, "family").withColumn("block", block))
-
-    memberships = suspects.select("key", "block", F.explode("clumps").alias("clump"))
-    spans = memberships.groupBy("clump").agg(F.collect_set("block").alias("blocks"))
-    partners = (
-        memberships.join(spans.where(F.size("blocks") > 1), "clump")
-        .groupBy("key")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    )
-    return (
-        narrow_to(texts, suspects, "key", MAX_LIST_BYTES)
-        .dropDuplicates(["key"])
-        .join(suspects.select("key", "member", "copies", "block"), "key")
-        .join(partners, "key", "left")
-        .withColumn("other", F.explode(F.coalesce("blocks", F.array("block"))))
-        .select(
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "member",
-            "copies",
-            F.make_valid_utf8("text").alias("text"),
-        )
-    )
-
-
-def _compare(tile: pa.Table, threshold: float, width: int) -> pa.Table:
-    """Per set with links in a tile: the documents that it links to, and a root for its group."""
-    low, high, block, member, copies = (
-        tile[name].to_numpy() for name in ("low", "high", "block", "member", "copies")
-    )
-    sets = _shingle_sets(tile["text"].combine_chunks(), width)
-    sizes = np.array([len(each) for each in sets])
-    left, right = block == low, block == high
-    shared = _overlaps(sets, sizes, left, right)
-    linked = np.zeros((len(sets), len(sets)), bool)
-    linked[np.ix_(left, right)] = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    links = linked @ copies
-    found = pa.table({"member": member, "root": member[_roots(linked)], "links": links})
-    return found.filter(links > 0)
-
-
-def _overlaps(
-    sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The number of shingles that each left set shares with each other set on the right."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
-    is_new = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
-    is_shared = ~(is_new[:-1] & is_new[1:])
-    owners, columns = owners[is_shared], np.cumsum(is_new[:-1][is_shared]) - 1
-    total = columns[-1] + 1 if len(columns) else 0
-    overlaps = np.zeros((left.sum(), right.sum()))
-    for first in range(0, total, _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
-        holds = np.zeros((len(sets), min(_MATRIX_COLUMNS, total - first)), np.float32)
-        holds[owners[part], columns[part] - first] = 1
-        overlaps += holds[left] @ holds[right].T
-    return overlaps
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first node of each node's connected group."""
-    roots = np.full(len(linked), -1)
-    for node in range(len(linked)):
-        reached = [node] if roots[node] < 0 else []
-        while len(reached):
-            roots[reached] = node
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-    return roots
-
-
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Per digest, the key of the first document of its class and the links of each document."""
     edges = links.select("member", "root").where(F.col("member") != F.col("root"))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from feedworks.llm import queries
+from feedworks.llm import queries, set_links
 from feedworks.llm.chosen_path import embed, plan_runs
 from feedworks.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm.texts import documents, kept, prose, words
@@ -80,6 +80,16 @@ def test_crowds_chains_and_shared_passages_lose_no_link_when_split_over_many_tas
     assert found(classes) == brute_force(rows)
 
 
+def test_a_large_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tiles, make = [], set_links._tiles
+    monkeypatch.setattr(set_links, "_tiles", lambda *given: tiles.append(make(*given)) or tiles[0])
+    base = prose(200, "base")
+    rows = [(n, " ".join([*base[: n % 200], f"x{n}", *base[n % 200 :]])) for n in range(3000)]
+    classes = similarity_classes(documents(spark, rows), block_size=32)
+    assert sorted(found(classes)) == [(n, 0, 2999) for n in range(3000)]
+    assert tiles[0].count() <= 3 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert not similarity_classes(documents(spark, [])).collect()
 
