@@ -3,7 +3,7 @@
 A text has several possible readings. The readable rows teach what a real value looks like: how
 prices sit against the list price, and how long before ``updated_at`` an order is dated. The
 doubtful texts of one shape then vote on how their sender writes, which settles those that are
-ambiguous on their own.
+ambiguous on their own. A status that resembles no known one is judged by how it is used.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from feedworks.functions.dates import parse_date
 from feedworks.functions.money import parse_money
 from feedworks.functions.text import text_shape
 from feedworks.learning.evaluation import report_quality
+from feedworks.learning.statuses import learn_meanings
 from feedworks.model import orders
 from feedworks.model.shop import Shop
 from feedworks.operators.joins import broadcast_if_small, salted_join, union_all
@@ -138,7 +139,8 @@ def repair_unparsed_values(
     doubtful = materialize(union_all(_doubtful(copies, each, seen[each.name]) for each in fields))
     with Warehouse(spark, warehouse).transaction() as tx:
         habits = tx.replace("repair_rules", _vote(doubtful))
-        stored = tx.replace("value_repairs", _decide(doubtful, habits))
+        repairs = _with_meanings(_decide(doubtful, habits), learn_meanings(shop.raw_orders))
+        stored = tx.replace("value_repairs", repairs)
         quality = stored.agg(
             F.count_if(F.col("cleaned_value").isNull()).alias("rejected_values"),
             F.count("cleaned_value").alias("misread_values"),
@@ -246,3 +248,20 @@ def _decide(doubtful: DataFrame, habits: DataFrame) -> DataFrame:
             F.when(convincing, F.col("confidence")).alias("confidence"),
         )
     )
+
+
+def _with_meanings(repairs: DataFrame, meanings: DataFrame) -> DataFrame:
+    """Propose its learned meaning for each status that no spelling rule repairs."""
+    is_open = (F.col("column_name") == "status") & F.col("repaired_value").isNull()
+    certain = broadcast_if_small(meanings.where(F.col("certainty") > _TO_OVERRULE))
+    proposals = {
+        "repaired_value": F.col("meaning"),
+        "rule": F.concat(F.lit("used_like_"), "meaning"),
+        "confidence": F.col("certainty"),
+    }
+    return (
+        repairs.withColumn("label", F.when(is_open, orders.clean_status("raw_value")))
+        .join(certain, "label", "left")
+        .withColumns({name: F.coalesce(name, value) for name, value in proposals.items()})
+        .select(*repairs.columns)
+    )

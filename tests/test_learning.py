@@ -314,3 +314,15 @@ def test_deliberately_spoiled_values_are_restored(spark, medium, tmp_path):
     assert sum(found.get(key) == value for key, value in truth.items()) > 0.95 * len(truth)
     untouched = set(rows[600:].order_id)
     assert sum(order_id in untouched for order_id, _ in found) < 0.001 * len(untouched)
+
+
+def test_foreign_statuses_are_understood_from_their_use(spark, medium, tmp_path):
+    # One order in eleven is reported in a language that is made up for the test.
+    words = {"pending": "aspetta", "shipped": "partito", "completed": "finito", "cancelled": "disdetto"}
+
+    def translate(row):
+        return {} if (row["order_id"] or 0) % 11 else {"status": words.get(row["status"], row["status"])}
+
+    repairs = repair_unparsed_values(spark, with_orders(medium, tmp_path, translate))
+    found = repairs.where("rule LIKE 'used_like_%'").select("repaired_value", "raw_value").distinct()
+    assert set(words.items()) <= set(found.collect())
