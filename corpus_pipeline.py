@@ -16,7 +16,7 @@ from feedworks.llm.near_duplicates import drop_near_duplicates
 from feedworks.llm.queries import held_out, packing_plan
 from feedworks.llm.rows import spread
 from feedworks.llm.toxicity import drop_toxic
-from feedworks.sources.scratch import materialize
+from feedworks.sources.scratch import scratch_folder, scratch_scope
 from feedworks.sources.tables import read_table
 
 
@@ -60,5 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -32,16 +32,16 @@ _PLACES = 9
 
 def features(forest: Forest) -> tuple[np.ndarray, int]:
     """Per node, the numbers of the indicator features that it has; and how many there are."""
-    zone, is_text = zones(forest), forest.kind == TEXT
-    prose = (forest.chars - forest.linked) * is_text * (zone != IN_FURNITURE)
+    marked, is_text = zones(forest), forest.kind == TEXT
+    prose = (forest.chars - forest.linked) * is_text * (marked != IN_FURNITURE)
     blocks, held = forest.summed_up(is_text), forest.summed_up(prose)
     is_container = np.isin(forest.kind, (BOX, CELL)) & (blocks > 1) | (forest.depth == 0)
     container = _nearest_above(forest, is_container)[forest.parent]
 
     # Two guesses at the article: the container with the most prose of its own, and the smallest
     # one that holds the headline together with other prose.
-    core = _best_per_page(forest, np.bincount(container, prose, len(zone)))
-    headline = _headlines(forest, zone, core)
+    core = _best_per_page(forest, np.bincount(container, prose, len(marked)))
+    headline = _headlines(forest, marked, core)
     in_heading = forest.passed_down(np.isin(forest.kind, (TITLE, HEADING)))
     has_body = forest.summed_up(prose * ~in_heading) > 0
     story = _nearest_above(forest, has_body | (forest.depth == 0))[headline]
@@ -58,7 +58,8 @@ def features(forest: Forest) -> tuple[np.ndarray, int]:
         found[is_text] = [test(text) for text in forest.texts]
         return forest.summed_up(found)
 
-    leaf, zone = flag(is_text), (zone, IN_FURNITURE + 1)
+    # A category is a value per node and the number of possible values.
+    leaf, zone = flag(is_text), (marked, IN_FURNITURE + 1)
     kind = (np.where(is_text, forest.kind[forest.parent], forest.kind), FIGURE + 1)
     length = binned(forest.chars / np.maximum(blocks, 1), _CHARS)
     links = binned(forest.linked / np.maximum(forest.chars, 1), _LINKED)
@@ -79,7 +80,7 @@ def features(forest: Forest) -> tuple[np.ndarray, int]:
         ((forest.mark, FURNITURE + 1), zone),
         (flag(forest.passed_down(twins > 1)), by_story, zone),
         (flag(forest.summed_up(twins > 1) > 1), flag(twins > 1), by_story),
-        (flag(forest.summed_up(zone[0] == IN_FURNITURE) > 0), zone),
+        (flag(forest.summed_up(marked == IN_FURNITURE) > 0), zone),
         (flag(2 * texts_that(lambda text: text[-1] in ".!?。") >= blocks), leaf, zone),
         (flag(texts_that(lambda text: "©" in text) > 0), leaf, zone),
         (flag(forest.controls > 0), flag(forest.controls[forest.parent] > 0), by_story),
@@ -107,11 +108,11 @@ def zones(forest: Forest) -> np.ndarray:
     by_tag, by_name, is_main = ((mark == each) & ~in_furniture for each in (ARTICLE, POST, MAIN))
     standing = 1 + forest.summed_up(prose * ~in_furniture) + has_title * forest.chars[root]
     leads_on = np.isin(forest.kind, (TITLE, HEADING)) & (forest.linked == forest.chars)
-    is_other = [
+    other_tagged, other_named = (
         each & (np.arange(len(mark)) != _best_per_page(forest, each * standing)[forest.page])
         for each in (by_tag, by_name)
-    ]
-    is_article, is_other = by_tag | by_name, is_other[0] | is_other[1] & np.roll(leads_on, -1)
+    )
+    is_article, is_other = by_tag | by_name, other_tagged | (other_named & np.roll(leads_on, -1))
     in_article, in_main, in_header = map(forest.passed_down, (is_article, is_main, mark == HEADER))
     articles, mains = forest.summed_up(is_article), forest.summed_up(is_main)
     cases = {

@@ -138,7 +138,7 @@ def shard_documents(spark: SparkSession, source: str, shards: int = 8, seed: int
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    placed = sharding.assign_shards(sized, shards, seed=seed)
+    placed = sharding.assign_shards(sized, shards, ["doc_id"], seed)
     grown = F.lit(None).cast("int").alias("grown_shard")
     return placed.select(*sized.columns, "shard", "slot", grown, "row_number")
 

@@ -40,14 +40,14 @@ def permute(numbers: np.ndarray, total: int, seed: int = 0, inverse: bool = Fals
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, keys: Sequence[str] = ("doc_id",), seed: int = 0
+    rows: DataFrame, shards: int, keys: Sequence[str] = (), seed: int = 0
 ) -> DataFrame:
     """Add each row's ``row_number``, its ``shard`` and its ``slot`` there, all gapless from 0.
 
-    Shards differ by at most one row, and the result does not depend on how the input is split. The
-    rows are spread over tasks by ``keys``, which should tell most of them apart. Null and repeated
-    keys are ordered by the other columns, equal rows get a place each, and an empty table stays
-    empty. Input columns with the three names are replaced.
+    Shards differ by at most one row, and the result does not depend on how the input is split. Rows
+    are spread over tasks by all their values. Naming ``keys`` that tell most of them apart saves one
+    read of the other columns. Nulls are values like any other, equal rows get a place each, and an
+    empty table stays empty. Input columns with the three names are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -57,8 +57,9 @@ def assign_shards(
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permute(numbers.to_numpy(), total, seed))
 
-    part = F.pmod(F.xxhash64(*keys), F.lit(slice_count(total)))
-    numbered = with_rank(rows, F.lit(0), part, *keys, F.xxhash64(F.struct("*").cast("string")))
+    content = F.xxhash64(F.struct("*").cast("string"))
+    part = F.pmod(F.xxhash64(*keys) if keys else content, F.lit(slice_count(total)))
+    numbered = with_rank(rows, F.lit(0), part, *keys, content)
     placed = (
         F.col("row")
         .withField("row_number", F.col("rank"))

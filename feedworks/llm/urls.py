@@ -120,7 +120,7 @@ def _entries(spark: SparkSession, rules: DataFrame | None, listed: DataFrame | N
         rules = rule_table(spark, [("allow", "", "")])
     host, path = lower_ascii("host"), F.coalesce("path", F.lit(""))
     shape = F.struct(F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("length"))
-    usable = rules.where((host != "") & F.col("verdict").isin("allow", "block"))
+    usable = rules.where((host != "") & path.rlike("^(/|$)") & F.col("verdict").isin("allow", "block"))
     tables = [usable.select(F.concat(host, path).alias("key"), "verdict", shape.alias("shape"))]
     if listed is not None:
         tables.append(listed.select(_page_key("url").alias("key")).dropna())
@@ -129,8 +129,9 @@ def _entries(spark: SparkSession, rules: DataFrame | None, listed: DataFrame | N
 
 def _keys(shapes: list[tuple[int, int]]) -> Column:
     """A URL's own key, and for each shape of rule the key that a fitting one would have."""
+    host = F.nullif("host", F.lit(""))
     fitting = [
-        F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length))
+        F.concat(F.substring_index(host, ".", -labels), F.substring("path", 1, length))
         for labels, length in shapes
     ]
     return F.array_distinct(F.array(_page_key("url"), *fitting))

@@ -27,13 +27,14 @@ def test_the_permutation_shuffles_by_seed_and_at_any_size():
     assert (permute(permute(numbers, 10**17), 10**17, inverse=True) == numbers).all()
 
 
-def test_odd_rows_get_one_computable_place_each_however_they_are_split(spark):
-    placed = assign_shards(documents(spark, ROWS), 8, seed=3)
+@pytest.mark.parametrize("keys", [[], ["doc_id"]])
+def test_odd_rows_get_one_computable_place_each_however_they_are_split(spark, keys):
+    placed = assign_shards(documents(spark, ROWS), 8, keys, seed=3)
     assert kept(placed.drop("row_number", "shard", "slot")) == sorted(ROWS, key=repr)
     rows = sorted(placed.collect(), key=lambda row: row.row_number)
     places = permute(np.arange(len(ROWS)), len(ROWS), seed=3)
     assert [(row.slot, row.shard) for row in rows] == [divmod(place, 8) for place in places]
-    again = assign_shards(documents(spark, ROWS[::-1], partitions=1), 8, seed=3)
+    again = assign_shards(documents(spark, ROWS[::-1], partitions=1), 8, keys, seed=3)
     assert set(again.collect()) == set(rows)
 
 

@@ -8,7 +8,8 @@ from feedworks.llm.toxicity import Lexicon, Matcher, drop_toxic, fold, toxicity
 from tests.llm.test_language import speak
 from tests.llm.texts import documents, kept
 
-LEXICON = Lexicon({"idiot*": 1.0, "loser": 1.0, "trash": 0.5, "worthless": 1.0, "jerk+": 1.0}, ["trash can"], 0.1)
+WEIGHTS = {"idiot*": 1.0, "loser": 1.0, "trash": 0.5, "worthless": 1.0, "jerk+": 1.0}
+LEXICON = Lexicon(WEIGHTS, exceptions=["trash can"], cutoff=0.1)
 
 
 def found(text):
