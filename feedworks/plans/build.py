@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,8 @@ def build_derived_tables(
             rows = steps.derive(name, [tables[table] for table in inputs], min_orders)
             if earlier and name == "orders_deduped":
                 added = appended_since(spark, source, "raw_orders", *earlier["built_from"])
-                rows = rows if added is None else _patched(warehouse.read(name), tables, added)
+                if added is not None:
+                    rows = _patched(warehouse.read(name), tables["raw_orders"], added)
             steps.store(warehouse, name, rows, note)
         log.info("%s %s", "kept" if name in reused else "built", name)
         if name == stop_after:
@@ -65,9 +66,9 @@ def build_derived_tables(
     return reused
 
 
-def _patched(deduped: DataFrame, tables: dict[str, DataFrame], added: DataFrame) -> DataFrame:
+def _patched(deduped: DataFrame, copies: DataFrame, added: DataFrame) -> DataFrame:
     """Deduplicate anew only the orders that added copies name, if they are few enough to list."""
-    copies, touched = tables["raw_orders"], key_hashes(added, "order_id")
+    touched = key_hashes(added, "order_id")
     if touched is None:
         return orders.deduplicate(copies)
     is_touched = F.xxhash64("order_id") == F.col("_hash")
@@ -99,6 +100,13 @@ def row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return table_totals(warehouse, names).drop("revenue")
 
 
+def run_report(warehouse: Warehouse, new_files: Mapping[str, int]) -> DataFrame:
+    """The `table_totals` of all six tables, with the files that a run took into the raw ones."""
+    taken = constant_map(new_files)[F.col("table_name")].cast("bigint").alias("new_files")
+    totals = table_totals(warehouse, RAW_TABLES + DERIVED_TABLES)
+    return totals.select("table_name", taken, "row_count", "revenue")
+
+
 def run_transforms(
     spark: SparkSession,
     source: str,
@@ -166,11 +174,9 @@ def update_warehouse(
     """
     store = Warehouse(spark, warehouse)
     feeds = child(source, orders_feed), child(source, customers_feed)
-    new_files = constant_map(landing.land_new_files(store, *feeds, json_lines))[F.col("table_name")]
+    new_files = landing.land_new_files(store, *feeds, json_lines)
     build_derived_tables(store.location, store, min_orders, resume=True)
-    return table_totals(store, RAW_TABLES + DERIVED_TABLES).select(
-        "table_name", new_files.cast("bigint").alias("new_files"), "row_count", "revenue"
-    )
+    return run_report(store, new_files)
 
 
 def resume_rebuild(
