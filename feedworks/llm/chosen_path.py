@@ -28,6 +28,8 @@ SKETCH_BITS = 4
 
 _PERMUTATIONS = odd_numbers(TOKENS, seed=1)[:, None]
 _SPLITS_PER_PASS = 5
+# Beyond this depth, the further runs cost more than the smaller buckets save.
+_MAX_DEPTH = 15
 # A bucket is dense if its sets are, on average, this share of the threshold alike.
 _DENSE = 0.9
 
@@ -68,36 +70,56 @@ def find_clumps(sets: DataFrame, threshold: float, recall: float, bucket_size: i
     """Groups of sets such that a similar pair lies in one with at least the given probability.
 
     ``sets`` has member, tokens and sketch. Returns clump, anchor (its smallest member) and member.
-    The depth grows with the logarithm of the input; a bucket still large there is one clump.
+
+    One split settles most sets, and for that a few runs reach the recall. The many runs that a deep
+    recursion needs are spent on the others alone. Its depth grows with the logarithm of the largest
+    bucket, and one that is still large at the end is a clump as a whole.
     """
-    depth = max(1, math.ceil(math.log2(max(sets.count(), 1) / bucket_size)))
+    miss = 1 - recall
+    clumps, crowds, largest = _recurse(sets, 1, threshold, 1 - 0.01 * miss, bucket_size)
+    if not largest:
+        return clumps
+    crowded = materialize(sets.select("member", "tokens", "sketch").join(crowds, "member", "semi"))
+    depth = min(1 + math.ceil(math.log2(largest / bucket_size)), _MAX_DEPTH)
+    deeper, crowds, _ = _recurse(crowded, depth, threshold, 1 - 0.99 * miss, bucket_size)
+    return union_all([clumps, deeper, crowds])
+
+
+def _recurse(
+    sets: DataFrame, depth: int, threshold: float, recall: float, bucket_size: int
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """The clumps within a depth; the buckets that are left unsettled, and the size of the largest."""
     runs, least = plan_runs(threshold, recall, depth)
-    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(runs)))
-    frontier = sets.select("member", "tokens", roots.alias("path"))
-    is_large = F.col("sets") > bucket_size
-    small, large, splits = [], [], 1
-    while depth:
-        for _ in range(splits):
-            frontier = _split(frontier, 1 / threshold)
-        depth -= splits
-        placed = materialize(_shared_buckets(frontier, sets, is_large))
-        buckets = materialize(_inspect(placed, threshold, least, bucket_size))
-        goes_on = is_large & ~F.col("dense") & F.lit(depth > 0)
+    frontier = sets.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+    frontier = frontier.select("member", "tokens", F.xxhash64("run", F.lit(depth)).alias("path"))
+    small, dense = [], []
+    for passes_left in range(math.ceil(depth / _SPLITS_PER_PASS), 0, -1):
+        for _ in range(depth // passes_left):
+            frontier, depth = _split(frontier, 1 / threshold), depth - 1
+        placed = materialize(_shared_buckets(frontier))
+        sketched = placed.join(sets.select("member", "sketch"), "member")
+        buckets = materialize(_inspect(sketched, threshold, least, bucket_size))
+        unsettled = buckets.where((F.col("sets") > bucket_size) & ~F.col("dense"))
         small.append(buckets.where(F.size("suspects") > 0).select("suspects"))
-        crowds = placed.where(is_large)
-        ended = crowds.join(buckets.where(is_large & ~goes_on), "path", "left_semi")
-        large.append(ended.select(F.col("path").alias("clump"), "anchor", "member"))
-        if buckets.where(goes_on).isEmpty():
+        dense.append(_members(placed, buckets.where("dense"), bucket_size))
+        crowds = _members(placed, unsettled, bucket_size)
+        (largest,) = unsettled.agg(F.max("sets")).first()
+        if not largest:
             break
-        frontier = crowds.join(buckets.where(goes_on), "path", "left_semi")
-        splits = min(depth, _SPLITS_PER_PASS)
+        frontier = sets.join(crowds, "member").select("member", "tokens", F.col("clump").alias("path"))
 
-    members = (
+    suspects = union_all(small).distinct()
+    clumps = suspects.select(
         F.xxhash64("suspects").alias("clump"),
         F.array_min("suspects").alias("anchor"),
         F.explode("suspects").alias("member"),
     )
-    return union_all([union_all(small).distinct().select(*members), *large])
+    return union_all([clumps, *dense]), crowds, largest
+
+
+def _members(placed: DataFrame, large: DataFrame, bucket_size: int) -> DataFrame:
+    members = placed.where(F.col("sets") > bucket_size).join(large, "path", "semi")
+    return members.select(F.col("path").alias("clump"), "anchor", "member")
 
 
 def _split(rows: DataFrame, fan_out: float) -> DataFrame:
@@ -109,20 +131,16 @@ def _split(rows: DataFrame, fan_out: float) -> DataFrame:
     return sampled.select("member", "tokens", child.alias("path"))
 
 
-def _shared_buckets(frontier: DataFrame, sets: DataFrame, is_large: Column) -> DataFrame:
-    """Drop the buckets of one set, which most are, before any tokens are shuffled with them."""
+def _shared_buckets(frontier: DataFrame) -> DataFrame:
+    """Drop the buckets of one set, which most are, before any sketch is shuffled with them."""
     placed = frontier.select("path", "member")
     sizes = placed.groupBy("path").agg(F.count("*").alias("sets"), F.min("member").alias("anchor"))
-    return (
-        placed.join(sizes.where(F.col("sets") > 1), "path")
-        .join(sets.select("member", "sketch", "tokens"), "member")
-        .withColumn("tokens", F.when(is_large, F.col("tokens")))
-    )
+    return placed.join(sizes.where(F.col("sets") > 1), "path")
 
 
 def _inspect(placed: DataFrame, threshold: float, least: int, bucket_size: int) -> DataFrame:
     """Per small bucket the sets that resemble another; per large one whether a sample is dense."""
-    draw = lot("path", "sketch")
+    draw = lot("path", "member")
     sample = F.sort_array(F.collect_list(F.struct(draw, "member", "sketch")))
     buckets = (
         placed.where(draw * F.col("sets") < bucket_size)
