@@ -6,6 +6,8 @@ CSV files arrive in ``<inbox>/order_files``. Order copies and customer records a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,6 +57,8 @@ def follow(
         return read_inbox(spark, inbox, name, paced=name == "order_batches")
 
     start, inputs = QUERIES[query]
+    if "order_files" in inputs:
+        start = partial(start, folder=child(inbox, "order_files"))
     sink = WarehouseSink(Warehouse(spark, warehouse), query, interval, restart)
     if sink.notes.get("backfilling"):
         raise FileExistsError(f"{warehouse} holds an unfinished backfill: run stream_{query} again")

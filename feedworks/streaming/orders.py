@@ -35,20 +35,24 @@ CUSTOMER_ARRIVALS = "customer_arrivals"
 ENRICHED_COPIES = "enriched_order_copies"
 
 
-def land_files(files: DataFrame, sink: WarehouseSink) -> StreamingQuery:
+def land_files(files: DataFrame, sink: WarehouseSink, folder: str | None = None) -> StreamingQuery:
     """Append the records of delivered CSV files to ``raw_orders``, or to the quarantine.
 
-    The stream has a row per file, as an archive does, or the `deliveries.text_lines` of plain files.
+    The stream has a row per file, as an archive does, or the `deliveries.text_lines` of the plain
+    files in ``folder``. Empty ones have no line, and are found by listing it.
     """
 
     def land(tx: Transaction, arrived: DataFrame) -> None:
-        if "body" in arrived.columns:
+        taken = arrived.select("file_id", "object_key").distinct()
+        if folder is None:
             lines = partial(deliveries.split_bodies, arrived, tasks=shuffle_width(tx.spark))
         else:
-            lines = partial(deliveries.number_lines, arrived)
-        taken, columns = arrived.select("file_id", "object_key").distinct(), ["file_id", "line_no"]
-        records = csv_feed.read_records(lines, ORDER)
-        landing.store_orders(tx, records, taken, [*columns, *ORDER.names], replace=False)
+            earlier = tx.read(landing.TAKEN_FILES["raw_orders"]) if tx.names() else None
+            empty = deliveries.Feed(tx.spark, folder, earlier).files.where(F.col("size_bytes") == 0)
+            lines = partial(deliveries.number_lines, arrived, files=empty)
+            taken = taken.union(empty.select(*taken.columns))
+        columns = ["file_id", "line_no", *ORDER.names]
+        landing.store_orders(tx, csv_feed.read_records(lines, ORDER), taken, columns, replace=False)
 
     return sink.start(files, land, ["raw_orders", landing.REFUSED_LINES])
 

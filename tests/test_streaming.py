@@ -89,11 +89,13 @@ def test_arriving_csv_files_land_once(inbox, warehouse):
     for number in (1, 2):
         # The last line is a deliberately broken record, made up for the test.
         (folder / f"{number}.csv").write_text(f"{feeds.HEADER}\n{number},1,A,1,1,,,\nbroken\n")
+        (folder / f"empty {number}.csv").touch()
         inbox.catch_up("land_order_files")
     inbox.catch_up("land_order_files")
     landed = warehouse.read("raw_orders").select("order_id", "line_no")
     assert_same_rows(landed.collect(), [(1, 2), (2, 2)])
-    assert warehouse.read(landing.REFUSED_LINES).count() == 2
+    refused = warehouse.read(landing.REFUSED_LINES).select("line_no", "reason")
+    assert_same_rows(refused.collect(), [(1, "header"), (3, "shape")] * 2)
 
 
 def test_a_stream_merges_its_small_files_now_and_then(spark, inbox, warehouse):
@@ -162,7 +164,9 @@ def test_a_built_warehouse_is_replaced_only_on_request(spark, inbox, warehouse,
     assert warehouse.read("customer_order_summary").collect() == [(1, None, 1, 10.0)]
 
 
-@pytest.mark.parametrize("query, table", [("land_order_files", "raw_orders"), ("late_order_rows", orders.ON_TIME_COPIES)])
+@pytest.mark.parametrize(
+    "query, table", [("land_order_files", "raw_orders"), ("late_order_rows", orders.ON_TIME_COPIES)]
+)
 def test_a_file_with_an_old_time_lands_once(inbox, warehouse, query, table):
     (inbox.folder / "order_files").mkdir(parents=True)
     for number in (1, 2):
