@@ -14,9 +14,9 @@ from feedworks.operators.dedup import highest_ranked
 from feedworks.operators.joins import narrow_to, union_all
 from feedworks.operators.ordering import with_neighbours
 from feedworks.operators.skew import heavy_keys
-from feedworks.plans.incremental import has_changed, list_deliveries, require_deliveries
 from feedworks.schemas import CUSTOMER, ORDER
 from feedworks.session import together
+from feedworks.sources.batches import has_changed, list_deliveries, require_deliveries
 from feedworks.sources.scratch import materialize
 from feedworks.sources.tables import fingerprint
 from feedworks.sources.warehouse import Transaction, Warehouse

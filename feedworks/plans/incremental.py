@@ -7,7 +7,7 @@ be run again on the same warehouse, also when more batches have arrived meanwhil
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +18,7 @@ from feedworks.operators.joins import union_all
 from feedworks.operators.layers import BATCH, DELETED, top_layer
 from feedworks.session import together
 from feedworks.sources.backlog import Backlog
+from feedworks.sources.batches import has_changed, list_deliveries, require_deliveries
 from feedworks.sources.tables import fingerprint, read_table
 from feedworks.sources.upserts import KeyedTable, with_batch
 from feedworks.sources.warehouse import Transaction, Warehouse
@@ -36,34 +37,6 @@ TAG_EDITIONS = "tag_revenue_editions"
 BATCHES_PER_READ = 12
 
 
-# A batch of one feed: its number, its table and how many rows it has.
-Delivery = tuple[int, str, int]
-
-
-def list_deliveries(spark: SparkSession, source: str, tables: Iterable[str]) -> set[Delivery]:
-    numbers = union_all(
-        read_table(spark, source, table).select("batch_no", F.lit(table).alias("table"))
-        for table in tables
-    )
-    return set(map(tuple, numbers.groupBy("batch_no", "table").count().collect()))
-
-
-def require_deliveries(applied: set[Delivery], offered: set[Delivery], job: str) -> None:
-    """Refuse to go on if that would lose batches which the source no longer has."""
-    gone = {delivery[:2] for delivery in applied} - {delivery[:2] for delivery in offered}
-    if gone:
-        batch_no, table = min(gone)
-        raise FileNotFoundError(
-            f"{job} needs batch {batch_no} again, but {table} no longer holds it: "
-            "restore it, or use a new warehouse"
-        )
-
-
-def has_changed(applied: set[Delivery], offered: set[Delivery]) -> bool:
-    """Whether a delivery now has other rows than when it was applied."""
-    return not {each[:2] for each in applied}.isdisjoint(each[:2] for each in offered - applied)
-
-
 def apply_batches(
     source: str,
     warehouse: Warehouse,
