@@ -22,6 +22,7 @@ from feedworks.sources.scratch import materialize, scratch_scope
 from feedworks.sources.warehouse import Warehouse
 from feedworks.streaming import backfills
 from feedworks.streaming.live import QUERIES, follow
+from feedworks.streaming.sink import abandoned_folders
 
 # A job that returns one of these columns is a check, which fails if the column holds a false.
 _VERDICT_COLUMNS = ("passed", "balanced")
@@ -93,7 +94,8 @@ def _tables(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _unused(spark: SparkSession, warehouse: str) -> None:
-    for folder in Warehouse(spark, warehouse).unused_folders():
+    store = Warehouse(spark, warehouse)
+    for folder in store.unused_folders() + abandoned_folders(store):
         print(folder)
 
 

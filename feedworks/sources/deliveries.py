@@ -104,9 +104,10 @@ class Feed:
         return filled.unionByName(empty.withColumn("body", F.lit("")))
 
     def loose_lines(self, from_bytes: int = 0) -> DataFrame:
-        """The `text_lines` of the plain files that have at least ``from_bytes``."""
+        """The `text_lines`, `with_places`, of the plain files that have at least ``from_bytes``."""
         texts = self.spark.read.text(self.uri, lineSep="\n", recursiveFileLookup=True)
-        return self._only_files(text_lines(texts.where(F.col("_metadata.file_size") >= from_bytes)))
+        lines = text_lines(texts.where(F.col("_metadata.file_size") >= from_bytes))
+        return self._only_files(lines, before_join=with_places)
 
     def lines(self, header: LineTest, notice: LineTest = F.isnull, from_bytes: int = 0) -> Lines:
         """The numbered lines of all files. Plain ones may have any size, from ``from_bytes`` on."""
@@ -115,12 +116,12 @@ class Feed:
         files = self.files.where(F.col("size_bytes") >= from_bytes)
         return number_lines(self.loose_lines(from_bytes), header, notice, files)
 
-    def _only_files(self, rows: DataFrame) -> DataFrame:
+    def _only_files(self, rows: DataFrame, before_join: Callable = lambda rows: rows) -> DataFrame:
         """The rows of `files`. Files older than all of these are not even opened."""
         if self.is_archive and self._taken is None:
             return rows
         since, ids = self._selection
-        return rows.where(F.col("delivered_at") >= since).join(ids, "file_id", "left_semi")
+        return before_join(rows.where(F.col("delivered_at") >= since)).join(ids, "file_id", "left_semi")
 
     @cached_property
     def _selection(self) -> tuple[Column, DataFrame]:
@@ -143,6 +144,11 @@ def text_lines(texts: DataFrame) -> DataFrame:
     return texts.select(*_file_columns(), split, *_line_and_ending(F.col("value")))
 
 
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add a ``place`` that counts up within each split. The lines must not have been shuffled."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
 def _line_and_ending(text: Column) -> list[Column]:
     has_return = text.endswith("\r")
     return [
@@ -188,12 +194,11 @@ def split_bodies(files: DataFrame, header: LineTest, notice: LineTest, tasks: in
 def number_lines(
     lines: DataFrame, header: LineTest, notice: LineTest, files: DataFrame | None = None
 ) -> Lines:
-    """Number `text_lines`. Those of the ``files`` that have none get one empty line.
+    """Number `text_lines` `with_places`. Those of the ``files`` that have none get one empty line.
 
     A task knows only the place of a line in its own split. A first pass keeps each split's count
     and first line, and the second turns places into line numbers as it reads the files again.
     """
-    lines = lines.withColumn("place", F.monotonically_increasing_id())
     as_header = F.when(F.col("split") == 0, header(F.col("line")))
     in_file = Window.partitionBy("file_id").orderBy("split")
     splits = materialize(

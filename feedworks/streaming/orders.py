@@ -49,7 +49,7 @@ def land_files(files: DataFrame, sink: WarehouseSink, folder: str | None = None)
         else:
             earlier = tx.read(landing.TAKEN_FILES["raw_orders"]) if tx.names() else None
             empty = deliveries.Feed(tx.spark, folder, earlier).files.where(F.col("size_bytes") == 0)
-            lines = partial(deliveries.number_lines, arrived, files=empty)
+            lines = partial(deliveries.number_lines, deliveries.with_places(arrived), files=empty)
             taken = taken.union(empty.select(*taken.columns))
         columns = ["file_id", "line_no", *ORDER.names]
         landing.store_orders(tx, csv_feed.read_records(lines, ORDER), taken, columns, replace=False)

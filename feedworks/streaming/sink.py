@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.session import default_settings
-from feedworks.sources.files import child
+from feedworks.sources.files import FileSystem, child
 from feedworks.sources.scratch import scratch_scope
 from feedworks.sources.warehouse import Transaction, Warehouse
 
+_STREAMS = "_streams"
+
 # No row is ever too late here, so state grows with the keys and has to live on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +47,7 @@ class WarehouseSink:
         earlier = {} if restart else warehouse.progress(self.job).get("notes", {})
         self.is_resumed = bool(earlier)
         # Committed with every increment.
-        self.notes = earlier or {"folder": child("_streams", query, uuid.uuid4().hex[:16])}
+        self.notes = earlier or {"folder": child(_STREAMS, query, uuid.uuid4().hex[:16])}
         self.folder = child(warehouse.location, self.notes["folder"])
 
     def start(
@@ -97,3 +99,17 @@ class WarehouseSink:
         """Commit the notes now, while the query is not running."""
         with self.warehouse.transaction(self.job) as tx:
             tx.progress["notes"] = self.notes
+
+
+def abandoned_folders(warehouse: Warehouse) -> list[str]:
+    """Checkpoints and staged increments that no query will resume from, once nothing is running."""
+    files, root = FileSystem(warehouse.spark, warehouse.location), child(warehouse.location, _STREAMS)
+    abandoned = []
+    for query in files.names(child(root, "*")):
+        sink = WarehouseSink(warehouse, query)
+        folders = [child(root, query, name) for name in files.names(child(root, query, "*"))]
+        abandoned += [folder for folder in folders if folder != sink.folder]
+        if not sink.notes.get("backfilling"):
+            staged = set(files.names(child(sink.folder, "*"))) - {"checkpoint"}
+            abandoned += [child(sink.folder, name) for name in sorted(staged)]
+    return abandoned

@@ -125,7 +125,11 @@ def test_json_field_types_are_counted_as_by_hand(spark, source):
         assert row[:2] not in (undeclared if row.declared else declared)
 
 
-def test_a_file_read_in_splits_keeps_its_header_and_line_numbers(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("join", ["broadcast", "merge"])
+def test_a_file_read_in_splits_keeps_its_header_and_line_numbers(
+    spark, tmp_path, warehouse, monkeypatch, join
+):
+    monkeypatch.setattr(deliveries, "broadcast_if_small", lambda rows: rows.hint(join))
     lines = [f"{n},1,A-1,1,$1,ok,," if n % 97 else "cut short" for n in range(2, 3000)]
     (tmp_path / "good.csv").write_bytes("\r\n".join([feeds.HEADER, *lines]).encode())
     (tmp_path / "other.csv").write_text("\n".join(["id,name", *lines]))

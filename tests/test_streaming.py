@@ -15,7 +15,7 @@ from feedworks.statements import statement
 from feedworks.streaming import backfills, orders
 from feedworks.streaming.inbox import INCREMENT_BYTES, read_inbox
 from feedworks.streaming.live import follow
-from feedworks.streaming.sink import WarehouseSink
+from feedworks.streaming.sink import WarehouseSink, abandoned_folders
 from tests import feeds
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.feeds import customer, in_batch, order
@@ -222,8 +222,11 @@ def test_a_killed_backfill_goes_on_in_a_new_call_and_is_then_followed(
     for _ in range(2):
         assert backfills.stream_latest_orders(spark, source, warehouse.location).count() == 30
     assert written == [0, 1, 1, 2]
+    held, delivered = map(Path, abandoned_folders(warehouse))
+    assert (held.name, delivered.name) == ("held", "inbox")
 
     backfills.stream_latest_orders(spark, source, warehouse.location, increments=1, restart=True)
+    assert abandoned_folders(warehouse) == [str(held.parent)]
     inbox.catch_up("latest_orders")
     copies = warehouse.read(orders.NEWEST_COPIES.name).select("order_id", "copies")
     assert dict(copies.collect()) == dict.fromkeys(range(31), 1) | {0: 2}
