@@ -7,6 +7,8 @@ import pytest
 from feedworks.llm import queries, set_links
 from feedworks.llm.chosen_path import embed, plan_runs
 from feedworks.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from feedworks.statements import statement
+from tests.compare import assert_matches_sql
 from tests.llm.texts import documents, kept, prose, words
 
 
@@ -94,9 +96,11 @@ def test_an_empty_table(spark):
     assert not similarity_classes(documents(spark, [])).collect()
 
 
-def test_the_report_equals_brute_force(spark, small):
-    rows = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()
-    assert found(queries.near_duplicate_classes(spark, small)) == brute_force(rows)
+def test_the_report_equals_brute_force_and_its_statement(spark, medium):
+    rows = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").collect()
+    report = queries.near_duplicate_classes(spark, medium)
+    assert found(report) == brute_force(rows)
+    assert_matches_sql(report, medium, statement("near_duplicate_classes"))
 
 
 def test_tokens_agree_as_often_as_the_sets_are_alike():
