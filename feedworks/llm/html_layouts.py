@@ -142,7 +142,7 @@ class _Layout:
         self._content.append(text)
         if self._maybe(0.15):
             cut = int(len(text) * self._chance.choice([0.1, 0.1, 0.2, 0.3, 0.5, 1]))
-            text = f'<a href="/">{text[:cut]}</a>{text[cut:]}' if "<h1>" not in frame else text
+            text = f'<a href="/">{text[:cut]}</a>{text[cut:]}'
         return frame.format(text)
 
     def _article(self) -> str:

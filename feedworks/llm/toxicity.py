@@ -48,7 +48,7 @@ COMMON_EXCEPTIONS = (
     "trash collection",
 )
 
-# Lower-cased Cyrillic, Greek and phonetic letters that pass for a Latin one.
+# Letters of other alphabets that pass for a Latin one. A capital is listed if it differs in that.
 _HOMOGLYPHS = {
     "a": "аαɑ",
     "b": "вβ",
@@ -56,13 +56,13 @@ _HOMOGLYPHS = {
     "d": "ԁ",
     "e": "еε",
     "g": "ɡ",
-    "h": "һн",
+    "h": "һнΗ",
     "i": "іιı",
     "j": "ј",
     "k": "кκ",
     "l": "ӏ",
     "m": "мμ",
-    "n": "ηո",
+    "n": "ηոΝ",
     "o": "оο",
     "p": "рρ",
     "r": "г",
@@ -72,13 +72,14 @@ _HOMOGLYPHS = {
     "v": "ν",
     "w": "ԝω",
     "x": "хχ",
-    "y": "у",
+    "y": "уΥ",
+    "z": "Ζ",
 }
 # Digits and symbols that are typed for letters.
 _SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasil")
 
 _LATIN = {twin: letter for letter, twins in _HOMOGLYPHS.items() for twin in twins}
-_UNUSUAL = re.compile(r"[^\x00-\x7fß-öø-ÿ]")
+_UNUSUAL = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!|]+")
 _ALPHANUMERIC_OR_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # Added to the length of every text, so that one word in a very short text is not extreme.
@@ -140,7 +141,7 @@ def word_count(folded: str) -> int:
 
 def fold(text: str) -> str:
     """A text's words without case and disguises, with one space before and after each."""
-    text = _UNUSUAL.sub(_plain_character, unicodedata.normalize("NFKC", text).casefold())
+    text = _UNUSUAL.sub(_plain_character, unicodedata.normalize("NFKC", text)).casefold()
     words = _SUBSTITUTE_RUN.sub(_letters_meant, text).encode().translate(_ALPHANUMERIC_OR_SPACE)
     return b" ".join([b"", *words.split(), b""]).decode()
 
@@ -149,7 +150,9 @@ def _plain_character(match: re.Match) -> str:
     category = unicodedata.category(match[0])
     if category in ("Cf", "Mn"):
         return ""
-    return _LATIN.get(match[0], match[0] if category[0] in "LMN" else " ")
+    if category[0] not in "LMN":
+        return " "
+    return _LATIN.get(match[0]) or _LATIN.get(match[0].lower(), match[0])
 
 
 def _letters_meant(match: re.Match) -> str:

@@ -65,7 +65,7 @@ def fit(
     levels: Sequence[np.ndarray],
     shape: tuple[int, int],
     penalty: float = 1.0,
-    rounds: int = 80,
+    iterations: int = 80,
 ) -> TreeModel:
     """Maximise the likelihood of the nodes' states. ``shape`` counts features and states."""
     feature_count, state_count = shape
@@ -92,7 +92,7 @@ def fit(
         value = beliefs.log_partition + np.vdot(theta, penalty / 2 * theta - observed)
         return value, (statistics(beliefs.nodes, beliefs.edges) - observed + penalty * theta) * unit
 
-    theta = _minimise(loss, np.zeros_like(observed), rounds) * unit
+    theta = _minimise(loss, np.zeros_like(observed), iterations) * unit
     return TreeModel(theta[:feature_count], theta[feature_count:])
 
 
@@ -102,11 +102,11 @@ def _exponentials(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.exp(logs - scale), scale
 
 
-def _minimise(loss: Callable, point: np.ndarray, rounds: int) -> np.ndarray:
+def _minimise(loss: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex loss."""
     history = deque(maxlen=10)
     value, gradient = loss(point)
-    for _ in range(rounds):
+    for _ in range(iterations):
         if np.abs(gradient).max() < 1e-5:
             break
         step, factors = -gradient, []

@@ -6,9 +6,12 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from feedworks.llm import queries
 from feedworks.llm.html_extraction import main_text, train_extractor
+from feedworks.llm.html_features import features
 from feedworks.llm.html_layouts import labelled_layouts
 from feedworks.llm.html_tree import Forest
 from feedworks.llm.tree_crf import sum_product
@@ -95,6 +98,19 @@ def test_blocks_are_read_from_any_markup(page, blocks):
     assert Forest([page]).texts == blocks
 
 
+TAGS = "p div li td h1 a article nav script button br hr input svg".split()
+SOUP = st.sampled_from(
+    [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} hidden>", "<{} href=x>")]
+) | st.sampled_from(["word", "Two words.", *' <>&"='])
+
+
+@given(st.lists(st.lists(SOUP, max_size=30).map("".join), min_size=1, max_size=3))
+@settings(max_examples=200, deadline=None, database=None)
+def test_a_page_is_described_alike_in_any_batch(pages):
+    alone = [features(Forest([page]))[0] for page in pages]
+    assert np.array_equal(features(Forest(pages))[0], np.concatenate(alone))
+
+
 def test_the_article_is_found_in_hand_written_pages(spark, model):
     found = dict(zip(PAGES, extract(spark, model, PAGES.values())))
     assert found == dict.fromkeys(PAGES, "\n".join([TITLE, *BODY]))

@@ -28,6 +28,7 @@ def scores(spark, texts, lexicon=LEXICON):
         ("You IDIOTS!", "idiot*"),
         ("1d10t", "idiot*"),
         ("\u0456d\u0456\u043et", "idiot*"),
+        ("W\u039fR\u0422\u0397LESS", "worthless"),
         ("ｉｄｉｏｔ", "idiot*"),
         ("id\u200biot", "idiot*"),
         ("«!d!ot»", "idiot*"),
