@@ -11,6 +11,10 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# With a file open per table, a task that routes rows to several tables need not sort them. This is
+# set for the whole session, since a write fails if it is lowered between planning and running.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -22,7 +26,9 @@ def build_session(
     is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     usual = {} if is_submitted else {"spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("feedworks").config(map=usual | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_OPEN_FILES, spark.conf.get(_OPEN_FILES, "4"))
+    return spark
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
