@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from feedworks.llm.words import WORD
 
 # Columns named like those that the operators use on the way.
@@ -21,9 +23,9 @@ def words(text):
 
 def documents(spark, rows, partitions=3):
     """Pairs of id and text as a table that also has the clashing columns."""
-    schema = ", ".join(["doc_id bigint, text string", *(f"`{name}` string" for name in CLASHING)])
-    table = spark.createDataFrame([(*row, *CLASHING) for row in rows], schema)
-    return table.coalesce(partitions)
+    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", *CLASHING], pa.string()))
+    table = pa.Table.from_pylist([dict(zip(schema.names, (*row, *CLASHING))) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(partitions)
 
 
 def kept(result):
