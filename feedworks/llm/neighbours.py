@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.batches import offsets_of, steps_within
 from feedworks.llm.rows import lot
+from feedworks.session import shuffle_width
 from feedworks.sources.scratch import materialize
 
 _MAX_CENTROIDS = 1024
-_TRAINING_ROUNDS = 12
+_ITERATIONS = 12
 _QUERIES_PER_BLOCK = 2048
 _QUERIES_AT_ONCE = 128
 _FOUND = pa.schema(
@@ -126,8 +127,8 @@ def search(
     query_id, rank (from 1, ties to the smaller id), vec_id, score and cell. The score is the inner
     product of the original vectors in double precision. Without entries there are no rows.
     """
-    dimension = index.dimension
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(index.cells))
+    spark, dimension = queries.sparkSession, index.dimension
+    shared = spark.sparkContext.broadcast(tuple(index.cells))
     shard_size = max(1, shard_numbers // dimension)
 
     @F.arrow_udf("bigint")
@@ -142,10 +143,14 @@ def search(
                 yield _probes(part, Cells(*shared.value), visits, k, shard_size)
 
     queries = _one_per_id(queries, dimension)
-    blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
-    probes = queries.mapInArrow(
-        probe, "query_id bigint, query array<double>, shard bigint, cells array<bigint>"
-    ).withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+    count = max(queries.count(), 1)
+    blocks = math.ceil(count / _QUERIES_PER_BLOCK)
+    probes = (
+        # Queries are few bytes but much work, so Spark would give them too few tasks.
+        queries.repartition(min(math.ceil(count / _QUERIES_AT_ONCE), shuffle_width(spark)), "vec_id")
+        .mapInArrow(probe, "query_id bigint, query array<double>, shard bigint, cells array<bigint>")
+        .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    )
     entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
     entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     found = (
@@ -193,7 +198,7 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     if not len(points):
         return np.zeros((count, points.shape[1]))
     centroids = points[np.random.default_rng(0).choice(len(points), count, len(points) < count)]
-    for _ in range(_TRAINING_ROUNDS):
+    for _ in range(_ITERATIONS):
         nearest = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, points)
