@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.rows import lot
+from feedworks.llm.rows import attach, lot
 from feedworks.llm.words import mix, odd_numbers
 from feedworks.operators.joins import union_all
 from feedworks.sources.scratch import materialize
@@ -135,7 +135,7 @@ def _shared_buckets(frontier: DataFrame) -> DataFrame:
     """Drop the buckets of one set, which most are, before any sketch is shuffled with them."""
     placed = frontier.select("path", "member")
     sizes = placed.groupBy("path").agg(F.count("*").alias("sets"), F.min("member").alias("anchor"))
-    return placed.join(sizes.where(F.col("sets") > 1), "path")
+    return attach(placed, sizes.where(F.col("sets") > 1), "path")
 
 
 def _inspect(placed: DataFrame, threshold: float, least: int, bucket_size: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import over_texts
-from feedworks.llm.rows import MAX_LIST_BYTES, document_key, keyed
+from feedworks.llm.rows import MAX_LIST_BYTES, attach, document_key, keyed
 from feedworks.llm.words import Words, words_of
 from feedworks.operators.joins import broadcast_if_small
 from feedworks.sources.scratch import materialize
@@ -93,16 +93,12 @@ def match_passages(
         return moved.withField("end", match["end"] + F.col("start"))
 
     found = (
-        occurrences.select("key", "excerpt", "start")
-        .join(verified, "excerpt")
+        attach(occurrences.select("key", "excerpt", "start"), verified, "excerpt")
         .groupBy("key")
         .agg(F.flatten(F.collect_set(F.transform("matches", in_document))).alias("matches"))
     )
-    return (
-        scanned.select("key", "n_words")
-        .join(found, "key", "left")
-        .withColumn("matches", F.coalesce("matches", F.array()))
-    )
+    matched = attach(scanned.select("key", "n_words"), found, "key", "left")
+    return matched.withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -237,7 +233,7 @@ def _candidates(excerpts: DataFrame, probes: DataFrame, rarity: DataFrame) -> Da
         """One row per shingle, with the number of the set's shingles that are not rarer."""
         rank = F.row_number().over(Window.partitionBy(name).orderBy("count", "shingle"))
         size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-        counted = sets.select(name, *columns, size, shingle).join(rarity, "shingle", "left")
+        counted = attach(sets.select(name, *columns, size, shingle), rarity, "shingle", "left")
         return counted.withColumn("rest", F.col("size") - rank + 1).drop("count")
 
     needed = F.col("needed")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.batches import over_texts
 from feedworks.llm.chosen_path import embed, find_clumps
-from feedworks.llm.rows import MAX_LIST_BYTES, document_key, keyed
+from feedworks.llm.rows import MAX_LIST_BYTES, attach, document_key, keyed
 from feedworks.llm.set_links import count_links, shingle_sets
 from feedworks.operators.components import connected_components
 from feedworks.operators.joins import broadcast_if_small
@@ -108,7 +108,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     sets = sets.select("member", "digest", "key", "copies")
     firsts = sets.join(components, "member").groupBy("component").agg(F.min("key").alias("first"))
     totals = links.groupBy("member").agg(F.sum("links").alias("links"))
-    linked = components.join(firsts, "component").join(totals, "member")
+    linked = attach(components, firsts, "component").join(totals, "member")
     return sets.join(linked, "member", "left").select(
         "digest",
         F.coalesce("first", "key").alias("first"),

@@ -25,6 +25,16 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def attach(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to their key's aggregate such that adaptive execution can split a crowded key.
+
+    It can only if both sides are shuffled for the join itself. Wrapping the key keeps Spark from
+    reusing the aggregate's partitioning, and makes null match null.
+    """
+    is_same = F.struct(key) == F.struct(F.col("_attached").alias(key))
+    return many.join(one.withColumnRenamed(key, "_attached"), is_same, how).drop("_attached")
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal out a table of a few small files, whose scan would leave most cores without work."""
     spark, files = table.sparkSession, table.inputFiles()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import BATCH_BYTES, balanced
-from feedworks.llm.rows import MAX_LIST_BYTES, lot
+from feedworks.llm.rows import MAX_LIST_BYTES, attach, lot
 from feedworks.llm.words import Words
 from feedworks.operators.joins import narrow_to
 from feedworks.sources.scratch import materialize
@@ -53,7 +53,7 @@ def count_links(
     cores = materialize(_closeness(suspects, threshold, width, block_size)).where("in_core")
 
     totals = cores.groupBy("family").agg(F.min("member").alias("root"), F.sum("copies").alias("all"))
-    certain = cores.join(totals, "family").selectExpr("member", "root", "`all` - copies AS links")
+    certain = attach(cores, totals, "family").selectExpr("member", "root", "`all` - copies AS links")
     tiles = _tiles(suspects, cores, block_size).groupBy("low", "high")
     compared = tiles.applyInArrow(lambda tile: _compare(tile, threshold, width), certain.schema)
     return certain.where(F.col("links") > 0).union(compared)
@@ -83,7 +83,7 @@ def _closeness(suspects: DataFrame, threshold: float, width: int, block_size: in
         return pa.array((2 * shared - centre) / (centre + 2 * (own - shared)) >= threshold)
 
     families = suspects.groupBy("family").agg(F.count("*").alias("sets"), _blocks(block_size))
-    crowds = suspects.join(families.where(F.col("blocks") > 1), "family")
+    crowds = attach(suspects, families.where(F.col("blocks") > 1), "family")
     sample = crowds.where(lot("key") * F.col("sets") < _CENTRE_SAMPLE).select("family", "text")
     centres = sample.groupBy("family").applyInArrow(centre, "family bigint, centre array<bigint>")
     in_core = is_close("text", "centre").alias("in_core")
@@ -97,13 +97,13 @@ def _tiles(suspects: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
     """
     members = suspects.drop("text").join(cores.select("member", "in_core"), "member", "left")
     members = members.withColumn("group", F.xxhash64("family", "in_core"))
-    members = members.join(members.groupBy("group").agg(_blocks(block_size)), "group")
+    members = attach(members, members.groupBy("group").agg(_blocks(block_size)), "group")
     members = materialize(members.withColumn("own", F.struct("group", "blocks")))
 
     memberships = members.select("member", "own", F.explode("clumps").alias("clump"))
     spans = memberships.groupBy("clump").agg(F.collect_set("own").alias("groups"))
     partners = (
-        memberships.join(spans.where(F.size("groups") > 1), "clump")
+        attach(memberships, spans.where(F.size("groups") > 1), "clump")
         .groupBy("member")
         .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
     )

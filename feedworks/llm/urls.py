@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.common import as_rows, total
-from feedworks.llm.rows import MAX_LIST_BYTES
+from feedworks.llm.rows import MAX_LIST_BYTES, attach
 from feedworks.llm.words import lower_ascii
 from feedworks.operators.joins import union_all
 from feedworks.sources.scratch import materialize
@@ -95,7 +95,7 @@ def judge_urls(
         .agg(deciding.alias("deciding"), F.bool_or(~is_rule).alias("listed"))
     )
     by_list = F.when(F.col("listed"), "block").otherwise("allow")
-    return rows.join(findings, "url", "left").select(
+    return attach(rows, findings, "url", "left").select(
         "row.*",
         "host",
         "path",
