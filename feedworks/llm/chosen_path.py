@@ -17,9 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.rows import attach, lot
+from feedworks.llm.rows import MAX_LIST_BYTES, attach, lot
 from feedworks.llm.words import mix, odd_numbers
-from feedworks.operators.joins import union_all
+from feedworks.operators.joins import broadcast_if_small, union_all
 from feedworks.sources.scratch import materialize
 
 TOKENS = 64
@@ -99,11 +99,12 @@ def _recurse(
         placed = materialize(_shared_buckets(frontier))
         sketched = placed.join(sets.select("member", "sketch"), "member")
         buckets = materialize(_inspect(sketched, threshold, least, bucket_size))
-        unsettled = buckets.where((F.col("sets") > bucket_size) & ~F.col("dense"))
         small.append(buckets.where(F.size("suspects") > 0).select("suspects"))
-        dense.append(_members(placed, buckets.where("dense"), bucket_size))
-        crowds = _members(placed, unsettled, bucket_size)
-        (largest,) = unsettled.agg(F.max("sets")).first()
+        large = buckets.where(F.col("sets") > bucket_size).select("path", "sets", "dense")
+        (largest,) = large.where("NOT dense").agg(F.max("sets")).first()
+        large = broadcast_if_small(large, MAX_LIST_BYTES)
+        dense.append(_members(placed, large.where("dense"), bucket_size))
+        crowds = _members(placed, large.where("NOT dense"), bucket_size)
         if not largest:
             break
         frontier = sets.join(crowds, "member").select("member", "tokens", F.col("clump").alias("path"))
