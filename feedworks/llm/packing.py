@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import offsets_of, over_texts, steps_within
-from feedworks.llm.rows import slice_count, with_rank
+from feedworks.llm.rows import row_hash, slice_count, with_rank
 from feedworks.llm.tokens import TEXT_BATCH_BYTES, share_encoder
 from feedworks.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` in it to rows with doc_id, piece and length.
+    """Add a ``sequence_id`` and a gapless ``offset`` in it to rows with a ``length``.
 
     Other columns come along, and those with the two names are replaced. The result does not depend
     on how the input is split. Equal rows get a slot each, and an empty table stays empty. A common
@@ -107,9 +107,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     parts = np.ones(capacity + 1, np.int32)
     for length, count in histogram.items():
         parts[length] = math.ceil(slice_count(total) * count / total)
-    content = F.xxhash64(F.struct("*").cast("string"))
-    part = F.pmod(content, F.lit(parts)[F.col("length")])
-    ranked = with_rank(pieces, F.col("length"), part, "doc_id", "piece", content)
+    ranked = with_rank(pieces, F.col("length"), F.pmod(row_hash(), F.lit(parts)[F.col("length")]))
 
     step, each = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     fits = (F.col("row.length") == F.col("length")) & (step >= 0) & (step < F.col("pieces"))

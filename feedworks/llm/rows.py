@@ -7,11 +7,16 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.session import shuffle_width
 from feedworks.sources.files import FileSystem
+from feedworks.sources.scratch import materialize
 
 # Lists that are measured to be smaller than this are broadcast; longer ones are shuffled.
 MAX_LIST_BYTES = 32 * 2**20
 _SMALL_FILE_BYTES = 8 * 2**20
+_SLICE = ["group", "part"]
+# A crowded slice is cut into ranges by this many leading bits of its rows' hashes.
+_RANGE_BITS = 16
 
 
 def document_key() -> Column:
@@ -60,19 +65,52 @@ def slice_count(rows: int) -> int:
     return min(max(rows // 50_000, 2**12), 2**20)
 
 
-def with_rank(rows: DataFrame, group: Column, part: Column, *order: Column | str) -> DataFrame:
-    """Number the rows of each group from 0, by part and then in order: ``row`` and ``rank``.
+def row_hash() -> Column:
+    """A hash of all the values in a row, whatever their types."""
+    return F.xxhash64(F.struct("*").cast("string"))
 
-    No task sees more of a group than one part. The parts' starts are broadcast, so groups and parts
-    must make a bounded number of slices. The rows are read twice.
+
+def with_rank(rows: DataFrame, group: Column, part: Column, slice_rows: int = 2**19) -> DataFrame:
+    """Number the rows of each group from 0, by part and then by `row_hash`: ``row`` and ``rank``.
+
+    The parts' starts are broadcast, so groups and parts must make a bounded number of slices. One
+    task numbers a slice of up to ``slice_rows`` rows. A larger one, which a repeated key or row has
+    crowded, is shared out and gets the same numbers. The rows are read twice, or then three times.
     """
-    ordering = F.struct(*order).alias("order")
-    rows = rows.select(F.struct("*").alias("row"), group.alias("group"), part.alias("part"), ordering)
-    running = F.sum("count").over(Window.partitionBy("group").orderBy("part"))
-    starts = rows.groupBy("group", "part").count().withColumn("start", running - F.col("count"))
-    number = F.row_number().over(Window.partitionBy("group", "part").orderBy("order"))
-    return (
-        rows.withColumn("number", number)
-        .join(F.broadcast(starts), ["group", "part"])
-        .select("row", (F.col("start") + F.col("number") - 1).alias("rank"))
+    labels = group.alias("group"), part.alias("part"), row_hash().alias("hash")
+    rows = rows.select(F.struct("*").alias("row"), *labels)
+    slices = rows.groupBy(*_SLICE).count()
+    slices = materialize(slices.withColumn("start", _sum_before("count", ["group"], "part")))
+    rows, is_crowded = rows.join(F.broadcast(slices), _SLICE), F.col("count") > slice_rows
+    number = F.row_number().over(Window.partitionBy(*_SLICE).orderBy("hash"))
+    ranked = rows.where(~is_crowded).select("row", (F.col("start") + number - 1).alias("rank"))
+    if slices.where(is_crowded).isEmpty():
+        return ranked
+    return ranked.union(_rank_crowded(rows.where(is_crowded), slice_rows))
+
+
+def _rank_crowded(rows: DataFrame, run_rows: int) -> DataFrame:
+    """Fold equal rows before any shuffle, number them by ranges of hashes, and unfold them in runs."""
+    folded = materialize(
+        rows.groupBy(*_SLICE, "start", "hash", F.md5(F.to_json("row")).alias("digest"))
+        .agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+        .withColumn("range", F.shiftright("hash", 64 - _RANGE_BITS))
+    )
+    in_range = [*_SLICE, "range"]
+    ranges = folded.groupBy(*in_range).agg(F.sum("copies").alias("rows"))
+    ranges = ranges.withColumn("before", _sum_before("rows", _SLICE, "range"))
+    first = F.col("start") + F.col("before") + _sum_before("copies", in_range, "hash", "digest")
+    runs = (
+        folded.join(ranges, in_range)
+        .withColumn("first", first)
+        .withColumn("last", F.col("first") + F.col("copies") - 1)
+        .select("row", "last", F.explode(F.sequence("first", "last", F.lit(run_rows))).alias("first"))
+        .repartition(shuffle_width(rows.sparkSession), "first")
     )
+    ranks = F.sequence("first", F.least("last", F.col("first") + run_rows - 1))
+    return runs.select("row", F.explode(ranks).alias("rank"))
+
+
+def _sum_before(name: str, within: list[str], *order: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(name).over(earlier) - F.col(name)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.rows import slice_count, with_rank
+from feedworks.llm.rows import row_hash, slice_count, with_rank
 from feedworks.llm.words import mix, odd_numbers
 
 _ROUNDS = 6
@@ -47,7 +47,8 @@ def assign_shards(
     Shards differ by at most one row, and the result does not depend on how the input is split. Rows
     are spread over tasks by all their values. Naming ``keys`` that tell most of them apart saves one
     read of the other columns. Nulls are values like any other, equal rows get a place each, and an
-    empty table stays empty. Input columns with the three names are replaced.
+    empty table stays empty. A key or row that floods the table is shared out over many tasks. Input
+    columns with the three names are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -57,9 +58,8 @@ def assign_shards(
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permute(numbers.to_numpy(), total, seed))
 
-    content = F.xxhash64(F.struct("*").cast("string"))
-    part = F.pmod(F.xxhash64(*keys) if keys else content, F.lit(slice_count(total)))
-    numbered = with_rank(rows, F.lit(0), part, *keys, content)
+    part = F.pmod(F.xxhash64(*keys) if keys else row_hash(), F.lit(slice_count(total)))
+    numbered = with_rank(rows, F.lit(0), part)
     placed = (
         F.col("row")
         .withField("row_number", F.col("rank"))

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from feedworks.cli import main
 from feedworks.llm import queries
-from feedworks.llm.rows import attach, draw
+from feedworks.llm.rows import attach, draw, with_rank
 from feedworks.session import default_settings
 
 
@@ -27,6 +27,23 @@ def test_a_draw_is_bounded_and_does_not_depend_on_partitions(spark):
     assert draw(spark.range(30), 100, "id").count() == 30
 
 
+def test_a_crowded_slice_is_shared_out_and_numbered_like_any_other(spark):
+    # A third of the rows are equal, and another third differ but share their null key.
+    rows = spark.range(0, 3000, 1, 5).selectExpr(
+        "if(id % 3 = 2, id, null) AS key", "if(id % 3 = 0, 0, id) AS first"
+    )
+
+    def ranked(slice_rows):
+        numbered = with_rank(rows, F.col("first") % 2, F.pmod(F.xxhash64("key"), F.lit(64)), slice_rows)
+        return numbered.select("row.first", "rank", F.spark_partition_id().alias("task")).collect()
+
+    whole, shared = ranked(3000), ranked(50)
+    assert sorted(row[:2] for row in shared) == sorted(row[:2] for row in whole)
+    assert sorted(row.rank for row in shared if row.first % 2 == 0) == list(range(2000))
+    assert len({row.task for row in shared if row.first == 0}) > 4
+    assert len({row.task for row in shared if row.first % 3 == 1}) > 4
+
+
 def test_a_job_runs_from_the_command_line(spark, small, tmp_path):
     saved = str(tmp_path / "shards")
     assert main(["--output", saved, "shard_documents", "--source", small, "--shards", "3"], queries) == 0
