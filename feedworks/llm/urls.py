@@ -22,6 +22,8 @@ from feedworks.sources.scratch import materialize
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that say where a visitor came from and not which page is meant.
 _TRACKING = r"^(utm_\w+|gclid|fbclid|msclkid|ref)(=|$)|^$"
+# A percent sign that starts no escape, or that of a delimiter, whose meaning decoding would change.
+_KEPT_PERCENT = r"(?i)%(?![0-9a-f]{2})|%(?=2[356bf]|3[df])"
 
 # A block is one cache line, and a key sets one bit in each of its eight words.
 _WORDS_PER_BLOCK = 8
@@ -42,11 +44,13 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for the URLs of a page; null if there is no host.
 
     Scheme, user, default port, ``www.``, fragment, tracking parameters and surplus dots and slashes
-    are dropped, and the other parameters are sorted.
+    are dropped, needless percent escapes and ``..`` are resolved, and the parameters are sorted.
     """
-    host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.*(:80|:443)?$", "")
-    path = F.regexp_replace(path_of(url), r"/\.?(?=/|$)", "")
-    kept = F.filter(F.split(_part(url, 3), "&"), lambda parameter: ~parameter.rlike(_TRACKING))
+    host = lower_ascii(_unescaped(F.substring_index(_part(url, 1), "@", -1)))
+    host = F.regexp_replace(host, r"^www\.|(?<!\.)\.*+(:80|:443)?$", "")
+    path = _without_parents(F.regexp_replace(_unescaped(path_of(url)), r"/\.?(?=/|$)", ""))
+    parameters = F.split(_unescaped(_part(url, 3)), "&")
+    kept = F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", path, query))
 
@@ -109,6 +113,24 @@ def _part(url: Column | str, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
 
 
+def _unescaped(text: Column) -> Column:
+    """Decode percent escapes, unless they do not spell UTF-8."""
+    guarded = F.replace(F.regexp_replace(text, _KEPT_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    decoded = F.try_url_decode(guarded)
+    return F.when(~decoded.contains("\ufffd"), decoded).otherwise(text)
+
+
+def _without_parents(path: Column) -> Column:
+    """Let each ``/..`` take back the step before it."""
+
+    def follow(so_far: Column, step: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        return F.when(step == "..", parent).otherwise(F.concat(so_far, F.lit("/"), step))
+
+    resolved = F.aggregate(F.array_remove(F.split(path, "/"), ""), F.lit(""), follow)
+    return F.when(path.contains("/.."), resolved).otherwise(path)
+
+
 def _page_key(url: Column | str) -> Column:
     """No rule's key starts with a slash, so the two kinds cannot be confused."""
     return F.concat(F.lit("//"), canonical_url(url))

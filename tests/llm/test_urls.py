@@ -34,6 +34,22 @@ def test_rules_come_first_and_the_list_decides_the_rest(spark):
     assert sorted(map(tuple, found), key=repr) == sorted((case[1:] for case in CASES * 2), key=repr)
 
 
+def test_spellings_of_one_page_share_a_canonical_url_and_other_pages_do_not(spark):
+    canonical = {
+        "http://a@b@WWW.Sp%41m.net..:443/x/../%61/y/z/%2E%2e/..//b/.": "spam.net/a/b",
+        "http://spam.net/../../a/..b/c..": "spam.net/a/..b/c..",
+        "http://spam.net/a/..": "spam.net",
+        "http://spam.net:8080/caf%C3%a9?%71=%31&p=a+b": "spam.net:8080/café?p=a+b&q=1",
+        "http://spam.net/a%2Fb%3Fc?q=%26%2B%3D%2561": "spam.net/a%2Fb%3Fc?q=%26%2B%3D%2561",
+        "http://spam.net/100%/%7e%zz": "spam.net/100%/~%zz",
+        "http://spam.net/caf%E9": "spam.net/caf%E9",
+        f"http://a{'.' * 200_000}b/": f"a{'.' * 200_000}b",
+        "http:///a": None,
+    }
+    pages = spark.createDataFrame([(url,) for url in canonical], "url string")
+    assert dict(pages.select("url", urls.canonical_url("url")).collect()) == canonical
+
+
 @pytest.mark.parametrize("max_blocks, list_bytes", [(2**19, 2**25), (2, 0)])
 def test_the_join_removes_what_a_full_filter_lets_through(spark, monkeypatch, max_blocks, list_bytes):
     monkeypatch.setattr(urls, "MAX_LIST_BYTES", list_bytes)
