@@ -16,8 +16,12 @@ from feedworks.llm.near_duplicates import drop_near_duplicates
 from feedworks.llm.queries import held_out, packing_plan
 from feedworks.llm.rows import spread
 from feedworks.llm.toxicity import drop_toxic
-from feedworks.sources.scratch import scratch_folder, scratch_scope
-from feedworks.sources.tables import read_table
+from feedworks.sources.scratch import scratch_scope
+from feedworks.sources.tables import fingerprint, read_table
+from feedworks.sources.warehouse import Warehouse
+
+_JOB = "corpus_pipeline"
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +60,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = spread(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+def run(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The results are the tables ``after_<stage>`` of the warehouse, by default a new one in the
+    shared checkpoint folder. A stopped run goes on after its last finished stage when it is given
+    the same warehouse again, and starts over if an input table has changed.
+    """
+    store = Warehouse(spark, warehouse)
+    inputs = {name: fingerprint(spark, sf_dir, name) for name in _INPUTS}
+    progress = store.progress(_JOB)
+    finished = progress["stages"] if progress.get("inputs") == inputs else []
+    docs, reached = spread(read_table(spark, sf_dir, "documents")), []
+    for name, stage in STAGES:
+        reached.append(name)
+        if reached != finished[: len(reached)]:
+            with scratch_scope(spark), store.transaction(_JOB) as tx:
+                tx.replace(f"after_{name}", stage(spark, docs, sf_dir))
+                tx.progress = {"inputs": inputs, "stages": reached}
+        docs = store.read(f"after_{name}")
     return docs

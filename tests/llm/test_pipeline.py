@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from feedworks import Warehouse
 from feedworks.sources.scratch import materialize
 from tests.llm.texts import documents, kept
 
@@ -42,3 +43,30 @@ def test_an_empty_source_gives_an_empty_plan(spark, small, tmp_path):
         table.limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     plan = corpus_pipeline.run(spark, str(tmp_path))
     assert "sequence_id" in plan.columns and not plan.collect()
+
+
+def test_a_stopped_run_resumes_and_a_changed_input_starts_it_over(spark, tmp_path, monkeypatch):
+    source, location = Warehouse(spark, str(tmp_path / "source")), str(tmp_path / "stages")
+    for name in ("documents", "labels", "benchmark"):
+        source.replace(name, spark.range(6).toDF("doc_id"))
+    called, failing = [], {3}
+
+    def without_multiples_of(number):
+        def stage(spark, docs, sf_dir):
+            called.append(number)
+            if number in failing:
+                raise ConnectionError("executor lost")
+            return docs.where(docs.doc_id % number > 0)
+
+        return f"multiples_of_{number}", stage
+
+    def run():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, source.location, location).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_multiples_of(2), without_multiples_of(3)])
+    with pytest.raises(ConnectionError):
+        run()
+    failing.clear()
+    assert (run(), run(), called) == ([1, 5], [1, 5], [2, 3, 3])
+    source.replace("documents", spark.range(8).toDF("doc_id"))
+    assert (run(), called) == ([1, 5, 7], [2, 3, 3, 2, 3])
