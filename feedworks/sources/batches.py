@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from feedworks.operators.joins import union_all
 from feedworks.sources.tables import read_table
 
-# A batch of one feed: its number, its table and how many rows it has.
-Delivery = tuple[int, str, int]
+# A batch of one feed: its number, its table, how many rows it has, and their checksum in any order.
+Delivery = tuple[int, str, int, str]
 
 
 def list_deliveries(spark: SparkSession, source: str, tables: Iterable[str]) -> set[Delivery]:
-    numbers = union_all(
-        read_table(spark, source, table).select("batch_no", F.lit(table).alias("table"))
+    """The batches in the tables. The same rows, received at another time, are the same delivery."""
+    # Hashed as text, since a hash of the values themselves cannot tell which of them is null.
+    content = F.xxhash64(F.struct("*").cast("string")).cast("decimal(20)").alias("content")
+    rows = union_all(
+        read_table(spark, source, table)
+        .drop("received_at")
+        .select("batch_no", F.lit(table).alias("table"), content)
         for table in tables
     )
-    return set(map(tuple, numbers.groupBy("batch_no", "table").count().collect()))
+    deliveries = rows.groupBy("batch_no", "table").agg(F.count("*"), F.sum("content").cast("string"))
+    return set(map(tuple, deliveries.collect()))
 
 
 def require_deliveries(applied: set[Delivery], offered: set[Delivery], job: str) -> None:

@@ -203,7 +203,11 @@ def test_a_changed_starting_table_or_batch_is_noticed(spark, warehouse, tmp_path
 
     assert merged(raw_orders=[order(1)], order_batches=in_batch(7, order(2))) == {1: None, 2: 7}
     assert merged(raw_orders=[order(2), order(3)]) == {2: None, 3: None}
+    assert merged(order_batches=in_batch(7, order(2), order(6))) == {2: None, 3: None, 6: 7}
     assert merged(order_batches=in_batch(7, order(2), order(4))) == {2: None, 3: None, 4: 7}
+    folders = warehouse.snapshot().folders(incremental.LATEST_ORDERS.name)
+    assert merged(order_batches=in_batch(7, order(4), order(2))) == {2: None, 3: None, 4: 7}
+    assert warehouse.snapshot().folders(incremental.LATEST_ORDERS.name) == folders
     assert merged(order_batches=in_batch(8, order(5))) == {2: None, 3: None, 4: 7, 5: 8}
     with pytest.raises(FileNotFoundError, match="needs batch 7 again"):
         merged(raw_orders=[order(1)])
