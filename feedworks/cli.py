@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedworks import learning, plans
 from feedworks.plans.build import row_counts
 from feedworks.session import build_session, object_store_settings
+from feedworks.sources.publications import unused_publications
 from feedworks.sources.scratch import materialize, scratch_scope
 from feedworks.sources.warehouse import Warehouse
 from feedworks.streaming import backfills
@@ -93,9 +94,13 @@ def _tables(spark: SparkSession, warehouse: str) -> DataFrame:
     return row_counts(store, sorted(names))
 
 
-def _unused(spark: SparkSession, warehouse: str) -> None:
-    store = Warehouse(spark, warehouse)
-    for folder in store.unused_folders() + abandoned_folders(store):
+def _unused(spark: SparkSession, warehouse: str | None = None, publications: str | None = None) -> None:
+    if warehouse:
+        store = Warehouse(spark, warehouse)
+        folders = store.unused_folders() + abandoned_folders(store)
+    else:
+        folders = unused_publications(spark, publications)
+    for folder in folders:
         print(folder)
 
 
@@ -135,9 +140,11 @@ def _add_tools(commands, assignments: dict) -> None:
     tables.set_defaults(run=_tables)
     tables.add_argument("--warehouse", required=True, metavar="URI")
 
-    unused = commands.add_parser("unused", help="List the folders that no table uses any more.")
+    unused = commands.add_parser("unused", help="List the folders that no table or feed uses any more.")
     unused.set_defaults(run=_unused)
-    unused.add_argument("--warehouse", required=True, metavar="URI")
+    location = unused.add_mutually_exclusive_group(required=True)
+    location.add_argument("--warehouse", metavar="URI")
+    location.add_argument("--publications", metavar="URI", help="where feeds are published")
 
 
 def _present(result: DataFrame, rows: int, output: str | None) -> bool:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from feedworks.sources.files import FileSystem, child
 
 SUPERSEDED = "_superseded"
+_DRAFT = "_draft-"
 
 _CSV = {
     "header": True,
@@ -44,7 +45,7 @@ def publish(rows: DataFrame, location: str, feed: str, file_format: str) -> str:
         raise FileExistsError(f"{folder} exists and is not an earlier {file_format} publication")
 
     edition = f"{feed}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    draft = child(location, f"_draft-{edition}")
+    draft = child(location, _DRAFT + edition)
     options = {"maxRecordsPerFile": _ROWS_PER_FILE} | _WRITE_OPTIONS[file_format]
     rows.write.save(draft, file_format, **options)
     if files.exists(folder):
@@ -54,6 +55,13 @@ def publish(rows: DataFrame, location: str, feed: str, file_format: str) -> str:
     return folder
 
 
+def unused_publications(spark: SparkSession, location: str) -> list[str]:
+    """Folders of superseded or unfinished publications. They may be deleted once nothing is running."""
+    files = FileSystem(spark, location)
+    patterns = {location: f"{_DRAFT}*", child(location, SUPERSEDED): "*"}
+    return [child(at, name) for at, pattern in patterns.items() for name in files.names(child(at, pattern))]
+
+
 def read_publication(
     spark: SparkSession, folder: str, file_format: str, schema: StructType
 ) -> DataFrame:

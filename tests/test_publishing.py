@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from feedworks.cli import main
 from feedworks.plans import landing, publishing
 from feedworks.schemas import ORDER
 from feedworks.sources.publications import SUPERSEDED, publish
@@ -40,7 +41,7 @@ def test_published_json_spells_out_nulls_and_lands_again(spark, awkward, tmp_pat
     assert_same_rows(warehouse.read("raw_customers").collect(), original.collect())
 
 
-def test_an_earlier_publication_outlives_a_failure_and_is_kept_when_replaced(spark, tmp_path):
+def test_an_earlier_publication_outlives_a_failure_and_is_kept_when_replaced(spark, tmp_path, capsys):
     def published(folder):
         return sorted(row.id for row in spark.read.json(str(folder)).collect())
 
@@ -54,6 +55,10 @@ def test_an_earlier_publication_outlives_a_failure_and_is_kept_when_replaced(spa
     assert published(folder) == [5]
     assert [published(kept) for kept in (tmp_path / SUPERSEDED).iterdir()] == [[0, 1]]
 
+    assert main(["unused", "--publications", str(tmp_path)]) == 0
+    (draft,), (earlier,) = tmp_path.glob("_draft-*"), (tmp_path / SUPERSEDED).iterdir()
+    assert capsys.readouterr().out.split() == [str(draft), str(earlier)]
+
 
 @pytest.mark.parametrize("feed", ["orders", "notes.txt", "..", "a/b", ""])
 def test_publishing_never_replaces_other_files(spark, small, tmp_path, feed):
