@@ -8,9 +8,11 @@ repeat a lot, and each worker remembers the recent ones instead of encoding them
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,23 @@ TEXT_BATCH_BYTES = 4 * 2**20
 _PIECE_BATCH_BYTES = 2**16
 _MEMORY_BYTES = 32 * 2**20
 
-# Pieces may start at a gap that follows a visible character, or at a mark that follows a letter.
-_GAPS = " \n"
-_MARKS = ".,;:!?"
+# Pieces may start at a gap that follows a visible character, at a mark that follows a letter, or at
+# a wide mark that follows an ideograph.
+_GAPS = " \n\t"
+_MARKS = ".,;:!?/"
+_WIDE_MARKS = "。，、"
 # Contexts in which a tokenizer must be indifferent to a cut before the character at {0}.
 _TRIAL = "It{0}is{0} so{0}{0}2{0}4{0}\n.{0}'s é{0}ü  {0}\t中{0}文{0}x{0}\u0301 a{0})b{0}"
+# The protocol buffer normalizer_spec { add_dummy_prefix: false }. Appended to a model, it overrides.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+
+
+class Vocabulary(NamedTuple):
+    """A tokenizer's batch function, its tokens that may span a boundary, and what starts a text."""
+
+    encode: Callable[[list[str]], list[list[int]]]
+    spanning: list[str]
+    prefix: str = ""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,7 +74,7 @@ def share_encoder(spark: SparkSession, tokenizer: str, with_ids: bool) -> Callab
         # A worker keeps a broadcast's value between tasks, and with it what the encoder remembers.
         state = shared.value
         if "encoder" not in state:
-            state["encoder"] = Encoder(*load(state["vocabulary"]), with_ids)
+            state["encoder"] = Encoder(load(state["vocabulary"]), with_ids)
         return state["encoder"]
 
     return encoder
@@ -73,11 +87,10 @@ class Encoder:
     tokenizer whose tokens span words gets whole texts.
     """
 
-    def __init__(self, encode: Callable, special_tokens: list[str], with_ids: bool):
-        self._encode, self._with_ids = encode, with_ids
-        self._boundaries = "".join(
-            character for character in _GAPS + _MARKS if self._is_safe(character, special_tokens)
-        )
+    def __init__(self, vocabulary: Vocabulary, with_ids: bool):
+        self._encode, self._spanning, self._prefix = vocabulary
+        self._with_ids = with_ids
+        self._boundaries = "".join(filter(self._is_safe, _GAPS + _MARKS + _WIDE_MARKS))
         self._forget()
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -96,6 +109,9 @@ class Encoder:
         """Each piece's number among the remembered ones, and each text's first piece."""
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
+        if self._prefix:
+            prefixed = pc.utf8_replace_slice(texts, 0, 0, self._prefix)
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         pieces, firsts = _split(texts, self._boundaries)
         entries = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
         is_new = entries < 0
@@ -118,8 +134,8 @@ class Encoder:
         self._pieces = pa.array([], pa.large_string())
         self._lengths, self._ids = np.empty(0, np.int32), np.empty(0, "<u4")
 
-    def _is_safe(self, character: str, special_tokens: list[str]) -> bool:
-        text = character.join([_TRIAL.format(character), *special_tokens, "end"])
+    def _is_safe(self, character: str) -> bool:
+        text = character.join([_TRIAL.format(character), *self._spanning, "end"])
         whole, *parts = self._encode([text, *_split(pa.array([text]), character)[0].to_pylist()])
         return whole == list(chain.from_iterable(parts))
 
@@ -135,6 +151,8 @@ def _split(texts: pa.Array, boundaries: str) -> tuple[pa.Array, np.ndarray]:
     after_visible = ((before > 0x20) & (before < 0x7F)) | after_wide
     is_start = np.zeros(len(data) + 1, bool)
     is_start[at] = np.where(_one_of(_GAPS)[data[at]], after_visible, after_letter)
+    for mark in set(boundaries) & set(_WIDE_MARKS):
+        is_start[_after_ideographs(data, mark)] = True
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
@@ -142,11 +160,19 @@ def _split(texts: pa.Array, boundaries: str) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(starts, offsets)
 
 
+def _after_ideographs(data: np.ndarray, mark: str) -> np.ndarray:
+    """Where a mark of three bytes follows a character from U+5000 to U+8FFF, all of them letters."""
+    first, second, third = mark.encode()
+    at = np.flatnonzero(data[3:-2] == first) + 3
+    lead = data[at - 3]
+    return at[(data[at + 1] == second) & (data[at + 2] == third) & (lead >= 0xE5) & (lead <= 0xE8)]
+
+
 def _one_of(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+    return np.isin(np.arange(256), list(characters.encode("ascii", "ignore")))
 
 
-def _load_tokenizers(vocabulary: bytes) -> tuple[Callable, list[str]]:
+def _load_tokenizers(vocabulary: bytes) -> Vocabulary:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -158,10 +184,18 @@ def _load_tokenizers(vocabulary: bytes) -> tuple[Callable, list[str]]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return Vocabulary(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
 
 
-def _load_sentencepiece(vocabulary: bytes) -> tuple[Callable, list[str]]:
+def _load_sentencepiece(vocabulary: bytes) -> Vocabulary:
+    """Such a model may put a space before whatever it is given, which only a first piece must get."""
     from sentencepiece import SentencePieceProcessor
 
-    return SentencePieceProcessor(model_proto=vocabulary, num_threads=1).encode, []
+    model = SentencePieceProcessor(model_proto=vocabulary, num_threads=1)
+    bare = SentencePieceProcessor(model_proto=vocabulary + _NO_DUMMY_PREFIX, num_threads=1)
+    spans = re.compile(rf"\S[{_GAPS}]|[^\W_][{_MARKS}{_WIDE_MARKS}]").search
+    spanning = list(filter(spans, (model.id_to_piece(n).replace("▁", " ") for n in range(len(model)))))
+    trials = [start + _TRIAL.format(" ") for start in ("", " ", "\n")]
+    if bare.encode([f" {text}" for text in trials]) == model.encode(trials):
+        return Vocabulary(bare.encode, spanning, prefix=" ")
+    return Vocabulary(model.encode, spanning)

@@ -12,6 +12,7 @@ from tests.llm.texts import documents, prose
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 PARTS = [*"aZs9é中😀Σ.,;:!?'|<  \n\t\r\0\x1c\x85\xa0\u2003\u3000\u0301", "<|endoftext|>", "'ll", "the"]
+PARTS += "文的。，、/"
 
 
 def library(name):
@@ -36,14 +37,19 @@ def test_splitting_and_remembering_change_no_token(spark, name, monkeypatch):
     check()
 
 
-@pytest.mark.parametrize("name", VOCABULARIES[:2])
-def test_a_long_text_reaches_the_library_in_small_batches(name):
-    encode, special = tokens._load_tokenizers(Path(tokens.tokenizer_file(name)).read_bytes())
-    sizes = []
-    encoder = tokens.Encoder(
-        lambda texts: sizes.append(sum(map(len, texts))) or encode(texts), special, with_ids=False
-    )
-    encoder.count(pa.array([" ".join(prose(40_000, 0, vocabulary=10**6))]))
+@pytest.mark.parametrize("separator", [" ", "\t", "x/", "文。"])
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_long_text_reaches_the_library_in_small_batches(name, separator):
+    load = tokens._load_sentencepiece if name.endswith(".model") else tokens._load_tokenizers
+    vocabulary, sizes = load(Path(tokens.tokenizer_file(name)).read_bytes()), []
+
+    def encode(texts):
+        sizes.append(sum(map(len, texts)))
+        return vocabulary.encode(texts)
+
+    text = separator.join(prose(40_000, 0, vocabulary=10**6))
+    counts = tokens.Encoder(vocabulary._replace(encode=encode), with_ids=False).count(pa.array([text]))
+    assert counts.tolist() == [len(library(name)(text))]
     assert sum(sizes) > 250_000 and max(sizes) < 70_000
 
 
