@@ -8,10 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2**20
+# What a task hands to Python at once. It is held several times over, and outside the JVM's heap.
+TRANSFER_BYTES = 4 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -22,22 +25,26 @@ def over_texts(
     """A column computed from whole texts. ``start`` runs once per task and returns the kernel.
 
     The kernel never meets a null, which counts as the empty text, nor invalid UTF-8, which becomes
-    the replacement character.
+    the replacement character. A session that sets no size for Arrow batches gets `TRANSFER_BYTES`.
     """
+    settings = SparkSession.active().conf
+    settings.set(_TRANSFER_SETTING, settings.get(_TRANSFER_SETTING, str(TRANSFER_BYTES)))
 
     @F.arrow_udf(result_type)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
         for texts in batches:
             yield from map(kernel, balanced(texts, max_bytes))
+        # The worker outlives the task, and Arrow would keep the pages for itself.
+        pa.default_memory_pool().release_unused()
 
     return compute(F.coalesce(F.make_valid_utf8(text), F.lit("")))
 
 
 def balanced(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Cut texts into runs that hold at most ``max_bytes`` plus one text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
+    starts = offsets_of(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)[:-1]
+    cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
     for start, end in pairwise([*cuts.tolist(), len(texts)]):
         yield texts[start:end]
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.batches import offsets_of, over_texts, steps_within
+from feedworks.llm.batches import TRANSFER_BYTES, offsets_of, over_texts, steps_within
 from feedworks.llm.rows import row_hash, slice_count, with_rank
-from feedworks.llm.tokens import TEXT_BATCH_BYTES, share_encoder
+from feedworks.llm.tokens import share_encoder
 from feedworks.sources.scratch import materialize
 
 _ID_BYTES = 4
@@ -58,7 +58,7 @@ def cut_pieces(
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
         return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), pieces)
 
-    pieces = over_texts("text", lambda: cut, "array<binary>", TEXT_BATCH_BYTES)
+    pieces = over_texts("text", lambda: cut, "array<binary>", TRANSFER_BYTES)
     return documents.select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",

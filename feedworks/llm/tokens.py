@@ -19,9 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from feedworks.llm.batches import balanced, offsets_of, over_texts, steps_within, utf8
+from feedworks.llm.batches import TRANSFER_BYTES, balanced, offsets_of, over_texts, steps_within, utf8
 
-TEXT_BATCH_BYTES = 4 * 2**20
 _PIECE_BATCH_BYTES = 2**16
 _MEMORY_BYTES = 32 * 2**20
 
@@ -62,7 +61,7 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer: str) -> Colu
         count = encoder().count
         return lambda texts: pa.array(count(texts))
 
-    return over_texts(text, start, "bigint", TEXT_BATCH_BYTES)
+    return over_texts(text, start, "bigint", TRANSFER_BYTES)
 
 
 def share_encoder(spark: SparkSession, tokenizer: str, with_ids: bool) -> Callable[[], Encoder]:
