@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES = 2**20
 # What a task hands to Python at once. It is held several times over, and outside the JVM's heap.
-TRANSFER_BYTES = 4 * 2**20
+TRANSFER_BYTES = 4_000_000
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
@@ -43,8 +43,8 @@ def over_texts(
 
 def balanced(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Cut texts into runs that hold at most ``max_bytes`` plus one text."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)[:-1]
-    cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
+    cuts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
     for start, end in pairwise([*cuts.tolist(), len(texts)]):
         yield texts[start:end]
 

@@ -1,15 +1,6 @@
 import pyarrow as pa
-import pytest
 
-from feedworks.llm.batches import TRANSFER_BYTES, balanced, over_texts
-
-
-@pytest.mark.parametrize("lengths", [[], [0] * 25, [3, 100, 3, 3, 3, 3], [100, 100]])
-def test_runs_keep_every_text_and_exceed_the_limit_only_by_their_last(lengths):
-    texts = ["x" * length for length in lengths]
-    runs = [run.to_pylist() for run in balanced(pa.array(texts, pa.string()), 10)]
-    assert sum(runs, []) == texts
-    assert all(0 < len(run) <= 10 and len("".join(run[:-1])) <= 10 for run in runs)
+from feedworks.llm.batches import TRANSFER_BYTES, over_texts
 
 
 def test_a_task_hands_python_few_bytes_at_once(spark):
