@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.learning.evaluation import last_day, report_quality
 from feedworks.model.shop import Shop
 from feedworks.operators.joins import broadcast_if_small, union_all
+from feedworks.session import shuffle_width
 from feedworks.sources.scratch import materialize
 from feedworks.sources.warehouse import Warehouse
 
+_OFFERS_PER_TASK = 2_000_000
+
 
 def recommend_skus(
     spark: SparkSession,
@@ -56,6 +61,9 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     line, plus its share of all buyers. So a customer's best new products are among the leaders of
     their own lines and the overall leaders, looking as much deeper as they have bought already.
     Only those are scored, not every product for every customer.
+
+    A task holds all offers to its customers while it ranks them, so the number of tasks grows with
+    the purchases, whatever the session's number of shuffle partitions.
     """
     in_line, overall = Window.partitionBy("product_line"), Window.partitionBy()
     by_buyers = (F.desc("count"), "sku")
@@ -73,6 +81,10 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
         )
     )
     catalogue = broadcast_if_small(catalogue)
+    # A purchase brings itself, and at most 1 + top leaders of its line and as many overall.
+    most_offers = purchases.count() * (1 + 2 * (1 + top))
+    tasks = max(shuffle_width(purchases.sparkSession), math.ceil(most_offers / _OFFERS_PER_TASK))
+    purchases = purchases.repartition(tasks, "customer_id")
 
     def leaders(place: str, *scope: str) -> DataFrame:
         owners = purchases.groupBy("customer_id", *scope).agg(F.count("*").alias("owned"))
@@ -89,7 +101,7 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     )
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku")
     return (
-        offers.repartition("customer_id")
+        offers.repartition(tasks, "customer_id")
         .groupBy("customer_id", "sku")
         .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
         .where("is_new")

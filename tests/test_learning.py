@@ -236,6 +236,20 @@ def test_scoring_only_the_leaders_equals_scoring_every_product(spark):
     assert_same_rows(recommend(purchases, 5).collect(), expected)
 
 
+def test_more_customers_are_ranked_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("feedworks.learning.recommend._OFFERS_PER_TASK", 2600, raising=False)
+
+    def most_rows_in_a_task(customers):
+        purchases = spark.range(2 * customers).selectExpr(
+            "id DIV 2 AS customer_id", "id % 21 AS sku", "id % 3 AS product_line"
+        )
+        ranked = recommend(purchases, 5).selectExpr("*", "spark_partition_id() AS task").toPandas()
+        assert len(ranked) == len(ranked.groupby(["customer_id", "position"])) == 5 * customers
+        return ranked.task.value_counts().max()
+
+    assert most_rows_in_a_task(5000) < 1.5 * most_rows_in_a_task(1000)
+
+
 def test_planted_second_registrations_score_high_and_strangers_low(spark, medium, tmp_path):
     records = table(medium, "raw_customers")
     versions = Counter(row["customer_id"] for row in records)
