@@ -14,7 +14,7 @@ import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.rows import MAX_LIST_BYTES, attach, lot
@@ -71,29 +71,57 @@ def find_clumps(sets: DataFrame, threshold: float, recall: float, bucket_size: i
 
     ``sets`` has member, tokens and sketch. Returns clump, anchor (its smallest member) and member.
 
-    One split settles most sets, and for that a few runs reach the recall. The many runs that a deep
-    recursion needs are spent on the others alone. Its depth grows with the logarithm of the largest
-    bucket, and one that is still large at the end is a clump as a whole.
+    One split settles most sets, and for that a few runs reach the recall. Of the others, most only
+    share a passage with a crowd, and `_sift` settles those at a fixed cost each. The many runs that
+    a deep recursion needs are spent on the rest alone. Its depth grows with the logarithm of the
+    largest bucket that they fill, and one that is still large at the end is a clump as a whole.
     """
     miss = 1 - recall
-    clumps, crowds, largest = _recurse(sets, 1, threshold, 1 - 0.01 * miss, bucket_size)
+    clumps, crowds, largest = _search(sets, 1, threshold, 1 - 0.01 * miss, bucket_size)
     if not largest:
         return clumps
     crowded = materialize(sets.select("member", "tokens", "sketch").join(crowds, "member", "semi"))
+    sifted, crowds, largest = _sift(crowded, threshold, 1 - 0.99 * miss, bucket_size)
+    if not largest:
+        return union_all([clumps, sifted])
+    crowded = materialize(crowded.join(crowds, "member", "semi"))
     depth = min(1 + math.ceil(math.log2(largest / bucket_size)), _MAX_DEPTH)
-    deeper, crowds, _ = _recurse(crowded, depth, threshold, 1 - 0.99 * miss, bucket_size)
-    return union_all([clumps, deeper, crowds])
+    deeper, crowds, _ = _search(crowded, depth, threshold, 1 - 0.99 * miss, bucket_size)
+    return union_all([clumps, sifted, deeper, crowds])
 
 
-def _recurse(
+def _search(
     sets: DataFrame, depth: int, threshold: float, recall: float, bucket_size: int
 ) -> tuple[DataFrame, DataFrame, int | None]:
-    """The clumps within a depth; the buckets that are left unsettled, and the size of the largest."""
+    """`_recurse` from one bucket of all sets, in as many runs as the recall takes at that depth."""
     runs, least = plan_runs(threshold, recall, depth)
     frontier = sets.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
     frontier = frontier.select("member", "tokens", F.xxhash64("run", F.lit(depth)).alias("path"))
+    return _recurse(sets, frontier, depth, threshold, least, bucket_size)
+
+
+def _sift(
+    sets: DataFrame, threshold: float, recall: float, bucket_size: int
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """Settle the buckets of the sets' rarer tokens, which crowds stay out of. Returns as `_recurse`.
+
+    Each set leaves out its ``least`` - 1 commonest tokens. Two sets that agree in ``least`` tokens
+    both keep the rarest of those, so they meet for certain: in a clump, or in an unsettled bucket.
+    """
+    _, least = plan_runs(threshold, recall, 1)
+    held = sets.select("member", F.posexplode("tokens").alias("position", "token"))
+    shared = _shared_buckets(held.select("member", F.xxhash64("position", "token").alias("path")))
+    place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("sets"), "path"))
+    rarer = shared.withColumn("place", place).where(F.col("place") >= least)
+    return _recurse(sets, materialize(rarer.select("member", "path")), 0, threshold, least, bucket_size)
+
+
+def _recurse(
+    sets: DataFrame, frontier: DataFrame, depth: int, threshold: float, least: int, bucket_size: int
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """The clumps within ``depth`` more splits; the buckets left unsettled, and the largest's size."""
     small, dense = [], []
-    for passes_left in range(math.ceil(depth / _SPLITS_PER_PASS), 0, -1):
+    for passes_left in range(max(math.ceil(depth / _SPLITS_PER_PASS), 1), 0, -1):
         for _ in range(depth // passes_left):
             frontier, depth = _split(frontier, 1 / threshold), depth - 1
         placed = materialize(_shared_buckets(frontier))

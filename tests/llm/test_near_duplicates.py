@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from feedworks.llm import queries, set_links
+from feedworks.llm import chosen_path, queries, set_links
 from feedworks.llm.chosen_path import embed, plan_runs
 from feedworks.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from feedworks.statements import statement
@@ -92,6 +92,34 @@ def test_a_large_group_of_close_copies_is_not_compared_pair_by_pair(spark, monke
     assert tiles[0].count() <= 3 * len(rows)
 
 
+def test_a_passage_that_more_texts_share_costs_no_more_splits_per_text(spark, monkeypatch):
+    split, passage = chosen_path._split, prose(30, "passage")
+
+    def splits_per_text(count):
+        made = []
+        monkeypatch.setattr(chosen_path, "_split", lambda *given: made.append(split(*given)) or made[-1])
+        texts = [passage + prose(90, n) for n in range(count)]
+        rows = list(enumerate(map(" ".join, texts + [text[:-20] for text in texts[::10]])))
+        assert found(similarity_classes(documents(spark, rows), bucket_size=16)) == brute_force(rows)
+        return sum(children.count() for children in made) / len(rows)
+
+    assert splits_per_text(200) <= 1.1 * splits_per_text(40)
+
+
+def test_a_pair_in_a_crowd_is_found_by_its_only_rare_token(spark):
+    tokens = np.random.default_rng(0).integers(0, 2**31, (260, 64), np.int32)
+    _, least = plan_runs(0.8, 0.999, 1)
+    tokens[:, : least - 1] = tokens[0, : least - 1]
+    for pair in range(30):
+        tokens[2 * pair + 1, least + pair] = tokens[2 * pair, least + pair]
+    bits = (tokens[:, None, :] >> np.arange(chosen_path.SKETCH_BITS)[:, None]) & 1
+    sketches = np.packbits(bits, axis=2).view(np.int64)[:, :, 0]
+    rows = list(zip(range(len(tokens)), tokens.tolist(), sketches.tolist()))
+    sets = spark.createDataFrame(rows, "member bigint, tokens array<int>, sketch array<bigint>")
+    clumps = chosen_path.find_clumps(sets, 0.8, 0.999, 16).toPandas().groupby("clump").member.agg(set)
+    assert all({2 * pair, 2 * pair + 1} in list(clumps) for pair in range(30))
+
+
 def test_an_empty_table(spark):
     assert not similarity_classes(documents(spark, [])).collect()
 
